@@ -1,0 +1,111 @@
+"""Parquet tables that incremental jobs update one delivery at a time, exactly once.
+
+A delivery writes only its new and changed rows, into a ``batch=<n>`` partition of each table, and
+is then recorded by a marker file. Readers see recorded batches alone. So a delivery that stops
+halfway is invisible and is overwritten by the next attempt, and one that comes twice is skipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from navloom.sources import files
+from navloom.sources.datasets import ddl
+from navloom.sources.parquet import read_table
+
+# The name under which a compaction is recorded. Batches before it are no longer read.
+COMPACTION = "(compaction)"
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A table of a store. With a key, a later row replaces the earlier one; without, rows add up."""
+
+    name: str
+    columns: Mapping[str, str]
+    key: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One delivery in the making: it reads the tables as they were, and writes its own rows."""
+
+    spark: SparkSession
+    location: str
+    earlier: range
+
+    def read(self, table: BatchTable, matching: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or those of them that match a row of some key columns."""
+        if self.earlier:
+            reader = self.spark.read.schema(ddl({**table.columns, "batch": "int"}))
+            reader = reader.option("basePath", f"{self.location}/{table.name}")
+            rows = reader.parquet(*(self._path(table, number) for number in self.earlier))
+        else:
+            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
+            rows = self.spark.range(1).select(*nulls).limit(0)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if table.key and len(self.earlier) > 1:
+            values = [name for name in table.columns if name not in table.key]
+            latest = [F.max_by(name, "batch").alias(name) for name in values]
+            rows = rows.groupBy(*table.key).agg(*latest)
+        return rows.select(*table.columns)
+
+    def write(self, table: BatchTable, rows: DataFrame) -> DataFrame:
+        """Store this delivery's rows of the table, and return them as stored."""
+        path = self._path(table, self.earlier.stop)
+        rows.select(*table.columns).write.parquet(path, mode="overwrite")
+        return read_table(self.spark, path, table.columns)
+
+    def _path(self, table: BatchTable, number: int) -> str:
+        return f"{self.location}/{table.name}/batch={number}"
+
+
+class BatchStore:
+    """The tables of one incremental job. Only one process may write to a store at a time."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location
+        self._markers = f"{location}/_applied"
+
+    def applied(self) -> list[str]:
+        """The names of the recorded deliveries, in order."""
+        markers = files.list_names(self.spark, self._markers)
+        return [unquote(marker.partition("-")[2]) for marker in markers]
+
+    def read(self, table: BatchTable) -> DataFrame:
+        """The table's rows after the last recorded delivery."""
+        return self._next_batch(self.applied()).read(table)
+
+    def apply(self, delivery: str, update: Callable[[Batch], object]) -> bool:
+        """Run the update, which writes every table once, unless the delivery is recorded already."""
+        applied = self.applied()
+        if delivery in applied:
+            return False
+        update(self._next_batch(applied))
+        self._record(len(applied), delivery)
+        return True
+
+    def compact(self, *tables: BatchTable) -> None:
+        """Rewrite all the store's tables as one batch, so that reads stay fast.
+
+        The older batches are left in place for running readers and the site's retention policy.
+        """
+        applied = self.applied()
+        batch = self._next_batch(applied)
+        for table in tables:
+            batch.write(table, batch.read(table))
+        self._record(len(applied), COMPACTION)
+
+    def _next_batch(self, applied: list[str]) -> Batch:
+        first = max((number for number, name in enumerate(applied) if name == COMPACTION), default=0)
+        return Batch(self.spark, self.location, range(first, len(applied)))
+
+    def _record(self, number: int, name: str) -> None:
+        files.write_marker(self.spark, f"{self._markers}/{number:09d}-{quote(name, safe='')}")

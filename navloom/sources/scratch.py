@@ -1,0 +1,52 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import atexit
+import functools
+import re
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from navloom.errors import ConfigurationError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave it unset, and then gets a temporary folder of this process.
+    """
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return f"file://{_temporary_folder()}"
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Write the rows once and read them back, for a result that is used several times.
+
+    Besides cutting the lineage, this tells the planner the result's real size.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@functools.cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="navloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
