@@ -87,7 +87,7 @@ def weekday_series(accepted: DataFrame) -> DataFrame:
 
 def clean_nav(raw: DataFrame, funds: DataFrame) -> DataFrame:
     """A gap-free weekday price series for each known fund, with daily returns in percent."""
-    return weekday_series(accepted_prices(first_prices(raw, funds))).drop("as_of")
+    return weekday_series(accepted_prices(first_prices(raw, funds))).drop(LINE_NO, "as_of")
 
 
 def normalise_transactions(raw: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from navloom.analytics.investors import DAY
 from navloom.functions.dates import month_label, month_start
 from navloom.operators.dedup import unseen_rows
 from navloom.sources.datasets import LINE_NO, TRANSACTIONS
-from navloom.sources.feed import FEED_COLUMNS, parse_lines, parsed_transactions, rejected_lines
-from navloom.sources.parquet import read_table
+from navloom.sources.feed import parse_lines, parsed_transactions, read_feed, rejected_lines
 from navloom.sources.scratch import materialize
 from navloom.sources.warehouse import Warehouse
 
@@ -25,11 +24,11 @@ def run(spark: SparkSession, feed_path: str, warehouse_dir: str, output_dir: str
     """
     warehouse = Warehouse(spark, warehouse_dir)
     stored = warehouse.tables()
-    lines = parse_lines(read_table(spark, feed_path, FEED_COLUMNS))
+    lines = parse_lines(read_feed(spark, feed_path))
     rejected_lines(lines).write.parquet(f"{output_dir}/rejected_lines", mode="overwrite")
 
     arrived = clean_transactions(parsed_transactions(lines).drop(LINE_NO), stored.funds)
-    inserted = materialize(unseen_rows(arrived, stored.transactions, DAY))
+    inserted = materialize(unseen_rows(materialize(arrived), stored.transactions, DAY))
     warehouse.write(TRANSACTIONS, inserted, "append")
     return _monthly_changes(warehouse.tables().transactions, inserted)
 

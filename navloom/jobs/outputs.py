@@ -39,7 +39,7 @@ def publish(
 
     def store(name: str) -> DataFrame:
         rows, path = results[name](), f"{folder}/{name}"
-        write_csv(rows, path)
+        write_csv(rows, path, mode="overwrite")
         logger.info("Wrote %s", path)
         return read_csv(spark, path, dict(rows.dtypes))
 

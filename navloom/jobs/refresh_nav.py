@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from navloom.analytics.cleaning import PRICE_KEY, accepted_prices, first_prices, weekday_series
 from navloom.functions.dates import is_weekday
 from navloom.sources.batches import Batch, BatchStore, BatchTable
-from navloom.sources.datasets import FUNDS, NAV
-from navloom.sources.parquet import read_table
+from navloom.sources.csv_files import parse_raw_text, read_raw_text
+from navloom.sources.datasets import NAV
+from navloom.sources.parquet import is_parquet, read_fund_codes, read_table
 
 # The first price of each fund and date is kept even if invalid, so that its repeats are known.
 FIRST_PRICES = BatchTable("first_prices", NAV.delivered_columns)
@@ -18,11 +19,16 @@ TABLES = (FIRST_PRICES, SERIES)
 
 
 def run(spark: SparkSession, delivery_path: str, funds_path: str, store_dir: str) -> DataFrame:
-    """Apply one delivery of raw prices, unless it was applied before; return the stored series."""
+    """Apply a delivery of raw prices, unless it was applied before; return the stored series.
+
+    The delivery is a ``.parquet`` table or else CSV, and is known by its path.
+    """
+    if is_parquet(delivery_path):
+        prices = read_table(spark, delivery_path, NAV.raw_columns)
+    else:
+        prices = parse_raw_text(read_raw_text(spark, delivery_path, NAV), NAV)
     store = BatchStore(spark, store_dir)
-    prices = read_table(spark, delivery_path, NAV.raw_columns)
-    funds = read_table(spark, funds_path, {"amfi_code": FUNDS.columns["amfi_code"]})
-    apply_delivery(store, delivery_path, prices, funds)
+    apply_delivery(store, delivery_path, prices, read_fund_codes(spark, funds_path))
     return store.read(SERIES)
 
 
@@ -56,5 +62,4 @@ def _revised_days(known: DataFrame, new: DataFrame) -> DataFrame:
     anchors = prices.join(touched, "amfi_code").groupBy("amfi_code").agg(F.max(settled).alias("anchor"))
     anchor = F.col("anchor")
     recent = prices.join(anchors, "amfi_code").where(anchor.isNull() | (day >= anchor))
-    series = weekday_series(recent).join(anchors, "amfi_code")
-    return series.where(anchor.isNull() | (day > anchor))
+    return weekday_series(recent).where(anchor.isNull() | (day > anchor))

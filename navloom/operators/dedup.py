@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from navloom.errors import ValidationError
 from navloom.operators.joins import lookup
-from navloom.sources.scratch import materialize
 
 # Up to this many 8-byte row hashes are broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -53,9 +52,9 @@ def unseen_rows(
     """The arrived rows that no stored row equals in every column, null equal to null.
 
     The stored table is assumed to be much the larger. Only its rows in the arrivals' date range
-    are read, and if the arrivals are few, only rows that share a hash with one are shuffled.
+    are read, and if the arrivals are few, only rows that share a hash with one are shuffled. The
+    arrivals are read three times.
     """
-    arrived = materialize(arrived)
     day = F.col(date)
     n_rows, n_dated, first, last = arrived.agg(
         F.count("*"), F.count(day), F.min(day), F.max(day)

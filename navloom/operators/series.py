@@ -40,9 +40,9 @@ def fill_days(
     """Give each key a row for every day, carrying its latest value forward.
 
     The days run from the key's first row to its last, or over ``span``, which must cover them. A
-    row with a null value only stretches that range. Besides the key, ``date`` and the value, the
-    result has ``as_of``, the date on which the value was observed, and ``change_pct``, the change
-    from the day before. Callers filter it down to their own calendar.
+    row with a null value only stretches that range. The result gains ``as_of``, the date on which
+    the value was observed, and ``change_pct``, the change from the day before. Callers filter it
+    down to their own calendar.
 
     Each row expands into the days up to the next row, so no calendar has to be joined.
     """
@@ -51,9 +51,7 @@ def fill_days(
     in_order = by_date(key)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     steps = series.select(
-        key,
-        "date",
-        value,
+        "*",
         F.last(observed, ignorenulls=True).over(earlier).alias("_previous"),
         F.max(F.when(observed.isNotNull(), day)).over(so_far(key)).alias("_as_of"),
         F.lag(day).over(in_order).alias("_day_before"),
@@ -67,10 +65,9 @@ def fill_days(
     offsets = F.sequence(F.datediff("_from", day), F.datediff("_until", day))
     offset, previous = F.col("_offset"), F.col("_previous")
     carried = F.when(offset >= 0, F.coalesce(observed, previous))
+    filled = {"date": F.date_add(day, offset).alias("date"), value: carried.alias(value)}
     return steps.select("*", F.explode(offsets).alias("_offset")).select(
-        key,
-        F.date_add(day, offset).alias("date"),
-        carried.alias(value),
+        *(filled.get(name, name) for name in series.columns),
         F.when(offset >= 0, F.col("_as_of")).alias("as_of"),
         pct_change(carried, F.when(offset == 0, previous).otherwise(carried)).alias("change_pct"),
     )

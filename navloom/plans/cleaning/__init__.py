@@ -9,6 +9,7 @@ from navloom.operators.dedup import require_unique
 from navloom.plans.inputs import cleaned
 from navloom.sources import feed
 from navloom.sources.datasets import FUNDS
+from navloom.sources.parquet import table_path
 from navloom.sources.scratch import new_folder
 
 
@@ -73,7 +74,7 @@ def csv_scan_transactions(
 
     Lines that cannot be parsed are set aside in ``rejects_dir``, or else in the shared folder.
     """
-    lines = feed.parse_lines(feed.read_feed(spark, data_dir))
+    lines = feed.parse_lines(feed.read_feed(spark, table_path(data_dir, feed.FEED_TABLE)))
     rejects_dir = rejects_dir or new_folder(spark, "rejected-lines")
     feed.rejected_lines(lines).write.parquet(f"{rejects_dir}/rejected_lines", mode="overwrite")
     return feed.parsed_transactions(lines)

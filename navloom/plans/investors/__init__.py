@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from navloom.analytics import investors, positions
 from navloom.models import lapse, next_fund, segments
 from navloom.plans.inputs import cleaned
-from navloom.sources.datasets import Tables
-from navloom.sources.scratch import materialize
 
 # The default ends of the history that the models learn from. Later rows are there to judge them.
 LAPSE_CUTOFF = date(2025, 6, 30)
@@ -50,13 +48,13 @@ def sip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def priced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the price in force on its date and the units that it traded."""
     tables = cleaned(spark, data_dir)
-    return positions.priced_transactions(tables.transactions, _stored_prices(tables))
+    return positions.priced_transactions(tables.transactions, tables.nav)
 
 
 def investor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investor's units in each fund, valued at the fund's last price."""
     tables = cleaned(spark, data_dir)
-    return positions.investor_positions(tables.transactions, _stored_prices(tables))
+    return positions.investor_positions(tables.transactions, tables.nav)
 
 
 def investor_sector_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +66,7 @@ def investor_sector_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
 def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investor's money-weighted annual growth factor."""
     tables = cleaned(spark, data_dir)
-    return positions.investor_xirr(tables.transactions, _stored_prices(tables))
+    return positions.investor_xirr(tables.transactions, tables.nav)
 
 
 def sip_lapse_model(spark: SparkSession, data_dir: str, cutoff: date = LAPSE_CUTOFF) -> DataFrame:
@@ -87,7 +85,3 @@ def next_fund_recommendations(
 def investor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of investors by how much they invest, redeem and diversify."""
     return segments.investor_segments(cleaned(spark, data_dir).transactions)
-
-
-def _stored_prices(tables: Tables) -> DataFrame:
-    return materialize(tables.nav.select("amfi_code", "date", "nav"))

@@ -9,19 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navloom.sources.datasets import Tables, ddl
 
-FILES_PER_BATCH = 1000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    """Whether the path names a Parquet table, as opposed to delivered CSV files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read a table with its declared schema, which spares the job that would infer one."""
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
+def read_fund_codes(spark: SparkSession, path: str) -> DataFrame:
+    """The codes of a fund list, be it the raw table or the warehouse's dimension."""
+    return read_table(spark, path, {"amfi_code": "string"})
+
+
 def read_raw_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The ten raw datasets in the folder."""
     return Tables(
@@ -30,7 +38,7 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def stream_table(
-    spark: SparkSession, path: str, columns: Mapping[str, str], files_per_batch: int = FILES_PER_BATCH
+    columns: Mapping[str, str], spark: SparkSession, path: str, files_per_batch: int
 ) -> DataFrame:
     """Read a table as a stream, in which every new file is a delivery."""
     # A file stream rejects the path of a single file, but takes a pattern that matches it.

@@ -6,6 +6,8 @@ redoes only the months that it touches, and a fund's status follows from its few
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from navloom.operators.dedup import first_per_key
 from navloom.operators.series import by_date
 from navloom.sources.batches import Batch, BatchStore, BatchTable
 from navloom.sources.datasets import LINE_NO, NAV
+from navloom.sources.parquet import stream_table
 from navloom.streaming.job import StreamJob
 
 MONTH_KEY = ("amfi_code", "month")
@@ -90,4 +93,9 @@ def _summarise_funds(months: DataFrame) -> DataFrame:
     return funds.withColumn("drawdown_pct", pct_change(F.col("last_nav"), F.col("peak_nav")))
 
 
-JOB = StreamJob(NAV.raw_columns, (PRICES, MONTHS, STATUS), update_status, fund_status)
+JOB = StreamJob(
+    source=partial(stream_table, NAV.raw_columns),
+    tables=(PRICES, MONTHS, STATUS),
+    update=update_status,
+    result=fund_status,
+)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navloom.analytics.cleaning import has_valid_amount, normalise_transactions
 from navloom.analytics.quality import flag_unknown_funds
 from navloom.functions.aggregates import sum_if
+from navloom.sources import feed
 from navloom.sources.batches import Batch, BatchStore, BatchTable
 from navloom.sources.datasets import LINE_NO, TRANSACTIONS
-from navloom.sources.feed import FEED_COLUMNS, PARSED, REJECTED, SKIPPED, parse_lines
+from navloom.sources.parquet import stream_table
+from navloom.sources.scratch import cached
 from navloom.streaming.job import StreamJob
 
 VALID = "valid"
@@ -18,45 +22,63 @@ BAD_AMOUNT = "bad_amount"
 UNKNOWN_FUND = "unknown_fund"
 
 # The ledger's counters, and the line statuses that each counts.
-COUNTED_STATUSES = {
-    "skipped_lines": (SKIPPED,),
-    "rejected_lines": (REJECTED,),
+COUNTERS = {
+    "skipped_lines": (feed.SKIPPED,),
+    "rejected_lines": (feed.REJECTED,),
     "invalid_rows": (BAD_AMOUNT, UNKNOWN_FUND),
     "valid_rows": (VALID,),
 }
-TALLIES = {"n_lines": "bigint", **dict.fromkeys(COUNTED_STATUSES, "bigint"), "valid_amount_inr": "double"}
+TALLIES = {"n_lines": "bigint", **dict.fromkeys(COUNTERS, "bigint"), "valid_amount_inr": "double"}
 
-VALID_ROWS = BatchTable("transactions", {LINE_NO: "bigint", "file_name": "string", **TRANSACTIONS.columns})
-QUARANTINE = BatchTable("quarantine", {**FEED_COLUMNS, "status": "string"})
+LANDED = BatchTable("landed_lines", feed.LANDED_COLUMNS)
+VALID_ROWS = BatchTable(
+    "transactions", {LINE_NO: "bigint", "file_name": "string", **TRANSACTIONS.columns}
+)
+QUARANTINE = BatchTable("quarantine", {**feed.FEED_COLUMNS, "status": "string"})
 LEDGER = BatchTable("ledger", {"file_name": "string", **TALLIES})
 
 
-def ingest(batch: Batch, feed: DataFrame, funds: DataFrame) -> None:
-    """Sort one micro-batch of lines into the tables. Repeated records stay."""
+def ingest(batch: Batch, rows: DataFrame, funds: DataFrame) -> None:
+    """Sort one micro-batch of numbered lines into the tables. Repeated records stay."""
     status = F.col("status")
     verdict = (
-        F.when(status != PARSED, status)
+        F.when(status != feed.PARSED, status)
         .when(~has_valid_amount(), BAD_AMOUNT)
         .when(F.col("is_orphan"), UNKNOWN_FUND)
         .otherwise(VALID)
     )
-    lines = flag_unknown_funds(parse_lines(feed), funds).withColumn("status", verdict).persist()
-    tallies = lines.groupBy("file_name").agg(
+    tallies = [
         F.count("*").alias("n_lines"),
-        *(F.count_if(status.isin(*counted)).alias(name) for name, counted in COUNTED_STATUSES.items()),
+        *(F.count_if(status.isin(*counted)).alias(name) for name, counted in COUNTERS.items()),
         sum_if(status == VALID, F.col("amount_inr")).alias("valid_amount_inr"),
-    )
-    try:
+    ]
+    judged = flag_unknown_funds(feed.parse_lines(rows), funds).withColumn("status", verdict)
+    with cached(judged) as lines:
         batch.write(VALID_ROWS, normalise_transactions(lines.where(status == VALID)))
-        batch.write(QUARANTINE, lines.where(~status.isin(VALID, SKIPPED)))
-        batch.write(LEDGER, tallies)
-    finally:
-        lines.unpersist()
+        batch.write(QUARANTINE, lines.where(~status.isin(VALID, feed.SKIPPED)))
+        batch.write(LEDGER, lines.groupBy("file_name").agg(*tallies))
+
+
+def ingest_files(batch: Batch, text: DataFrame, funds: DataFrame) -> None:
+    """Archive and number the lines of one micro-batch of CSV files, and then ingest them."""
+    ingest(batch, feed.number_lines(batch.write(LANDED, feed.with_row_ids(text))), funds)
 
 
 def ledger(store: BatchStore) -> DataFrame:
     """What became of the lines of each delivered file, and the amount of its valid rows."""
-    return store.read(LEDGER).groupBy("file_name").agg(*(F.sum(name).alias(name) for name in TALLIES))
+    totals = [F.sum(name).alias(name) for name in TALLIES]
+    return store.read(LEDGER).groupBy("file_name").agg(*totals)
 
 
-JOB = StreamJob(FEED_COLUMNS, (VALID_ROWS, QUARANTINE, LEDGER), ingest, ledger)
+JOB = StreamJob(
+    source=partial(stream_table, feed.FEED_COLUMNS),
+    tables=(VALID_ROWS, QUARANTINE, LEDGER),
+    update=ingest,
+    result=ledger,
+)
+FILES_JOB = StreamJob(
+    source=feed.stream_feed_files,
+    tables=(LANDED, *JOB.tables),
+    update=ingest_files,
+    result=ledger,
+)

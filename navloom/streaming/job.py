@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from navloom.sources.batches import Batch, BatchStore, BatchTable
-from navloom.sources.parquet import FILES_PER_BATCH, read_table, stream_table
+from navloom.sources.parquet import read_fund_codes
+
+FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -17,13 +19,13 @@ class StreamJob:
     """A stream that maintains tables in a store.
 
     Attributes:
-        columns: Names and types of the arriving columns.
+        source: Opens the stream at a path, with a limit on the files in one micro-batch.
         tables: The tables that it maintains.
         update: Writes the tables' changes for one micro-batch, given its rows and the fund list.
         result: Reads the job's current result from the store.
     """
 
-    columns: Mapping[str, str]
+    source: Callable[[SparkSession, str, int], DataFrame]
     tables: tuple[BatchTable, ...]
     update: Callable[[Batch, DataFrame, DataFrame], None]
     result: Callable[[BatchStore], DataFrame]
@@ -53,9 +55,9 @@ class StreamJob:
         interval: str | None = None,
         files_per_batch: int = FILES_PER_BATCH,
     ) -> DataFrame:
-        """Process the Parquet files at the source that are new since the last run; return the result."""
+        """Process the files that are new since the last run, and return the stored result."""
         store = BatchStore(spark, store_dir)
-        stream = stream_table(spark, source_path, self.columns, files_per_batch)
-        funds = read_table(spark, funds_path, {"amfi_code": "string"})
+        stream = self.source(spark, source_path, files_per_batch)
+        funds = read_fund_codes(spark, funds_path)
         self.start(stream, funds, store, interval).awaitTermination()
         return self.result(store)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from navloom.analytics.investors import DAY, instalments
 from navloom.conventions import AT_RISK_GAP_DAYS, MIN_INSTALMENTS
 from navloom.sources.batches import Batch, BatchStore, BatchTable
 from navloom.sources.datasets import TRANSACTIONS
+from navloom.sources.parquet import stream_table
 from navloom.streaming.job import StreamJob
 from navloom.streaming.transactions import SEEN, admit_new
 
@@ -64,4 +67,9 @@ def _longest_gap(dates: Column) -> Column:
     return F.coalesce(F.array_max(gaps), F.lit(0))
 
 
-JOB = StreamJob(TRANSACTIONS.raw_columns, (SEEN, STATUS), update_status, regular_investors)
+JOB = StreamJob(
+    source=partial(stream_table, TRANSACTIONS.raw_columns),
+    tables=(SEEN, STATUS),
+    update=update_status,
+    result=regular_investors,
+)

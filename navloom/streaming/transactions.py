@@ -8,11 +8,14 @@ from navloom.analytics.investors import DAY
 from navloom.operators.dedup import unseen_rows
 from navloom.sources.batches import Batch, BatchTable
 from navloom.sources.datasets import TRANSACTIONS
+from navloom.sources.scratch import cached
 
 SEEN = BatchTable("transactions", TRANSACTIONS.columns)
 
 
 def admit_new(batch: Batch, cleaned: DataFrame) -> DataFrame:
     """Store and return the cleaned transactions that no earlier micro-batch brought."""
-    new = unseen_rows(cleaned, batch.read(SEEN), DAY) if batch.earlier else cleaned
-    return batch.write(SEEN, new)
+    if not batch.earlier:
+        return batch.write(SEEN, cleaned)
+    with cached(cleaned) as arrived:
+        return batch.write(SEEN, unseen_rows(arrived, batch.read(SEEN), DAY))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from navloom.analytics.investors import DAY
 from navloom.operators.frames import require_values
 from navloom.sources.batches import Batch, BatchStore, BatchTable
 from navloom.sources.datasets import TRANSACTIONS
+from navloom.sources.parquet import stream_table
 from navloom.streaming.job import StreamJob
 from navloom.streaming.transactions import SEEN, admit_new
 
@@ -35,4 +38,9 @@ def weekly_totals(store: BatchStore) -> DataFrame:
     return store.read(TOTALS)
 
 
-JOB = StreamJob(TRANSACTIONS.raw_columns, (SEEN, TOTALS), update_totals, weekly_totals)
+JOB = StreamJob(
+    source=partial(stream_table, TRANSACTIONS.raw_columns),
+    tables=(SEEN, TOTALS),
+    update=update_totals,
+    result=weekly_totals,
+)

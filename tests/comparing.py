@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from navloom.plans.statements import statement
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "DOUBLE": "double",
@@ -19,12 +21,19 @@ SPARK_TYPES = {
 }
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table in the folder."""
-    database = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-    return database
+def run_sql(data_dir: str, sql: str) -> tuple[dict[str, str], list[tuple]]:
+    """The typed columns and the rows that an in-process DuckDB gives on the folder's tables."""
+    with duckdb.connect() as database:
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        result = database.sql(sql)
+        types = [SPARK_TYPES[str(kind)] for kind in result.types]
+        return dict(zip(result.columns, types, strict=True)), result.fetchall()
+
+
+def stated_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows that the SQL statement of this name gives on the folder's tables."""
+    return run_sql(data_dir, statement(name))[1]
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -46,11 +55,9 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """The frame has the columns, types and rows that the SQL gives on the tables in the folder."""
-    with connect(data_dir) as database:
-        result = database.sql(sql)
-        types = [SPARK_TYPES[str(kind)] for kind in result.types]
-        assert frame.dtypes == list(zip(result.columns, types, strict=True))
-        assert_rows(frame, result.fetchall())
+    columns, rows = run_sql(data_dir, sql)
+    assert frame.dtypes == list(columns.items())
+    assert_rows(frame, rows)
 
 
 def _close(found: object, wanted: object) -> bool:
