@@ -58,8 +58,8 @@ def benchmark_returns(benchmarks: DataFrame) -> DataFrame:
     has ended. Before its first close, both are null.
     """
     closes = require_values(benchmarks, "index_name", "date")
-    span = closes.select(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
-    days = fill_days(closes, "index_name", "close_value", (span["first"], span["last"]))
+    span = closes.select(F.array(F.min("date"), F.max("date"))).scalar()
+    days = fill_days(closes, "index_name", "close_value", (span[0], span[1]))
     return days.join(closes.select("date"), "date", "left_semi").select(
         "index_name", "date", "close_value", F.col("change_pct").alias("return_pct")
     )
@@ -90,9 +90,8 @@ def with_index_returns(
 
 def side_by_side(series: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
     """One row a date, with the value of each named index in a column of that name in lower case."""
-    cells = [
-        F.avg(F.when(F.col("index_name") == name, F.col(value))).alias(name.lower()) for name in names
-    ]
+    index = F.col("index_name")
+    cells = [F.avg(F.when(index == name, F.col(value))).alias(name.lower()) for name in names]
     return require_values(series, "index_name", "date").groupBy("date").agg(*cells)
 
 

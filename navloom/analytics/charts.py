@@ -33,7 +33,9 @@ def fund_counts(funds: DataFrame, attributes: Sequence[str] = FUND_ATTRIBUTES) -
     return counts.orderBy("attribute", F.desc("n_funds"), "label")
 
 
-def metric_histograms(performance: DataFrame, bins: Mapping[str, int] = HISTOGRAM_BINS) -> DataFrame:
+def metric_histograms(
+    performance: DataFrame, bins: Mapping[str, int] = HISTOGRAM_BINS
+) -> DataFrame:
     """The distribution of each of the supplied metrics, in equal-width bins."""
     values = performance.unpivot([], list(bins), "metric", "value")
     return distributions.histogram(values, ["metric"], "value", _bins_of_metric(bins))
@@ -49,7 +51,7 @@ def metric_density_curves(
 
 def top_5yr_returns(performance: DataFrame, k: int = 10) -> DataFrame:
     """The funds with the highest supplied five-year return."""
-    order = [F.desc_nulls_last("return_5yr_pct"), F.asc("amfi_code"), F.asc_nulls_last("scheme_name")]
+    order = [F.desc("return_5yr_pct"), F.asc("amfi_code"), F.asc_nulls_last("scheme_name")]
     return top_k(performance.select("amfi_code", "scheme_name", "return_5yr_pct"), k, order)
 
 
@@ -84,8 +86,8 @@ def category_net_inflows(category_flows: DataFrame) -> DataFrame:
 
 def transaction_type_share(transactions: DataFrame) -> DataFrame:
     """Each type's share of the transactions that have a type."""
-    typed = require_values(transactions, "transaction_type")
-    counts = materialize(typed.groupBy("transaction_type").agg(F.count("*").alias("num_transactions")))
+    by_type = require_values(transactions, "transaction_type").groupBy("transaction_type")
+    counts = materialize(by_type.agg(F.count("*").alias("num_transactions")))
     total = counts.select(F.sum("num_transactions")).scalar()
     share = round_ratio_half_even(100 * F.col("num_transactions"), total, 1)
     return counts.withColumn("share_pct", share)
@@ -112,7 +114,7 @@ def cagr_box_stats(metrics: DataFrame) -> DataFrame:
 def top_funds_vs_benchmark(
     nav: DataFrame, benchmarks: DataFrame, scorecard: DataFrame, k: int = 5
 ) -> DataFrame:
-    """The prices of the ``k`` best-scored funds and of the market, each 100 on its own first day."""
+    """The prices of the ``k`` best-scored funds and the market, each 100 on its own first day."""
     label = F.substring("scheme_name", 1, LABEL_LENGTH)
     labels = dict(scorecard.orderBy(*best_score_first()).select("amfi_code", label).take(k))
     label_of = F.map_from_arrays(
@@ -126,7 +128,7 @@ def top_funds_vs_benchmark(
         "index_name", F.lit(MARKET_LABEL), "date", "close_value"
     )
     paths = leaders.union(market).toDF("series", "label", "date", "level")
-    return paths.select("series", "label", "date", rebased("series", "level").alias("indexed_value"))
+    return paths.withColumn("indexed_value", rebased("series", "level")).drop("level")
 
 
 def universe_summary(funds: DataFrame, performance: DataFrame) -> DataFrame:

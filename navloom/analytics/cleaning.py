@@ -93,9 +93,9 @@ def clean_nav(raw: DataFrame, funds: DataFrame) -> DataFrame:
 def normalise_transactions(raw: DataFrame) -> DataFrame:
     """Give each transaction type one spelling. Unknown types are kept."""
     given = F.col("transaction_type")
-    titled = title_case(strip(given))
+    respelled = F.regexp_replace(title_case(strip(given)), r"\ASip\z", SIP)
     # Nearly all rows are spelled well already, and skip the pattern matching.
-    kind = F.when(given.isin(*FLOW_TYPES), given).otherwise(F.regexp_replace(titled, r"\ASip\z", SIP))
+    kind = F.when(given.isin(*FLOW_TYPES), given).otherwise(respelled)
     return nullify_missing(raw.withColumn("transaction_type", kind))
 
 
@@ -112,7 +112,8 @@ def clean_transactions(raw: DataFrame, funds: DataFrame) -> DataFrame:
 
 def clean_performance(raw: DataFrame, funds: DataFrame) -> DataFrame:
     """The vendor's figures for known funds as numbers. Repeats and implausible values stay."""
-    return nullify_missing(of_known_funds(raw, funds)).withColumns(_typed_text(datasets.PERFORMANCE))
+    known = nullify_missing(of_known_funds(raw, funds))
+    return known.withColumns(_typed_text(datasets.PERFORMANCE))
 
 
 def clean_holdings(raw: DataFrame, funds: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from navloom.analytics.investors import DAY, is_sip
 from navloom.conventions import FLOW_TYPES, LUMPSUM, REDEMPTION, RUPEES_PER_CRORE, SIP
-from navloom.functions.aggregates import sum_if
+from navloom.functions.aggregates import distinct_sketch, sum_if
 from navloom.functions.dates import month_label, month_number, month_start, week_start
 from navloom.functions.numbers import pct_change
 from navloom.operators.frames import require_values
@@ -19,9 +19,6 @@ from navloom.sources.scratch import materialize
 WEEKLY_KEY = ("amfi_code", "week_start", "transaction_type")
 CUBE_DIMENSIONS = ("transaction_year", "state", "age_group", "transaction_type")
 
-# A distinct-count sketch has 2 ** 14 registers, for a standard error of about 0.8 percent.
-SKETCH_PRECISION = 14
-
 
 def money_flows(transactions: DataFrame) -> DataFrame:
     """The purchases and redemptions; switches and other types move no new money."""
@@ -104,8 +101,8 @@ def sip_growth_vs_industry(transactions: DataFrame, sip_industry: DataFrame) ->
         "sip_inr",
         pct_change(F.col("sip_inr"), F.max("sip_inr").over(year_before)).alias("growth_pct"),
     )
-    industry = sip_industry.groupBy("month").agg(F.avg("yoy_growth_pct").alias("industry_growth_pct"))
-    return lookup(own, industry, ["month"], "left")
+    published = F.avg("yoy_growth_pct").alias("industry_growth_pct")
+    return lookup(own, sip_industry.groupBy("month").agg(published), ["month"], "left")
 
 
 def transaction_cube(transactions: DataFrame) -> DataFrame:
@@ -119,12 +116,12 @@ def transaction_cube(transactions: DataFrame) -> DataFrame:
         .groupBy(*CUBE_DIMENSIONS, "investor_id")
         .agg(*_count_and_amount())
     )
-    measures = [
+    cube = cells.cube(*CUBE_DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("num_transactions").alias("num_transactions"),
         F.sum("total_amount_inr").alias("total_amount_inr"),
         F.count_distinct("investor_id").alias("investors"),
-    ]
-    cube = cells.cube(*CUBE_DIMENSIONS).agg(F.grouping_id().cast("int").alias("rolled_up"), *measures)
+    )
     return cube.select("rolled_up", *cube.drop("rolled_up").columns)
 
 
@@ -133,15 +130,18 @@ def approx_investor_reach(transactions: DataFrame) -> DataFrame:
 
     The totals merge the sketches of the cells, so the transactions are read only once.
     """
+    fund, year = "amfi_code", "transaction_year"
     cells = (
         require_values(transactions, "investor_id", DAY)
-        .groupBy("amfi_code", F.year(DAY).alias("transaction_year"))
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("investor_id", SKETCH_PRECISION).alias("seen"))
+        .groupBy(fund, F.year(DAY).alias(year))
+        .agg(F.count("*").alias("n"), distinct_sketch(F.col("investor_id")).alias("seen"))
     )
-    return cells.cube("amfi_code", "transaction_year").agg(
-        F.sum("n").alias("num_transactions"),
+    measures = [
+        F.coalesce(F.sum("n"), F.lit(0)).alias("num_transactions"),
         F.hll_sketch_estimate(F.hll_union_agg("seen")).alias("approx_investors"),
-    )
+    ]
+    parts = cells.groupingSets([[fund, year], [fund], [year]], fund, year).agg(*measures)
+    return parts.unionByName(cells.agg(*measures), allowMissingColumns=True)
 
 
 def house_aum_growth(aum: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def alpha_beta(
     periods: int = TRADING_DAYS,
 ) -> DataFrame:
     """Regress each fund's daily returns on its benchmark's. A fund without prices keeps its row."""
-    measures = {"n_pairs": F.regr_count(RETURN, INDEX_RETURN), **_index_measures(min_pairs, periods)}
+    n_pairs = F.regr_count(RETURN, INDEX_RETURN)
+    measures = {"n_pairs": n_pairs, **_index_measures(min_pairs, periods)}
     fits = with_index_returns(nav, benchmarks, funds).groupBy("amfi_code").agg(*_named(measures))
     assigned = fund_benchmark_map(funds).select("amfi_code", "benchmark_used")
     return assigned.join(fits, "amfi_code", "left").fillna(0, ["n_pairs"])
@@ -137,7 +138,7 @@ def rolling_beta(
     window: int = ROLLING_DAYS,
     periods: int = TRADING_DAYS,
 ) -> DataFrame:
-    """Beta and annualised tracking error over the last ``window`` days shared with the benchmark."""
+    """Beta and annualised tracking error over the last ``window`` days shared with the index."""
     paired = require_values(with_index_returns(nav, benchmarks, funds), RETURN, INDEX_RETURN)
     pairs = paired.select("amfi_code", "date", RETURN, INDEX_RETURN)
     fits = rolling_regression(pairs, "amfi_code", RETURN, INDEX_RETURN, window)

@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A distinct-count sketch has 2 ** 14 registers, for a standard error of about 0.8 percent.
+SKETCH_PRECISION = 14
+
+
+def distinct_sketch(value: Column) -> Column:
+    """A mergeable HyperLogLog sketch of the distinct non-null texts or integers."""
+    return F.hll_sketch_agg(value, SKETCH_PRECISION)
+
 
 def sum_if(condition: Column, value: Column) -> Column:
     """The sum over the rows that meet the condition; zero if none does."""

@@ -44,7 +44,8 @@ def sortino_ratio(
 
 def beta(return_pct: Column, index_pct: Column, min_pairs: int) -> Column:
     """The slope of the least-squares line of the returns on those of an index."""
-    return F.when(_can_regress(return_pct, index_pct, min_pairs), F.regr_slope(return_pct, index_pct))
+    slope = F.regr_slope(return_pct, index_pct)
+    return F.when(_can_regress(return_pct, index_pct, min_pairs), slope)
 
 
 def alpha_pct(

@@ -47,5 +47,5 @@ def as_decimal(value: Column) -> Column:
 
 def label_bins(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
     """The label of the bin ``(edge, next edge]`` that holds the value; null outside all bins."""
-    bins = zip(pairwise(edges), labels, strict=True)
-    return F.coalesce(*(F.when((value > low) & (value <= high), name) for (low, high), name in bins))
+    in_bin = [(value > low) & (value <= high) for low, high in pairwise(edges)]
+    return F.coalesce(*(F.when(*case) for case in zip(in_bin, labels, strict=True)))

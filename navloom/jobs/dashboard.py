@@ -6,21 +6,17 @@ load daily prices, transactions or investors.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navloom.analytics import benchmarks, charts, flows, investors, performance, portfolio, scoring
 from navloom.analytics.reports import REPORTS
-from navloom.jobs.outputs import publish
+from navloom.jobs.outputs import Results, publish
 from navloom.operators.frames import row_counts
 from navloom.sources.datasets import Tables
 from navloom.sources.scratch import materialize
 from navloom.sources.warehouse import Warehouse
 
-Extracts = dict[str, Callable[[], DataFrame]]
-
 
 def run(spark: SparkSession, warehouse_dir: str, output_dir: str) -> DataFrame:
     """Refresh the dashboard's extracts, in a folder for each page; return their row counts."""
@@ -37,7 +33,7 @@ def run(spark: SparkSession, warehouse_dir: str, output_dir: str) -> DataFrame:
     return sizes.select(parts[0].alias("page"), parts[1].alias("extract_name"), "n_rows")
 
 
-def _industry_overview(tables: Tables) -> Extracts:
+def _industry_overview(tables: Tables) -> Results:
     return {
         "headline_figures": lambda: charts.universe_summary(tables.funds, tables.performance),
         "house_aum_growth": lambda: flows.house_aum_growth(tables.aum),
@@ -46,7 +42,7 @@ def _industry_overview(tables: Tables) -> Extracts:
     }
 
 
-def _fund_performance(tables: Tables) -> Extracts:
+def _fund_performance(tables: Tables) -> Results:
     nav, indices = tables.nav, tables.benchmarks
     metrics = materialize(performance.fund_metrics(nav, indices, tables.funds))
     scorecard = materialize(scoring.fund_scorecard(metrics))
@@ -60,7 +56,7 @@ def _fund_performance(tables: Tables) -> Extracts:
     }
 
 
-def _investor_analytics(tables: Tables) -> Extracts:
+def _investor_analytics(tables: Tables) -> Results:
     return {
         "transaction_cube": lambda: flows.transaction_cube(tables.transactions),
         "at_risk_by_segment": lambda: investors.at_risk_by_segment(tables.transactions),
@@ -68,7 +64,7 @@ def _investor_analytics(tables: Tables) -> Extracts:
     }
 
 
-def _market_trends(tables: Tables) -> Extracts:
+def _market_trends(tables: Tables) -> Results:
     transactions = tables.transactions
     return {
         "sip_growth": lambda: flows.sip_growth_vs_industry(transactions, tables.sip_industry),

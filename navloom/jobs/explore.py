@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from navloom.analytics import benchmarks, charts
-from navloom.jobs.outputs import map_concurrently, publish
+from navloom.concurrency import map_concurrently
+from navloom.jobs.outputs import publish
 from navloom.operators import profiling
 from navloom.sources.csv_files import read_cleaned_csv
 from navloom.sources.datasets import DATASETS, Tables

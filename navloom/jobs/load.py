@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navloom.jobs.outputs import map_concurrently
+from navloom.concurrency import map_concurrently
 from navloom.operators.dedup import require_unique
 from navloom.operators.frames import stack
 from navloom.sources.csv_files import read_cleaned_csv
-from navloom.sources.datasets import DATASETS, FUNDS, Tables
+from navloom.sources.datasets import DATASETS, FUNDS
 from navloom.sources.warehouse import Warehouse
 
 
@@ -18,25 +18,21 @@ def run(
 ) -> DataFrame:
     """Load the warehouse; return each stored table's number of rows and of distinct funds.
 
-    With a ``database``, the tables are also entered in the catalog under that name.
+    The old tables stay if a dataset or column is absent, or a fund code repeats. With a
+    ``database``, the tables are also entered in the catalog under that name.
     """
+    cleaned = read_cleaned_csv(spark, cleaned_dir)
+    map_concurrently(spark, cleaned.open, DATASETS)
+    require_unique(cleaned.funds, "amfi_code", FUNDS.table)
+
     warehouse = Warehouse(spark, warehouse_dir)
-    load_tables(warehouse, read_cleaned_csv(spark, cleaned_dir))
+    warehouse.load(cleaned)
     if database:
         warehouse.register(database)
     stored = warehouse.tables().star_schema()
     return stack({name: _size(rows) for name, rows in stored.items()}, "table_name")
 
 
-def load_tables(warehouse: Warehouse, cleaned: Tables) -> None:
-    """Replace all tables. If a dataset is absent or a fund code repeats, the old ones stay."""
-    spark = warehouse.spark
-    map_concurrently(spark, cleaned.open, DATASETS)
-    require_unique(cleaned.funds, "amfi_code", FUNDS.table)
-    with warehouse.loading():
-        map_concurrently(spark, lambda each: warehouse.write(each, cleaned[each], "overwrite"), DATASETS)
-
-
 def _size(rows: DataFrame) -> DataFrame:
     has_funds = "amfi_code" in rows.columns
     n_funds = F.count_distinct("amfi_code") if has_funds else F.lit(None).cast("bigint")

@@ -9,6 +9,7 @@ from navloom.analytics.cleaning import clean_transactions
 from navloom.analytics.investors import DAY
 from navloom.functions.dates import month_label, month_start
 from navloom.operators.dedup import unseen_rows
+from navloom.operators.frames import stack
 from navloom.sources.datasets import LINE_NO, TRANSACTIONS
 from navloom.sources.feed import parse_lines, parsed_transactions, read_feed, rejected_lines
 from navloom.sources.scratch import materialize
@@ -29,17 +30,17 @@ def run(spark: SparkSession, feed_path: str, warehouse_dir: str, output_dir: str
 
     arrived = clean_transactions(parsed_transactions(lines).drop(LINE_NO), stored.funds)
     inserted = materialize(unseen_rows(materialize(arrived), stored.transactions, DAY))
-    warehouse.write(TRANSACTIONS, inserted, "append")
+    warehouse.append(TRANSACTIONS, inserted)
     return _monthly_changes(warehouse.tables().transactions, inserted)
 
 
 def _monthly_changes(merged: DataFrame, inserted: DataFrame) -> DataFrame:
-    is_new = F.col("is_new")
-    rows = merged.withColumn("is_new", F.lit(False)).union(inserted.withColumn("is_new", F.lit(True)))
+    rows = stack({"merged": merged, "inserted": inserted}, "part")
+    stored, new = F.col("part") == "merged", F.col("part") == "inserted"
     months = rows.groupBy(month_start(DAY).alias("month")).agg(
-        (F.count_if(~is_new) - F.count_if(is_new)).alias("rows_before"),
-        F.count_if(is_new).alias("rows_inserted"),
-        F.count_if(~is_new).alias("rows_after"),
-        F.sum(F.when(~is_new, F.col("amount_inr"))).alias("total_amount_inr"),
+        (F.count_if(stored) - F.count_if(new)).alias("rows_before"),
+        F.count_if(new).alias("rows_inserted"),
+        F.count_if(stored).alias("rows_after"),
+        F.sum(F.when(stored, F.col("amount_inr"))).alias("total_amount_inr"),
     )
     return months.withColumn("month", month_label("month"))

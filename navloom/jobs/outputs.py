@@ -1,40 +1,21 @@
-"""Writing the independent outputs of a job side by side."""
+"""Delivering the results of a job."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from navloom.concurrency import map_concurrently
 from navloom.sources.csv_files import read_csv, write_csv
 
 logger = logging.getLogger(__name__)
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+Results = Mapping[str, Callable[[], DataFrame]]
 
-CONCURRENT_OUTPUTS = 8
 
-
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Run a Spark action for each item, several at once, so that small ones fill idle executors.
-
-    A failure is raised only after all actions have ended, so none is left writing behind it.
-    """
-    with ThreadPoolExecutor(CONCURRENT_OUTPUTS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-    return {item: future.result() for item, future in running.items()}
-
-
-def publish(
-    spark: SparkSession, folder: str, results: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, DataFrame]:
+def publish(spark: SparkSession, folder: str, results: Results) -> dict[str, DataFrame]:
     """Compute each result, replace its CSV dataset in the folder, and return it as stored."""
 
     def store(name: str) -> DataFrame:

@@ -43,7 +43,8 @@ def apply_delivery(store: BatchStore, name: str, prices: DataFrame, funds: DataF
         known = batch.read(FIRST_PRICES)
         (earliest,) = prices.agg(F.min("date")).first()
         rivals = known.where(F.col("date") >= F.lit(earliest))
-        new = batch.write(FIRST_PRICES, first_prices(prices, funds).join(rivals, PRICE_KEY, "left_anti"))
+        unseen = first_prices(prices, funds).join(rivals, PRICE_KEY, "left_anti")
+        new = batch.write(FIRST_PRICES, unseen)
         batch.write(SERIES, _revised_days(accepted_prices(known), accepted_prices(new)))
 
     return store.apply(name, update)
@@ -55,11 +56,13 @@ def _revised_days(known: DataFrame, new: DataFrame) -> DataFrame:
     A fund's anchor is its last weekday price before all its new ones. The series up to the anchor
     stays as it is, so only prices from there on are shuffled.
     """
-    day = F.col("date")
-    touched = new.groupBy("amfi_code").agg(F.min(day).alias("since"))
+    day, anchor = F.col("date"), F.col("anchor")
     prices = known.unionByName(new)
-    settled = F.when((day < F.col("since")) & is_weekday(day), day)
-    anchors = prices.join(touched, "amfi_code").groupBy("amfi_code").agg(F.max(settled).alias("anchor"))
-    anchor = F.col("anchor")
+    touched = new.groupBy("amfi_code").agg(F.min(day).alias("since"))
+    anchors = (
+        prices.join(touched, "amfi_code")
+        .groupBy("amfi_code")
+        .agg(F.max(F.when((day < F.col("since")) & is_weekday(day), day)).alias("anchor"))
+    )
     recent = prices.join(anchors, "amfi_code").where(anchor.isNull() | (day >= anchor))
     return weekday_series(recent).where(anchor.isNull() | (day > anchor))

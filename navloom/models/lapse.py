@@ -37,8 +37,9 @@ def sip_lapse_model(
     dates = [cutoff - timedelta(horizon_days * back) for back in range(TRAINING_SNAPSHOTS + 1)]
     snapshots = materialize(_snapshots(transactions, dates, horizon_days, gap_days))
     examples = snapshots.withColumn("features", array_to_vector(F.col("features")))
-    history, current = (examples.where(F.col("as_of") < cutoff), examples.where(F.col("as_of") == cutoff))
-    return _predict(history, current).select("investor_id", "lapse_probability", "lapsed")
+    as_of = F.col("as_of")
+    scored = _predict(examples.where(as_of < cutoff), examples.where(as_of == cutoff))
+    return scored.select("investor_id", "lapse_probability", "lapsed")
 
 
 def _predict(history: DataFrame, current: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def _features(current: Column) -> list[Column]:
     paid = is_sip() & (age >= 0)
     tenure_days = F.max(F.when(paid, age))
     months_ago = (age * 12 / 365).cast("int")
-    months_paid = F.bit_or(F.when(paid & (months_ago < 12), F.pow(2.0, months_ago).cast("int")))
+    month_bit = F.call_function("shiftleft", F.lit(1), months_ago)
+    months_paid = F.bit_or(F.when(paid & (months_ago < 12), month_bit))
     months_due = F.least(F.max(F.when(paid, months_ago)) + 1, F.lit(12))
     redeemed = (F.col("transaction_type") == REDEMPTION) & (age >= 0)
     profile = [

@@ -83,8 +83,8 @@ def _loyalty(per_house: DataFrame, houses: DataFrame) -> float:
     same_house = F.try_divide(F.sum(n_owned * (n_owned - 1)), F.sum(n_owned) * (F.sum(n_owned) - 1))
     investors = per_house.groupBy("investor_id").agg(same_house.alias("same_house"))
     chance = houses.select(F.sum(F.col("house_share") ** 2)).scalar()
-    observed = investors.agg(F.avg("same_house").alias("same_house"))
-    (both_at_home,) = observed.select(F.try_divide(F.col("same_house") - chance, 1 - chance)).first()
+    excess = F.try_divide(F.col("same_house") - chance, 1 - chance)
+    (both_at_home,) = investors.agg(F.avg("same_house").alias("same_house")).select(excess).first()
     return round(min(math.sqrt(max(both_at_home or 0.0, 0.0)), MAX_LOYALTY), 3)
 
 
@@ -114,5 +114,5 @@ def _shelves(popularity: DataFrame) -> DataFrame:
         F.explode(F.array("house", F.lit(MARKET))).alias("shelf"),
         (-F.col("buyers") - tie_break).alias("obscurity"),
     )
-    ranked = with_rank_counts(placed, ["shelf"], "obscurity")
-    return materialize(ranked.select("shelf", F.col("n_below").alias("slot"), "amfi_code", "popularity"))
+    ranked = with_rank_counts(placed, ["shelf"], "obscurity").withColumnRenamed("n_below", "slot")
+    return materialize(ranked.select("shelf", "slot", "amfi_code", "popularity"))

@@ -21,7 +21,7 @@ CENTRE_TOLERANCE = 0.01
 
 
 def investor_segments(transactions: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Each investor's totals and number of funds, and the k-means ``segment`` that these put them in.
+    """Each investor's totals and number of funds, and their k-means ``segment`` by these.
 
     The features are clustered as standardised logarithms, so that no single one dominates.
     """
@@ -41,7 +41,9 @@ def _standardised(investors: DataFrame) -> list[Column]:
     """The standardised logarithms of the features that are not constant."""
     logs = [F.log1p(name) for name in FEATURES]
     scales = investors.agg(*(F.array(F.avg(log), deviation(log)) for log in logs)).first()
-    return [(log - mean) / spread for log, (mean, spread) in zip(logs, scales, strict=True) if spread]
+    return [
+        (log - mean) / spread for log, (mean, spread) in zip(logs, scales, strict=True) if spread
+    ]
 
 
 def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:

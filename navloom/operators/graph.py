@@ -24,14 +24,15 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
         step += 1
         leaders = materialize(_leaders(edges, step))
         labelled = _follow(labelled, "component", leaders)
-        edges = materialize(_simplify(_follow(_follow(edges, "source", leaders), "target", leaders)))
+        contracted = _follow(_follow(edges, "source", leaders), "target", leaders)
+        edges = materialize(_simplify(contracted))
     return labelled
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     proper = edges.where(F.col("source") != F.col("target"))
-    return proper.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    return proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:

@@ -113,10 +113,11 @@ def overlap_links(weights: DataFrame, threshold: float, places: int) -> DataFram
 
 def _copies(weights: DataFrame, threshold: float, places: int) -> DataFrame:
     """Each member heavy enough to be linked, and the first member with just the same weights."""
-    content = F.to_json(F.sort_array(F.collect_list(F.struct("item", "weight"))))
+    # A 128-bit digest that does not depend on the order of the items.
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item", "weight")) for seed in (0, 1)]
     portfolios = (
         weights.groupBy("member", "group")
-        .agg(F.sha2(content, 256).alias("digest"), F.sum("weight").alias("total"))
+        .agg(F.array(*halves).alias("digest"), F.sum("weight").alias("total"))
         .where(F.round("total", places) >= threshold)
     )
     firsts = portfolios.groupBy("group", "digest").agg(F.min("member").alias("original"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
 
-# Bands for each doubling of a value. A coarse band spans 0.07 percent, a fine one a millionth of it.
+# Bands to each doubling of a value: a coarse one spans 0.07 percent, a fine one a millionth of it.
 COARSE_BANDS = 2**10
 FINE_BANDS = 2**30
 

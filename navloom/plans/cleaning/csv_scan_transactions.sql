@@ -3,7 +3,9 @@ WITH parsed AS (
     SELECT
         *,
         [
-            TRY_CAST(regexp_extract(field, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE)
+            TRY_CAST(
+                regexp_extract(field, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE
+            )
             FOR field IN fields
         ] AS numbers
     FROM feed_lines

@@ -21,7 +21,10 @@ SELECT
         ELSE 'rejected'
     END AS status,
     [
-        if(field IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, field)
+        CASE
+            WHEN field NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None')
+            THEN field
+        END
         FOR field IN fields
     ] AS fields
 FROM split

@@ -16,7 +16,9 @@ def fund_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_flows_vs_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sub-category's monthly net inflow in the transactions, beside the industry's."""
     tables = cleaned(spark, data_dir)
-    return flows.category_flows_vs_industry(tables.transactions, tables.funds, tables.category_flows)
+    return flows.category_flows_vs_industry(
+        tables.transactions, tables.funds, tables.category_flows
+    )
 
 
 def sip_growth_vs_industry(spark: SparkSession, data_dir: str) -> DataFrame:

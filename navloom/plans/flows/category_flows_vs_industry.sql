@@ -1,5 +1,9 @@
 -- uses: fund_monthly_flows, clean_funds, clean_category_flows
-SELECT month, sub_category, sum(own) / 10_000_000 AS own_net_crore, sum(published) AS industry_net_crore
+SELECT
+    month,
+    sub_category,
+    sum(own) / 10_000_000 AS own_net_crore,
+    sum(published) AS industry_net_crore
 FROM (
     SELECT month, sub_category, net_inflow_inr AS own, NULL AS published
     FROM fund_monthly_flows JOIN clean_funds USING (amfi_code)

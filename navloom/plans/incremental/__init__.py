@@ -22,14 +22,11 @@ from navloom.streaming.job import StreamJob
 def merge_transaction_feed(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store the cleaned transactions, merge the feed into them, and count the rows of each month."""
+    """Store the cleaned transactions, merge the feed into them, and count each month's rows."""
     store_dir = store_dir or new_folder(spark, "merge")
     warehouse = Warehouse(spark, f"{store_dir}/warehouse")
-    if not warehouse.is_loaded():
-        tables = cleaned(spark, data_dir)
-        with warehouse.loading():
-            for dataset in (FUNDS, TRANSACTIONS):
-                warehouse.write(dataset, tables[dataset], "overwrite")
+    if not warehouse.loaded():
+        warehouse.load(cleaned(spark, data_dir), [FUNDS, TRANSACTIONS])
     return merge_feed.run(spark, table_path(data_dir, FEED_TABLE), warehouse.location, store_dir)
 
 

@@ -9,7 +9,8 @@ SELECT
 FROM (
     SELECT
         *,
-        count(*) FILTER (gap > 35) OVER (PARTITION BY investor_id ORDER BY transaction_date) AS streak
+        count(*) FILTER (gap > 35) OVER (PARTITION BY investor_id ORDER BY transaction_date)
+            AS streak
     FROM instalments
     WHERE transaction_date IS NOT NULL
 )

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
+from navloom.concurrency import map_concurrently
 from navloom.operators import profiling
 from navloom.plans.inputs import cleaned
 from navloom.sources.datasets import HOLDINGS, NAV, TRANSACTIONS
+from navloom.sources.scratch import materialize
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +24,9 @@ def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric column."""
-    return profiling.profile_numeric(cleaned(spark, data_dir).star_schema(), store_values=True)
+    numbers = profiling.typed_columns(cleaned(spark, data_dir).star_schema(), NumericType)
+    stored = map_concurrently(spark, lambda table: materialize(numbers[table]), numbers)
+    return profiling.profile_numeric(stored)
 
 
 def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,17 @@ def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.fund_scorecard(stored_metrics(cleaned(spark, data_dir)))
 
 
+def top_scored_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten funds with the best score."""
+    return scoring.top_scored_funds(fund_scorecard(spark, data_dir))
+
+
+def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the number of measured funds, their mean metrics and the best-scored fund."""
+    metrics = stored_metrics(cleaned(spark, data_dir))
+    return scoring.performance_summary(metrics, scoring.fund_scorecard(metrics))
+
+
 def metric_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funds with the best Sharpe ratio, the deepest drawdown and the worst value at risk."""
     return scoring.metric_leaderboards(stored_metrics(cleaned(spark, data_dir)))
@@ -29,6 +40,6 @@ def reconcile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_funds(
     spark: SparkSession, data_dir: str, appetite: str | None = None, top_n: int = 3
 ) -> DataFrame:
-    """The funds with the best supplied Sharpe ratio for each risk appetite, or for the given one."""
+    """The funds with the best supplied Sharpe ratio for one risk appetite, or for each."""
     tables = cleaned(spark, data_dir)
     return scoring.recommend_funds(tables.funds, tables.performance, appetite, top_n)

@@ -24,7 +24,7 @@ COMPACTION = "(compaction)"
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table of a store. With a key, a later row replaces the earlier one; without, rows add up."""
+    """A table of a store. A later row replaces one with the same key; with no key, rows add up."""
 
     name: str
     columns: Mapping[str, str]
@@ -84,7 +84,7 @@ class BatchStore:
         return self._next_batch(self.applied()).read(table)
 
     def apply(self, delivery: str, update: Callable[[Batch], object]) -> bool:
-        """Run the update, which writes every table once, unless the delivery is recorded already."""
+        """Run the update, which writes every table once, unless the delivery was applied."""
         applied = self.applied()
         if delivery in applied:
             return False
@@ -104,8 +104,8 @@ class BatchStore:
         self._record(len(applied), COMPACTION)
 
     def _next_batch(self, applied: list[str]) -> Batch:
-        first = max((number for number, name in enumerate(applied) if name == COMPACTION), default=0)
-        return Batch(self.spark, self.location, range(first, len(applied)))
+        compactions = [number for number, name in enumerate(applied) if name == COMPACTION]
+        return Batch(self.spark, self.location, range(max(compactions, default=0), len(applied)))
 
     def _record(self, number: int, name: str) -> None:
         files.write_marker(self.spark, f"{self._markers}/{number:09d}-{quote(name, safe='')}")

@@ -29,11 +29,11 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text.encode()))
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or None if it does not exist."""
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The content of a small text file; empty if the file does not exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
-        return None
+        return ""
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import atexit
 import functools
-import re
 import shutil
 import tempfile
 import uuid
@@ -26,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not spark.sparkContext.master.startswith("local"):
         raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return f"file://{_temporary_folder()}"
 

@@ -22,17 +22,18 @@ from navloom.sources.parquet import stream_table
 from navloom.streaming.job import StreamJob
 
 MONTH_KEY = ("amfi_code", "month")
-LATEST = {"n_prices": "bigint", "last_date": "date", "last_nav": "double", "peak_nav": "double"}
+SUMMARY = {"n_prices": "bigint", "last_date": "date", "last_nav": "double", "peak_nav": "double"}
+DEEPEST = {"max_drawdown_pct": "double"}
 
 PRICES = BatchTable("prices", {**NAV.raw_columns, "month": "date"})
 MONTHS = BatchTable(
     "months",
-    {"amfi_code": "string", "month": "date", **LATEST, "low_nav": "double", "max_drawdown_pct": "double"},
+    {"amfi_code": "string", "month": "date", **SUMMARY, "low_nav": "double", **DEEPEST},
     key=MONTH_KEY,
 )
 STATUS = BatchTable(
     "drawdown_status",
-    {"amfi_code": "string", **LATEST, "drawdown_pct": "double", "max_drawdown_pct": "double"},
+    {"amfi_code": "string", **SUMMARY, "drawdown_pct": "double", **DEEPEST},
     key=("amfi_code",),
 )
 
@@ -77,7 +78,7 @@ def _summarise_months(prices: DataFrame) -> DataFrame:
 
 
 def _summarise_funds(months: DataFrame) -> DataFrame:
-    """The deepest fall either lies within one month, or runs from an earlier peak to a month's low."""
+    """The deepest fall lies within one month, or runs from an earlier peak to a month's low."""
     earlier = by_date("amfi_code", "month").rowsBetween(Window.unboundedPreceding, -1)
     funds = (
         months.withColumn("across", pct_change(F.col("low_nav"), F.max("peak_nav").over(earlier)))

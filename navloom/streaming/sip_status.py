@@ -1,4 +1,4 @@
-"""Keep each investor's SIP gap status current. A late instalment can split a gap and clear a flag."""
+"""Keep each investor's SIP gap status current. A late instalment can clear a flag."""
 
 from __future__ import annotations
 

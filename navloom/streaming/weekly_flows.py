@@ -27,7 +27,8 @@ TOTALS = BatchTable(
 
 def update_totals(batch: Batch, rows: DataFrame, funds: DataFrame) -> None:
     """Add the new transactions of one micro-batch to the totals of their weeks."""
-    added = weekly_fund_flows(admit_new(batch, require_values(clean_transactions(rows, funds), DAY)))
+    new = admit_new(batch, require_values(clean_transactions(rows, funds), DAY))
+    added = weekly_fund_flows(new)
     before = batch.read(TOTALS, matching=added.select("amfi_code", "week_start"))
     sums = [F.sum(name).alias(name) for name in MEASURES]
     batch.write(TOTALS, before.unionByName(added).groupBy(*WEEKLY_KEY).agg(*sums))

@@ -33,10 +33,8 @@ def test_the_first_fund_row_wins_even_if_a_later_one_is_better(spark):
 
 
 def test_prices_are_deduplicated_then_judged_then_filled(spark):
-    raw = prices(
-        spark,
-        [(4, 100.0), (4, 999.0), (5, 110.0), (6, 500.0), (9, 99.0), (10, -1.0), (10, 105.0), (11, 108.9)],
-    )
+    first_week = [(4, 100.0), (4, 999.0), (5, 110.0), (6, 500.0)]
+    raw = prices(spark, [*first_week, (9, 99.0), (10, -1.0), (10, 105.0), (11, 108.9)])
     assert_rows(
         cleaning.clean_nav(raw, known_funds(spark)),
         [
@@ -72,7 +70,8 @@ def test_transactions_that_differ_only_in_spelling_are_one(spark):
         ("A", january(1), "", "SIP", 10.0),
     ]
     cleaned = cleaning.clean_transactions(transactions(spark, rows), known_funds(spark))
-    assert_rows(cleaned.select("investor_id", "transaction_type"), [("A", "SIP"), (None, "Switch-In")])
+    kept = cleaned.select("investor_id", "transaction_type")
+    assert_rows(kept, [("A", "SIP"), (None, "Switch-In")])
 
 
 def test_implausible_expense_ratios_are_kept_and_warned_of(spark, caplog):
@@ -89,10 +88,12 @@ def test_implausible_expense_ratios_are_kept_and_warned_of(spark, caplog):
 def test_dropped_rows_are_written_with_their_first_broken_rule(spark, tmp_path):
     delivered = [("G", None, 0.0), ("F", None, 1.0), ("F", january(6), 0.0), ("F", january(6), 1.0)]
     delivered += [("F", january(7), 1.0), ("F", january(8), 1.0)]
-    tables = {FUNDS.name: [(1, "F")], NAV.name: [(line, *row) for line, row in enumerate(delivered)]}
+    tables = {FUNDS.name: [(1, "F")], NAV.name: [(i, *row) for i, row in enumerate(delivered)]}
     outcomes = cleaning_outcomes(spark, odd_tables.write(tmp_path, tables), str(tmp_path / "audit"))
 
     reasons = ["unknown_fund", "no_date", "bad_value", "repeat", "weekend"]
     dropped = spark.read.parquet(str(tmp_path / "audit" / "dropped_rows")).collect()
-    assert {json.loads(row.record)["line_no"]: row.outcome for row in dropped} == dict(enumerate(reasons))
-    assert_rows(outcomes, [(FUNDS.name, "kept", 1)] + [(NAV.name, name, 1) for name in [*reasons, "kept"]])
+    outcome_of_line = {json.loads(row.record)["line_no"]: row.outcome for row in dropped}
+    assert outcome_of_line == dict(enumerate(reasons))
+    counts = [(FUNDS.name, "kept", 1)] + [(NAV.name, name, 1) for name in [*reasons, "kept"]]
+    assert_rows(outcomes, counts)

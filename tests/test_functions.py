@@ -68,7 +68,8 @@ def test_numbers_are_parsed_strictly(spark):
 
 
 def test_integers_may_be_written_as_floats(spark):
-    assert_maps(spark, parsing.parse_integer, "string", {"4": 4, "4.0": 4, "4.5": None, "1e12": None})
+    cases = {"4": 4, "4.0": 4, "4.5": None, "1e12": None}
+    assert_maps(spark, parsing.parse_integer, "string", cases)
 
 
 def test_dates_are_parsed_strictly(spark):

@@ -40,7 +40,8 @@ def test_growth_rate_counts_rows_and_not_calendar_days(spark):
 
 def test_risk_metrics_of_five_returns_and_of_a_constant_price(spark):
     nav = nav_from_returns(spark, {"moving": [-4.0, -2.0, 0.0, 1.0, 3.0], "still": [0.0] * 5})
-    metrics = performance.fund_metrics(nav, market(spark, []), funds(spark, "moving", "still"), min_days=6)
+    listed = funds(spark, "moving", "still")
+    metrics = performance.fund_metrics(nav, market(spark, []), listed, min_days=6)
     shown = ["std_dev_ann_pct", "sharpe_ratio", "sortino_ratio", "beta", "max_drawdown_pct"]
     assert_rows(
         metrics.select("amfi_code", *shown, "var_95_daily_pct", "cvar_95_daily_pct"),
@@ -79,7 +80,8 @@ def test_rolling_sharpe_starts_on_the_91st_row_and_can_single_funds_out(spark):
     values = performance.rolling_sharpe(nav).dropna().select("amfi_code", "date")
     assert_rows(values, [("10", weekdays(91)[-1]), ("9", weekdays(91)[-1])])
     for choice, code in (({"codes": ["9"]}, "9"), ({"lowest_codes": 1}, "10")):
-        assert_rows(performance.rolling_sharpe(nav, **choice).groupBy("amfi_code").count(), [(code, 91)])
+        chosen = performance.rolling_sharpe(nav, **choice)
+        assert_rows(chosen.groupBy("amfi_code").count(), [(code, 91)])
 
 
 def test_drawdown_episodes_end_on_regaining_the_peak(spark):
@@ -95,8 +97,10 @@ def test_an_index_returns_zero_on_dates_that_only_others_have(spark):
     closes = [(january(day), "A", 1.0) for day in (1, 2, 3, 7)]
     closes += [(january(2), "B", 100.0), (january(5), "B", 110.0), (january(9), None, 1.0)]
     returns = benchmarks.benchmark_returns(frame(spark, BENCHMARKS.columns, closes))
-    expected = [(1, None, None), (2, 100.0, None), (3, 100.0, 0.0), (5, 110.0, 10.0), (7, 110.0, 0.0)]
-    assert_rows(returns.where("index_name = 'B'"), [("B", january(day), *rest) for day, *rest in expected])
+    of_b = returns.where("index_name = 'B'").orderBy("date").collect()
+    assert [row.date.day for row in of_b] == [1, 2, 3, 5, 7]
+    assert [row.close_value for row in of_b] == [None, 100.0, 100.0, 110.0, 110.0]
+    assert [row.return_pct for row in of_b] == [None, None, 0.0, pytest.approx(10.0), 0.0]
 
 
 def test_a_score_is_added_up_in_doubles_from_left_to_right(spark):
@@ -120,8 +124,8 @@ def test_an_unscored_fund_comes_last_but_counts_in_the_other_ranks(spark):
 
 def test_recommendations_follow_the_risk_appetite(spark):
     risks = {"1": "Low", "2": "Moderate", "3": "High", "4": "Moderately High"}
-    listed = frame(spark, FUNDS.columns, [{"amfi_code": c, "risk_category": risks[c]} for c in risks])
-    supplied = frame(spark, PERFORMANCE.columns, [{"amfi_code": c, "sharpe_ratio": int(c)} for c in risks])
+    rows = [{"amfi_code": c, "risk_category": risks[c], "sharpe_ratio": int(c)} for c in risks]
+    listed, supplied = frame(spark, FUNDS.columns, rows), frame(spark, PERFORMANCE.columns, rows)
 
     def picks(**wishes):
         return scoring.recommend_funds(listed, supplied, **wishes).select("appetite", "amfi_code")
@@ -151,7 +155,8 @@ def test_concentration_bands_include_their_upper_edge(spark):
 
 
 def test_reports_round_exact_halves_away_from_zero(spark):
-    nav = frame(spark, NAV.columns, [("F", january(1), 1.0), ("F", january(2), 1.01), ("G", january(1), 2.0)])
+    prices = [("F", january(1), 1.0), ("F", january(2), 1.01), ("G", january(1), 2.0)]
+    nav = frame(spark, NAV.columns, prices)
     assert report("monthly_avg_nav", nav, amfi_code="F") == [("F", "2024-01", 1.01)]
     amounts = [16666.6, 16666.7, 16666.7]
     paid = transactions(spark, [("A", None, "F", "SIP", amount) for amount in amounts])
@@ -161,8 +166,10 @@ def test_reports_round_exact_halves_away_from_zero(spark):
 
 
 def test_report_parameters_are_bound_and_checked(spark):
-    rows = [{"amfi_code": code, "aum_crore": aum} for code, aum in (("9", 1), ("10", 1), ("1", None))]
+    sizes = {"9": 1, "10": 1, "1": None}
+    rows = [{"amfi_code": code, "aum_crore": size} for code, size in sizes.items()]
     supplied = frame(spark, PERFORMANCE.columns, rows)
-    assert [row[:2] for row in report("top_funds_by_aum", supplied, top_n=2)] == [(1, "10"), (2, "9")]
+    largest = report("top_funds_by_aum", supplied, top_n=2)
+    assert [row[:2] for row in largest] == [(1, "10"), (2, "9")]
     with pytest.raises(ValueError, match="no parameter limit"):
         report("top_funds_by_aum", supplied, limit=2)

@@ -101,7 +101,8 @@ def test_csv_files_are_stored_or_quarantined_as_they_land(spark, tmp_path, funds
     inbox, store_dir = tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()
     # The lines, broken ones included, are made up for the test.
-    lines = [HEADER, f"A,2024-01-01,{FUND}, sip ,5", "", 'B,"cut', f"C,,{FUND},SIP,-1", "D,,0,SIP,5"]
+    lines = [HEADER, f"A,2024-01-01,{FUND}, sip ,5", "", 'B,"cut']
+    lines += [f"C,,{FUND},SIP,-1", "D,,0,SIP,5"]
     for name in ("first.csv", "again.csv"):
         (inbox / name).write_text("\r\n".join(lines))
         assert cli.main(["stream", str(inbox), funds_path, store_dir, "--job", "feed-files"]) == 0
@@ -109,7 +110,8 @@ def test_csv_files_are_stored_or_quarantined_as_they_land(spark, tmp_path, funds
 
     store = BatchStore(spark, store_dir)
     assert_rows(feed_ingest.ledger(store).drop("file_name"), [(6, 2, 1, 2, 1, 5.0)] * 2)
-    assert_rows(store.read(feed_ingest.VALID_ROWS).select(LINE_NO, "transaction_type"), [(2, "SIP")] * 2)
+    valid = store.read(feed_ingest.VALID_ROWS)
+    assert_rows(valid.select(LINE_NO, "transaction_type"), [(2, "SIP")] * 2)
     assert_rows(
         store.read(feed_ingest.QUARANTINE).select(LINE_NO, "status"),
         [(4, "rejected"), (5, "bad_amount"), (6, "unknown_fund")] * 2,
@@ -125,7 +127,8 @@ def test_the_price_table_is_right_after_every_delivery(spark, odd_dir, tmp_path,
     store = BatchStore(spark, str(tmp_path))
     for number, (after, through) in enumerate(pairwise(cuts)):
         so_far = prices.where(F.col(LINE_NO) <= through)
-        refresh_nav.apply_delivery(store, str(number), so_far.where(F.col(LINE_NO) > after), raw.funds)
+        delivery = so_far.where(F.col(LINE_NO) > after)
+        refresh_nav.apply_delivery(store, str(number), delivery, raw.funds)
         assert_rows(store.read(refresh_nav.SERIES), clean_nav(so_far, raw.funds))
 
     assert not refresh_nav.apply_delivery(store, "0", prices, raw.funds)
@@ -146,16 +149,15 @@ def test_a_late_price_rewrites_only_the_days_from_the_price_before_it(spark, tmp
     assert_rows(rewritten.select("date"), [(january(day),) for day in (3, 4, 5, 8)])
 
 
-def test_an_interrupted_merge_is_completed_by_running_it_again(spark, odd_dir, tmp_path, monkeypatch):
-    write = Warehouse.write
+def test_an_interrupted_merge_is_completed_by_a_rerun(spark, odd_dir, tmp_path, monkeypatch):
+    append = Warehouse.append
 
-    def append_only_some(warehouse, dataset, rows, mode):
-        write(warehouse, dataset, rows.limit(20) if mode == "append" else rows, mode)
-        if mode == "append":
-            raise InterruptedError
+    def append_only_some(warehouse, dataset, rows):
+        append(warehouse, dataset, rows.limit(20))
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "write", append_only_some)
+        patch.setattr(Warehouse, "append", append_only_some)
         merge_transaction_feed(spark, odd_dir, str(tmp_path))
 
     _, unbroken = run_sql(odd_dir, statement("merge_transaction_feed"))
@@ -164,5 +166,6 @@ def test_an_interrupted_merge_is_completed_by_running_it_again(spark, odd_dir, t
     again = merge_transaction_feed(spark, odd_dir, str(tmp_path))
     assert_rows(again, [(month, after, 0, after, total) for month, _, _, after, total in unbroken])
 
-    _, lines = run_sql(odd_dir, f"SELECT line_no FROM ({statement('feed_lines')}) WHERE status = 'rejected'")
+    rejected = f"SELECT line_no FROM ({statement('feed_lines')}) WHERE status = 'rejected'"
+    _, lines = run_sql(odd_dir, rejected)
     assert_rows(spark.read.parquet(str(tmp_path / "rejected_lines")).select(LINE_NO), lines)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
@@ -24,7 +25,8 @@ from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql, s
 def write_raw_csv(folder: Path, tables: dict[str, list[dict]]) -> str:
     folder.mkdir()
     for number, dataset in enumerate(DATASETS, 1):
-        with open(folder / f"{number}_{dataset.name}.csv", "w", newline="", encoding="utf-8") as file:
+        path = folder / f"{number}_{dataset.name}.csv"
+        with open(path, "w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, dataset.delivered_columns, extrasaction="ignore")
             writer.writeheader()
             writer.writerows(sorted(tables.get(dataset.name, []), key=lambda row: row["line_no"]))
@@ -55,7 +57,9 @@ def warehouse_dir(refreshed):
 
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
-def test_both_layers_hold_exactly_the_cleaned_rows(spark, odd_dir, cleaned_dir, warehouse_dir, dataset):
+def test_both_layers_hold_exactly_the_cleaned_rows(
+    spark, odd_dir, cleaned_dir, warehouse_dir, dataset
+):
     expected = rows_of(cleaned(spark, odd_dir)[dataset])
     assert_rows(read_cleaned_csv(spark, cleaned_dir)[dataset], expected)
     stored = spark.read.parquet(f"{warehouse_dir}/{dataset.table}")
@@ -113,26 +117,30 @@ def test_a_malformed_growth_figure_stops_the_run_before_any_output(spark, tmp_pa
 
 
 def test_a_repeated_fund_code_stops_the_load(spark, cleaned_dir, tmp_path):
-    tables = read_cleaned_csv(spark, cleaned_dir)
-    doubled = Tables(lambda each: tables[each].union(tables[each]) if each is FUNDS else tables[each])
+    doubled = shutil.copytree(cleaned_dir, tmp_path / "cleaned")
+    shutil.copy(next((doubled / FUNDS.name).glob("*.csv")), doubled / FUNDS.name / "again.csv")
     with pytest.raises(ValidationError, match="dim_fund"):
-        load.load_tables(Warehouse(spark, str(tmp_path)), doubled)
-    assert not list(tmp_path.iterdir())
+        load.run(spark, str(doubled), str(tmp_path / "warehouse"))
+    assert not (tmp_path / "warehouse").exists()
 
 
 def test_an_interrupted_load_is_refused_until_it_is_rerun(spark, cleaned_dir, tmp_path):
+    def only_a_few_prices(dataset):
+        if dataset is not NAV:
+            raise InterruptedError
+        return read_cleaned_csv(spark, cleaned_dir).nav.limit(3)
+
     warehouse = Warehouse(spark, str(tmp_path))
     first = rows_of(load.run(spark, cleaned_dir, str(tmp_path), database="funds"))
-    with pytest.raises(InterruptedError), warehouse.loading():
-        warehouse.write(NAV, read_cleaned_csv(spark, cleaned_dir).nav.limit(3), "append")
-        raise InterruptedError
+    with pytest.raises(InterruptedError):
+        warehouse.load(Tables(only_a_few_prices))
     with pytest.raises(MissingInputError, match="did not finish"):
         warehouse.tables()
 
     later = spark.newSession()
     assert_rows(load.run(later, cleaned_dir, str(tmp_path), database="funds"), first)
-    counted = later.sql("SELECT 'fact_nav', count(*), count(DISTINCT amfi_code) FROM funds.fact_nav")
-    assert tuple(counted.first()) in first
+    counts = later.sql("SELECT count(*), count(DISTINCT amfi_code) FROM funds.fact_nav").first()
+    assert ("fact_nav", *counts) in first
 
 
 @pytest.mark.parametrize("job", [risk, report, dashboard])

@@ -39,9 +39,9 @@ def dated_rows(tables, *kinds):
 class TestLapse:
     def test_it_ranks_and_calibrates_the_later_outcomes(self, sample):
         scored = sip_lapse_model(sample.transactions, LAPSE_CUTOFF).toPandas()
-        lapsed, stayed = (scored.lapse_probability[scored.lapsed == flag].to_numpy() for flag in (1, 0))
-        assert (lapsed[:, None] > stayed).mean() > 0.65
-        assert scored.lapse_probability.mean() == pytest.approx(scored.lapsed.mean(), abs=0.04)
+        risk, lapsed = scored.lapse_probability.to_numpy(), scored.lapsed.to_numpy()
+        assert (risk[lapsed][:, None] > risk[~lapsed]).mean() > 0.65
+        assert risk.mean() == pytest.approx(lapsed.mean(), abs=0.04)
 
     def test_it_scores_the_active_investors_with_their_real_outcome(self, odd):
         paid = dated_rows(odd, "SIP")
@@ -143,6 +143,7 @@ class TestSegments:
     @pytest.mark.parametrize("n_points", [0, 1, 2, 5])
     def test_a_few_distinct_points_among_many_copies_each_get_a_segment(self, spark, n_points):
         amounts = [1.0, 1e9, 1.001, 1.1, 1e5][:n_points]
-        rows = [(str(i), None, "F", "SIP", paid) for i, paid in enumerate(amounts + amounts[:2] * 300)]
+        amounts += amounts[:2] * 300
+        rows = [(str(i), None, "F", "SIP", paid) for i, paid in enumerate(amounts)]
         found = investor_segments(transactions(spark, rows)).select("sip_inr", "segment").distinct()
         assert sorted(segment for _, segment in rows_of(found)) == list(range(n_points))

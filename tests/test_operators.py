@@ -11,7 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from navloom.errors import ValidationError
-from navloom.operators import dedup, distributions, joins, pairs, profiling, ranking, regression, rolling
+from navloom.operators import (
+    dedup,
+    distributions,
+    joins,
+    pairs,
+    profiling,
+    ranking,
+    regression,
+    rolling,
+)
 from navloom.operators.graph import connected_components
 from tests.building import frame, january, weekdays
 from tests.comparing import assert_rows, rows_of
@@ -42,7 +51,8 @@ def components_by_search(nodes, edges):
 @pytest.fixture(scope="module")
 def samples(spark):
     rows = [(name, value) for name, values in SAMPLES.items() for value in [*values, None]]
-    return frame(spark, "name string, x double", rows + [("nothing", None), (None, 1.0)]).repartition(5)
+    rows += [("nothing", None), (None, 1.0)]
+    return frame(spark, "name string, x double", rows).repartition(5)
 
 
 def test_first_row_of_a_key_is_taken_whole(spark):
@@ -126,7 +136,7 @@ def test_rolling_statistics_stay_exact_after_an_outlier(spark):
     days = weekdays(len(values))
     rows = [("a", day, nullable(value)) for day, value in zip(days, values, strict=True)]
     series = frame(spark, "k string, date date, x double", rows[::-1])
-    windows = [np.array(values[end - 5 : end] if end >= 5 else [np.nan] * 5) for end in range(len(days))]
+    windows = [np.array([np.nan] * 5 + values[:end])[-5:] for end in range(len(days))]
 
     moments = rolling.rolling_moments(series, "k", "x", 5, lag=1).orderBy("date").collect()
     assert [row.mean for row in moments] == pytest.approx([nullable(w.mean()) for w in windows])
@@ -216,7 +226,8 @@ class TestOverlaps:
 
     @pytest.fixture
     def weights(self, spark):
-        rows = [(name, "all", *held) for name in self.baskets for held in self.baskets[name].items()]
+        baskets = self.baskets.items()
+        rows = [(name, "all", *held) for name, basket in baskets for held in basket.items()]
         rows.append(("stranger", "elsewhere", "x", 99.0))
         return frame(spark, "member string, group string, item string, weight double", rows)
 
@@ -234,4 +245,5 @@ class TestOverlaps:
         heavy = [(a, b) for a, b, _, _, overlap in self.overlaps() if overlap >= threshold]
         links = rows_of(pairs.overlap_links(weights, threshold, places=6))
         assert set(links) < set(heavy)
-        assert components_by_search(self.baskets, links) == components_by_search(self.baskets, heavy)
+        members = self.baskets.keys()
+        assert components_by_search(members, links) == components_by_search(members, heavy)

@@ -63,7 +63,8 @@ def test_filters_and_column_choices_reach_the_scans(spark, odd_dir):
 
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir):
     assert "TakeOrderedAndProject(limit=5" in plan_of(QUERIES["top_funds_by_aum"](spark, odd_dir))
-    assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["recommend_funds"](spark, odd_dir)))
+    per_appetite = plan_of(QUERIES["recommend_funds"](spark, odd_dir))
+    assert re.search("WindowGroupLimit.*Partial", per_appetite)
 
 
 @pytest.mark.parametrize(
