@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navloom.operators.frames import require_values
-from navloom.operators.series import fill_days
+from navloom.functions.numbers import pct_change
+from navloom.operators.frames import pivot, require_values
+from navloom.operators.series import by_date, fill_days
 
 # The index series, and the one that stands in for a benchmark that has none of its own.
 INDEX_NAMES = (
@@ -51,17 +52,21 @@ def fund_benchmark_map(
     )
 
 
-def benchmark_returns(benchmarks: DataFrame) -> DataFrame:
+def benchmark_returns(benchmarks: DataFrame, fill: bool = True) -> DataFrame:
     """Each index's close and percent return on every date on which any index has a close.
 
     A date without a close of its own repeats the latest one and returns zero, also after the index
-    has ended. Before its first close, both are null.
+    has ended. Before its first close, or with ``fill`` off, both are null on such a date.
     """
     closes = require_values(benchmarks, "index_name", "date")
     span = closes.select(F.array(F.min("date"), F.max("date"))).scalar()
     days = fill_days(closes, "index_name", "close_value", (span[0], span[1]))
+    close, change = F.col("close_value"), F.col("change_pct")
+    if not fill:
+        close = F.when(F.col("as_of") == F.col("date"), close)
+        change = pct_change(close, F.lag(close).over(by_date("index_name")))
     return days.join(closes.select("date"), "date", "left_semi").select(
-        "index_name", "date", "close_value", F.col("change_pct").alias("return_pct")
+        "index_name", "date", close.alias("close_value"), change.alias("return_pct")
     )
 
 
@@ -88,13 +93,8 @@ def with_index_returns(
     return paired.select(*nav.columns, "benchmark_used", "index_return_pct")
 
 
-def side_by_side(series: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
-    """One row a date, with the value of each named index in a column of that name in lower case."""
-    index = F.col("index_name")
-    cells = [F.avg(F.when(index == name, F.col(value))).alias(name.lower()) for name in names]
-    return require_values(series, "index_name", "date").groupBy("date").agg(*cells)
-
-
 def benchmark_trend(benchmarks: DataFrame, names: Sequence[str] = INDEX_NAMES) -> DataFrame:
     """The closes of the named indices side by side, in date order. Nothing is filled."""
-    return side_by_side(benchmarks, "close_value", names).orderBy("date")
+    closes = require_values(benchmarks, "index_name", "date")
+    wide = pivot(closes, "date", "index_name", "close_value", names)
+    return wide.toDF(*map(str.lower, wide.columns)).orderBy("date")

@@ -15,7 +15,7 @@ from navloom.operators import distributions, regression
 from navloom.operators.frames import columns_of_type, require_values, value_counts
 from navloom.operators.ranking import top_k
 from navloom.operators.series import rebased
-from navloom.sources.scratch import materialize
+from navloom.scratch import materialize
 
 FUND_ATTRIBUTES = ("fund_house", "category", "sub_category", "risk_category")
 

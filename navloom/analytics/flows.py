@@ -14,7 +14,7 @@ from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
 from navloom.operators.ranking import n_above, with_rank_counts
 from navloom.operators.series import by_date, so_far
-from navloom.sources.scratch import materialize
+from navloom.scratch import materialize
 
 WEEKLY_KEY = ("amfi_code", "week_start", "transaction_type")
 CUBE_DIMENSIONS = ("transaction_year", "state", "age_group", "transaction_type")

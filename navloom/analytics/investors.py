@@ -17,7 +17,7 @@ from navloom.functions.numbers import as_decimal, round_ratio_half_even
 from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
 from navloom.operators.series import days_since_previous, so_far
-from navloom.sources.scratch import materialize
+from navloom.scratch import materialize
 
 DAY = "transaction_date"
 SEGMENT_ATTRIBUTES = ("state", "city_tier", "age_group", "payment_mode", "kyc_status")

@@ -12,12 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navloom.analytics import risk
-from navloom.analytics.benchmarks import (
-    fund_benchmark_map,
-    returns_of,
-    side_by_side,
-    with_index_returns,
-)
+from navloom.analytics.benchmarks import fund_benchmark_map, returns_of, with_index_returns
 from navloom.analytics.risk import RETURN
 from navloom.conventions import (
     MIN_HISTORY_DAYS,
@@ -27,13 +22,14 @@ from navloom.conventions import (
     VAR_CONFIDENCE,
 )
 from navloom.functions import finance
-from navloom.functions.dates import month_label, month_number, month_start
-from navloom.functions.numbers import round_half_even
-from navloom.operators.frames import require_values
+from navloom.functions.dates import latest_weekday, month_label, month_number
+from navloom.functions.numbers import pct_change, round_half_even
+from navloom.operators.frames import pivot, require_values
 from navloom.operators.ranking import percentile_rank, with_rank_counts
 from navloom.operators.regression import least_squares
 from navloom.operators.rolling import rolling_moments, rolling_regression
-from navloom.sources.scratch import materialize
+from navloom.operators.series import by_date, period_ends
+from navloom.scratch import materialize
 
 INDEX_RETURN = "index_return_pct"
 FUND_LABELS = ("amfi_code", "scheme_name", "fund_house", "category", "sub_category")
@@ -155,11 +151,7 @@ def trailing_returns(nav: DataFrame, funds: DataFrame) -> DataFrame:
 
     ``peer_rank`` is the percentile rank of the one-year return within the month and sub-category.
     """
-    months = (
-        require_values(nav, "nav")
-        .groupBy("amfi_code", month_start("date").alias("month"))
-        .agg(F.max_by("nav", "date").alias("month_nav"))
-    )
+    months = period_ends(nav, "amfi_code", "nav", "month").toDF("amfi_code", "month", "month_nav")
     by_month = Window.partitionBy("amfi_code").orderBy(month_number("month"))
 
     def growth(n_months: int) -> Column:
@@ -179,6 +171,46 @@ def trailing_returns(nav: DataFrame, funds: DataFrame) -> DataFrame:
     return ranked.select(*returns.columns, percentile_rank().alias("peer_rank"))
 
 
+def performance_persistence(nav: DataFrame, funds: DataFrame) -> DataFrame:
+    """Whether winners stay winners: how funds move between peer quartiles from year to year.
+
+    Funds are ranked by calendar-year return within their sub-category, and quartile 1 is the best.
+    A year counts for a fund only if it has a price on the last weekday of it and of the one before.
+    """
+    new_year = F.add_months(F.trunc("date", "year"), 12)
+    closing = nav.where(F.col("date") == latest_weekday(F.date_sub(new_year, 1)))
+    gain = pct_change(F.col("nav"), F.lag("nav").over(by_date("amfi_code")))
+    years = closing.select("amfi_code", F.year("date").alias("nav_year"), gain.alias("gain"))
+    peers = materialize(years.join(funds.select("amfi_code", "sub_category"), "amfi_code"))
+    quartile = (5 - F.ceil(4 * percentile_rank())).cast("int")
+    moves = with_rank_counts(peers, ["nav_year", "sub_category"], "gain").select(
+        "nav_year",
+        F.lag(quartile).over(by_date("amfi_code", "nav_year")).alias("quartile_before"),
+        quartile.alias("quartile"),
+    )
+    counts = moves.dropna().groupBy(*moves.columns).agg(F.count("*").alias("n_funds"))
+    started = F.sum("n_funds").over(Window.partitionBy("nav_year", "quartile_before"))
+    return counts.withColumn("share_pct", 100 * F.col("n_funds") / started)
+
+
+def capture_ratios(
+    nav: DataFrame, benchmarks: DataFrame, funds: DataFrame, min_days: int = MIN_HISTORY_DAYS
+) -> DataFrame:
+    """How much of its benchmark's rises, and of its falls, each fund takes part in, in percent.
+
+    A ratio sets the fund's mean return against the index's on the days when the index moved that
+    way, and is null with fewer than ``min_days`` of them.
+    """
+    fund, index = F.col(RETURN), F.col(INDEX_RETURN)
+    measures = {}
+    for side, moved in (("up", index > 0), ("down", index < 0)):
+        captured = 100 * F.sum(F.when(moved, fund)) / F.sum(F.when(moved, index))
+        measures[f"{side}_days"] = F.count_if(moved)
+        measures[f"{side}_capture_pct"] = F.when(F.count_if(moved) >= min_days, captured)
+    paired = require_values(with_index_returns(nav, benchmarks, funds), RETURN, INDEX_RETURN)
+    return paired.groupBy("amfi_code", "benchmark_used").agg(*_named(measures))
+
+
 def fund_style_regression(
     nav: DataFrame,
     benchmarks: DataFrame,
@@ -187,12 +219,11 @@ def fund_style_regression(
 ) -> DataFrame:
     """Each fund's real exposure to the style factors, by least squares on its daily returns."""
     names = list(factors.values())
-    regressors = {exposure: name.lower() for exposure, name in factors.items()}
-    factor_days = side_by_side(returns_of(benchmarks, names), "return_pct", names)
-    # At most one row for each calendar day.
-    complete = F.broadcast(require_values(factor_days, *regressors.values()))
-    days = require_values(nav, RETURN).join(complete, "date")
-    fits = least_squares(days, ["amfi_code"], RETURN, regressors)
+    returns = returns_of(benchmarks, names)
+    wide = pivot(returns, "date", "index_name", "return_pct", names, strict=True)
+    # The broadcast has at most one row for each calendar day.
+    days = require_values(nav, RETURN).join(F.broadcast(require_values(wide, *names)), "date")
+    fits = least_squares(days, ["amfi_code"], RETURN, factors)
     return fits.where(F.col("n_rows") >= min_days).withColumnRenamed("n_rows", "n_days")
 
 

@@ -15,7 +15,7 @@ from navloom.operators.joins import lookup
 from navloom.operators.ranking import sort_result
 from navloom.operators.rolling import rolling_moments, rolling_quantile
 from navloom.operators.series import by_date, so_far
-from navloom.sources.scratch import materialize
+from navloom.scratch import materialize
 
 RETURN = "daily_return_pct"
 

@@ -14,4 +14,4 @@ class MissingInputError(NavloomError, FileNotFoundError):
 
 
 class ConfigurationError(NavloomError, RuntimeError):
-    """The Spark session lacks a setting that the job needs."""
+    """A setting or location that the job needs is absent or unusable."""

@@ -19,6 +19,16 @@ def sum_if(condition: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
 
 
+def largest_share_pct(value: Column) -> Column:
+    """The largest of some positive values, as a percentage of their total."""
+    return F.max(value) / F.sum(value) * 100
+
+
+def concentration_index(value: Column) -> Column:
+    """The sum of the squared percentage shares of some positive values: at most 10,000."""
+    return F.sum(value * value) / (F.sum(value) * F.sum(value)) * 100**2
+
+
 def varies(value: Column) -> Column:
     """Whether the group has two different values.
 

@@ -13,8 +13,8 @@ from navloom.analytics import benchmarks, charts, flows, investors, performance,
 from navloom.analytics.reports import REPORTS
 from navloom.jobs.outputs import Results, publish
 from navloom.operators.frames import row_counts
+from navloom.scratch import materialize
 from navloom.sources.datasets import Tables
-from navloom.sources.scratch import materialize
 from navloom.sources.warehouse import Warehouse
 
 

@@ -8,9 +8,9 @@ from navloom.analytics import benchmarks, charts
 from navloom.concurrency import map_concurrently
 from navloom.jobs.outputs import publish
 from navloom.operators import profiling
+from navloom.scratch import materialize
 from navloom.sources.csv_files import read_cleaned_csv
 from navloom.sources.datasets import DATASETS, Tables
-from navloom.sources.scratch import materialize
 
 
 def run(spark: SparkSession, cleaned_dir: str, output_dir: str) -> DataFrame:

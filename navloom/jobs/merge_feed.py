@@ -10,9 +10,9 @@ from navloom.analytics.investors import DAY
 from navloom.functions.dates import month_label, month_start
 from navloom.operators.dedup import unseen_rows
 from navloom.operators.frames import stack
+from navloom.scratch import materialize
 from navloom.sources.datasets import LINE_NO, TRANSACTIONS
-from navloom.sources.feed import parse_lines, parsed_transactions, read_feed, rejected_lines
-from navloom.sources.scratch import materialize
+from navloom.sources.feed import parse_lines, parsed_transactions, read_feed, set_rejects_aside
 from navloom.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,7 @@ def run(spark: SparkSession, feed_path: str, warehouse_dir: str, output_dir: str
     warehouse = Warehouse(spark, warehouse_dir)
     stored = warehouse.tables()
     lines = parse_lines(read_feed(spark, feed_path))
-    rejected_lines(lines).write.parquet(f"{output_dir}/rejected_lines", mode="overwrite")
+    set_rejects_aside(lines, output_dir)
 
     arrived = clean_transactions(parsed_transactions(lines).drop(LINE_NO), stored.funds)
     inserted = materialize(unseen_rows(materialize(arrived), stored.transactions, DAY))

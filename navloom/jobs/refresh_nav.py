@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from navloom.analytics.cleaning import PRICE_KEY, accepted_prices, first_prices, weekday_series
 from navloom.functions.dates import is_weekday
+from navloom.operators.joins import within_dates_of
 from navloom.sources.batches import Batch, BatchStore, BatchTable
 from navloom.sources.csv_files import parse_raw_text, read_raw_text
 from navloom.sources.datasets import NAV
@@ -41,8 +42,7 @@ def apply_delivery(store: BatchStore, name: str, prices: DataFrame, funds: DataF
 
     def update(batch: Batch) -> None:
         known = batch.read(FIRST_PRICES)
-        (earliest,) = prices.agg(F.min("date")).first()
-        rivals = known.where(F.col("date") >= F.lit(earliest))
+        rivals = within_dates_of(known, prices, "date")
         unseen = first_prices(prices, funds).join(rivals, PRICE_KEY, "left_anti")
         new = batch.write(FIRST_PRICES, unseen)
         batch.write(SERIES, _revised_days(accepted_prices(known), accepted_prices(new)))

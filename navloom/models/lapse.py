@@ -14,7 +14,7 @@ from navloom.analytics.investors import DAY, is_sip
 from navloom.analytics.quality import EXPECTED_VALUES
 from navloom.conventions import AT_RISK_GAP_DAYS, REDEMPTION
 from navloom.operators.frames import require_values
-from navloom.sources.scratch import materialize
+from navloom.scratch import materialize
 
 HORIZON_DAYS = 184
 TRAINING_SNAPSHOTS = 3

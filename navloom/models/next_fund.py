@@ -23,7 +23,7 @@ from navloom.conventions import PURCHASE_TYPES
 from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
 from navloom.operators.ranking import top_k_per_group, with_rank_counts
-from navloom.sources.scratch import materialize
+from navloom.scratch import materialize
 
 # The shelf of all funds. No cleaned house name is empty.
 MARKET = ""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from navloom.analytics.flows import money_flows, totals_by_type
 from navloom.functions.aggregates import deviation
 from navloom.operators.frames import require_values
-from navloom.sources.scratch import materialize
+from navloom.scratch import materialize
 
 FEATURES = ("sip_inr", "lumpsum_inr", "redemption_inr", "n_funds")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navloom.errors import ValidationError
-from navloom.operators.joins import lookup
+from navloom.operators.joins import lookup, within_dates_of
 
 # Up to this many 8-byte row hashes are broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -53,15 +53,10 @@ def unseen_rows(
 
     The stored table is assumed to be much the larger. Only its rows in the arrivals' date range
     are read, and if the arrivals are few, only rows that share a hash with one are shuffled. The
-    arrivals are read three times.
+    arrivals are read several times.
     """
-    day = F.col(date)
-    n_rows, n_dated, first, last = arrived.agg(
-        F.count("*"), F.count(day), F.min(day), F.max(day)
-    ).first()
-    in_range = day.between(F.lit(first), F.lit(last))
-    rivals = stored.where(in_range | day.isNull() if n_dated < n_rows else in_range)
-    if n_rows <= max_broadcast:
+    rivals = within_dates_of(stored, arrived, date)
+    if arrived.count() <= max_broadcast:
         row_hash = F.xxhash64(*arrived.columns).alias("_hash")
         hashes = F.broadcast(arrived.select(row_hash))
         rivals = rivals.select("*", row_hash).join(hashes, "_hash", "left_semi")

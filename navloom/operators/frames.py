@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
@@ -58,3 +58,21 @@ def value_counts(
     column, value, count = names
     cells = require_values(frame.unpivot([], list(columns), column, value), value)
     return cells.groupBy(column, value).agg(F.count("*").alias(count))
+
+
+def pivot(
+    frame: DataFrame, row: str, column: str, value: str, names: Sequence[str], strict: bool = False
+) -> DataFrame:
+    """One row for each ``row``, with the value for each of the ``names`` in a column of its own.
+
+    Several values in one cell are averaged, or with ``strict`` fail the query.
+    """
+
+    def cell(name: str) -> Column:
+        values = F.when(F.col(column) == name, F.col(value))
+        if not strict:
+            return F.avg(values)
+        clash = F.raise_error(f"{name} has more than one {value} for a {row}")
+        return F.when(F.count(values) > 1, clash).otherwise(F.max(values))
+
+    return frame.groupBy(row).agg(*(cell(name).alias(name) for name in names))

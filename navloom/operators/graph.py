@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navloom.operators.joins import lookup
-from navloom.sources.scratch import materialize
+from navloom.scratch import materialize
 
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:

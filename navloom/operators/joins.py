@@ -24,6 +24,17 @@ def lookup(
     return joined.select(*facts.columns, *added)
 
 
+def within_dates_of(stored: DataFrame, arrived: DataFrame, date: str) -> DataFrame:
+    """The stored rows that could match an arrived one by their date, null matching null.
+
+    The range is given to the scan as literals, so that it skips the files of other periods.
+    """
+    day = F.col(date)
+    first, last, has_undated = arrived.agg(F.min(day), F.max(day), F.bool_or(day.isNull())).first()
+    in_range = day.between(F.lit(first), F.lit(last))
+    return stored.where(in_range | day.isNull() if has_undated else in_range)
+
+
 def latest_snapshot(frame: DataFrame, date: str, keys: Sequence[str] = ()) -> DataFrame:
     """The rows on the latest date of each key, or of the whole table if there are no keys."""
     latest = frame.groupBy(*keys).agg(F.max(date).alias(date))

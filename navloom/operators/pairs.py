@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
 from navloom.operators.kernels import correlations
-from navloom.sources.scratch import materialize
+from navloom.scratch import materialize
 
 BLOCK_SIZE = 256
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from navloom.functions.numbers import pct_change
+from navloom.operators.frames import require_values
 
 
 def by_date(key: str, date: str = "date") -> WindowSpec:
@@ -31,6 +32,12 @@ def rebased(key: str, value: str) -> Column:
     return F.try_divide(F.col(value), F.first(value).over(so_far(key))) * 100
 
 
+def period_ends(series: DataFrame, key: str, value: str, period: str) -> DataFrame:
+    """Each key's last non-null value in each ``month`` or ``year``, dated at the period's start."""
+    periods = require_values(series, value).groupBy(key, F.trunc("date", period).alias("date"))
+    return periods.agg(F.max_by(value, "date").alias(value))
+
+
 def fill_days(
     series: DataFrame,
     key: str,

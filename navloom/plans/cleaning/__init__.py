@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from navloom.analytics.quality import warn_about_expense_ratios
 from navloom.operators.dedup import require_unique
 from navloom.plans.inputs import cleaned
+from navloom.scratch import new_folder
 from navloom.sources import feed
 from navloom.sources.datasets import FUNDS
 from navloom.sources.parquet import table_path
-from navloom.sources.scratch import new_folder
 
 
 def clean_funds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,5 @@ def csv_scan_transactions(
     Lines that cannot be parsed are set aside in ``rejects_dir``, or else in the shared folder.
     """
     lines = feed.parse_lines(feed.read_feed(spark, table_path(data_dir, feed.FEED_TABLE)))
-    rejects_dir = rejects_dir or new_folder(spark, "rejected-lines")
-    feed.rejected_lines(lines).write.parquet(f"{rejects_dir}/rejected_lines", mode="overwrite")
+    feed.set_rejects_aside(lines, rejects_dir or new_folder(spark, "feed"))
     return feed.parsed_transactions(lines)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navloom.jobs import merge_feed
 from navloom.plans.inputs import cleaned
+from navloom.scratch import new_folder
 from navloom.sources.datasets import FUNDS, NAV, TRANSACTIONS
 from navloom.sources.feed import FEED_TABLE
 from navloom.sources.parquet import table_path
-from navloom.sources.scratch import new_folder
 from navloom.sources.warehouse import Warehouse
 from navloom.streaming import drawdown_status, feed_ingest, sip_status, weekly_flows
 from navloom.streaming.job import StreamJob

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navloom.analytics.cleaning import clean_tables
 from navloom.analytics.performance import fund_metrics
+from navloom.scratch import materialize
 from navloom.sources.datasets import Tables
 from navloom.sources.parquet import read_raw_tables
-from navloom.sources.scratch import materialize
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> Tables:

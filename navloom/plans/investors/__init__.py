@@ -63,6 +63,17 @@ def investor_sector_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.investor_sector_hhi(investor_positions(spark, data_dir), holdings)
 
 
+def fund_investor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's number of holders, and the share of it that the largest one owns."""
+    return positions.fund_investor_concentration(investor_positions(spark, data_dir))
+
+
+def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost and the gain of the units that each redemption sold, oldest units first."""
+    tables = cleaned(spark, data_dir)
+    return positions.realised_gains(tables.transactions, tables.nav)
+
+
 def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investor's money-weighted annual growth factor."""
     tables = cleaned(spark, data_dir)

@@ -60,6 +60,18 @@ def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.trailing_returns(tables.nav, tables.funds)
 
 
+def performance_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How funds move between the return quartiles of their peers from one year to the next."""
+    tables = cleaned(spark, data_dir)
+    return performance.performance_persistence(tables.nav, tables.funds)
+
+
+def capture_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its benchmark's rises, and of its falls, each fund takes part in."""
+    tables = cleaned(spark, data_dir)
+    return performance.capture_ratios(tables.nav, tables.benchmarks, tables.funds)
+
+
 def fund_style_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's exposure to large, mid and small companies and to bonds."""
     tables = cleaned(spark, data_dir)

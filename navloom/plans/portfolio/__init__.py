@@ -13,6 +13,12 @@ def sector_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.sector_hhi(cleaned(spark, data_dir).holdings)
 
 
+def stock_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many funds and houses hold each stock, and how much of it the largest house has."""
+    tables = cleaned(spark, data_dir)
+    return portfolio.stock_crowding(tables.holdings, tables.funds)
+
+
 def fund_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of their portfolios two funds of the same house have in common."""
     tables = cleaned(spark, data_dir)

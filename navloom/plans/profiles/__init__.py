@@ -8,8 +8,8 @@ from pyspark.sql.types import NumericType
 from navloom.concurrency import map_concurrently
 from navloom.operators import profiling
 from navloom.plans.inputs import cleaned
+from navloom.scratch import materialize
 from navloom.sources.datasets import HOLDINGS, NAV, TRANSACTIONS
-from navloom.sources.scratch import materialize
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navloom.analytics import quality
 from navloom.plans.inputs import cleaned
+from navloom.scratch import new_folder
 from navloom.sources.parquet import read_raw_tables, read_table
-from navloom.sources.scratch import new_folder
 
 
 def cleaning_outcomes(
@@ -15,12 +15,12 @@ def cleaning_outcomes(
 ) -> DataFrame:
     """How many raw rows each cleaner keeps, and how many it drops for each reason.
 
-    The dropped rows themselves are written to ``output_dir``, or else to the shared folder.
+    The dropped rows themselves are written to a new ``output_dir``, or else to the shared folder.
     """
     raw = read_raw_tables(spark, data_dir)
     path = f"{output_dir or new_folder(spark, 'cleaning-outcomes')}/dropped_rows"
     dropped = quality.dropped_rows(raw)
-    dropped.write.parquet(path, mode="overwrite")
+    dropped.write.parquet(path)
     return quality.cleaning_outcomes(raw, read_table(spark, path, dict(dropped.dtypes)))
 
 

@@ -13,7 +13,10 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from navloom.operators.frames import columns_of_type
+from navloom.operators.joins import within_dates_of
 from navloom.sources import files
 from navloom.sources.datasets import ddl
 from navloom.sources.parquet import read_table
@@ -41,14 +44,15 @@ class Batch:
 
     def read(self, table: BatchTable, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or those of them that match a row of some key columns."""
-        if self.earlier:
-            reader = self.spark.read.schema(ddl({**table.columns, "batch": "int"}))
-            reader = reader.option("basePath", f"{self.location}/{table.name}")
-            rows = reader.parquet(*(self._path(table, number) for number in self.earlier))
-        else:
+        if not self.earlier:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-            rows = self.spark.range(1).select(*nulls).limit(0)
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.schema(ddl({**table.columns, "batch": "int"}))
+        reader = reader.option("basePath", f"{self.location}/{table.name}")
+        rows = reader.parquet(*(self._path(table, number) for number in self.earlier))
         if matching is not None:
+            for date in columns_of_type(matching, DateType):
+                rows = within_dates_of(rows, matching, date)
             rows = rows.join(matching, matching.columns, "left_semi")
         if table.key and len(self.earlier) > 1:
             values = [name for name in table.columns if name not in table.key]

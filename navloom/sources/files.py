@@ -1,4 +1,4 @@
-"""Listings and marker files on any file system that Spark can reach."""
+"""Listings, file streams and marker files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# By default a file stream passes over a new file whose timestamp is a week behind the newest.
+MAX_FILE_AGE = "36500d"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -16,6 +20,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of the files that land in a folder, however old they are."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
     file_system, location = _resolve(spark, path)

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from navloom.sources.datasets import Tables, ddl
+from navloom.sources.files import file_stream
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,5 +44,4 @@ def stream_table(
     """Read a table as a stream, in which every new file is a delivery."""
     # A file stream rejects the path of a single file, but takes a pattern that matches it.
     pattern = re.sub(r"(\w)/*\Z", r"[\1]", path)
-    reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return file_stream(spark, files_per_batch).schema(ddl(columns)).parquet(pattern)

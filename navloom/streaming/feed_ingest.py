@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from navloom.analytics.cleaning import has_valid_amount, normalise_transactions
 from navloom.analytics.quality import flag_unknown_funds
 from navloom.functions.aggregates import sum_if
+from navloom.scratch import cached
 from navloom.sources import feed
 from navloom.sources.batches import Batch, BatchStore, BatchTable
 from navloom.sources.datasets import LINE_NO, TRANSACTIONS
 from navloom.sources.parquet import stream_table
-from navloom.sources.scratch import cached
 from navloom.streaming.job import StreamJob
 
 VALID = "valid"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from navloom.analytics.investors import DAY
 from navloom.operators.dedup import unseen_rows
+from navloom.scratch import cached
 from navloom.sources.batches import Batch, BatchTable
 from navloom.sources.datasets import TRANSACTIONS
-from navloom.sources.scratch import cached
 
 SEEN = BatchTable("transactions", TRANSACTIONS.columns)
 

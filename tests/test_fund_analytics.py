@@ -93,14 +93,19 @@ def test_drawdown_episodes_end_on_regaining_the_peak(spark):
     )
 
 
-def test_an_index_returns_zero_on_dates_that_only_others_have(spark):
-    closes = [(january(day), "A", 1.0) for day in (1, 2, 3, 7)]
-    closes += [(january(2), "B", 100.0), (january(5), "B", 110.0), (january(9), None, 1.0)]
-    returns = benchmarks.benchmark_returns(frame(spark, BENCHMARKS.columns, closes))
-    of_b = returns.where("index_name = 'B'").orderBy("date").collect()
-    assert [row.date.day for row in of_b] == [1, 2, 3, 5, 7]
-    assert [row.close_value for row in of_b] == [None, 100.0, 100.0, 110.0, 110.0]
-    assert [row.return_pct for row in of_b] == [None, None, 0.0, pytest.approx(10.0), 0.0]
+@pytest.mark.parametrize(
+    ("fill", "closes", "returns"),
+    [
+        (True, [None, 100.0, 100.0, 150.0, 75.0, 75.0], [None, None, 0.0, 50.0, -50.0, 0.0]),
+        (False, [None, 100.0, None, 150.0, 75.0, None], [None, None, None, None, -50.0, None]),
+    ],
+)
+def test_an_index_on_dates_that_only_others_have(spark, fill, closes, returns):
+    rows = [(january(day), "A", 1.0) for day in (1, 2, 3, 7)] + [(january(9), None, 1.0)]
+    rows += [(january(day), "B", close) for day, close in ((2, 100.0), (5, 150.0), (6, 75.0))]
+    series = benchmarks.benchmark_returns(frame(spark, BENCHMARKS.columns, rows), fill)
+    expected = zip("B" * 6, map(january, (1, 2, 3, 5, 6, 7)), closes, returns, strict=True)
+    assert_rows(series.where("index_name = 'B'"), expected)
 
 
 def test_a_score_is_added_up_in_doubles_from_left_to_right(spark):

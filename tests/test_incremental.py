@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -103,8 +105,9 @@ def test_csv_files_are_stored_or_quarantined_as_they_land(spark, tmp_path, funds
     # The lines, broken ones included, are made up for the test.
     lines = [HEADER, f"A,2024-01-01,{FUND}, sip ,5", "", 'B,"cut']
     lines += [f"C,,{FUND},SIP,-1", "D,,0,SIP,5"]
-    for name in ("first.csv", "again.csv"):
+    for name, age_days in (("first.csv", 0), ("again.csv", 400)):
         (inbox / name).write_text("\r\n".join(lines))
+        os.utime(inbox / name, (time.time() - age_days * 86400,) * 2)
         assert cli.main(["stream", str(inbox), funds_path, store_dir, "--job", "feed-files"]) == 0
     assert cli.main(["compact", store_dir, "--job", "feed-files"]) == 0
 

@@ -11,7 +11,7 @@ import pytest
 
 from navloom import cli
 from navloom.analytics.reports import REPORTS
-from navloom.errors import MissingInputError, ValidationError
+from navloom.errors import ConfigurationError, MissingInputError, ValidationError
 from navloom.jobs import clean, dashboard, explore, load, performance, refresh, report, risk
 from navloom.plans.inputs import cleaned
 from navloom.plans.statements import has_statement, statement
@@ -116,6 +116,11 @@ def test_a_malformed_growth_figure_stops_the_run_before_any_output(spark, tmp_pa
     assert not (tmp_path / "output").exists()
 
 
+def test_the_raw_folder_cannot_be_the_output(spark, tmp_path):
+    with pytest.raises(ConfigurationError, match="folder of their own"):
+        clean.run(spark, str(tmp_path), f"file://{tmp_path}/")
+
+
 def test_a_repeated_fund_code_stops_the_load(spark, cleaned_dir, tmp_path):
     doubled = shutil.copytree(cleaned_dir, tmp_path / "cleaned")
     shutil.copy(next((doubled / FUNDS.name).glob("*.csv")), doubled / FUNDS.name / "again.csv")

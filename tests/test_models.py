@@ -15,8 +15,8 @@ from navloom.models.next_fund import next_fund_recommendations
 from navloom.models.segments import FEATURES, investor_segments
 from navloom.plans.inputs import cleaned
 from navloom.plans.investors import LAPSE_CUTOFF, PURCHASES_BEFORE
+from navloom.scratch import materialize
 from navloom.sources.datasets import FUNDS, Tables
-from navloom.sources.scratch import materialize
 from tests.building import frame, transactions
 from tests.comparing import assert_rows, rows_of
 

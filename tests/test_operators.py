@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from navloom.errors import ValidationError
@@ -21,6 +22,7 @@ from navloom.operators import (
     regression,
     rolling,
 )
+from navloom.operators.frames import pivot
 from navloom.operators.graph import connected_components
 from tests.building import frame, january, weekdays
 from tests.comparing import assert_rows, rows_of
@@ -85,6 +87,15 @@ def test_latest_snapshot_of_each_key_and_of_the_table(spark):
     assert_rows(joins.latest_snapshot(given, "day"), rows[:2])
 
 
+def test_a_pivot_averages_a_repeated_cell_or_fails_on_it(spark):
+    rows = [(1, "a", 1.0), (1, "a", 2.0), (2, "b", 5.0), (3, "other", 9.0)]
+    layout = (frame(spark, "day int, name string, x double", rows), "day", "name", "x")
+    assert_rows(pivot(*layout, ["a", "b"]), [(1, 1.5, None), (2, None, 5.0), (3, None, None)])
+    assert_rows(pivot(*layout, ["b"], strict=True), [(1, None), (2, 5.0), (3, None)])
+    with pytest.raises(SparkRuntimeException, match="a has more than one x for a day"):
+        pivot(*layout, ["a"], strict=True).collect()
+
+
 @pytest.mark.parametrize("ascending", [True, False])
 def test_percentile_rank_agrees_with_pandas(samples, ascending):
     ranked = ranking.with_rank_counts(samples, ["name"], "x")
