@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navloom.analytics.flows import money_flows, totals_by_type
+from navloom.concurrency import map_concurrently
 from navloom.functions.aggregates import deviation
 from navloom.operators.frames import require_values
 from navloom.scratch import materialize
 
 FEATURES = ("sip_inr", "lumpsum_inr", "redemption_inr", "n_funds")
 
-# Sampling passes for the starting centres. The second try is for data made mostly of copies.
-SEEDING_PASSES = (2, 20)
+# Passes that sample the starting centres. Data made mostly of copies needs more to find k of them.
+SEEDING_PASSES = 2
+THOROUGH_SEEDING_PASSES = 20
+
+STARTS = 3
 MAX_ITERATIONS = 100
 CENTRE_TOLERANCE = 0.01
 
@@ -47,11 +51,12 @@ def _standardised(investors: DataFrame) -> list[Column]:
 
 
 def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    k_means = KMeans(
-        k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, predictionCol="segment"
-    )
-    for passes in SEEDING_PASSES:
-        model = k_means.setInitSteps(passes).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+    """The tightest clustering from several starts, as one alone can settle on a poor one."""
+
+    def fit(start: int, passes: int = SEEDING_PASSES) -> KMeansModel:
+        k_means = KMeans(k=k, seed=seed + start, initSteps=passes, predictionCol="segment")
+        return k_means.setMaxIter(MAX_ITERATIONS).setTol(CENTRE_TOLERANCE).fit(points)
+
+    models = map_concurrently(points.sparkSession, fit, range(STARTS)).values()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best if all(best.summary.clusterSizes) else fit(STARTS, THOROUGH_SEEDING_PASSES)

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
-from navloom.functions.numbers import finite
-from navloom.functions.text import non_empty
+# For each type, SQL for a column's value if it has one.
+PRESENT_VALUE = {
+    StringType(): "CASE WHEN {0} <> '' THEN {0} END AS {0}",
+    DoubleType(): "CASE WHEN abs({0}) < double('inf') THEN {0} END AS {0}",
+}
 
 
 def columns_of_type(frame: DataFrame, kind: type[DataType]) -> list[str]:
@@ -20,9 +23,9 @@ def columns_of_type(frame: DataFrame, kind: type[DataType]) -> list[str]:
 
 def nullify_missing(frame: DataFrame) -> DataFrame:
     """Make null the only form of a missing value, in place of empty text, NaN and infinity."""
-    texts = {name: non_empty(F.col(name)) for name in columns_of_type(frame, StringType)}
-    numbers = {name: finite(F.col(name)) for name in columns_of_type(frame, DoubleType)}
-    return frame.withColumns(texts | numbers)
+    return frame.selectExpr(
+        *(PRESENT_VALUE.get(each.dataType, "{0}").format(f"`{each.name}`") for each in frame.schema)
+    )
 
 
 def require_values(frame: DataFrame, *columns: str) -> DataFrame:
