@@ -70,24 +70,24 @@ def first_prices(raw: DataFrame, funds: DataFrame) -> DataFrame:
 
 
 def accepted_prices(prices: DataFrame) -> DataFrame:
-    """The first prices that are valid."""
-    return prices.where(is_positive(F.col("nav")))
+    """The valid ones among the first prices. Of a weekend price only the date counts."""
+    valid = prices.where(is_positive(F.col("nav")))
+    return valid.select("amfi_code", "date", F.when(is_weekday("date"), F.col("nav")).alias("nav"))
 
 
 def weekday_series(accepted: DataFrame) -> DataFrame:
-    """Each fund's price and return on every weekday from its first accepted price to its last.
+    """Each fund's price and return on every weekday from its first accepted date to its last.
 
-    A missing day carries the latest weekday price forward; ``as_of`` is that price's date. Weekend
-    prices extend the range but are never used, so a series can start with nulls.
+    A missing day carries the latest price forward; ``as_of`` is that price's date. A series whose
+    first accepted date is on a weekend can start with nulls.
     """
-    usable = accepted.withColumn("nav", F.when(is_weekday("date"), F.col("nav")))
-    days = fill_days(usable, "amfi_code", "nav").where(is_weekday("date"))
+    days = fill_days(accepted, "amfi_code", "nav").where(is_weekday("date"))
     return days.withColumnRenamed("change_pct", "daily_return_pct")
 
 
 def clean_nav(raw: DataFrame, funds: DataFrame) -> DataFrame:
     """A gap-free weekday price series for each known fund, with daily returns in percent."""
-    return weekday_series(accepted_prices(first_prices(raw, funds))).drop(LINE_NO, "as_of")
+    return weekday_series(accepted_prices(first_prices(raw, funds))).drop("as_of")
 
 
 def normalise_transactions(raw: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if save:
         write_csv(result, save)
     else:
-        result.show(rows, truncate=60)
+        result.show(rows, truncate=100)
     return 0
 
 
@@ -66,14 +66,16 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser. Each sub-command's arguments are those of its ``action``, after the session."""
     parser = argparse.ArgumentParser(prog="navloom", description="Mutual-fund analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-    parser.add_argument("--rows", type=int, default=100, help="how many result rows to show")
+    parser.add_argument("--rows", type=int, default=200, help="how many result rows to show")
     parser.add_argument("--save", metavar="DIR", help="write the result as CSV to this new folder")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, action: Callable[..., DataFrame], *paths: str) -> argparse.ArgumentParser:
-        text = inspect.getdoc(action)
         command = commands.add_parser(
-            name, help=text.splitlines()[0], description=text, argument_default=argparse.SUPPRESS
+            name,
+            help=_summary(action),
+            description=inspect.getdoc(action),
+            argument_default=argparse.SUPPRESS,
         )
         command.set_defaults(action=action)
         for path in paths:
@@ -105,8 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("recommend", recommend, "warehouse_dir")
     command.add_argument("appetite", choices=RISK_APPETITES)
     command.add_argument("--top-n", type=int, help="how many funds to list")
+    add("queries", list_queries)
     command = add("query", run_query, "data_dir")
-    command.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    command.add_argument("name", choices=named_queries(), metavar="name")
     return parser
 
 
@@ -141,6 +144,16 @@ def recommend(spark: SparkSession, warehouse_dir: str, **wishes: object) -> Data
     return recommend_funds(tables.funds, tables.performance, **wishes)
 
 
+def list_queries(spark: SparkSession) -> DataFrame:
+    """List the named queries and what each returns."""
+    purposes = [(name, _summary(query)) for name, query in named_queries().items()]
+    return spark.createDataFrame(sorted(purposes), "name string, purpose string")
+
+
 def run_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Run a named query on a folder of raw Parquet tables."""
     return named_queries()[name](spark, data_dir)
+
+
+def _summary(function: Callable[..., DataFrame]) -> str:
+    return inspect.getdoc(function).splitlines()[0]

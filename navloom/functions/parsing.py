@@ -20,7 +20,7 @@ DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def unless_missing(text: Column) -> Column:
     """The text, or null if it is one of the spellings of a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~F.array_contains(F.lit(list(MISSING_TOKENS)), text), text)
 
 
 def is_malformed_number(text: Column) -> Column:

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navloom.analytics.cleaning import PRICE_KEY, accepted_prices, first_prices, weekday_series
-from navloom.functions.dates import is_weekday
+from navloom.functions.dates import latest_weekday
+from navloom.operators.frames import stack
 from navloom.operators.joins import within_dates_of
 from navloom.sources.batches import Batch, BatchStore, BatchTable
 from navloom.sources.csv_files import parse_raw_text, read_raw_text
 from navloom.sources.datasets import NAV
 from navloom.sources.parquet import is_parquet, read_fund_codes, read_table
 
+SERIES = BatchTable("series", NAV.columns, key=("amfi_code", "date"))
 # The first price of each fund and date is kept even if invalid, so that its repeats are known.
 FIRST_PRICES = BatchTable("first_prices", NAV.delivered_columns)
-SERIES = BatchTable("series", NAV.columns, key=("amfi_code", "date"))
-TABLES = (FIRST_PRICES, SERIES)
+# Each fund's last accepted date and the price in force then, from which it resumes after any pause.
+ENDS = BatchTable("ends", NAV.delivered_columns, snapshot=True)
+TABLES = (SERIES, FIRST_PRICES, ENDS)
 
 
 def run(spark: SparkSession, delivery_path: str, funds_path: str, store_dir: str) -> DataFrame:
@@ -41,28 +44,43 @@ def apply_delivery(store: BatchStore, name: str, prices: DataFrame, funds: DataF
     """
 
     def update(batch: Batch) -> None:
-        known = batch.read(FIRST_PRICES)
-        rivals = within_dates_of(known, prices, "date")
+        rivals = within_dates_of(batch.read(FIRST_PRICES), prices, "date")
         unseen = first_prices(prices, funds).join(rivals, PRICE_KEY, "left_anti")
-        new = batch.write(FIRST_PRICES, unseen)
-        batch.write(SERIES, _revised_days(accepted_prices(known), accepted_prices(new)))
+        new = accepted_prices(batch.write(FIRST_PRICES, unseen))
+        series = weekday_series(_affected_prices(batch, new))
+        revised = batch.write(SERIES, series.where("date IS DISTINCT FROM settled"))
+        batch.write(ENDS, _move_ends(batch.read(ENDS), new, revised))
 
     return store.apply(name, update)
 
 
-def _revised_days(known: DataFrame, new: DataFrame) -> DataFrame:
-    """The days that the new prices can affect, worked out afresh.
+def _affected_prices(batch: Batch, new: DataFrame) -> DataFrame:
+    """All that it takes to work out each touched fund afresh from its earliest new price on.
 
-    A fund's anchor is its last weekday price before all its new ones. The series up to the anchor
-    stays as it is, so only prices from there on are shuffled.
+    That is its prices since then, and its last stored day before, which is ``settled`` and stays
+    as it is. Nothing is read from before the weekday that precedes the delivery's earliest price.
     """
-    day, anchor = F.col("date"), F.col("anchor")
-    prices = known.unionByName(new)
+    day = F.col("date")
+    earliest = F.lit(new.agg(F.min(day)).first()[0]).cast("date")
+    known = accepted_prices(batch.read(FIRST_PRICES)).where(day >= earliest)
+    days = batch.read(SERIES).where(day >= latest_weekday(F.date_sub(earliest, 1)))
+    stored = days.select(*ENDS.columns).union(batch.read(ENDS))
+
     touched = new.groupBy("amfi_code").agg(F.min(day).alias("since"))
-    anchors = (
-        prices.join(touched, "amfi_code")
+    before = (
+        stored.join(touched, "amfi_code")
+        .where(day < F.col("since"))
         .groupBy("amfi_code")
-        .agg(F.max(F.when((day < F.col("since")) & is_weekday(day), day)).alias("anchor"))
+        .agg(F.max(day).alias("date"), F.max_by("nav", day).alias("nav"))
     )
-    recent = prices.join(anchors, "amfi_code").where(anchor.isNull() | (day >= anchor))
-    return weekday_series(recent).where(anchor.isNull() | (day > anchor))
+    after = known.join(touched, "amfi_code").where(day >= F.col("since")).drop("since").union(new)
+    return before.withColumn("settled", day).unionByName(after, allowMissingColumns=True)
+
+
+def _move_ends(ends: DataFrame, new: DataFrame, revised: DataFrame) -> DataFrame:
+    """A fund's revised days run to the end of its series, so the last of them has its price."""
+    parts = {"old": ends, "new": new, "revised": revised.select(*ENDS.columns)}
+    part, day = F.col("part"), F.col("date")
+    last_navs = [F.max_by("nav", F.when(part == name, day)) for name in ("revised", "old")]
+    funds = stack(parts, "part").groupBy("amfi_code")
+    return funds.agg(F.max(day).alias("date"), F.coalesce(*last_navs).alias("nav"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -17,33 +17,42 @@ def first_in_first_out(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     All units of a holding are laid end to end in the order bought. Sales use that line up from the
     left, so the cost of a sale is the cost of the line up to its end, less that of the sale before.
     """
-    price, bought, position = F.col("price"), F.col("bought"), F.col("position")
-    by_day = Window.partitionBy(*keys).orderBy("date")
+    holding = Window.partitionBy(*keys)
+    by_day, position, is_lot = holding.orderBy("date"), F.col("position"), F.col("is_lot")
+    with_sales = days.withColumn("has_sales", F.max("sold").over(holding) > 0).where("has_sales")
+
+    # Coming from the right, the last lot end passed is that of the lot in which a sale ends.
+    leftwards = holding.orderBy(position.desc(), is_lot.desc())
+    lot_end = F.when(is_lot, F.struct(position, "price", "all_paid"))
+    sales = (
+        _ends_on_the_line(with_sales, by_day)
+        .withColumn("lot", F.last(lot_end, ignorenulls=True).over(leftwards))
+        .where(~is_lot)
+    )
+    rest_of_lot = (F.col("lot.position") - position) * F.col("lot.price")
+    cost_so_far = F.coalesce(F.col("lot.all_paid") - rest_of_lot, F.lit(0.0))
+    return sales.select(
+        *days.columns,
+        (position - F.lag(position, default=0.0).over(by_day)).alias("matched"),
+        (cost_so_far - F.lag(cost_so_far, default=0.0).over(by_day)).alias("cost"),
+    )
+
+
+def _ends_on_the_line(days: DataFrame, by_day: WindowSpec) -> DataFrame:
+    """A row for each lot and each sale, with the ``position`` at which it ends."""
+    all_bought, all_sold = F.col("all_bought"), F.col("all_sold")
     totals = days.withColumns(
         {
-            "all_bought": F.sum(bought).over(by_day),
+            "all_bought": F.sum("bought").over(by_day),
             "all_sold": F.sum("sold").over(by_day),
-            "all_paid": F.sum(bought * price).over(by_day),
+            "all_paid": F.sum(F.col("bought") * F.col("price")).over(by_day),
         }
     )
     # What was once sold beyond the holding is written off, and not taken from later purchases.
-    oversold = F.max(F.greatest(F.col("all_sold") - F.col("all_bought"), F.lit(0.0))).over(by_day)
-    ends = F.create_map(F.lit(False), F.col("sale_end"), F.lit(True), F.col("all_bought"))
-    marks = (
-        totals.withColumn("sale_end", F.least(F.col("all_sold") - oversold, F.col("all_bought")))
-        .withColumn("has_sales", F.max("sold").over(Window.partitionBy(*keys)) > 0)
-        .where("has_sales")
+    oversold = F.max(F.greatest(all_sold - all_bought, F.lit(0.0))).over(by_day)
+    ends = F.create_map(F.lit(True), all_bought, F.lit(False), F.col("sale_end"))
+    return (
+        totals.withColumn("sale_end", F.least(all_sold - oversold, all_bought))
         .select("*", F.explode(ends).alias("is_lot", "position"))
-        .where(F.when(F.col("is_lot"), bought).otherwise(F.col("sold")) > 0)
-    )
-    # Coming from the right, the last lot end passed is that of the lot in which a sale ends.
-    leftwards = Window.partitionBy(*keys).orderBy(F.desc("position"), F.desc("is_lot"))
-    lot_end = F.when(F.col("is_lot"), F.struct(position, price, "all_paid"))
-    lot = F.col("lot")
-    cost_so_far = F.coalesce(lot.all_paid - (lot.position - position) * lot.price, F.lit(0.0))
-    sales = marks.withColumn("lot", F.last(lot_end, ignorenulls=True).over(leftwards))
-    return sales.where(~F.col("is_lot")).select(
-        *days.columns,
-        (position - F.lag(position, default=0.0).over(by_day)).alias("matched"),
-        (cost_so_far - F.lag(cost_so_far, default=0.0).over(by_day)).alias("cost"),
+        .where(F.when(F.col("is_lot"), F.col("bought")).otherwise(F.col("sold")) > 0)
     )

@@ -27,11 +27,19 @@ COMPACTION = "(compaction)"
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table of a store. A later row replaces one with the same key; with no key, rows add up."""
+    """A table of a store. Its rows add up, unless it has a key or is a snapshot.
+
+    Attributes:
+        name: The name of its folder.
+        columns: Names and types of its columns.
+        key: Columns by which a later row replaces an earlier one.
+        snapshot: Whether every delivery writes it whole.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    snapshot: bool = False
 
 
 @dataclass(frozen=True)
@@ -49,7 +57,8 @@ class Batch:
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(ddl({**table.columns, "batch": "int"}))
         reader = reader.option("basePath", f"{self.location}/{table.name}")
-        rows = reader.parquet(*(self._path(table, number) for number in self.earlier))
+        numbers = self.earlier[-1:] if table.snapshot else self.earlier
+        rows = reader.parquet(*(self._path(table, number) for number in numbers))
         if matching is not None:
             for date in columns_of_type(matching, DateType):
                 rows = within_dates_of(rows, matching, date)

@@ -29,7 +29,7 @@ class Dataset:
         derived: Columns that the cleaner adds.
         ordered: Whether the first delivered row of a key wins, so that row order matters.
         renamed: Columns that have another name in the warehouse.
-        sort_by: Warehouse columns that its files are sorted by, so that lookups skip row groups.
+        sort_by: Warehouse columns that its files are sorted by, so that filters skip pages.
         aliases: Other names under which the raw file may be delivered.
     """
 
@@ -116,7 +116,7 @@ TRANSACTIONS = Dataset(
         "payment_mode": "string",
         "kyc_status": "string",
     },
-    sort_by=("amfi_code", "transaction_date"),
+    sort_by=("transaction_date", "amfi_code"),
 )
 
 # The vendor's figures that are delivered as free text.

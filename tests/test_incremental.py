@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import time
 from itertools import pairwise
 
@@ -23,7 +24,7 @@ from navloom.sources.parquet import read_raw_tables, table_path
 from navloom.sources.warehouse import Warehouse
 from navloom.streaming import drawdown_status, feed_ingest, sip_status, weekly_flows
 from tests import odd_tables
-from tests.building import arrow_table, january
+from tests.building import arrow_table, frame, january
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 
 FUND = odd_tables.CODES[0]
@@ -139,7 +140,23 @@ def test_the_price_table_is_right_after_every_delivery(spark, odd_dir, tmp_path,
     assert_rows(store.read(refresh_nav.SERIES), clean_nav(prices, raw.funds))
 
 
-def test_a_late_price_rewrites_only_the_days_from_the_price_before_it(spark, tmp_path, funds_path):
+def test_sparse_prices_around_weekends_may_arrive_in_any_order(spark, tmp_path):
+    rng = random.Random(8)
+    days = [january(day) for day in (4, 5, 6, 7, 8, 9, 12, 13, 14, 15, 27, 28, 40)]
+    funds = frame(spark, "amfi_code string", [(str(code),) for code in range(1500)])
+    store, so_far = BatchStore(spark, str(tmp_path)), []
+    for number, dates in enumerate([days[:8], days, days[-3:], days[4:], days]):
+        rows = [
+            (line, str(rng.randrange(1500)), rng.choice(dates), rng.randrange(8))
+            for line in range(len(so_far), len(so_far) + 1500)
+        ]
+        refresh_nav.apply_delivery(store, str(number), frame(spark, NAV.raw_columns, rows), funds)
+        so_far += rows
+        expected = clean_nav(frame(spark, NAV.raw_columns, so_far), funds)
+        assert_rows(store.read(refresh_nav.SERIES), expected)
+
+
+def test_a_late_price_rewrites_only_the_days_from_its_own_on(spark, tmp_path, funds_path):
     def apply(name, prices):
         lines = [f"{FUND},{january(day)},{nav}\n" for day, nav in prices]
         (tmp_path / name).write_text("".join(["amfi_code,date,nav\n", *lines]))
@@ -149,7 +166,7 @@ def test_a_late_price_rewrites_only_the_days_from_the_price_before_it(spark, tmp
     series = apply("late.csv", [(3, 99), (4, 20), (4, 99)])
     assert [row.nav for row in series.orderBy("date").collect()] == [10, 10, 10, 20, 20, 30]
     rewritten = spark.read.parquet(str(tmp_path / "store" / "series" / "batch=1"))
-    assert_rows(rewritten.select("date"), [(january(day),) for day in (3, 4, 5, 8)])
+    assert_rows(rewritten.select("date"), [(january(day),) for day in (4, 5, 8)])
 
 
 def test_an_interrupted_merge_is_completed_by_a_rerun(spark, odd_dir, tmp_path, monkeypatch):

@@ -204,7 +204,9 @@ def test_the_command_line_looks_into_a_warehouse(warehouse_dir, capsys, argument
     assert shown in capsys.readouterr().out
 
 
-def test_the_command_line_saves_a_named_query(spark, odd_dir, tmp_path):
+def test_the_command_line_lists_and_saves_named_queries(spark, odd_dir, tmp_path, capsys):
+    assert cli.main(["queries"]) == 0
+    assert "How concentrated each fund's portfolio is by sector." in capsys.readouterr().out
     assert cli.main(["--save", str(tmp_path / "sector_hhi"), "query", odd_dir, "sector_hhi"]) == 0
     assert_stored_as_stated(spark, tmp_path / "sector_hhi", odd_dir)
 
