@@ -14,6 +14,7 @@ from navloom.analytics.scoring import RISK_APPETITES, recommend_funds
 from navloom.errors import NavloomError
 from navloom.jobs import (
     clean,
+    convert,
     dashboard,
     explore,
     load,
@@ -48,10 +49,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show or save the table that it returns, and give the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     action, master, rows, save = map(arguments.pop, ("action", "master", "rows", "save"))
+    settings = dict(arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("navloom").setLevel(logging.INFO)
     try:
-        result = action(build_session(master), **arguments)
+        result = action(build_session(master, settings), **arguments)
     except NavloomError as error:
         print(f"navloom: {error}", file=sys.stderr)
         return 1
@@ -66,6 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser. Each sub-command's arguments are those of its ``action``, after the session."""
     parser = argparse.ArgumentParser(prog="navloom", description="Mutual-fund analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
+    )
     parser.add_argument("--rows", type=int, default=200, help="how many result rows to show")
     parser.add_argument("--save", metavar="DIR", help="write the result as CSV to this new folder")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -107,6 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("recommend", recommend, "warehouse_dir")
     command.add_argument("appetite", choices=RISK_APPETITES)
     command.add_argument("--top-n", type=int, help="how many funds to list")
+    add("convert", convert.run, "raw_dir", "data_dir")
     add("queries", list_queries)
     command = add("query", run_query, "data_dir")
     command.add_argument("name", choices=named_queries(), metavar="name")
@@ -155,5 +161,10 @@ def run_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return named_queries()[name](spark, data_dir)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _summary(function: Callable[..., DataFrame]) -> str:
     return inspect.getdoc(function).splitlines()[0]

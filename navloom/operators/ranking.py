@@ -58,6 +58,20 @@ def count_before(count: str, keys: Sequence[str], order: str) -> Column:
     return F.coalesce(F.sum(count).over(earlier), F.lit(0))
 
 
+def number_rows(stored: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1, by ``block`` and then by ``row_id``.
+
+    A block is what one task read from a file, and its ids count up without gaps. Only the blocks'
+    sizes go through a window. The rows are read twice, and must have the same ids both times.
+    """
+    blocks = stored.groupBy(*keys, "block").agg(
+        F.min("row_id").alias("_first_id"), F.count("*").alias("_n")
+    )
+    shift = count_before("_n", keys, "block") - F.col("_first_id") + 1
+    shifted = lookup(stored, blocks.select(*keys, "block", shift.alias("_shift")), [*keys, "block"])
+    return shifted.withColumn(name, F.col("row_id") + F.col("_shift")).drop("_shift")
+
+
 def accumulate_counts(
     counts: DataFrame, keys: Sequence[str], value: str, bands: int = COARSE_BANDS
 ) -> DataFrame:

@@ -7,9 +7,9 @@ halfway is invisible and is overwritten by the next attempt, and one that comes
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,24 +85,23 @@ class BatchStore:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self._markers = f"{location}/_applied"
+        self._log = f"{location}/_applied"
 
     def applied(self) -> list[str]:
         """The names of the recorded deliveries, in order."""
-        markers = files.list_names(self.spark, self._markers)
-        return [unquote(marker.partition("-")[2]) for marker in markers]
+        return [files.read_marker(self.spark, f"{self._log}/{each}") for each in self._markers()]
 
     def read(self, table: BatchTable) -> DataFrame:
         """The table's rows after the last recorded delivery."""
-        return self._next_batch(self.applied()).read(table)
+        return self._next_batch(self._markers()).read(table)
 
     def apply(self, delivery: str, update: Callable[[Batch], object]) -> bool:
         """Run the update, which writes every table once, unless the delivery was applied."""
-        applied = self.applied()
-        if delivery in applied:
+        markers = self._markers()
+        if _numbers_of(delivery, markers):
             return False
-        update(self._next_batch(applied))
-        self._record(len(applied), delivery)
+        update(self._next_batch(markers))
+        self._record(len(markers), delivery)
         return True
 
     def compact(self, *tables: BatchTable) -> None:
@@ -110,15 +109,28 @@ class BatchStore:
 
         The older batches are left in place for running readers and the site's retention policy.
         """
-        applied = self.applied()
-        batch = self._next_batch(applied)
+        markers = self._markers()
+        batch = self._next_batch(markers)
         for table in tables:
             batch.write(table, batch.read(table))
-        self._record(len(applied), COMPACTION)
+        self._record(len(markers), COMPACTION)
 
-    def _next_batch(self, applied: list[str]) -> Batch:
-        compactions = [number for number, name in enumerate(applied) if name == COMPACTION]
-        return Batch(self.spark, self.location, range(max(compactions, default=0), len(applied)))
+    def _markers(self) -> list[str]:
+        return files.list_names(self.spark, self._log)
+
+    def _next_batch(self, markers: list[str]) -> Batch:
+        first = max(_numbers_of(COMPACTION, markers), default=0)
+        return Batch(self.spark, self.location, range(first, len(markers)))
 
     def _record(self, number: int, name: str) -> None:
-        files.write_marker(self.spark, f"{self._markers}/{number:09d}-{quote(name, safe='')}")
+        files.write_marker(self.spark, f"{self._log}/{number:09d}-{_digest(name)}", name)
+
+
+def _numbers_of(name: str, markers: list[str]) -> list[int]:
+    digest = _digest(name)
+    return [number for number, marker in enumerate(markers) if marker.endswith(digest)]
+
+
+def _digest(name: str) -> str:
+    """A stand-in for a delivery's name, which may be a long path, that fits in a file name."""
+    return hashlib.sha256(name.encode()).hexdigest()

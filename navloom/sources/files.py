@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 # By default a file stream passes over a new file whose timestamp is a week behind the newest.
@@ -20,6 +22,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def version_of(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A token that changes when a file at these paths is added, removed or rewritten."""
+    listing = spark.read.format("binaryFile").load(list(paths))
+    (token,) = listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return str(token)
+
+
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of the files that land in a folder, however old they are."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)

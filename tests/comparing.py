@@ -1,8 +1,9 @@
-"""Comparing results with each other and with their SQL statements."""
+"""Comparing results with each other and with their SQL statements, and looking at their plans."""
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -60,6 +61,17 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(frame, rows)
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The text that ``explain`` prints, without an adaptive plan's first draft."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), mode).split("== Initial Plan ==")[0]
+
+
+def assert_scalable(frame: DataFrame) -> None:
+    """The frame's plan has no join of everything with everything, and no row-by-row Python."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
+
+
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float | int):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

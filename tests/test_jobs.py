@@ -6,24 +6,36 @@ import csv
 import logging
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from navloom import cli
 from navloom.analytics.reports import REPORTS
 from navloom.errors import ConfigurationError, MissingInputError, ValidationError
-from navloom.jobs import clean, dashboard, explore, load, performance, refresh, report, risk
+from navloom.jobs import (
+    clean,
+    convert,
+    dashboard,
+    explore,
+    load,
+    performance,
+    refresh,
+    report,
+    risk,
+)
 from navloom.plans.inputs import cleaned
 from navloom.plans.statements import has_statement, statement
 from navloom.sources.csv_files import read_cleaned_csv, read_csv
 from navloom.sources.datasets import DATASETS, FUNDS, NAV, SIP_INDUSTRY, Tables
+from navloom.sources.parquet import read_raw_tables
 from navloom.sources.warehouse import Warehouse
 from tests import odd_tables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql, stated_rows
 
 
 def write_raw_csv(folder: Path, tables: dict[str, list[dict]]) -> str:
-    folder.mkdir()
+    folder.mkdir(exist_ok=True)
     for number, dataset in enumerate(DATASETS, 1):
         path = folder / f"{number}_{dataset.name}.csv"
         with open(path, "w", newline="", encoding="utf-8") as file:
@@ -87,15 +99,34 @@ def test_the_scorecard_files_list_the_best_fund_first(refreshed):
     assert len(set(scores)) > 2 and scores == sorted(scores, reverse=True)
 
 
-def test_nothing_of_an_older_input_survives_a_restarted_refresh(spark, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+def test_a_restarted_refresh_resumes_but_keeps_nothing_of_an_older_input(spark, tmp_path):
+    def refresh_until_it_reaches(*steps):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError) as stop:
+            for job, name in steps:
+                patch.setattr(job, name, Mock(side_effect=InterruptedError(job)))
+            refresh.run(spark, str(tmp_path / "raw"), str(tmp_path))
+        return stop.value.args[0]
+
+    write_raw_csv(tmp_path / "raw", odd_tables.build())
+    assert refresh_until_it_reaches((load, "run")) is load
+    assert refresh_until_it_reaches((clean, "run"), (explore, "write_results")) is explore
+    assert Warehouse(spark, str(tmp_path / "warehouse")).tables().funds.count() == 20
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(explore, "write_results", stop)
-        refresh.run(spark, write_raw_csv(tmp_path / "old", odd_tables.build()), str(tmp_path))
-    summary = refresh.run(spark, write_raw_csv(tmp_path / "new", {}), str(tmp_path))
+    summary = refresh.run(spark, write_raw_csv(tmp_path / "raw", {}), str(tmp_path))
     assert [row.n_rows for row in summary.collect()] == [0] * 16
+    assert refresh_until_it_reaches((clean, "run")) is clean
+
+
+def test_converted_tables_keep_the_order_of_the_files(spark, odd_dir, refreshed, tmp_path):
+    raw = odd_tables.build()
+    summary = convert.run(spark, str(refreshed[0] / "raw"), str(tmp_path))
+    assert_rows(summary, [(dataset.name, len(raw[dataset.name])) for dataset in DATASETS])
+    in_order = sorted(raw[NAV.name], key=lambda row: row["line_no"])
+    assert_rows(
+        read_raw_tables(spark, str(tmp_path)).nav.select("line_no", "date"),
+        [(number, row["date"]) for number, row in enumerate(in_order, 1)],
+    )
+    assert_rows(cleaned(spark, str(tmp_path)).funds, stated_rows(odd_dir, "clean_funds"))
 
 
 def test_cleaning_reports_counts_and_warnings(spark, odd_dir, refreshed, tmp_path, caplog):

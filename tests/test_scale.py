@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navloom.analytics import performance
@@ -15,18 +12,12 @@ from navloom.operators.joins import lookup
 from navloom.plans.catalog import named_queries
 from navloom.plans.inputs import cleaned
 from navloom.plans.statements import statement
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_scalable, plan_of
 
 QUERIES = named_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue().split("== Initial Plan ==")[0]
-
-
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure):
     configure(
         NO_BROADCAST
@@ -83,4 +74,4 @@ def test_results_hold_when_no_table_is_small_enough_to_broadcast(spark, odd_dir,
     configure(NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     result = QUERIES[name](spark, odd_dir)
     assert_matches_sql(result, odd_dir, statement(name))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_scalable(result)
