@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
 from navloom.operators.kernels import correlations
-from navloom.scratch import materialize
 
 BLOCK_SIZE = 256
 
@@ -60,7 +59,7 @@ def series_correlations(
         .agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "value")).alias("points"))
         .where(F.size("points") >= min_days)
     )
-    tiles = _tiled(packed.join(_blocks(members, block_size), "member"))
+    tiles = _tiled(packed.join(_with_blocks(members, block_size), "member"))
     schema = "member_a string, member_b string, `group` string, n_days bigint, correlation double"
     return tiles.groupBy("group", "low", "high").applyInArrow(correlate, schema)
 
@@ -72,8 +71,7 @@ def weighted_overlaps(weights: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     The overlap is the sum, over the shared items, of the smaller weight. Members meet through the
     items that they share, so those that share nothing never meet.
     """
-    blocks = _blocks(weights.select("member", "group").distinct(), block_size)
-    tiles = _tiled(lookup(weights, blocks.drop("group"), ["member"]))
+    tiles = _tiled(_with_blocks(weights, block_size))
     meeting = ["group", "low", "high", "item"]
     left, right = (
         tiles.where(F.col("block") == F.col(side))
@@ -96,72 +94,11 @@ def weighted_overlaps(weights: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     )
 
 
-def overlap_links(weights: DataFrame, threshold: float, places: int) -> DataFrame:
-    """Pairs whose chains connect the same members as all pairs that overlap by the threshold do.
-
-    Overlaps are rounded to ``places``. Copies of one portfolio are linked to its first holder, who
-    then stands in for them all, so that a crowd of copies costs one link each.
-    """
-    if threshold <= 0:
-        raise ValueError(f"the threshold must be positive, not {threshold}")
-    copies = materialize(_copies(weights, threshold, places))
-    is_original = F.col("member") == F.col("original")
-    originals = lookup(weights, copies.where(is_original), ["member"], "left_semi")
-    links = _heavy_overlaps(originals, threshold, places)
-    return links.union(copies.where(~is_original).select("original", "member"))
-
-
-def _copies(weights: DataFrame, threshold: float, places: int) -> DataFrame:
-    """Each member heavy enough to be linked, and the first member with just the same weights."""
-    # A 128-bit digest that does not depend on the order of the items.
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item", "weight")) for seed in (0, 1)]
-    portfolios = (
-        weights.groupBy("member", "group")
-        .agg(F.array(*halves).alias("digest"), F.sum("weight").alias("total"))
-        .where(F.round("total", places) >= threshold)
-    )
-    firsts = portfolios.groupBy("group", "digest").agg(F.min("member").alias("original"))
-    return lookup(portfolios, firsts, ["group", "digest"]).select("member", "original")
-
-
-def _heavy_overlaps(weights: DataFrame, threshold: float, places: int) -> DataFrame:
-    """Exactly the pairs whose overlap reaches the threshold.
-
-    Items that nearly everyone holds would pair nearly everyone. So each member first sets aside
-    its most popular items, up to half the threshold in weight. All members order the items alike,
-    so a pair loses at most that much overlap, and must reach the other half on its rarer items.
-    Only the pairs that do are measured in full.
-    """
-    holders = weights.groupBy("group", "item").agg(F.count("*").alias("holders"))
-    popular_first = Window.partitionBy("member").orderBy(F.desc("holders"), "item")
-    ordered = materialize(
-        lookup(weights, holders, ["group", "item"]).select(
-            *weights.columns, (F.sum("weight").over(popular_first) > threshold / 2).alias("is_rare")
-        )
-    )
-    candidates = (
-        weighted_overlaps(ordered.where("is_rare"))
-        .where(F.col("overlap") >= threshold / 2 - 10.0**-places)
-        .select("member_a", "member_b")
-    )
-    of_a, of_b = (
-        ordered.select("member", "item", "weight").toDF(f"member_{side}", "item", f"weight_{side}")
-        for side in "ab"
-    )
-    return (
-        lookup(lookup(candidates, of_a, ["member_a"]), of_b, ["member_b", "item"])
-        .groupBy("member_a", "member_b")
-        .agg(F.sum(F.least("weight_a", "weight_b")).alias("overlap"))
-        .where(F.round("overlap", places) >= threshold)
-        .drop("overlap")
-    )
-
-
-def _blocks(members: DataFrame, block_size: int) -> DataFrame:
+def _with_blocks(rows: DataFrame, block_size: int) -> DataFrame:
     """Deal each group's members into as many blocks as its size calls for."""
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    block = F.pmod(F.xxhash64("member"), F.col("n_blocks"))
-    return lookup(members, sizes, ["group"]).withColumn("block", block)
+    n_blocks = F.ceil(F.count_distinct("member") / block_size).alias("n_blocks")
+    sized = lookup(rows, rows.groupBy("group").agg(n_blocks), ["group"])
+    return sized.withColumn("block", F.pmod(F.xxhash64("member"), F.col("n_blocks")))
 
 
 def _tiled(blocked: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from navloom.operators import (
 )
 from navloom.operators.frames import pivot
 from navloom.operators.graph import connected_components
+from navloom.operators.links import overlap_links
 from tests.building import frame, january, weekdays
 from tests.comparing import assert_rows, rows_of
 
@@ -254,7 +255,25 @@ class TestOverlaps:
     @pytest.mark.parametrize("threshold", [18, 25])
     def test_links_connect_just_what_all_heavy_pairs_would(self, weights, threshold):
         heavy = [(a, b) for a, b, _, _, overlap in self.overlaps() if overlap >= threshold]
-        links = rows_of(pairs.overlap_links(weights, threshold, places=6))
+        links = rows_of(overlap_links(weights, threshold, places=6))
         assert set(links) < set(heavy)
         members = self.baskets.keys()
         assert components_by_search(members, links) == components_by_search(members, heavy)
+
+    def test_crowds_of_near_copies_take_few_links_and_lose_no_bridge(self, spark):
+        rng = random.Random(4)
+        baskets = {
+            f"{crowd}{number:03d}": {f"{crowd} {item}": rng.uniform(8.9, 9.1) for item in range(6)}
+            for crowd in "abc"
+            for number in range(150)
+        }
+        # Crowds a and b are bridged by one pair. No single member of b is near enough to one of c.
+        for member in ("a077", "b140"):
+            baskets[member]["bridge"] = 3.0
+        for number in range(1, 4):
+            baskets[f"b{number:03d}"][f"part {number}"] = baskets["c050"][f"part {number}"] = 1.0
+        rows = [(name, "all", *held) for name in baskets for held in baskets[name].items()]
+        weights = frame(spark, "member string, group string, item string, weight double", rows)
+        links = rows_of(overlap_links(weights, threshold=3, places=6))
+        assert sorted(map(len, components_by_search(baskets, links))) == [150, 300]
+        assert len(links) < 2 * len(baskets)
