@@ -108,21 +108,31 @@ def sip_growth_vs_industry(transactions: DataFrame, sip_industry: DataFrame) ->
 def transaction_cube(transactions: DataFrame) -> DataFrame:
     """Counts, amounts and exact distinct investors for every subset of the cube's dimensions.
 
-    ``rolled_up`` has a bit set for each dimension that is left out, the first one highest. Rows
-    are summed by investor before they are multiplied into the sixteen subsets.
+    ``rolled_up`` has a bit set for each dimension that is left out, the first one highest.
+
+    Rows are first summed to one for each investor and cell. Only then are an investor's few cells
+    brought together and multiplied into the subsets, which unlike ``cube`` shuffles no copies.
     """
     cells = (
         transactions.withColumn("transaction_year", F.year(DAY))
-        .groupBy(*CUBE_DIMENSIONS, "investor_id")
+        .groupBy("investor_id", *CUBE_DIMENSIONS)
         .agg(*_count_and_amount())
+        .repartition("investor_id")
     )
-    cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("num_transactions").alias("num_transactions"),
-        F.sum("total_amount_inr").alias("total_amount_inr"),
-        F.count_distinct("investor_id").alias("investors"),
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1)))
+    kept = {
+        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
+    totals = [F.sum(name).alias(name) for name in ("num_transactions", "total_amount_inr")]
+    return (
+        cells.withColumn("rolled_up", subsets)
+        .withColumns(kept)
+        .groupBy("investor_id", "rolled_up", *CUBE_DIMENSIONS)
+        .agg(*totals)
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(*totals, F.count("investor_id").alias("investors"))
     )
-    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
 
 
 def approx_investor_reach(transactions: DataFrame) -> DataFrame:

@@ -131,12 +131,13 @@ def approx_category_var(
     """Value at risk of the pooled daily returns of each sub-category and year.
 
     A pool grows with the number of funds, so its percentile comes from a mergeable sketch that is
-    off by at most ``rank_error`` of the returns. The tail mean is exact for that reported value.
+    off by at most ``rank_error`` of the returns. A second pass gives the exact tail mean for that
+    reported value, so the prices should be a stored table.
     """
-    pooled = materialize(
+    pooled = (
         require_values(nav, RETURN)
         .join(funds.select("amfi_code", "sub_category"), "amfi_code")
-        .select("sub_category", F.year("date").alias("nav_year"), "amfi_code", RETURN)
+        .withColumn("nav_year", F.year("date"))
     )
     keys = ["sub_category", "nav_year"]
     pool = F.struct(*keys).alias("pool")

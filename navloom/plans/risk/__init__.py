@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navloom.analytics import risk
 from navloom.plans.inputs import cleaned
+from navloom.scratch import materialize
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +42,4 @@ def nav_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_category_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated value at risk of each sub-category and year, over all its funds."""
     tables = cleaned(spark, data_dir)
-    return risk.approx_category_var(tables.nav, tables.funds)
+    return risk.approx_category_var(materialize(tables.nav.drop("nav")), tables.funds)
