@@ -100,6 +100,23 @@ def test_an_earlier_line_that_comes_late_can_void_a_price(deliver):
     assert_rows(deliver(job, NAV.name, prices((1, 40, None))), [])
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, odd_dir, tmp_path):
+    job, store = weekly_flows.JOB, BatchStore(spark, str(tmp_path / "store"))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    funds = read_raw_tables(spark, odd_dir).funds
+    query = job.start(job.source(spark, str(inbox), 1), funds, store, interval="1 second")
+    try:
+        for day in (1, 2):
+            rows = [("A", january(each), FUND, None, 10.0) for each in (1, day)]
+            pq.write_table(arrow_table(TRANSACTIONS.columns, rows), tmp_path / "landing")
+            (tmp_path / "landing").rename(inbox / f"{day}.parquet")
+            query.processAllAvailable()
+            assert_rows(job.result(store), [(FUND, january(1), None, day, 10.0 * day)])
+    finally:
+        query.stop()
+
+
 def test_csv_files_are_stored_or_quarantined_as_they_land(spark, tmp_path, funds_path):
     inbox, store_dir = tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()

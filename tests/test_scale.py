@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from navloom.analytics import performance
+from navloom.operators.dedup import unseen_rows
 from navloom.operators.joins import lookup
 from navloom.plans.catalog import named_queries
 from navloom.plans.inputs import cleaned
 from navloom.plans.statements import statement
+from navloom.sources.parquet import read_raw_tables
+from tests.building import january, transactions
 from tests.comparing import assert_matches_sql, assert_scalable, plan_of
 
 QUERIES = named_queries()
@@ -52,6 +55,14 @@ def test_filters_and_column_choices_reach_the_scans(spark, odd_dir):
     assert "ReadSchema: struct<amfi_code:string>" in plan
 
 
+def test_a_delivery_is_compared_only_with_stored_rows_of_its_period(spark, odd_dir):
+    stored = read_raw_tables(spark, odd_dir).transactions
+    arrived = transactions(spark, [("A", january(3)), ("B", january(9))])
+    plan = plan_of(unseen_rows(arrived, stored, "transaction_date"), "formatted")
+    assert "GreaterThanOrEqual(transaction_date,2024-01-03)" in plan
+    assert "LessThanOrEqual(transaction_date,2024-01-09)" in plan
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir):
     assert "TakeOrderedAndProject(limit=5" in plan_of(QUERIES["top_funds_by_aum"](spark, odd_dir))
     per_appetite = plan_of(QUERIES["recommend_funds"](spark, odd_dir))
