@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navloom.operators.joins import lookup
 from navloom.scratch import materialize
 
+# Stars and dense families, the usual shapes, collapse in so many steps towards their lowest node.
+_PLAIN_STEPS = 3
+
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component`` to the nodes: a label shared by just those that a chain of edges links.
 
-    ``edges`` has two columns of node values. In each step every node joins the neighbour, or
-    itself, with the lowest hash, and the edges are contracted accordingly. The hash changes with
-    the step, so the graph shrinks by a constant factor whatever its shape, and even a long chain
-    takes a logarithmic number of steps.
+    ``edges`` has two columns of node values. In each step every node joins the lowest of itself and
+    its neighbours, and the edges are contracted accordingly. After the first steps, nodes are ranked
+    by a hash that changes with the step, so the graph shrinks by a constant factor whatever its
+    shape, and even a long chain takes a logarithmic number of steps.
     """
     labelled = nodes.withColumn("component", F.col(node))
     edges = materialize(_simplify(edges.toDF("source", "target")))
@@ -36,10 +39,11 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    source, target = (
-        F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    )
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if step <= _PLAIN_STEPS else F.xxhash64(F.lit(step), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    source, target = ranked("source"), ranked("target")
     offers = edges.select(
         F.explode(F.array("source", "target")).alias("node"), F.least(source, target).alias("offer")
     )
