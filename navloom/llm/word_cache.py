@@ -27,8 +27,8 @@ _BLANK = byte_class(WHITESPACE)
 _LETTER = byte_class(string.ascii_letters.encode())
 _STOP = byte_class(b".,;:!?")
 
-# In UTF-8, every white space character beyond ASCII starts with one of these four bytes.
-_NEVER_BLANK = byte_class([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3], negate=True)
+# No word starts with a byte that may start white space, beyond ASCII too, or a special token.
+_WORD_START = byte_class([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["], negate=True)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -51,7 +51,7 @@ def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         return np.frombuffer(data.translate(kind), bool)
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = is_a(_BLANK)[:-1] & is_a(_NEVER_BLANK)[1:]
+    is_cut[:-2] = is_a(_BLANK)[:-1] & is_a(_WORD_START)[1:]
     is_cut[1:-1] |= is_a(_LETTER)[:-1] & is_a(_STOP)[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
