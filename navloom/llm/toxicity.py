@@ -30,14 +30,17 @@ from navloom.llm.texts import Texts, byte_class, map_texts
 from navloom.llm.training import Weights, descend, labelled_sample, sigmoid
 from navloom.scratch import cached
 
-# The start of a word is a term too, so that what is learnt carries over to its inflections.
-STEM_BYTES = 4
+# The first so many bytes of a word are terms too, so that what is learnt carries over to its forms.
+STEM_BYTES = (4, 6)
 
 _TERM_BYTES = byte_class([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
 
 # Spaces and punctuation beyond ASCII: those of Latin-1, the general block and the CJK block.
 _WIDE_PUNCTUATION = re.compile(r"[ -¿ -⁯　-〿]")
 
+# Added to a term's count under either label, so that a few chance occurrences tell little.
+_PRIOR_COUNT = 16
+
 # The logit of a model that has seen one label only.
 _CERTAIN = 10.0
 
@@ -71,21 +74,22 @@ def fit_toxicity(
     max_terms: int = 4096,
     rank: int = 8,
     penalty: float = 0.3,
-    steps: int = 500,
+    steps: int = 300,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model on the :func:`labelled_sample` of at most ``max_examples`` whole texts.
 
     Spark counts the sample's terms and picks ``max_terms`` of them, so an example arrives as at
     most so many small numbers, however long it is. ``penalty`` pulls the weights and vectors of
-    terms to zero, which keeps long harmless texts from adding up to a toxic score. If the sample
-    has one label only, every text gets that label; if it is empty, no text is toxic.
+    terms to zero, so that a long harmless text does not add up to a toxic score. No weight is
+    negative, so that padding does not hide one. If the sample has one label only, every text gets
+    that label; if it is empty, no text is toxic.
     """
     with cached(labelled_sample(documents, labels, label, max_examples)) as sample:
         n_examples, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if n_toxic in (0, n_examples):
             bias = _CERTAIN if n_toxic else -_CERTAIN
-            return ToxicityModel(np.zeros(0, np.int64), _initial_weights(0, rank, bias, seed))
+            return ToxicityModel(np.zeros(0, np.int64), _additive_weights(0, bias))
         chosen = _telling_terms(sample, n_examples, n_toxic, max_terms).toArrow().sort_by("term")
         terms = chosen["term"].to_numpy()
         known = map_texts(lambda texts: to_lists(*_known_terms(texts, terms)), "text", "array<int>")
@@ -94,33 +98,22 @@ def fit_toxicity(
     examples = examples.sort_by("example")
     slots, bounds = from_lists(examples["known"])
     targets = examples["label"].to_numpy().astype(np.float32)
-    strength = penalty / n_examples
-    # A weight is the cheaper the more its term leans to one label, as in the adaptive lasso.
-    weight_prices = strength / np.maximum(chosen["log_ratio"].to_numpy() ** 2, 0.1)
-
-    def gradients(weights: Weights, batch: np.ndarray) -> Weights:
-        slopes = _loss_gradients(weights, *take_segments(slots, bounds, batch), targets[batch])
-        linear, vectors = weights["linear"], weights["vectors"]
-        slopes["linear"] += weight_prices * (np.sign(linear) + linear / 2)
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        slopes["vectors"] += penalty / n_examples**0.5 * vectors / (lengths + 1e-3)
-        return slopes
-
-    start = _initial_weights(len(terms), rank, np.log(n_toxic / (n_examples - n_toxic)), seed)
-    fitted = descend(start, gradients, n_examples, steps=steps, batch_size=256, rate=0.1, seed=seed)
-    return ToxicityModel(terms, fitted)
+    # A weight is the cheaper the more its term leans to toxic texts, as in the adaptive lasso.
+    prices = penalty / np.maximum(chosen["log_ratio"].to_numpy(), 0.3) ** 3
+    weights = _fit_weights(slots, bounds, targets, prices, penalty, rank, steps, seed)
+    return ToxicityModel(terms, weights)
 
 
 def _hashed_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each case-folded word and of its stem, and their bounds by text."""
+    """The hashes of each case-folded word and of its stems, and their bounds by text."""
     folded = [
         _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace")).casefold().encode()
         for text in texts
     ]
     words = Texts(folded).words(_TERM_BYTES)
-    stems = replace(words, lengths=np.minimum(words.lengths, STEM_BYTES))
-    hashes = np.column_stack([words.hashes(), ~stems.hashes()])
-    return hashes.ravel().view(np.int64), 2 * words.bounds
+    stems = [replace(words, lengths=np.minimum(words.lengths, most)) for most in STEM_BYTES]
+    hashes = np.column_stack([words.hashes(), *(~each.hashes() for each in stems)])
+    return hashes.ravel().view(np.int64), hashes.shape[1] * words.bounds
 
 
 def _distinct_terms(texts: list[bytes]) -> pa.Array:
@@ -143,7 +136,7 @@ def _telling_terms(sample: DataFrame, n_examples: int, n_toxic: int, limit: int)
     counts = counts.agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic")).where("n > 1")
 
     n, toxic, share = F.col("n"), F.col("n_toxic"), n_toxic / n_examples
-    log_ratio = F.log((toxic / share + 1) / ((n - toxic) / (1 - share) + 1))
+    log_ratio = F.log((toxic / share + _PRIOR_COUNT) / ((n - toxic) / (1 - share) + _PRIOR_COUNT))
     chi_square = (toxic - n * share) ** 2 / (n * share * (1 - share))
     # A term of a tenth of the texts ranks with one that is significant at one in a thousand.
     merit = chi_square + 100 * n / n_examples
@@ -151,9 +144,35 @@ def _telling_terms(sample: DataFrame, n_examples: int, n_toxic: int, limit: int)
     return best.select("term", log_ratio.alias("log_ratio"))
 
 
-def _initial_weights(n_terms: int, rank: int, bias: float, seed: int) -> Weights:
-    vectors = np.random.default_rng(seed).normal(0, 0.05, (n_terms, rank))
-    return {"bias": np.array([bias]), "linear": np.zeros(n_terms), "vectors": vectors}
+def _fit_weights(
+    slots: np.ndarray,
+    bounds: np.ndarray,
+    targets: np.ndarray,
+    weight_prices: np.ndarray,
+    vector_price: float,
+    rank: int,
+    steps: int,
+    seed: int,
+) -> Weights:
+    """Fit the weights alone and then with the vectors, so that pairs explain only what is left."""
+    n_examples, n_terms = len(targets), len(weight_prices)
+
+    def gradients(weights: Weights, batch: np.ndarray) -> Weights:
+        slopes = _loss_gradients(weights, *take_segments(slots, bounds, batch), targets[batch])
+        slopes["linear"] += weight_prices / n_examples * (0.5 + weights["linear"])
+        lengths = np.linalg.norm(weights["vectors"], axis=1, keepdims=True)
+        slopes["vectors"] += vector_price / n_examples**0.5 * weights["vectors"] / (lengths + 0.1)
+        return slopes
+
+    schedule = {"steps": steps, "batch_size": 256, "seed": seed, "non_negative": ["linear"]}
+    bias = np.log(targets.mean() / (1 - targets.mean()))
+    additive = descend(_additive_weights(n_terms, bias), gradients, n_examples, rate=0.1, **schedule)
+    vectors = np.random.default_rng(seed).normal(0, 0.01, (n_terms, rank))
+    return descend(additive | {"vectors": vectors}, gradients, n_examples, rate=0.02, **schedule)
+
+
+def _additive_weights(n_terms: int, bias: float) -> Weights:
+    return {"bias": np.array([bias]), "linear": np.zeros(n_terms), "vectors": np.zeros((n_terms, 1))}
 
 
 def _forward(

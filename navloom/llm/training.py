@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -61,10 +61,12 @@ def descend(
     batch_size: int,
     rate: float,
     seed: int,
+    non_negative: Collection[str] = (),
 ) -> Weights:
     """Minimise a loss with Adam, at a rate that falls to zero.
 
-    ``gradients`` gets the weights and the numbers of the examples in a batch.
+    ``gradients`` gets the weights and the numbers of the examples in a batch. The weights named
+    in ``non_negative`` are kept from falling below zero.
     """
     random = np.random.default_rng(seed)
     weights = {name: value.astype(np.float32) for name, value in weights.items()}
@@ -77,4 +79,6 @@ def descend(
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
             weights[name] -= stride * means[name] / (np.sqrt(squares[name]) + 1e-8)
+            if name in non_negative:
+                weights[name] = np.maximum(weights[name], 0)
     return weights
