@@ -40,8 +40,8 @@ def search_top_k(
 
     Both inputs have ``vec_id`` and ``embedding`` and go through :func:`quantise`. The score is the
     integer inner product, in which a shorter vector counts as padded with zeros. Ties go to the
-    smaller id. A query gets all vectors if there are fewer than ``k``, and with ``exclude_own`` never
-    the one that has its id.
+    smaller id. A query gets all vectors if there are fewer than ``k``, and with ``exclude_own``
+    never the one that has its id. If either input is empty, so is the result.
     """
     n_blocks = vectors.count() // block_rows + 1
     n_query_blocks = queries.count() // block_queries + 1
@@ -154,7 +154,7 @@ def _signed_digits(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _CarrySaveSum:
-    """A sum of bitmaps that keeps up to two of them for each power of two, and so defers carries."""
+    """A sum of bitmaps that keeps up to two for each power of two, and so defers the carries."""
 
     def __init__(self) -> None:
         self.columns: dict[int, list[np.ndarray]] = defaultdict(list)

@@ -110,7 +110,8 @@ def _address(key: Column, number: Column, seed: int, n_words: int) -> tuple[Colu
 
 def _encode(keys: DataFrame, n_words: int, n_hashes: int, seed: int) -> BloomFilter:
     probes = keys.select("key", F.explode(_numbers(n_hashes)).alias("number"))
-    bits = probes.select(*_address(F.col("key"), F.col("number"), seed, n_words)).toDF("word", "bit")
+    word, bit = _address(F.col("key"), F.col("number"), seed, n_words)
+    bits = probes.select(word.alias("word"), bit.alias("bit"))
     filled = bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
     pairs = filled.agg(F.collect_list(F.struct("word", "bits")).alias("pairs"))
     found = dict(zip(*pairs.select("pairs.word", "pairs.bits").first()))

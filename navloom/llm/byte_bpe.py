@@ -44,7 +44,11 @@ class ByteBpe:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The token ids of the whole text, without special tokens; none if it is null or empty."""
-        return map_texts(lambda texts: self._codec().encode(texts), text, "array<int>", REPLAY_BYTES)
+
+        def kernel(texts: list[bytes]) -> pa.Array:
+            return self._codec().encode(texts)
+
+        return map_texts(kernel, text, "array<int>", REPLAY_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for. Null or unknown ids, and a null list, give no bytes."""

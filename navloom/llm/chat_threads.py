@@ -32,9 +32,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """From ``conv_id``, ``turn``, ``role`` and ``text``, find what each message answers.
 
     Gives those columns, with the text free of quotations, and adds ``position``, which numbers a
-    thread's messages from 0, ``parent``, a position, and ``quotes_parent``. The parent is the earlier
-    message of the thread that is quoted at the shallowest level, then at the greatest length, then
-    the latest. A message that quotes none answers the one before it.
+    thread's messages from 0, ``parent``, a position, and ``quotes_parent``. The parent is the
+    earlier message of the thread that is quoted at the shallowest level, then at the greatest
+    length, then the latest. A message that quotes none answers the one before it.
 
     Repeated rows count once. Messages of one turn are ordered by role and text, and those without a
     turn come first. Rows without a ``conv_id`` are one thread. A null role becomes "unknown" and a
@@ -59,17 +59,18 @@ def build_conversations(messages: DataFrame, *, max_messages: int = 256) -> Data
     """A row for each chain of replies that :func:`link_replies` finds, with its ``messages``.
 
     ``branch`` is the position of the chain's first message, and ``replies_to`` that of the message
-    which the row's first one answers. A chain of more than ``max_messages`` goes on in further rows,
-    numbered from 0 in ``part``. Every message is in exactly one row, after the one that it answers.
+    which the row's first one answers. A chain of more than ``max_messages`` goes on in further
+    rows, numbered from 0 in ``part``. Every message is in exactly one row, after its parent.
     """
     linked = materialize(link_replies(messages)).withColumn("thread", F.struct("conv_id"))
     placed = lookup(linked, _chain_places(linked), ["thread", "position"], "left")
     branch = F.coalesce("head", "position").alias("branch")
     part = F.floor(F.coalesce("distance", F.lit(0)) / max_messages).alias("part")
+    message = F.struct("position", "turn", "role", "text")
     return placed.groupBy("conv_id", branch, part).agg(
         F.min_by("parent", "position").alias("replies_to"),
         F.count_if("quotes_parent").alias("n_quote_links"),
-        F.sort_array(F.collect_list(F.struct("position", "turn", "role", "text"))).alias("messages"),
+        F.sort_array(F.collect_list(message)).alias("messages"),
     )
 
 

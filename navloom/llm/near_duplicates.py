@@ -195,7 +195,8 @@ def _link_within_blocks(members: DataFrame, rule: LinkRule) -> DataFrame:
     members = members.withColumn("is_anchor", F.col("doc_id") == F.col("anchor"))
     members = members.select("group", "doc_id", "n_blocks", "is_anchor", "text")
     dealt = members.where(~F.col("is_anchor")).withColumn("block", _block_among("n_blocks"))
-    anchors = lookup(dealt.select("group", "block").distinct(), members.where("is_anchor"), ["group"])
+    blocks = dealt.select("group", "block").distinct()
+    anchors = lookup(blocks, members.where("is_anchor"), ["group"])
     schema = (
         "group long, doc_id long, n_shingles long, root long, gathered boolean,"
         " beyond_anchor array<long>"

@@ -101,7 +101,9 @@ def pack_documents(
     return pooled.groupBy("pool").applyInArrow(pack_pool, PIECE_SCHEMA)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """A row for each sequence: its padded ``token_ids``, and its pieces' documents and lengths."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     grouped = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("cost").alias("cost"))

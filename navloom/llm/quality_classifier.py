@@ -7,8 +7,8 @@ So the model finds out which passages decide, and a bad one is not drowned by a
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,7 @@ PASSAGE_WORDS = 64
 
 # A passage is described by its shares of these kinds of bytes, all others being one more kind,
 # by its shares of word lengths and of hashed words, by three measures of repetition and its size.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *" \n", *string.punctuation)
+_KINDS = (ascii_lowercase, ascii_uppercase, digits, " ", "\n", *punctuation)
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_KINDS) if chr(value) in members), len(_KINDS))
     for value in range(256)

@@ -144,7 +144,8 @@ def transcripts(messages: DataFrame) -> DataFrame:
 def piece_manifest(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ("sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def _in_fold(n_folds: int, fold: int) -> Column:

@@ -82,7 +82,7 @@ def write_shards(documents: DataFrame, path: str, n_shards: int = 16) -> ShardPl
 
 
 def plan_shards(rows: DataFrame, n_shards: int) -> ShardPlan:
-    """Cut rows of a long ``key`` and a positive ``size`` into key ranges. They are read repeatedly."""
+    """Cut rows of a long ``key`` and a positive ``size`` into key ranges, in a few passes."""
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
     runs = _sum_runs(rows.select("key", "size", F.lit(_FIRST_SHIFT).alias("shift")))

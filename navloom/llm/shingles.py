@@ -47,7 +47,7 @@ class LinkRule:
         chances = (math.comb(k, n) * similarity**n * (1 - similarity) ** (k - n) for n in range(k))
         least_hits = sum(tail <= miss_rate for tail in accumulate(chances))
         if not least_hits:
-            raise ValueError(f"Sketches of {k} values are too small for a similarity of {similarity}.")
+            raise ValueError(f"Sketches of {k} are too small for a similarity of {similarity}.")
         return cls(Fraction(similarity).limit_denominator(10**6), shingle_words, k, least_hits)
 
     def links(self, shared: Count, union: Count) -> Count:
@@ -60,7 +60,7 @@ class LinkRule:
 
 
 def shingle_sets(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:
-    """The set of each text, with A to Z in lower case. Too few words for a shingle make just one."""
+    """The set of each text, with A to Z in lower case. Too few words for a shingle make one."""
     words = Texts([text.lower() for text in texts]).words()
     n_words, overhang = words.counts(), shingle_words - 1
     starts = bounds_of(n_words + overhang)

@@ -36,7 +36,7 @@ STEM_BYTES = (4, 6)
 _TERM_BYTES = byte_class([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
 
 # Spaces and punctuation beyond ASCII: those of Latin-1, the general block and the CJK block.
-_WIDE_PUNCTUATION = re.compile(r"[ -¿ -⁯　-〿]")
+_WIDE_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 
 # Added to a term's count under either label, so that a few chance occurrences tell little.
 _PRIOR_COUNT = 16
@@ -165,14 +165,15 @@ def _fit_weights(
         return slopes
 
     schedule = {"steps": steps, "batch_size": 256, "seed": seed, "non_negative": ["linear"]}
-    bias = np.log(targets.mean() / (1 - targets.mean()))
-    additive = descend(_additive_weights(n_terms, bias), gradients, n_examples, rate=0.1, **schedule)
+    start = _additive_weights(n_terms, np.log(targets.mean() / (1 - targets.mean())))
+    additive = descend(start, gradients, n_examples, rate=0.1, **schedule)
     vectors = np.random.default_rng(seed).normal(0, 0.01, (n_terms, rank))
     return descend(additive | {"vectors": vectors}, gradients, n_examples, rate=0.02, **schedule)
 
 
 def _additive_weights(n_terms: int, bias: float) -> Weights:
-    return {"bias": np.array([bias]), "linear": np.zeros(n_terms), "vectors": np.zeros((n_terms, 1))}
+    linear, vectors = np.zeros(n_terms), np.zeros((n_terms, 1))
+    return {"bias": np.array([bias]), "linear": linear, "vectors": vectors}
 
 
 def _forward(

@@ -33,7 +33,8 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
     texts = [None, "", " \t\r\n\v\f ", "x", "One two", "one  TWO\n", "\0 a\xa0b \x1c c É 😀"]
     texts += ["é" * 30_000, "la " * 5000, prose(rng, 60_000), repeated, repeated]
     rows = list(enumerate(texts))
-    return [*rows, rows[-1], (None, repeated), (None, None), (-(2**63), "lowest"), (2**63 - 1, "top")]
+    odd_ids = [(None, repeated), (None, None), (-(2**63), "lowest"), (2**63 - 1, "highest")]
+    return [*rows, rows[-1], *odd_ids]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -17,7 +17,8 @@ from navloom.llm.word_cache import vocabulary_path
 from tests.comparing import assert_rows, plan_of, rows_of
 from tests.llm.corpus import awkward_rows, documents
 
-PIECES = [*"aA1.,'!é世😀_ \n\t\r\x0b\x1c\x85\xa0 　“«", "'s", "'ll", " the", "<|endoftext|>"]
+PIECES = [*"aA1.,'!é世😀_ \n\t\r\x0b\x1c\x85\xa0 \u3000“«"]
+PIECES += ["'s", "'ll", " the", "<|endoftext|>"]
 
 
 def library_encoder(source: bytes):
@@ -55,7 +56,8 @@ def test_any_text_gets_the_ids_of_the_library_and_decodes_to_itself(encoders, te
 def test_ranks_in_any_order_are_replayed_as_the_library_merges(seed):
     rng = random.Random(seed)
     made = {bytes(rng.choices(b"aab", k=rng.randint(2, 6))) for _ in range(50)}
-    source = rank_file([*(bytes([value]) for value in range(256)), *rng.sample(sorted(made), len(made))])
+    single_bytes = [bytes([value]) for value in range(256)]
+    source = rank_file(single_bytes + rng.sample(sorted(made), len(made)))
     texts = ["".join(rng.choices("aaaab ", k=rng.randint(0, 60))) for _ in range(200)] + ["a" * 99]
     ids = byte_bpe._Codec(source).encode([text.encode() for text in texts])
     assert ids.to_pylist() == list(map(library_encoder(source), texts))

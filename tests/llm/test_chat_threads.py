@@ -41,7 +41,7 @@ def test_replies_follow_what_they_quote(spark):
         "How do I prune a pear tree? And when do plums ripen?",
         "> How do I prune a\n> PEAR tree?\nIn winter, above a bud. Thanks.",
         "In August. Thanks.\n\nKim wrote:\n> And when do plums ripen?",
-        "> > How do I prune a pear tree? And when do plums ripen?\n> In winter, above a bud.\nWhich?",
+        ">> How do I prune a pear tree? And when do plums ripen?\n> In winter, above a bud.\nAny?",
         "An outward one.",
         "> In August. Thanks.\nNot here.",
         "> Said by nobody.\n> Said only later.\nPardon?",
@@ -73,7 +73,8 @@ def test_a_huge_thread_is_rebuilt_in_bounded_parts(spark, monkeypatch):
         rows.append((7, turn, "user", f"{quotation}\n{own[turn]}"))
         continued = [chain for chain in chains if chain[-1] == parent]
         continued[0].append(turn) if continued else chains.append([turn])
-    parts = [(chain[0], at // 32, chain[at : at + 32]) for chain in chains for at in range(0, 400, 32)]
+    starts = range(0, 400, 32)
+    parts = [(chain[0], at // 32, chain[at : at + 32]) for chain in chains for at in starts]
     expected = [(*place, [own[turn] for turn in turns]) for *place, turns in parts if turns]
     found = build_conversations(messages(spark, rows), max_messages=32)
     assert_rows(found.select("branch", "part", "messages.text"), expected)

@@ -28,7 +28,9 @@ def brute_force(rows, similarity):
             joined = family[one] | family[other]
             family.update(dict.fromkeys(joined, joined))
     smallest = {key: min(members) for key, members in family.items()} | {None: None}
-    return [(key, len(shingle_set(text)), smallest[key], key == smallest[key]) for key, text in rows]
+    return [
+        (key, len(shingle_set(text)), smallest[key], key == smallest[key]) for key, text in rows
+    ]
 
 
 def fresh(rng, n_words):

@@ -27,7 +27,8 @@ def balance_by_scanning(lengths, capacity, width):
         fitting = [each for each in range(n_sequences) if used[each] + left[document] <= capacity]
         sequence = min(fitting, key=costs.__getitem__) if fitting else used.index(min(used))
         length = min(left[document], capacity - used[sequence])
-        pieces.append((document, lengths[document] - left[document], length, sequence, used[sequence]))
+        start = lengths[document] - left[document]
+        pieces.append((document, start, length, sequence, used[sequence]))
         used[sequence] += length
         costs[sequence] += training_cost(length, width)
         left[document] -= length
@@ -57,7 +58,7 @@ def test_costs_are_more_even_than_those_of_plain_concatenation():
 def test_the_pieces_of_awkward_rows_add_up_to_their_tokens(spark, vocabulary):
     rng = random.Random(3)
     # Accents, final sigmas, contractions and a special token, made up to trouble word splitting.
-    tricky = [*"aΣİ.,'1 \n\t\x85\xa0 ", "́", "'s", "<|endoftext|>", " ΟΔΟΣ", "ß"]
+    tricky = [*"aΣİ.,'1 \n\t\x85\xa0 ", "\u0301", "'s", "<|endoftext|>", " ΟΔΟΣ", "ß"]
     rows = awkward_rows() + [(100 + n, "".join(rng.choices(tricky, k=40))) for n in range(300)]
     path = vocabulary_path(vocabulary)
     packed = pack_documents(documents(spark, rows), path, sequence_length=256, pool_bytes=200_000)
@@ -71,7 +72,8 @@ def test_the_pieces_of_awkward_rows_add_up_to_their_tokens(spark, vocabulary):
     found, filled = Counter(), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         ids = np.frombuffer(piece.token_ids, "<u4").tolist()
-        found.update((piece.doc_id, piece.doc_tokens, *each) for each in enumerate(ids, piece.start))
+        placed = enumerate(ids, piece.start)
+        found.update((piece.doc_id, piece.doc_tokens, *token) for token in placed)
         assert (piece.offset, piece.length) == (filled[piece.sequence_id], len(ids))
         filled[piece.sequence_id] += piece.length
     assert found == expected

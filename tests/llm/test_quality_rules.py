@@ -66,7 +66,10 @@ def test_a_costly_rule_sees_only_what_a_cheap_one_lets_through(spark):
     reasons = quality_rules.apply_rules(docs, rules, sample_size=30).select("doc_id", "rejected_by")
     assert_rows(reasons, [(key, ["cheap", "cheap", "costly", None][key % 4]) for key in range(80)])
 
-    guarded = {"empty": lambda text: not text["n_words"], "ratio": lambda text: 1 / text["n_words"] > 1}
+    guarded = {
+        "empty": lambda text: not text["n_words"],
+        "fails on empty texts": lambda text: 1 / text["n_words"] > 1,
+    }
     assert quality_rules.run_cascade(docs, guarded).where("kept").count() == 60
 
 

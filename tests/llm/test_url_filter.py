@@ -19,11 +19,12 @@ from tests.llm.corpus import with_clashing_columns
 
 def judged(spark, urls, rules, **options):
     pages = with_clashing_columns(frame(spark, "page_id bigint, url string", urls))
-    return judge_urls(pages, frame(spark, "host string, path string, verdict string", rules), **options)
+    listed = frame(spark, "host string, path string, verdict string", rules)
+    return judge_urls(pages, listed, **options)
 
 
 def test_leaky_levels_add_up_to_exact_membership(spark):
-    universe = spark.range(20_000).select(F.nullif("id", F.lit(5)).cast("string").alias("key"), "id")
+    universe = spark.range(20_000).selectExpr("string(nullif(id, 5)) AS key", "id")
     listed = universe.where("id % 25 = 5")
     cascade = build_cascade(listed.union(listed), universe, error_rate=0.2)
     assert len(cascade.levels) > 4
