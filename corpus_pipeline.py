@@ -28,7 +28,7 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each family of texts whose five-word shingles are 80 percent alike."""
+    """Keep the smallest id of each family of texts whose shingles are 80 percent alike or more."""
     return drop_near_duplicates(docs, similarity=0.8, shingle_words=5)
 
 
@@ -47,7 +47,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each one's result in the shared folder."""
+    """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
