@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,12 +19,13 @@ CONCURRENT_ACTIONS = 8
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Run the action for each item, several at once and in the caller's job group.
+    """Run the action for each item, several at once and in the caller's context and job group.
 
     A failure is raised only after all actions have ended, so none is left writing behind it.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in running.items()}

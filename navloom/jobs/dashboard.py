@@ -13,11 +13,12 @@ from navloom.analytics import benchmarks, charts, flows, investors, performance,
 from navloom.analytics.reports import REPORTS
 from navloom.jobs.outputs import Results, publish
 from navloom.operators.frames import row_counts
-from navloom.scratch import materialize
+from navloom.scratch import materialize, releasing
 from navloom.sources.datasets import Tables
 from navloom.sources.warehouse import Warehouse
 
 
+@releasing()
 def run(spark: SparkSession, warehouse_dir: str, output_dir: str) -> DataFrame:
     """Refresh the dashboard's extracts, in a folder for each page; return their row counts."""
     tables = Warehouse(spark, warehouse_dir).tables()

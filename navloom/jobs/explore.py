@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navloom.analytics import benchmarks, charts
 from navloom.concurrency import map_concurrently
-from navloom.jobs.outputs import publish
+from navloom.jobs.outputs import detached, publish
 from navloom.operators import profiling
-from navloom.scratch import materialize
+from navloom.scratch import materialize, releasing
 from navloom.sources.csv_files import read_cleaned_csv
 from navloom.sources.datasets import DATASETS, Tables
 
 
+@releasing()
 def run(spark: SparkSession, cleaned_dir: str, output_dir: str) -> DataFrame:
     """Profile and chart the cleaned datasets; return one row of headline figures."""
     cleaned = read_cleaned_csv(spark, cleaned_dir)
@@ -20,7 +21,7 @@ def run(spark: SparkSession, cleaned_dir: str, output_dir: str) -> DataFrame:
     columnar = map_concurrently(spark, lambda dataset: materialize(cleaned[dataset]), DATASETS)
     tables = Tables(columnar.get)
     write_results(spark, tables, output_dir)
-    return charts.universe_summary(tables.funds, tables.performance)
+    return detached(charts.universe_summary(tables.funds, tables.performance))
 
 
 def write_results(spark: SparkSession, tables: Tables, output_dir: str) -> dict[str, DataFrame]:

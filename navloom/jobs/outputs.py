@@ -15,6 +15,11 @@ logger = logging.getLogger(__name__)
 Results = Mapping[str, Callable[[], DataFrame]]
 
 
+def detached(summary: DataFrame) -> DataFrame:
+    """A job's summary of a few rows, computed now so that it outlives the intermediate tables."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 def publish(spark: SparkSession, folder: str, results: Results) -> dict[str, DataFrame]:
     """Compute each result, replace its CSV dataset in the folder, and return it as stored."""
 
@@ -25,3 +30,11 @@ def publish(spark: SparkSession, folder: str, results: Results) -> dict[str, Dat
         return read_csv(spark, path, dict(rows.dtypes))
 
     return map_concurrently(spark, store, results)
+
+
+def store_table(folder: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a result that is too large for CSV with a Parquet table, and return it as stored."""
+    path = f"{folder}/{name}"
+    rows.write.parquet(path, mode="overwrite")
+    logger.info("Wrote %s", path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -16,9 +16,9 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     """Add ``component`` to the nodes: a label shared by just those that a chain of edges links.
 
     ``edges`` has two columns of node values. In each step every node joins the lowest of itself and
-    its neighbours, and the edges are contracted accordingly. After the first steps, nodes are ranked
-    by a hash that changes with the step, so the graph shrinks by a constant factor whatever its
-    shape, and even a long chain takes a logarithmic number of steps.
+    its neighbours, and the edges are contracted accordingly. After the first steps, nodes are
+    ranked by a hash that changes with the step, so the graph shrinks by a constant factor whatever
+    its shape, and even a long chain takes a logarithmic number of steps.
     """
     labelled = nodes.withColumn("component", F.col(node))
     edges = materialize(_simplify(edges.toDF("source", "target")))

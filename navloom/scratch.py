@@ -9,13 +9,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from navloom.errors import ConfigurationError
+from navloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables that were made within the innermost :func:`releasing` block.
+_made: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -42,10 +47,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "table")
+    _made.get([]).append((spark, path))
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def releasing() -> Iterator[None]:
+    """When the block or the decorated function ends, remove the tables that it has materialized.
+
+    No frame that reads one of them may outlive it.
+    """
+    token = _made.set(made := [])
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for spark, path in made:
+            file_system, location = files.resolve(spark, path)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while the block runs. A lost part is computed again."""

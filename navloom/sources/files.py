@@ -16,7 +16,7 @@ MAX_FILE_AGE = "36500d"
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -29,6 +29,11 @@ def version_of(spark: SparkSession, paths: Sequence[str]) -> str:
     return str(token)
 
 
+def delivery_name(spark: SparkSession, path: str) -> str:
+    """What a delivery is known by: its path, and the version of the files there."""
+    return f"{qualified(spark, path)} {version_of(spark, [path])}"
+
+
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of the files that land in a folder, however old they are."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
@@ -36,26 +41,27 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small text file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(bytearray(text.encode()))
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if the file does not exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return ""
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for the path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
