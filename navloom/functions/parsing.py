@@ -16,6 +16,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan",
 NUMBER_PATTERN = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 INFINITY_PATTERN = r"(?i)\A *[+-]?inf(inity)? *\z"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_AND_TIME_PATTERN = DATE_PATTERN.replace(r"\z", r"( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})?\z")
 
 
 def unless_missing(text: Column) -> Column:
@@ -40,13 +41,23 @@ def parse_integer(text: Column) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
-def parse_date(text: Column) -> Column:
-    """A date from exactly ``yyyy-MM-dd``."""
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+def parse_date(text: Column, allow_time: bool = False) -> Column:
+    """A date from exactly ``yyyy-MM-dd``. If allowed, `` HH:mm:ss`` may follow and is ignored."""
+    pattern = DATE_AND_TIME_PATTERN if allow_time else DATE_PATTERN
+    return F.when(text.rlike(pattern), text.try_cast("date"))
 
 
-def parse_as(text: Column, data_type: str) -> Column:
+def parse_as(text: Column, data_type: str, allow_time: bool = False) -> Column:
     """Parse the text as a ``string``, ``double``, ``int`` or ``date``."""
     if data_type == "string":
         return text
-    return {"double": parse_number, "int": parse_integer, "date": parse_date}[data_type](text)
+    if data_type == "date":
+        return parse_date(text, allow_time)
+    return {"double": parse_number, "int": parse_integer}[data_type](text)
+
+
+def is_unreadable(text: Column, data_type: str) -> Column:
+    """Whether the text is not missing, and yet no value of the type. A date may have a time."""
+    if data_type == "string":
+        return F.lit(False)
+    return parse_as(text, data_type, allow_time=True).isNull() & unless_missing(text).isNotNull()

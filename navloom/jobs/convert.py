@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from navloom.concurrency import map_concurrently
 from navloom.operators.frames import row_counts
 from navloom.operators.ranking import number_rows
-from navloom.scratch import materialize
-from navloom.sources.csv_files import locate, parse_raw_text, read_raw_text
+from navloom.scratch import materialize, releasing
+from navloom.sources.csv_files import ROWS_PER_BLOCK, locate, parse_raw_text, read_raw_text
 from navloom.sources.datasets import DATASETS, LINE_NO, Dataset
 from navloom.sources.parquet import read_raw_tables, table_path
 
 
+@releasing()
 def run(spark: SparkSession, raw_dir: str, data_dir: str) -> DataFrame:
     """Store the raw datasets, typed but not cleaned, as new tables; return their row counts.
 
@@ -24,8 +25,8 @@ def run(spark: SparkSession, raw_dir: str, data_dir: str) -> DataFrame:
         text = read_raw_text(spark, locate(spark, raw_dir, dataset), dataset)
         rows = parse_raw_text(text, dataset)
         if dataset.ordered:
-            position = F.col(LINE_NO)
-            parts = {"block": position.dropFields("row_id"), "row_id": position["row_id"]}
+            row_id = (F.col(LINE_NO) % ROWS_PER_BLOCK).cast("bigint")
+            parts = {"block": F.col(LINE_NO) - row_id, "row_id": row_id}
             rows = number_rows(materialize(rows).withColumns(parts), [], LINE_NO)
         rows.select(*dataset.raw_columns).write.parquet(table_path(data_dir, dataset.name))
 
