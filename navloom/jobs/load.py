@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from navloom.concurrency import map_concurrently
 from navloom.operators.dedup import require_unique
 from navloom.operators.frames import stack
+from navloom.scratch import releasing
 from navloom.sources.csv_files import read_cleaned_csv
 from navloom.sources.datasets import DATASETS, FUNDS
 from navloom.sources.warehouse import Warehouse
 
 
+@releasing()
 def run(
     spark: SparkSession, cleaned_dir: str, warehouse_dir: str, database: str | None = None
 ) -> DataFrame:
     """Load the warehouse; return each stored table's number of rows and of distinct funds.
 
-    The old tables stay if a dataset or column is absent, or a fund code repeats. With a
-    ``database``, the tables are also entered in the catalog under that name.
+    The old tables stay if the load fails, as when a dataset is absent or a fund code repeats. With
+    a ``database``, the tables are also entered in the catalog under that name.
     """
     cleaned = read_cleaned_csv(spark, cleaned_dir)
     map_concurrently(spark, cleaned.open, DATASETS)

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from navloom.analytics.cleaning import clean_transactions
 from navloom.analytics.investors import DAY
 from navloom.functions.dates import month_label, month_start
+from navloom.jobs.outputs import detached
 from navloom.operators.dedup import unseen_rows
 from navloom.operators.frames import stack
-from navloom.scratch import materialize
+from navloom.scratch import materialize, releasing
 from navloom.sources.datasets import LINE_NO, TRANSACTIONS
 from navloom.sources.feed import parse_lines, parsed_transactions, read_feed, set_rejects_aside
 from navloom.sources.warehouse import Warehouse
 
 
+@releasing()
 def run(spark: SparkSession, feed_path: str, warehouse_dir: str, output_dir: str) -> DataFrame:
     """Merge a feed into the stored transactions; return each month's rows before and after.
 
@@ -24,14 +26,14 @@ def run(spark: SparkSession, feed_path: str, warehouse_dir: str, output_dir: str
     cannot be parsed are set aside as ``rejected_lines`` in the output folder.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    stored = warehouse.tables()
+    funds = warehouse.tables().funds
     lines = parse_lines(read_feed(spark, feed_path))
     set_rejects_aside(lines, output_dir)
 
-    arrived = clean_transactions(parsed_transactions(lines).drop(LINE_NO), stored.funds)
-    inserted = materialize(unseen_rows(materialize(arrived), stored.transactions, DAY))
+    arrived = materialize(clean_transactions(parsed_transactions(lines).drop(LINE_NO), funds))
+    inserted = materialize(unseen_rows(arrived, warehouse.months_of(TRANSACTIONS, arrived), DAY))
     warehouse.append(TRANSACTIONS, inserted)
-    return _monthly_changes(warehouse.tables().transactions, inserted)
+    return detached(_monthly_changes(warehouse.tables().transactions, inserted))
 
 
 def _monthly_changes(merged: DataFrame, inserted: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ class Dataset:
         ordered: Whether the first delivered row of a key wins, so that row order matters.
         renamed: Columns that have another name in the warehouse.
         sort_by: Warehouse columns that its files are sorted by, so that filters skip pages.
+        monthly_by: The date by which the warehouse table has a folder for each month, if any.
         aliases: Other names under which the raw file may be delivered.
     """
 
@@ -41,6 +42,7 @@ class Dataset:
     ordered: bool = False
     renamed: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
+    monthly_by: str | None = None
     aliases: tuple[str, ...] = ()
 
     @property
@@ -116,7 +118,8 @@ TRANSACTIONS = Dataset(
         "payment_mode": "string",
         "kyc_status": "string",
     },
-    sort_by=("transaction_date", "amfi_code"),
+    sort_by=("amfi_code", "transaction_date"),
+    monthly_by="transaction_date",
 )
 
 # The vendor's figures that are delivered as free text.
