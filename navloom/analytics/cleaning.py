@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navloom.conventions import FLOW_TYPES, SIP
-from navloom.functions.dates import is_weekday
+from navloom.functions.dates import is_weekday, latest_weekday
 from navloom.functions.numbers import is_positive
 from navloom.functions.parsing import parse_as
 from navloom.functions.text import non_empty, strip, title_case
@@ -46,8 +46,8 @@ def clean_tables(raw: Tables) -> Tables:
 
 
 def fund_codes(funds: DataFrame) -> DataFrame:
-    """The codes that facts may refer to. A raw fund list can repeat them."""
-    return funds.where(F.col("amfi_code") != "").select("amfi_code")
+    """The codes that facts may refer to, each once although a raw fund list can repeat them."""
+    return funds.where(F.col("amfi_code") != "").select("amfi_code").distinct()
 
 
 def of_known_funds(facts: DataFrame, funds: DataFrame) -> DataFrame:
@@ -75,16 +75,29 @@ def accepted_prices(prices: DataFrame) -> DataFrame:
     return valid.select("amfi_code", "date", F.when(is_weekday("date"), F.col("nav")).alias("nav"))
 
 
-def weekday_series(accepted: DataFrame) -> DataFrame:
+def weekday_series(accepted: DataFrame, key: str = "amfi_code") -> DataFrame:
     """Each fund's price and return on every weekday from its first accepted date to its last.
 
     A missing day carries the latest price forward; ``as_of`` is that price's date. A series whose
-    first accepted date is on a weekend can start with nulls.
+    first accepted date is on a weekend can start with nulls. Another ``key`` makes other series.
     """
-    days = fill_days(accepted, "amfi_code", "nav").where(is_weekday("date"))
+    days = fill_days(accepted, key, "nav").where(is_weekday("date"))
     return days.withColumnRenamed("change_pct", "daily_return_pct")
 
 
+def series_ends(prices: DataFrame) -> DataFrame:
+    """The ``last_date`` and ``last_nav`` of each fund's weekday series.
+
+    The prices may be that series or, which spares filling it, the accepted ones.
+    """
+    nav, last_date = F.col("nav"), latest_weekday(F.max("date"))
+    ends = prices.groupBy("amfi_code").agg(
+        F.when(last_date >= F.min("date"), last_date).alias("last_date"),
+        F.max_by(nav, F.when(nav.isNotNull(), F.col("date"))).alias("last_nav"),
+    )
+    return require_values(ends, "last_date")
+
+
 def clean_nav(raw: DataFrame, funds: DataFrame) -> DataFrame:
     """A gap-free weekday price series for each known fund, with daily returns in percent."""
     return weekday_series(accepted_prices(first_prices(raw, funds))).drop("as_of")
@@ -110,6 +123,16 @@ def clean_transactions(raw: DataFrame, funds: DataFrame) -> DataFrame:
     return of_known_funds(normalise_transactions(raw.where(has_valid_amount())).distinct(), funds)
 
 
+def clean_instalments_only(raw: DataFrame, funds: DataFrame) -> DataFrame:
+    """As :func:`clean_transactions`, but rows that are no SIP instalments keep their repeats.
+
+    An analysis that takes only their earliest or latest date is spared shuffling them whole.
+    """
+    valid = normalise_transactions(raw.where(has_valid_amount()))
+    is_sip = F.col("transaction_type").eqNullSafe(SIP)
+    return of_known_funds(valid.where(is_sip).distinct().union(valid.where(~is_sip)), funds)
+
+
 def clean_performance(raw: DataFrame, funds: DataFrame) -> DataFrame:
     """The vendor's figures for known funds as numbers. Repeats and implausible values stay."""
     known = nullify_missing(of_known_funds(raw, funds))

@@ -23,6 +23,11 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def weekday_number(day: Column | str) -> Column:
+    """A number that rises by one from each Monday to Friday to the next such day."""
+    return F.floor(F.unix_date(week_start(day)) / 7) * 5 + F.weekday(day)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the date's month: a cheaper grouping key than the month's label."""
     return F.trunc(day, "month")
@@ -36,3 +41,10 @@ def month_label(day: Column | str) -> Column:
 def month_number(day: Column | str) -> Column:
     """A number that rises by one from each calendar month to the next."""
     return F.year(day) * 12 + F.month(day)
+
+
+def longest_gap(dates: Column) -> Column:
+    """The most days between neighbours in a sorted array of dates; zero for fewer than two."""
+    following = F.slice(dates, 2, F.size(dates))
+    gaps = F.zip_with(following, dates, lambda later, day: F.datediff(later, day))
+    return F.coalesce(F.array_max(gaps), F.lit(0))

@@ -1,86 +1,120 @@
-"""The price refresh: keep a stored weekday series current as deliveries of prices arrive."""
+"""The price refresh: keep a stored weekday series current as deliveries of prices arrive.
+
+A new price can change only the days between the stored weekday prices on either side of it. Those
+neighbours lie in its own month or at the edge of another, so a delivery reads the prices of its
+months and a few edges for each other month, and writes just the days that change.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navloom.analytics.cleaning import PRICE_KEY, accepted_prices, first_prices, weekday_series
-from navloom.functions.dates import latest_weekday
-from navloom.operators.frames import stack
-from navloom.operators.joins import within_dates_of
-from navloom.sources.batches import Batch, BatchStore, BatchTable
+from navloom.functions.dates import month_start
+from navloom.operators.series import so_far
+from navloom.scratch import releasing
+from navloom.sources import files
+from navloom.sources.batches import KEY_BUCKETS, Batch, BatchStore, BatchTable
 from navloom.sources.csv_files import parse_raw_text, read_raw_text
 from navloom.sources.datasets import NAV
 from navloom.sources.parquet import is_parquet, read_fund_codes, read_table
+from navloom.sources.partitions import Partitioning
 
-SERIES = BatchTable("series", NAV.columns, key=("amfi_code", "date"))
-# The first price of each fund and date is kept even if invalid, so that its repeats are known.
-FIRST_PRICES = BatchTable("first_prices", NAV.delivered_columns)
-# Each fund's last accepted date and the price in force then, from which it resumes after any pause.
-ENDS = BatchTable("ends", NAV.delivered_columns, snapshot=True)
-TABLES = (SERIES, FIRST_PRICES, ENDS)
+logger = logging.getLogger(__name__)
 
+MONTH_KEY = ["amfi_code", "month"]
 
+SERIES = BatchTable("series", NAV.columns, ("amfi_code", "date"), Partitioning("date"))
+# The first price of each fund and date is kept even if invalid, so that its repeats are known.
+FIRST_PRICES = BatchTable("first_prices", NAV.delivered_columns, partitioning=Partitioning("date"))
+# A month's first and last accepted rows, and its first and last weekday prices.
+EDGES = BatchTable(
+    "month_edges",
+    {"amfi_code": "string", "month": "date", "edges": "array<struct<date: date, nav: double>>"},
+    tuple(MONTH_KEY),
+    Partitioning("amfi_code", KEY_BUCKETS),
+)
+TABLES = (SERIES, FIRST_PRICES, EDGES)
+
+
+@releasing()
 def run(spark: SparkSession, delivery_path: str, funds_path: str, store_dir: str) -> DataFrame:
     """Apply a delivery of raw prices, unless it was applied before; return the stored series.
 
-    The delivery is a ``.parquet`` table or else CSV, and is known by its path.
+    The delivery is a ``.parquet`` table or else CSV. It is known by its path together with the
+    sizes and times of its files, so a path may be used again for the next one.
     """
+    name = files.delivery_name(spark, delivery_path)
     if is_parquet(delivery_path):
         prices = read_table(spark, delivery_path, NAV.raw_columns)
     else:
         prices = parse_raw_text(read_raw_text(spark, delivery_path, NAV), NAV)
     store = BatchStore(spark, store_dir)
-    apply_delivery(store, delivery_path, prices, read_fund_codes(spark, funds_path))
+    if not apply_delivery(store, name, prices, read_fund_codes(spark, funds_path)):
+        logger.warning("Skipped %s, which was applied before and has not changed", delivery_path)
     return store.read(SERIES)
 
 
 def apply_delivery(store: BatchStore, name: str, prices: DataFrame, funds: DataFrame) -> bool:
     """Upsert a delivery, after which the series equals the cleaned form of all prices so far.
 
-    A late price replaces a filled day, and revises the days filled from it and their returns.
+    A late price replaces a filled day, and revises the days filled from it and the next return.
     Returns whether the delivery was new.
     """
 
+    def accepted(first: DataFrame, is_new: bool) -> DataFrame:
+        marks = {"month": month_start("date"), "is_new": F.lit(is_new)}
+        return accepted_prices(first).withColumns(marks)
+
     def update(batch: Batch) -> None:
-        rivals = within_dates_of(batch.read(FIRST_PRICES), prices, "date")
+        rivals = batch.read_near(FIRST_PRICES, prices)
         unseen = first_prices(prices, funds).join(rivals, PRICE_KEY, "left_anti")
-        new = accepted_prices(batch.write(FIRST_PRICES, unseen))
-        series = weekday_series(_affected_prices(batch, new))
-        revised = batch.write(SERIES, series.where("date IS DISTINCT FROM settled"))
-        batch.write(ENDS, _move_ends(batch.read(ENDS), new, revised))
+        new = accepted(batch.write(FIRST_PRICES, unseen), is_new=True)
+        touched = new.select(*MONTH_KEY).distinct()
+        near = new.unionByName(accepted(rivals, is_new=False).join(touched, MONTH_KEY, "left_semi"))
+        redone = batch.write(EDGES, _month_edges(near))
+
+        months = batch.read(EDGES, matching=redone.select("amfi_code"))
+        far = months.join(redone, MONTH_KEY, "left_anti")
+        far = far.select(*MONTH_KEY, F.inline("edges"), F.lit(False).alias("is_new"))
+        batch.write(SERIES, _changed_days(near.unionByName(far).drop("month")))
 
     return store.apply(name, update)
 
 
-def _affected_prices(batch: Batch, new: DataFrame) -> DataFrame:
-    """All that it takes to work out each touched fund afresh from its earliest new price on.
+def _month_edges(accepted: DataFrame) -> DataFrame:
+    day, nav = F.col("date"), F.col("nav")
+    edges = [
+        F.struct(extreme(counted).alias("date"), at_extreme(nav, counted).alias("nav"))
+        for counted in (day, F.when(nav.isNotNull(), day))
+        for extreme, at_extreme in ((F.min, F.min_by), (F.max, F.max_by))
+    ]
+    dated = F.filter(F.array(*edges), lambda edge: edge["date"].isNotNull())
+    return accepted.groupBy(*MONTH_KEY).agg(F.array_distinct(dated).alias("edges"))
+
+
+def _changed_days(accepted: DataFrame) -> DataFrame:
+    """The days that the new rows add or revise.
 
-    That is its prices since then, and its last stored day before, which is ``settled`` and stays
-    as it is. Nothing is read from before the weekday that precedes the delivery's earliest price.
+    The stored weekday prices cut a fund's rows into stretches, each with a fence at both ends. In a
+    stretch, the days change from its first new price on, and those outside its stored rows are new.
     """
-    day = F.col("date")
-    earliest = F.lit(new.agg(F.min(day)).first()[0]).cast("date")
-    known = accepted_prices(batch.read(FIRST_PRICES)).where(day >= earliest)
-    days = batch.read(SERIES).where(day >= latest_weekday(F.date_sub(earliest, 1)))
-    stored = days.select(*ENDS.columns).union(batch.read(ENDS))
-
-    touched = new.groupBy("amfi_code").agg(F.min(day).alias("since"))
-    before = (
-        stored.join(touched, "amfi_code")
-        .where(day < F.col("since"))
-        .groupBy("amfi_code")
-        .agg(F.max(day).alias("date"), F.max_by("nav", day).alias("nav"))
-    )
-    after = known.join(touched, "amfi_code").where(day >= F.col("since")).drop("since").union(new)
-    return before.withColumn("settled", day).unionByName(after, allowMissingColumns=True)
-
-
-def _move_ends(ends: DataFrame, new: DataFrame, revised: DataFrame) -> DataFrame:
-    """A fund's revised days run to the end of its series, so the last of them has its price."""
-    parts = {"old": ends, "new": new, "revised": revised.select(*ENDS.columns)}
-    part, day = F.col("part"), F.col("date")
-    last_navs = [F.max_by("nav", F.when(part == name, day)) for name in ("revised", "old")]
-    funds = stack(parts, "part").groupBy("amfi_code")
-    return funds.agg(F.max(day).alias("date"), F.coalesce(*last_navs).alias("nav"))
+    day, is_new, is_priced = F.col("date"), F.col("is_new"), F.col("nav").isNotNull()
+    is_fence, number = is_priced & ~is_new, F.col("number")
+    numbered = accepted.withColumn("number", F.count_if(is_fence).over(so_far("amfi_code")))
+    sides = F.explode(F.sequence(number - is_fence.cast("int"), number))
+    stretch = Window.partitionBy("amfi_code", "side")
+    limits = {
+        "has_new": F.bool_or(is_new).over(stretch),
+        "repriced_from": F.min(F.when(is_new & is_priced, day)).over(stretch),
+        "stored_from": F.min(F.when(~is_new, day)).over(stretch),
+        "stored_until": F.max(F.when(~is_new, day)).over(stretch),
+        "stretch": F.struct("amfi_code", "side"),
+    }
+    stretches = numbered.withColumn("side", sides).withColumns(limits)
+    days = weekday_series(stretches.where("has_new"), key="stretch")
+    was_stored = F.coalesce(day.between(F.col("stored_from"), F.col("stored_until")), F.lit(False))
+    return days.where(~was_stored | (day >= F.col("repriced_from")))

@@ -1,80 +1,114 @@
 """Parquet tables that incremental jobs update one delivery at a time, exactly once.
 
-A delivery writes only its new and changed rows, into a ``batch=<n>`` partition of each table, and
-is then recorded by a marker file. Readers see recorded batches alone. So a delivery that stops
-halfway is invisible and is overwritten by the next attempt, and one that comes twice is skipped.
+A delivery writes only its new and changed rows, into a ``batch=<n>`` folder of each table, and is
+then recorded by a marker file. Readers see recorded batches alone. So a delivery that stops halfway
+is invisible and is overwritten by the next attempt, and one that comes twice is skipped.
+
+Within a batch, a table has a folder for each month or bucket. Each batch leaves a list of the live
+folders, so a delivery opens only the partitions that it touches, however long the history is.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from navloom.operators.frames import columns_of_type
-from navloom.operators.joins import within_dates_of
 from navloom.sources import files
 from navloom.sources.datasets import ddl
-from navloom.sources.parquet import read_table
+from navloom.sources.partitions import PART, Partitioning, read_folders
 
-# The name under which a compaction is recorded. Batches before it are no longer read.
+# The name under which a compaction is recorded.
 COMPACTION = "(compaction)"
 
+# A partition that so many batches have added to is folded into one folder.
+MAX_FRAGMENTS = 8
+
+# The number of buckets for a table that is looked up by key.
+KEY_BUCKETS = 32
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class BatchTable:
-    """A table of a store. Its rows add up, unless it has a key or is a snapshot.
+    """A table of a store. Its rows add up, unless it has a key.
 
     Attributes:
         name: The name of its folder.
         columns: Names and types of its columns.
         key: Columns by which a later row replaces an earlier one.
-        snapshot: Whether every delivery writes it whole.
+        partitioning: How it is divided; by a key column if it has a key. A table without one is a
+            log that deliveries never read, and is not compacted unless that is asked for.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
-    snapshot: bool = False
+    partitioning: Partitioning | None = None
 
 
-@dataclass(frozen=True)
 class Batch:
     """One delivery in the making: it reads the tables as they were, and writes its own rows."""
 
-    spark: SparkSession
-    location: str
-    earlier: range
+    def __init__(self, spark: SparkSession, location: str, number: int, listing: str) -> None:
+        self.spark, self.location, self.number = spark, location, number
+        self.written: list[BatchTable] = []
+        # For each table and partition, the batches that hold its rows: before this one, and after.
+        self._before, self.live = json.loads(listing), json.loads(listing)
 
     def read(self, table: BatchTable, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or those of them that match a row of some key columns."""
-        if not self.earlier:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl({**table.columns, "batch": "int"}))
-        reader = reader.option("basePath", f"{self.location}/{table.name}")
-        numbers = self.earlier[-1:] if table.snapshot else self.earlier
-        rows = reader.parquet(*(self._path(table, number) for number in numbers))
+        """The table's current rows, or those that match a row of some of its columns."""
+        if matching is None or not self.number:
+            return self._current(table, self._before.get(table.name, {}))
+        return self._current(table, table.partitioning.folders_of(matching), matching)
+
+    def read_near(self, table: BatchTable, rows: DataFrame) -> DataFrame:
+        """The table's current rows in the partitions that these rows would belong in."""
+        return self._current(table, table.partitioning.folders_of(rows) if self.number else ())
+
+    def write(self, table: BatchTable, rows: DataFrame) -> DataFrame:
+        """Store this delivery's rows of the table, and return them as stored."""
+        path, folders = self._path(table, self.number), [""]
+        rows = rows.select(*table.columns, F.lit(self.number).alias("_batch"))
+        if table.partitioning:
+            order = table.key or [table.partitioning.column]
+            table.partitioning.writer(rows, *order).parquet(path, mode="overwrite")
+            folders = [name for name in files.list_names(self.spark, path) if name.startswith(PART)]
+        else:
+            rows.write.parquet(path, mode="overwrite")
+        for folder in folders:
+            self.live.setdefault(table.name, {}).setdefault(folder, []).append(self.number)
+        self.written.append(table)
+        return read_folders(self.spark, [path], ddl(table.columns))
+
+    def fragmented(self, table: BatchTable, least: int) -> list[str]:
+        """The table's partitions that lie in at least so many batches."""
+        partitions = self.live.get(table.name, {})
+        return [folder for folder, numbers in partitions.items() if len(numbers) >= least]
+
+    def fold(self, table: BatchTable, folders: list[str]) -> None:
+        """Rewrite these partitions in place of all their earlier fragments."""
+        for folder in folders:
+            del self.live[table.name][folder]
+        self.write(table, self._current(table, folders))
+
+    def _current(
+        self, table: BatchTable, folders: Iterable[str], matching: DataFrame | None = None
+    ) -> DataFrame:
+        held = {folder: self._before.get(table.name, {}).get(folder, []) for folder in folders}
+        paths = [f"{self._path(table, n)}/{folder}" for folder in held for n in held[folder]]
+        rows = read_folders(self.spark, paths, ddl({**table.columns, "_batch": "int"}))
         if matching is not None:
-            for date in columns_of_type(matching, DateType):
-                rows = within_dates_of(rows, matching, date)
             rows = rows.join(matching, matching.columns, "left_semi")
-        if table.key and len(self.earlier) > 1:
+        if table.key and any(len(numbers) > 1 for numbers in held.values()):
             values = [name for name in table.columns if name not in table.key]
-            latest = [F.max_by(name, "batch").alias(name) for name in values]
+            latest = [F.max_by(name, "_batch").alias(name) for name in values]
             rows = rows.groupBy(*table.key).agg(*latest)
         return rows.select(*table.columns)
 
-    def write(self, table: BatchTable, rows: DataFrame) -> DataFrame:
-        """Store this delivery's rows of the table, and return them as stored."""
-        path = self._path(table, self.earlier.stop)
-        rows.select(*table.columns).write.parquet(path, mode="overwrite")
-        return read_table(self.spark, path, table.columns)
-
     def _path(self, table: BatchTable, number: int) -> str:
         return f"{self.location}/{table.name}/batch={number}"
 
@@ -82,53 +116,60 @@ class Batch:
 class BatchStore:
     """The tables of one incremental job. Only one process may write to a store at a time."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, max_fragments: int = MAX_FRAGMENTS):
         self.spark = spark
         self.location = location
+        self._max_fragments = max_fragments
         self._log = f"{location}/_applied"
 
     def applied(self) -> list[str]:
-        """The names of the recorded deliveries, in order."""
+        """The names of the recorded deliveries and compactions, in order."""
         return [files.read_marker(self.spark, f"{self._log}/{each}") for each in self._markers()]
 
     def read(self, table: BatchTable) -> DataFrame:
         """The table's rows after the last recorded delivery."""
-        return self._next_batch(self._markers()).read(table)
+        return self._batch(len(self._markers())).read(table)
 
     def apply(self, delivery: str, update: Callable[[Batch], object]) -> bool:
-        """Run the update, which writes every table once, unless the delivery was applied."""
-        markers = self._markers()
-        if _numbers_of(delivery, markers):
+        """Run the update, which writes a table at most once, unless the delivery was applied.
+
+        Partitions that have become fragmented are then compacted, so a job never stops for that.
+        """
+        markers, digest = self._markers(), _digest(delivery)
+        if any(marker.endswith(digest) for marker in markers):
             return False
-        update(self._next_batch(markers))
-        self._record(len(markers), delivery)
+        batch = self._batch(len(markers))
+        update(batch)
+        self._record(batch, delivery)
+        partitioned = [table for table in batch.written if table.partitioning]
+        self.compact(*partitioned, least=self._max_fragments)
         return True
 
-    def compact(self, *tables: BatchTable) -> None:
-        """Rewrite all the store's tables as one batch, so that reads stay fast.
+    def compact(self, *tables: BatchTable, least: int = 2) -> None:
+        """Rewrite as one folder each partition that lies in ``least`` batches or more.
 
-        The older batches are left in place for running readers and the site's retention policy.
+        The older folders are left in place for running readers and the site's retention policy.
         """
-        markers = self._markers()
-        batch = self._next_batch(markers)
+        batch = self._batch(len(self._markers()))
         for table in tables:
-            batch.write(table, batch.read(table))
-        self._record(len(markers), COMPACTION)
+            if folders := batch.fragmented(table, least):
+                batch.fold(table, folders)
+        if batch.written:
+            self._record(batch, COMPACTION)
 
     def _markers(self) -> list[str]:
         return files.list_names(self.spark, self._log)
 
-    def _next_batch(self, markers: list[str]) -> Batch:
-        first = max(_numbers_of(COMPACTION, markers), default=0)
-        return Batch(self.spark, self.location, range(first, len(markers)))
-
-    def _record(self, number: int, name: str) -> None:
-        files.write_marker(self.spark, f"{self._log}/{number:09d}-{_digest(name)}", name)
+    def _batch(self, number: int) -> Batch:
+        listing = files.read_marker(self.spark, self._listing(number - 1)) if number else "{}"
+        return Batch(self.spark, self.location, number, listing)
 
+    def _listing(self, number: int) -> str:
+        return f"{self.location}/_live/{number:09d}.json"
 
-def _numbers_of(name: str, markers: list[str]) -> list[int]:
-    digest = _digest(name)
-    return [number for number, marker in enumerate(markers) if marker.endswith(digest)]
+    def _record(self, batch: Batch, name: str) -> None:
+        files.write_marker(self.spark, self._listing(batch.number), json.dumps(batch.live))
+        files.write_marker(self.spark, f"{self._log}/{batch.number:09d}-{_digest(name)}", name)
 
 
 def _digest(name: str) -> str:

@@ -16,25 +16,31 @@ from navloom.functions.dates import is_weekday, month_start
 from navloom.functions.numbers import is_positive, pct_change
 from navloom.operators.dedup import first_per_key
 from navloom.operators.series import by_date
-from navloom.sources.batches import Batch, BatchStore, BatchTable
+from navloom.sources.batches import KEY_BUCKETS, Batch, BatchStore, BatchTable
 from navloom.sources.datasets import LINE_NO, NAV
 from navloom.sources.parquet import stream_table
+from navloom.sources.partitions import Partitioning
 from navloom.streaming.job import StreamJob
 
 MONTH_KEY = ("amfi_code", "month")
 SUMMARY = {"n_prices": "bigint", "last_date": "date", "last_nav": "double", "peak_nav": "double"}
 DEEPEST = {"max_drawdown_pct": "double"}
+BY_FUND = Partitioning("amfi_code", KEY_BUCKETS)
 
-PRICES = BatchTable("prices", {**NAV.raw_columns, "month": "date"})
+PRICES = BatchTable(
+    "prices", {**NAV.raw_columns, "month": "date"}, partitioning=Partitioning("month")
+)
 MONTHS = BatchTable(
     "months",
     {"amfi_code": "string", "month": "date", **SUMMARY, "low_nav": "double", **DEEPEST},
     key=MONTH_KEY,
+    partitioning=BY_FUND,
 )
 STATUS = BatchTable(
     "drawdown_status",
     {"amfi_code": "string", **SUMMARY, "drawdown_pct": "double", **DEEPEST},
     key=("amfi_code",),
+    partitioning=BY_FUND,
 )
 
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navloom.analytics.cleaning import clean_transactions
 from navloom.analytics.investors import DAY, instalments
 from navloom.conventions import AT_RISK_GAP_DAYS, MIN_INSTALMENTS
-from navloom.sources.batches import Batch, BatchStore, BatchTable
+from navloom.functions.dates import longest_gap
+from navloom.sources.batches import KEY_BUCKETS, Batch, BatchStore, BatchTable
 from navloom.sources.datasets import TRANSACTIONS
 from navloom.sources.parquet import stream_table
+from navloom.sources.partitions import Partitioning
 from navloom.streaming.job import StreamJob
 from navloom.streaming.transactions import SEEN, admit_new
 
@@ -29,6 +31,7 @@ STATUS = BatchTable(
         "dates": "array<date>",
     },
     key=("investor_id",),
+    partitioning=Partitioning("investor_id", KEY_BUCKETS),
 )
 
 
@@ -50,7 +53,7 @@ def update_status(batch: Batch, rows: DataFrame, funds: DataFrame) -> None:
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"),
         )
     )
-    longest = F.when(F.col("dated_count") > 1, _longest_gap(F.col("dates")))
+    longest = F.when(F.col("dated_count") > 1, longest_gap(F.col("dates")))
     status = merged.withColumns({"last_sip_date": F.array_max("dates"), "max_gap_days": longest})
     at_risk = F.coalesce(F.col("max_gap_days") > AT_RISK_GAP_DAYS, F.lit(False))
     batch.write(STATUS, status.withColumn("at_risk", at_risk))
@@ -62,11 +65,6 @@ def regular_investors(store: BatchStore) -> DataFrame:
     return regular.drop("dated_count", "dates")
 
 
-def _longest_gap(dates: Column) -> Column:
-    gaps = F.transform(dates, lambda day, place: F.datediff(day, F.get(dates, place - 1)))
-    return F.coalesce(F.array_max(gaps), F.lit(0))
-
-
 JOB = StreamJob(
     source=partial(stream_table, TRANSACTIONS.raw_columns),
     tables=(SEEN, STATUS),

@@ -9,13 +9,14 @@ from navloom.operators.dedup import unseen_rows
 from navloom.scratch import cached
 from navloom.sources.batches import Batch, BatchTable
 from navloom.sources.datasets import TRANSACTIONS
+from navloom.sources.partitions import Partitioning
 
-SEEN = BatchTable("transactions", TRANSACTIONS.columns)
+SEEN = BatchTable("transactions", TRANSACTIONS.columns, partitioning=Partitioning(DAY))
 
 
 def admit_new(batch: Batch, cleaned: DataFrame) -> DataFrame:
     """Store and return the cleaned transactions that no earlier micro-batch brought."""
-    if not batch.earlier:
+    if not batch.number:
         return batch.write(SEEN, cleaned)
     with cached(cleaned) as arrived:
-        return batch.write(SEEN, unseen_rows(arrived, batch.read(SEEN), DAY))
+        return batch.write(SEEN, unseen_rows(arrived, batch.read_near(SEEN, arrived), DAY))

@@ -14,6 +14,7 @@ from navloom.operators.frames import require_values
 from navloom.sources.batches import Batch, BatchStore, BatchTable
 from navloom.sources.datasets import TRANSACTIONS
 from navloom.sources.parquet import stream_table
+from navloom.sources.partitions import Partitioning
 from navloom.streaming.job import StreamJob
 from navloom.streaming.transactions import SEEN, admit_new
 
@@ -22,6 +23,7 @@ TOTALS = BatchTable(
     "weekly_totals",
     {"amfi_code": "string", "week_start": "date", "transaction_type": "string", **MEASURES},
     key=WEEKLY_KEY,
+    partitioning=Partitioning("week_start"),
 )
 
 
