@@ -27,14 +27,16 @@ def sip_lapse_model(
     cutoff: date,
     horizon_days: int = HORIZON_DAYS,
     gap_days: int = AT_RISK_GAP_DAYS,
+    training_snapshots: int = TRAINING_SNAPSHOTS,
 ) -> DataFrame:
     """For each investor active on the cut-off date, the probability of not being so at the horizon.
 
     An investor is active if they paid an instalment within ``gap_days``. A logistic regression
-    learns from the same question asked at earlier dates, whose answers were known by the cut-off.
-    Later rows only give ``lapsed``, the real outcome to judge the prediction by.
+    learns from the same question asked at ``training_snapshots`` earlier dates, a horizon apart,
+    whose answers were known by the cut-off. Later rows only give ``lapsed``, the real outcome to
+    judge the prediction by.
     """
-    dates = [cutoff - timedelta(horizon_days * back) for back in range(TRAINING_SNAPSHOTS + 1)]
+    dates = [cutoff - timedelta(horizon_days * back) for back in range(training_snapshots + 1)]
     snapshots = materialize(_snapshots(transactions, dates, horizon_days, gap_days))
     examples = snapshots.withColumn("features", array_to_vector(F.col("features")))
     as_of = F.col("as_of")

@@ -27,10 +27,12 @@ from navloom.scratch import materialize
 
 # The shelf of all funds. No cleaned house name is empty.
 MARKET = ""
-MAX_LOYALTY = 0.95
 
-# Evidence for a home, as a logarithm, beyond which the exponential would overflow.
-MAX_EVIDENCE = 600.0
+# The loyalty is estimated as if there were so many more investors, who pick by chance alone.
+PRIOR_INVESTORS = 2
+
+# One row unfolds into at most so many places of a shelf, however many funds an investor owns.
+SLOTS_PER_BLOCK = 1024
 
 
 def next_fund_recommendations(
@@ -48,9 +50,7 @@ def next_fund_recommendations(
     houses = popularity.groupBy("house").agg(F.sum("popularity").alias("house_share"))
     per_house = owned.groupBy("investor_id", "house").agg(F.count("*").alias("n_owned"))
     visits = _shelf_visits(lookup(per_house, houses, ["house"]), _loyalty(per_house, houses))
-    # Looking past as many funds as the investor owns on a shelf always leaves the k best new ones.
-    slots = visits.withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("n_owned") + k - 1)))
-    offers = lookup(slots, _shelves(popularity), ["shelf", "slot"]).select(
+    offers = lookup(_slots(visits, k), _shelves(popularity), ["shelf", "slot"]).select(
         "investor_id", "amfi_code", (F.col("factor") * F.col("popularity")).alias("score")
     )
     new = (
@@ -77,27 +77,37 @@ def _loyalty(per_house: DataFrame, houses: DataFrame) -> float:
     """Estimate the loyalty by matching how often two funds of one investor share a house.
 
     They do if both were picked at home, or else by chance. Pairs are counted, never listed, and
-    every investor weighs the same.
+    every investor weighs the same. The prior keeps the estimate below 1.
     """
     n_owned = F.col("n_owned").cast("double")
     same_house = F.try_divide(F.sum(n_owned * (n_owned - 1)), F.sum(n_owned) * (F.sum(n_owned) - 1))
     investors = per_house.groupBy("investor_id").agg(same_house.alias("same_house"))
     chance = houses.select(F.sum(F.col("house_share") ** 2)).scalar()
     excess = F.try_divide(F.col("same_house") - chance, 1 - chance)
-    (both_at_home,) = investors.agg(F.avg("same_house").alias("same_house")).select(excess).first()
-    return round(min(math.sqrt(max(both_at_home or 0.0, 0.0)), MAX_LOYALTY), 3)
+    smoothed = F.sum("excess") / (F.count("excess") + PRIOR_INVESTORS)
+    (both_at_home,) = investors.select(excess.alias("excess")).agg(smoothed).first()
+    return math.floor(1000 * math.sqrt(max(both_at_home or 0.0, 0.0))) / 1000
 
 
 def _shelf_visits(per_house: DataFrame, loyalty: float) -> DataFrame:
     """Each investor's shelves, with the ``factor`` on their funds and the ``n_owned`` there."""
     share = F.col("house_share")
     evidence = F.col("n_owned") * F.log1p(loyalty / ((1 - loyalty) * share))
-    lifted = per_house.withColumn("lift", F.exp(F.least(evidence, F.lit(MAX_EVIDENCE))))
-    investors = lifted.groupBy("investor_id").agg(
-        F.sum("n_owned").alias("n_owned"), (1 + F.sum(share * (F.col("lift") - 1))).alias("norm")
+    weighed = per_house.withColumn("evidence", evidence)
+    strongest = weighed.groupBy("investor_id").agg(F.max("evidence").alias("strongest"))
+    # Lifts are relative to the investor's likeliest home, so that none can overflow.
+    lift = F.exp(F.col("evidence") - F.col("strongest"))
+    lifted = lookup(weighed, strongest, ["investor_id"]).withColumn("lift", lift)
+    elsewhere = F.exp(-F.max("strongest"))
+    unvisited = F.greatest(1 - F.sum(share), F.lit(0.0))
+    at_market = lifted.groupBy("investor_id").agg(
+        F.lit(MARKET).alias("house"),
+        F.sum("n_owned").alias("n_owned"),
+        elsewhere.alias("lift"),
+        (F.sum(share * F.col("lift")) + unvisited * elsewhere).alias("norm"),
     )
-    at_houses = lookup(lifted, investors.drop("n_owned"), ["investor_id"]).drop("house_share")
-    at_market = investors.withColumns({"house": F.lit(MARKET), "lift": F.lit(1.0)})
+    norms = at_market.select("investor_id", "norm")
+    at_houses = lookup(lifted, norms, ["investor_id"]).select(*at_market.columns)
     # Rounding keeps the order of summation from deciding between funds that tie.
     factor = F.round(1 - loyalty + loyalty * F.col("lift") / F.col("norm"), 6)
     return at_houses.unionByName(at_market).select(
@@ -105,6 +115,15 @@ def _shelf_visits(per_house: DataFrame, loyalty: float) -> DataFrame:
     )
 
 
+def _slots(visits: DataFrame, k: int) -> DataFrame:
+    """The places to look at. Going past as many funds as are owned leaves the best new ones."""
+    last, first = F.col("n_owned") + k - 1, F.col("first")
+    firsts = F.sequence(F.lit(0), last, F.lit(SLOTS_PER_BLOCK))
+    blocks = visits.withColumn("first", F.explode(firsts))
+    slot = F.explode(F.sequence(first, F.least(first + SLOTS_PER_BLOCK - 1, last)))
+    return blocks.repartition("investor_id", "shelf", "first").withColumn("slot", slot)
+
+
 def _shelves(popularity: DataFrame) -> DataFrame:
     """Each fund's ``slot``, from 0, on the shelf of its house and on that of the market."""
     tie_break = F.pmod(F.xxhash64("amfi_code"), F.lit(2**32)) / 2**32
