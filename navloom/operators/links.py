@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navloom.operators.joins import lookup
-from navloom.operators.pairs import weighted_overlaps
+from navloom.operators.pairs import meetings
 from navloom.scratch import materialize
 
 # Items in a signature. More make it rarer that unlike members, or that near-copies, share one.
 SIGNATURE_PICKS = 3
 
+# A member's remaining weight is kept in so many sums. More make the bound on a pair tighter.
+WEIGHT_BUCKETS = 64
+
 ENDS = ("member_a", "member_b")
 
 
@@ -24,7 +27,7 @@ def overlap_links(weights: DataFrame, threshold: float, places: int) -> DataFram
     Overlaps are rounded to ``places``. A crowd of near-copies costs one link each: they are first
     linked to a hub, and from then on compared as one cluster, with the largest weight that any of
     them has in each item. Two clusters that this brings near enough are linked through their hubs,
-    and only if those fall short are their members compared.
+    and only if those fall short are members compared: those that reach the other's outline.
     """
     if threshold <= 0:
         raise ValueError(f"the threshold must be positive, not {threshold}")
@@ -36,20 +39,48 @@ def overlap_links(weights: DataFrame, threshold: float, places: int) -> DataFram
         .groupBy(F.col("hub").alias("member"), "group", "item")
         .agg(F.max("weight").alias("weight"))
     )
-    outlines = materialize(_flag_rare_items(outlines, weights, bound / 2))
-    candidates = weighted_overlaps(outlines.where("is_rare")).where(F.col("overlap") >= bound / 2)
-    near = materialize(_measured(_measured(candidates, outlines).where(reaches), weights))
+    outlines = materialize(outlines)
+    near = _measured(promising_pairs(outlines, bound), outlines).where(reaches)
+    near = materialize(_measured(near, weights))
 
     links = clusters.select("hub", "member").toDF(*ENDS).union(near.where(reaches).select(*ENDS))
-    doubtful = near.where(~reaches).select(*ENDS).toDF("hub_a", "hub_b")
+    doubtful = near.where(~reaches).select(*ENDS)
     if not doubtful.isEmpty():
-        for end, hub in zip(ENDS, ("hub_a", "hub_b"), strict=True):
-            doubtful = lookup(doubtful, clusters.toDF(end, hub), [hub]).hint("rebalance")
-        bridges = _measured(doubtful, weights).where(reaches)
+        both_ways = doubtful.union(doubtful.select(*reversed(ENDS))).toDF("hub", "member_b")
+        members = clusters.toDF("member_a", "hub")
+        trials = _measured(lookup(both_ways, members, ["hub"]).hint("rebalance"), weights, outlines)
+        able = materialize(lookup(trials.where(reaches).select(*ENDS), members, ["member_a"]))
+        one, other = able.toDF("member_a", "far", "hub"), able.toDF("member_b", "hub", "far")
+        pairs = lookup(one.where(F.col("hub") < F.col("far")), other, ["hub", "far"])
+        bridges = _measured(pairs.hint("rebalance"), weights).where(reaches)
         links = links.union(bridges.select(F.least(*ENDS), F.greatest(*ENDS)))
     return links.where(F.col("member_a") != F.col("member_b"))
 
 
+def promising_pairs(weights: DataFrame, bound: float) -> DataFrame:
+    """Distinct pairs among which are all that overlap by the bound, and few others.
+
+    All members order the items alike, the rarest first. At the first item that a pair shares, its
+    whole overlap lies in what remains of both. So members meet only through items at which enough
+    remains, and the join compares those remainders, summed by a hash of the item.
+    """
+    holders = weights.groupBy("group", "item").agg(F.count("*").alias("holders"))
+    buckets = range(WEIGHT_BUCKETS)
+    from_the_end = "OVER (PARTITION BY member ORDER BY holders DESC, item)"
+    sums = ", ".join(f"sum(if(bucket = {each}, weight, 0)) {from_the_end}" for each in buckets)
+    # Sums in another order may differ in their last digits, which must not cost a pair.
+    lenient = bound * (1 - 1e-9)
+    prefixes = (
+        lookup(weights, holders, ["group", "item"])
+        .withColumn("bucket", F.pmod(F.xxhash64("item"), F.lit(WEIGHT_BUCKETS)))
+        .selectExpr("*", f"sum(weight) {from_the_end} AS total", f"array({sums}) AS rest")
+        .where(F.col("total") >= lenient)
+        .select("member", "group", "item", "rest")
+    )
+    most = F.expr(" + ".join(f"least(low_rest[{each}], high_rest[{each}])" for each in buckets))
+    return meetings(materialize(prefixes)).where(most >= lenient).select(*ENDS).distinct()
+
+
 def _clusters(weights: DataFrame, bound: float) -> DataFrame:
     """Each member heavy enough to be linked, and its ``hub``: one it is linked to, or itself.
 
@@ -73,23 +104,11 @@ def _clusters(weights: DataFrame, bound: float) -> DataFrame:
     return trials.select(F.col("member_a").alias("member"), hub.alias("hub"))
 
 
-def _flag_rare_items(outlines: DataFrame, weights: DataFrame, set_aside: float) -> DataFrame:
-    """Add ``is_rare``: false on each member's most popular items, up to ``set_aside`` in weight.
-
-    Items that nearly everyone holds would pair nearly everyone. All members order the items alike,
-    so by ignoring the popular ones a pair loses at most ``set_aside`` of its overlap.
-    """
-    holders = weights.groupBy("group", "item").agg(F.count("*").alias("holders"))
-    popular_first = Window.partitionBy("member").orderBy(F.desc("holders"), "item")
-    is_rare = F.sum("weight").over(popular_first) > set_aside
-    return lookup(outlines, holders, ["group", "item"]).withColumn("is_rare", is_rare)
-
-
-def _measured(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """The given distinct pairs, each with its full ``overlap``."""
+def _measured(pairs: DataFrame, weights: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """The given distinct pairs, each with its full ``overlap``. Second members may have others."""
     of_a, of_b = (
-        weights.select("member", "item", "weight").toDF(f"member_{side}", "item", f"weight_{side}")
-        for side in "ab"
+        rows.select("member", "item", "weight").toDF(f"member_{side}", "item", f"weight_{side}")
+        for side, rows in (("a", weights), ("b", weights if others is None else others))
     )
     shared = F.least("weight_a", F.coalesce("weight_b", F.lit(0.0)))
     items = lookup(pairs.select(*ENDS), of_a, ["member_a"])

@@ -71,26 +71,35 @@ def weighted_overlaps(weights: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     The overlap is the sum, over the shared items, of the smaller weight. Members meet through the
     items that they share, so those that share nothing never meet.
     """
-    tiles = _tiled(_with_blocks(weights, block_size))
+    return (
+        meetings(weights.select("member", "group", "item", "weight"), block_size)
+        .groupBy("member_a", "member_b", "group")
+        .agg(
+            F.count("*").alias("n_common"),
+            F.sum(F.least("low_weight", "high_weight")).alias("overlap"),
+        )
+    )
+
+
+def meetings(rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """A row for each two members of a group, ``member_a`` the lesser, and each item they share.
+
+    Every further column of the rows comes twice, with ``low_`` and with ``high_`` before its name.
+    """
+    tiles = _tiled(_with_blocks(rows, block_size))
     meeting = ["group", "low", "high", "item"]
+    own = [name for name in rows.columns if name not in meeting]
     left, right = (
         tiles.where(F.col("block") == F.col(side))
-        .select(*meeting, "member", "weight")
-        .toDF(*meeting, f"{side}_member", f"{side}_weight")
+        .select(*meeting, *own)
+        .toDF(*meeting, *(f"{side}_{name}" for name in own))
         for side in ("low", "high")
     )
+    members = ("low_member", "high_member")
     return (
         left.join(right, meeting)
         .where((F.col("low") < F.col("high")) | (F.col("low_member") < F.col("high_member")))
-        .groupBy(
-            F.least("low_member", "high_member").alias("member_a"),
-            F.greatest("low_member", "high_member").alias("member_b"),
-            "group",
-        )
-        .agg(
-            F.count("*").alias("n_common"),
-            F.sum(F.least("low_weight", "high_weight")).alias("overlap"),
-        )
+        .withColumns({"member_a": F.least(*members), "member_b": F.greatest(*members)})
     )
 
 

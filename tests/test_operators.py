@@ -24,7 +24,7 @@ from navloom.operators import (
 )
 from navloom.operators.frames import pivot
 from navloom.operators.graph import connected_components
-from navloom.operators.links import overlap_links
+from navloom.operators.links import overlap_links, promising_pairs
 from tests.building import frame, january, weekdays
 from tests.comparing import assert_rows, rows_of
 
@@ -260,6 +260,11 @@ class TestOverlaps:
         members = self.baskets.keys()
         assert components_by_search(members, links) == components_by_search(members, heavy)
 
+    def test_few_pairs_beyond_the_heavy_ones_are_measured(self, weights):
+        heavy = {(a, b) for a, b, _, _, overlap in self.overlaps() if overlap >= 25}
+        promising = set(rows_of(promising_pairs(weights, 25)))
+        assert heavy <= promising and len(promising) < len(list(self.overlaps())) / 3
+
     def test_crowds_of_near_copies_take_few_links_and_lose_no_bridge(self, spark):
         rng = random.Random(4)
         baskets = {
