@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navloom.conventions import AT_RISK_GAP_DAYS, MIN_INSTALMENTS, SIP
-from navloom.functions.dates import month_label, month_number, month_start
-from navloom.functions.numbers import as_decimal, round_ratio_half_even
+from navloom.functions.dates import longest_gap, month_label, month_number, month_start
+from navloom.functions.numbers import as_decimal, beyond_decimal, round_ratio_half_even
 from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
 from navloom.operators.series import days_since_previous, so_far
@@ -45,6 +45,7 @@ def investor_cohorts(transactions: DataFrame) -> DataFrame:
             F.min(DAY).alias("first_date"),
             F.count_if(is_sip()).alias("n_sips"),
             F.sum(F.when(is_sip(), as_decimal(F.col("amount_inr")))).alias("sip_inr"),
+            F.sum(F.when(is_sip(), beyond_decimal(F.col("amount_inr")))).alias("huge_inr"),
         )
     )
     has_sips = F.col("n_sips") > 0
@@ -59,11 +60,13 @@ def investor_cohorts(transactions: DataFrame) -> DataFrame:
         .agg(
             F.sum("n_sips").alias("n_sips"),
             F.sum("sip_inr").alias("sip_inr"),
+            F.sum("huge_inr").alias("huge_inr"),
             F.count_if(F.col("amfi_code") == F.col("counted_under")).alias("investors"),
         )
     )
-    total = F.sum("sip_inr").cast("double")
-    favourite = F.min(F.struct(-F.col("sip_inr"), "amfi_code"))["amfi_code"]
+    total = F.sum("sip_inr").cast("double") + F.sum("huge_inr")
+    of_fund = F.col("sip_inr").cast("double") + F.col("huge_inr")
+    favourite = F.min(F.struct(-of_fund, -F.col("sip_inr"), "amfi_code"))["amfi_code"]
     return per_fund.groupBy("cohort_year").agg(
         (total / F.sum("n_sips")).alias("avg_sip_amount"),
         total.alias("total_invested"),
@@ -149,22 +152,25 @@ def _continuity(
     transactions: DataFrame, min_sips: int, gap_days: int, attributes: Sequence[str]
 ) -> DataFrame:
     """Each regular investor's gaps, and the attributes on their latest dated instalment."""
-    dated = F.col(DAY).isNotNull()
-    days = (
+    day = F.col(DAY)
+
+    def latest(name: str) -> Column:
+        latest_first = F.struct(-F.unix_date(day), F.isnull(name), name)
+        return F.min(F.when(day.isNotNull(), latest_first))[name].alias(name)
+
+    # The calendar bounds an investor's set of dates. Instalments on one day are 0 apart.
+    n_gaps, span = F.count(day) - 1, F.datediff(F.max(day), F.min(day))
+    longest = F.when(n_gaps > 0, longest_gap(F.sort_array(F.collect_set(day))))
+    investors = (
         instalments(transactions)
-        .groupBy("investor_id", DAY)
-        .agg(F.count("*").alias("n_sips"), *(F.min(name).alias(name) for name in attributes))
-        .withColumn("gap", days_since_previous("investor_id", DAY))
-    )
-    # The gaps add up to the span from first to last date; instalments on one day are 0 apart.
-    n_gaps = F.sum(F.when(dated, F.col("n_sips"))) - 1
-    longest = F.when(n_gaps > 0, F.coalesce(F.max("gap"), F.lit(0)))
-    investors = days.groupBy("investor_id").agg(
-        F.sum("n_sips").alias("sip_count"),
-        round_ratio_half_even(F.datediff(F.max(DAY), F.min(DAY)), n_gaps, 1).alias("avg_gap_days"),
-        longest.alias("max_gap_days"),
-        F.coalesce(longest > gap_days, F.lit(False)).alias("at_risk"),
-        *(F.max_by(F.when(dated, F.col(name)), DAY).alias(name) for name in attributes),
+        .groupBy("investor_id")
+        .agg(
+            F.count("*").alias("sip_count"),
+            round_ratio_half_even(span, n_gaps, 1).alias("avg_gap_days"),
+            longest.alias("max_gap_days"),
+            F.coalesce(longest > gap_days, F.lit(False)).alias("at_risk"),
+            *map(latest, attributes),
+        )
     )
     return investors.where(F.col("sip_count") >= min_sips)
 

@@ -1,7 +1,8 @@
 """The ten standard reports. Each is a Spark SQL file over the warehouse's table names.
 
 Money and weights are summed as decimals, so a rounded total does not depend on the order of the
-rows, and an exact half rounds away from zero.
+rows, and an exact half rounds away from zero. A group with a value too large for that, such as an
+account number in an amount column, is summed as doubles.
 """
 
 from __future__ import annotations

@@ -1,9 +1,15 @@
 -- The average SIP instalment of each age group in whole rupees, highest first.
 SELECT
     age_group,
-    double(round(avg(amount_inr::DECIMAL(38, 16)))) AS avg_sip_amount_inr,
+    CASE
+        WHEN max(abs(amount_inr)) >= 1e12 THEN round(avg(amount_inr))
+        ELSE double(round(avg(exact)))
+    END AS avg_sip_amount_inr,
     count(*) AS num_sips
-FROM fact_transactions
+FROM (
+    SELECT *, if(abs(amount_inr) < 1e12, amount_inr, NULL)::DECIMAL(38, 16) AS exact
+    FROM fact_transactions
+)
 WHERE transaction_type = 'SIP'
 GROUP BY ALL
 ORDER BY avg_sip_amount_inr DESC, age_group NULLS LAST

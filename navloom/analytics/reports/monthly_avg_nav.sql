@@ -4,8 +4,14 @@ FROM (
     SELECT /*+ REBALANCE */
         amfi_code,
         trunc(nav_date, 'month') AS first_day,
-        double(round(avg(nav::DECIMAL(38, 16)), 2)) AS avg_nav
-    FROM fact_nav
+        CASE
+            WHEN max(abs(nav)) >= 1e12 THEN round(avg(nav), 2)
+            ELSE double(round(avg(exact), 2))
+        END AS avg_nav
+    FROM (
+        SELECT *, if(abs(nav) < 1e12, nav, NULL)::DECIMAL(38, 16) AS exact
+        FROM fact_nav
+    )
     WHERE :amfi_code IS NULL OR amfi_code = :amfi_code
     GROUP BY ALL
 )

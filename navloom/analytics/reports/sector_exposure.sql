@@ -1,8 +1,14 @@
 -- The total portfolio weight of each sector, not weighted by fund size, and how many funds hold it.
 SELECT
     sector,
-    double(round(sum(weight_pct::DECIMAL(38, 16)), 2)) AS total_weight_pct,
+    CASE
+        WHEN max(abs(weight_pct)) >= 1e12 THEN round(sum(weight_pct), 2)
+        ELSE double(round(sum(exact), 2))
+    END AS total_weight_pct,
     count(DISTINCT amfi_code) AS num_funds_holding
-FROM fact_portfolio
+FROM (
+    SELECT *, if(abs(weight_pct) < 1e12, weight_pct, NULL)::DECIMAL(38, 16) AS exact
+    FROM fact_portfolio
+)
 GROUP BY ALL
 ORDER BY total_weight_pct DESC, sector NULLS LAST

@@ -2,6 +2,12 @@
 SELECT
     transaction_type,
     count(*) AS num_transactions,
-    double(round(sum(amount_inr::DECIMAL(38, 16)), -5) / 10000000) AS total_amount_crore
-FROM fact_transactions
+    CASE
+        WHEN max(abs(amount_inr)) >= 1e12 THEN round(sum(amount_inr) / 10000000, 2)
+        ELSE double(round(sum(exact), -5) / 10000000)
+    END AS total_amount_crore
+FROM (
+    SELECT *, if(abs(amount_inr) < 1e12, amount_inr, NULL)::DECIMAL(38, 16) AS exact
+    FROM fact_transactions
+)
 GROUP BY ALL

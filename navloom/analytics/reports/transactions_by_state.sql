@@ -1,8 +1,14 @@
 -- The value, in crore, and the number of transactions in each state. Redemptions add to both.
 SELECT
     state,
-    double(round(sum(amount_inr::DECIMAL(38, 16)), -5) / 10000000) AS total_amount_crore,
+    CASE
+        WHEN max(abs(amount_inr)) >= 1e12 THEN round(sum(amount_inr) / 10000000, 2)
+        ELSE double(round(sum(exact), -5) / 10000000)
+    END AS total_amount_crore,
     count(*) AS num_transactions
-FROM fact_transactions
+FROM (
+    SELECT *, if(abs(amount_inr) < 1e12, amount_inr, NULL)::DECIMAL(38, 16) AS exact
+    FROM fact_transactions
+)
 GROUP BY ALL
 ORDER BY total_amount_crore DESC, state NULLS LAST

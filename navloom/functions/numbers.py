@@ -9,6 +9,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DECIMAL_LIMIT = 1e12
+
 
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
@@ -41,8 +43,16 @@ def round_ratio_half_even(numerator: Column, denominator: Column, places: int) -
 
 
 def as_decimal(value: Column) -> Column:
-    """The value as the decimal it prints as, so that its sums do not depend on row order."""
-    return value.cast("decimal(38, 16)")
+    """The value as the decimal it prints as, so that its sums do not depend on row order.
+
+    A value too large for that is zero here, and is left to :func:`beyond_decimal`.
+    """
+    return (value - beyond_decimal(value)).cast("decimal(38, 16)")
+
+
+def beyond_decimal(value: Column) -> Column:
+    """The value if it is so large that a sum of decimals might overflow, and otherwise zero."""
+    return F.when(F.abs(value) < DECIMAL_LIMIT, 0.0).otherwise(value)
 
 
 def label_bins(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
