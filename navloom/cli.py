@@ -7,16 +7,20 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from navloom.analytics.scoring import RISK_APPETITES, recommend_funds
-from navloom.errors import NavloomError
+from navloom.errors import ConfigurationError, NavloomError
 from navloom.jobs import (
     clean,
     convert,
     dashboard,
     explore,
+    gate,
+    investor_dimension,
+    ledger,
     load,
     merge_feed,
     performance,
@@ -24,12 +28,14 @@ from navloom.jobs import (
     refresh_nav,
     report,
     risk,
+    statements,
 )
 from navloom.operators.frames import row_counts
 from navloom.plans.catalog import named_queries
 from navloom.session import build_session
 from navloom.sources.batches import BatchStore
 from navloom.sources.csv_files import write_csv
+from navloom.sources.datasets import DATASETS
 from navloom.sources.warehouse import Warehouse
 from navloom.streaming import drawdown_status, feed_ingest, sip_status, weekly_flows
 
@@ -40,10 +46,15 @@ STREAM_JOBS = {
     "sip-status": sip_status.JOB,
     "drawdown-status": drawdown_status.JOB,
 }
-STORE_TABLES = {"refresh-nav": refresh_nav.TABLES} | {
-    name: job.tables for name, job in STREAM_JOBS.items()
+STORE_TABLES = {
+    "refresh-nav": refresh_nav.TABLES,
+    "investor-dimension": investor_dimension.TABLES,
+    **{name: job.tables for name, job in STREAM_JOBS.items()},
 }
 
+# The parameters by which named queries take a folder for what they store.
+FOLDER_PARAMETERS = {"output_dir", "rejects_dir", "store_dir"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show or save the table that it returns, and give the exit status."""
@@ -88,6 +99,9 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("refresh", refresh.run, "raw_dir", "output_dir")
+    command = add("gate", gate.run, "delivery_path", "output_dir")
+    command.add_argument("--dataset", choices=[dataset.name for dataset in DATASETS])
+    command.add_argument("--strict", action="store_true", help="load nothing if a file is broken")
     add("clean", clean.run, "raw_dir", "cleaned_dir")
     command = add("load", load.run, "cleaned_dir", "warehouse_dir")
     command.add_argument("--database", help="also enter the tables in this catalog database")
@@ -97,9 +111,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("risk", risk.run, "warehouse_dir", "output_dir")
     add("report", report.run, "warehouse_dir", "output_dir")
     add("dashboard", dashboard.run, "warehouse_dir", "output_dir")
+    add("statements", statements.run, "warehouse_dir", "output_dir")
+    add("ledger", ledger.run, "warehouse_dir", "output_dir")
 
     add("merge-feed", merge_feed.run, "feed_path", "warehouse_dir", "output_dir")
     add("refresh-nav", refresh_nav.run, "delivery_path", "funds_path", "store_dir")
+    add("investor-dimension", investor_dimension.run, "feed_path", "funds_path", "store_dir")
     command = add("stream", run_stream, "source_path", "funds_path", "store_dir")
     command.add_argument("--job", choices=STREAM_JOBS, required=True)
     command.add_argument("--interval", help="keep polling this often, such as '1 minute'")
@@ -112,10 +129,14 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("recommend", recommend, "warehouse_dir")
     command.add_argument("appetite", choices=RISK_APPETITES)
     command.add_argument("--top-n", type=int, help="how many funds to list")
+    command = add("fund-ledger", ledger.look_up, "warehouse_dir", "amfi_code")
+    for end in ("first_day", "last_day"):
+        command.add_argument(end, type=date.fromisoformat)
     add("convert", convert.run, "raw_dir", "data_dir")
     add("queries", list_queries)
     command = add("query", run_query, "data_dir")
     command.add_argument("name", choices=named_queries(), metavar="name")
+    command.add_argument("--output-dir", help="where a query keeps rejected rows or its store")
     return parser
 
 
@@ -125,7 +146,7 @@ def run_stream(spark: SparkSession, job: str, **arguments: object) -> DataFrame:
 
 
 def compact(spark: SparkSession, store_dir: str, job: str) -> DataFrame:
-    """Rewrite the tables of a stopped incremental job as one batch; return their row counts."""
+    """Fold all the fragments in the store of a stopped incremental job; return its row counts."""
     store, tables = BatchStore(spark, store_dir), STORE_TABLES[job]
     store.compact(*tables)
     return row_counts({table.name: store.read(table) for table in tables}, "table_name")
@@ -156,9 +177,15 @@ def list_queries(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(purposes), "name string, purpose string")
 
 
-def run_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def run_query(
+    spark: SparkSession, data_dir: str, name: str, output_dir: str | None = None
+) -> DataFrame:
     """Run a named query on a folder of raw Parquet tables."""
-    return named_queries()[name](spark, data_dir)
+    query = named_queries()[name]
+    folders = FOLDER_PARAMETERS.intersection(inspect.signature(query).parameters)
+    if output_dir and not folders:
+        raise ConfigurationError(f"{name} stores nothing; use --save for its result.")
+    return query(spark, data_dir, **dict.fromkeys(folders, output_dir))
 
 
 def _setting(text: str) -> tuple[str, str]:

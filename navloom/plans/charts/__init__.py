@@ -45,6 +45,11 @@ def avg_nav_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.avg_nav_trend(cleaned(spark, data_dir).nav)
 
 
+def sip_inflow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The industry's published SIP inflow of each month."""
+    return charts.sip_inflow_trend(cleaned(spark, data_dir).sip_industry)
+
+
 def category_net_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry's total net inflow for each category."""
     return charts.category_net_inflows(cleaned(spark, data_dir).category_flows)

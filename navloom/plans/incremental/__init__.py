@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navloom.jobs import merge_feed
+from navloom.jobs import investor_dimension, merge_feed
 from navloom.plans.inputs import cleaned
 from navloom.scratch import new_folder
+from navloom.sources.batches import BatchStore
 from navloom.sources.datasets import FUNDS, NAV, TRANSACTIONS
 from navloom.sources.feed import FEED_TABLE
 from navloom.sources.parquet import table_path
@@ -30,6 +31,16 @@ def merge_transaction_feed(
     return merge_feed.run(spark, table_path(data_dir, FEED_TABLE), warehouse.location, store_dir)
 
 
+def investor_dimension_job(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store each investor's dated versions from the transactions, and revise them with the feed."""
+    store = BatchStore(spark, store_dir or new_folder(spark, "dimension"))
+    investor_dimension.apply_delivery(store, data_dir, cleaned(spark, data_dir).transactions)
+    feed, funds = table_path(data_dir, FEED_TABLE), table_path(data_dir, FUNDS.name)
+    return investor_dimension.run(spark, feed, funds, store.location)
+
+
 def stream_feed_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -1,12 +1,5 @@
--- uses: clean_transactions, csv_scan_transactions, type_spellings, clean_funds
-WITH inserted AS (
-    SELECT f.* EXCLUDE (line_no) REPLACE (normal_form AS transaction_type)
-    FROM csv_scan_transactions f
-    LEFT JOIN type_spellings ON transaction_type = spelling
-    WHERE amount_inr > 0 AND amfi_code IN (SELECT amfi_code FROM clean_funds)
-    EXCEPT
-    SELECT * FROM clean_transactions
-)
+-- uses: clean_transactions, clean_feed
+WITH inserted AS (SELECT * FROM clean_feed EXCEPT SELECT * FROM clean_transactions)
 SELECT
     strftime(transaction_date, '%Y-%m') AS month,
     count(*) FILTER (NOT is_new) AS rows_before,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navloom.analytics.cleaning import clean_tables
+from navloom.analytics.cleaning import accepted_prices, clean_tables, first_prices, series_ends
 from navloom.analytics.performance import fund_metrics
 from navloom.scratch import materialize
 from navloom.sources.datasets import Tables
@@ -16,6 +16,14 @@ def cleaned(spark: SparkSession, data_dir: str) -> Tables:
     return clean_tables(read_raw_tables(spark, data_dir))
 
 
+def pricing_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The cleaned transactions and prices, and the series' ends without filling them again."""
+    raw = read_raw_tables(spark, data_dir)
+    tables = clean_tables(raw)
+    ends = series_ends(accepted_prices(first_prices(raw.nav, raw.funds)))
+    return tables.transactions, tables.nav, ends
+
+
 def stored_metrics(tables: Tables) -> DataFrame:
     """The computed fund metrics, stored once for a query that reads them several times."""
     return materialize(fund_metrics(tables.nav, tables.benchmarks, tables.funds))

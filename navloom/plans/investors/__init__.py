@@ -6,9 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navloom.analytics import investors, positions
+from navloom.analytics import investors, portfolio_risk, positions
+from navloom.analytics.cleaning import clean_instalments_only
 from navloom.models import lapse, next_fund, segments
-from navloom.plans.inputs import cleaned
+from navloom.plans.inputs import cleaned, pricing_inputs
+from navloom.sources.parquet import read_raw_tables
 
 # The default ends of the history that the models learn from. Later rows are there to judge them.
 LAPSE_CUTOFF = date(2025, 6, 30)
@@ -17,7 +19,8 @@ PURCHASES_BEFORE = date(2025, 1, 1)
 
 def investor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """SIP investing and the favourite fund, by the year of investors' first transaction."""
-    return investors.investor_cohorts(cleaned(spark, data_dir).transactions)
+    raw = read_raw_tables(spark, data_dir)
+    return investors.investor_cohorts(clean_instalments_only(raw.transactions, raw.funds))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +50,12 @@ def sip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the price in force on its date and the units that it traded."""
-    tables = cleaned(spark, data_dir)
-    return positions.priced_transactions(tables.transactions, tables.nav)
+    return positions.priced_transactions(*pricing_inputs(spark, data_dir))
 
 
 def investor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investor's units in each fund, valued at the fund's last price."""
-    tables = cleaned(spark, data_dir)
-    return positions.investor_positions(tables.transactions, tables.nav)
+    return positions.investor_positions(*pricing_inputs(spark, data_dir))
 
 
 def investor_sector_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +69,20 @@ def fund_investor_concentration(spark: SparkSession, data_dir: str) -> DataFrame
     return positions.fund_investor_concentration(investor_positions(spark, data_dir))
 
 
+def investor_portfolio_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value at risk and expected tail loss of each investor's current mix of funds."""
+    nav = cleaned(spark, data_dir).nav
+    return portfolio_risk.portfolio_var(investor_positions(spark, data_dir), nav)
+
+
 def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost and the gain of the units that each redemption sold, oldest units first."""
-    tables = cleaned(spark, data_dir)
-    return positions.realised_gains(tables.transactions, tables.nav)
+    return positions.realised_gains(*pricing_inputs(spark, data_dir))
 
 
 def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investor's money-weighted annual growth factor."""
-    tables = cleaned(spark, data_dir)
-    return positions.investor_xirr(tables.transactions, tables.nav)
+    return positions.investor_xirr(*pricing_inputs(spark, data_dir))
 
 
 def sip_lapse_model(spark: SparkSession, data_dir: str, cutoff: date = LAPSE_CUTOFF) -> DataFrame:

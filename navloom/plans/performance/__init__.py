@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navloom.analytics import benchmarks, performance
+from navloom.analytics import backtest, benchmarks, performance
 from navloom.plans.inputs import cleaned
 
 
@@ -76,3 +76,9 @@ def fund_style_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's exposure to large, mid and small companies and to bonds."""
     tables = cleaned(spark, data_dir)
     return performance.fund_style_regression(tables.nav, tables.benchmarks)
+
+
+def sip_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a SIP in each fund returned from each month, beside a lump sum and the benchmark."""
+    tables = cleaned(spark, data_dir)
+    return backtest.sip_backtest(tables.nav, tables.benchmarks, tables.funds)

@@ -25,8 +25,10 @@ def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric column."""
     numbers = profiling.typed_columns(cleaned(spark, data_dir).star_schema(), NumericType)
-    stored = map_concurrently(spark, lambda table: materialize(numbers[table]), numbers)
-    return profiling.profile_numeric(stored)
+    # The profile makes several passes, and cleaning these two takes large shuffles.
+    costly = (NAV.table, TRANSACTIONS.table)
+    stored = map_concurrently(spark, lambda table: materialize(numbers[table]), costly)
+    return profiling.profile_numeric(numbers | stored)
 
 
 def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:

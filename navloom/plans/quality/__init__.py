@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from navloom.analytics import quality
+from navloom.jobs import gate
 from navloom.plans.inputs import cleaned
 from navloom.scratch import new_folder
-from navloom.sources.parquet import read_raw_tables, read_table
+from navloom.sources.feed import FEED_TABLE
+from navloom.sources.parquet import read_raw_tables, read_table, table_path
+
+logger = logging.getLogger(__name__)
 
 
 def cleaning_outcomes(
@@ -21,9 +27,21 @@ def cleaning_outcomes(
     path = f"{output_dir or new_folder(spark, 'cleaning-outcomes')}/dropped_rows"
     dropped = quality.dropped_rows(raw)
     dropped.write.parquet(path)
+    logger.info("The dropped rows are in %s", path)
     return quality.cleaning_outcomes(raw, read_table(spark, path, dict(dropped.dtypes)))
 
 
+def raw_delivery_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Which of the feed's files are sound enough to load, and what is wrong with each.
+
+    The loaded rows and the lists of faults go to ``output_dir``, or else to the shared folder.
+    """
+    folder = output_dir or new_folder(spark, "gate")
+    return gate.run(spark, table_path(data_dir, FEED_TABLE), folder)
+
+
 def expense_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied expense ratios that are implausibly low or high."""
     return quality.expense_ratio_check(cleaned(spark, data_dir).performance)
