@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import time
+from collections import defaultdict
+from dataclasses import replace
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -14,17 +17,19 @@ from pyspark.sql import functions as F
 
 from navloom import cli
 from navloom.analytics.cleaning import clean_nav
-from navloom.jobs import refresh_nav
+from navloom.jobs import investor_dimension, merge_feed, refresh_nav
 from navloom.plans.incremental import merge_transaction_feed
+from navloom.plans.inputs import cleaned
 from navloom.plans.statements import statement
 from navloom.sources.batches import BatchStore
-from navloom.sources.datasets import FUNDS, LINE_NO, NAV, TRANSACTIONS
+from navloom.sources.datasets import FUNDS, LINE_NO, NAV, TRANSACTIONS, Tables
 from navloom.sources.feed import FEED_TABLE, HEADER
 from navloom.sources.parquet import read_raw_tables, table_path
+from navloom.sources.partitions import read_folders
 from navloom.sources.warehouse import Warehouse
 from navloom.streaming import drawdown_status, feed_ingest, sip_status, weekly_flows
 from tests import odd_tables
-from tests.building import arrow_table, frame, january
+from tests.building import arrow_table, frame, january, transactions, weekdays
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 
 FUND = odd_tables.CODES[0]
@@ -173,12 +178,38 @@ def test_sparse_prices_around_weekends_may_arrive_in_any_order(spark, tmp_path):
         assert_rows(store.read(refresh_nav.SERIES), expected)
 
 
-def test_a_late_price_rewrites_only_the_days_from_its_own_on(spark, tmp_path, funds_path):
+@pytest.fixture
+def deliver_prices(spark, tmp_path, funds_path):
+    """Apply a CSV file of one fund's dates and prices, and give the stored series."""
+
     def apply(name, prices):
-        lines = [f"{FUND},{january(day)},{nav}\n" for day, nav in prices]
+        lines = [f"{FUND},{day},{nav}\n" for day, nav in prices]
         (tmp_path / name).write_text("".join(["amfi_code,date,nav\n", *lines]))
         return refresh_nav.run(spark, str(tmp_path / name), funds_path, str(tmp_path / "store"))
 
+    return apply
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """For each stored table, the partitions that have been opened for reading."""
+    partitions = defaultdict(set)
+
+    def recording(spark, folders, schema):
+        for folder in folders:
+            if found := re.search(r"(\w+)/(batch=\d+/)?part=(.+)", folder):
+                partitions[found[1]].add(found[3])
+        return read_folders(spark, folders, schema)
+
+    for module in ("batches", "warehouse"):
+        monkeypatch.setattr(f"navloom.sources.{module}.read_folders", recording)
+    return partitions
+
+
+def test_a_late_price_rewrites_only_the_days_from_its_own_on(spark, tmp_path, deliver_prices):
+    def apply(name, prices):
+        return deliver_prices(name, [(january(day), nav) for day, nav in prices])
+
     apply("first.csv", [(1, 10), (2, 10), (3, 0), (8, 30)])
     series = apply("late.csv", [(3, 99), (4, 20), (4, 99)])
     assert [row.nav for row in series.orderBy("date").collect()] == [10, 10, 10, 20, 20, 30]
@@ -186,6 +217,79 @@ def test_a_late_price_rewrites_only_the_days_from_its_own_on(spark, tmp_path, fu
     assert_rows(rewritten.select("date"), [(january(day),) for day in (4, 5, 8)])
 
 
+def test_one_late_price_in_a_long_series_costs_two_rows(spark, tmp_path, deliver_prices, opened):
+    deliver_prices("history.csv", [(day, 10) for day in weekdays(1000) if day != january(31)])
+    opened.clear()
+    deliver_prices("late.csv", [(january(31), 20)])
+    rewritten = spark.read.parquet(str(tmp_path / "store" / "series" / "batch=1"))
+    changes = [(FUND, january(31), 20.0, 100.0), (FUND, january(32), 10.0, -50.0)]
+    assert_rows(rewritten.select(*NAV.columns), changes)
+    assert opened["first_prices"] == {"2024-01"}
+
+
+def test_a_path_may_bring_another_delivery(spark, tmp_path, funds_path, deliver_prices, caplog):
+    deliver_prices("today.csv", [(january(1), 10)])
+    series = deliver_prices("today.csv", [(january(2), 11)])
+    assert_rows(series.select("nav"), [(10.0,), (11.0,)])
+    assert "Skipped" not in caplog.text
+    refresh_nav.run(spark, str(tmp_path / "today.csv"), funds_path, str(tmp_path / "store"))
+    assert "Skipped" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "by_month", "by_key"),
+    [
+        (weekly_flows.JOB, TRANSACTIONS.name, ["transactions", "weekly_totals"], []),
+        (sip_status.JOB, TRANSACTIONS.name, ["transactions"], ["sip_status"]),
+        (drawdown_status.JOB, NAV.name, ["prices"], ["months"]),
+    ],
+)
+def test_a_micro_batch_opens_only_what_it_touches(deliver, opened, job, table, by_month, by_key):
+    def row(day, code):
+        paid = (f"investor {code}", january(day), code, "SIP", 10.0)
+        return (day, code, january(day), 10.0) if table == NAV.name else paid
+
+    job = replace(job, result=lambda store: None)
+    deliver(job, table, [row(day, code) for day in range(1, 1100, 7) for code in odd_tables.CODES])
+    opened.clear()
+    deliver(job, table, [row(9, FUND), row(1087, FUND)])
+    assert opened.keys() == {*by_month, *by_key}
+    assert all(opened[name] == {"2024-01", "2026-12"} for name in by_month)
+    assert all(len(opened[name]) == 1 for name in by_key)
+
+
+def test_a_merge_compares_with_the_months_of_its_rows_only(spark, odd_dir, tmp_path, opened):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    stored = transactions(spark, [("A", january(day), FUND, "SIP", 5.0) for day in (1, 40, 70)])
+    tables = {FUNDS: cleaned(spark, odd_dir).funds, TRANSACTIONS: stored}
+    warehouse.load(Tables(tables.get), list(tables))
+    lines = [f"A,{january(day)},{FUND},SIP,5\n" for day in (40, 41)]
+    (tmp_path / "feed.csv").write_text("".join(lines))
+    months = merge_feed.run(spark, str(tmp_path / "feed.csv"), warehouse.location, str(tmp_path))
+    assert opened == {"fact_transactions": {"2024-02"}}
+    assert ("2024-02", 1, 1, 2, 10.0) in rows_of(months)
+
+
+def test_late_transactions_split_and_move_an_investors_versions(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path))
+
+    def apply(name, *visits):
+        rows = [
+            {"investor_id": "A", "transaction_date": day and january(day), "city": city}
+            for day, city in visits
+        ]
+        investor_dimension.apply_delivery(store, name, transactions(spark, rows))
+        shown = (F.day("valid_from"), F.day("valid_to"), "city", "n_transactions")
+        return investor_dimension.dimension(store).select(*shown)
+
+    visits = [(1, None), (2, "Pune"), (6, "Pune"), (9, "Goa"), (9, "Surat"), (None, "Delhi")]
+    first = apply("first", *visits)
+    assert_rows(first, [(1, 2, None, 1), (2, 9, "Pune", 2), (9, None, "Goa", 2)])
+    late = apply("late", (4, "Agra"), (5, None), (8, "Goa"), (6, "Pune"))
+    split = [(2, 4, "Pune", 1), (4, 6, "Agra", 2), (6, 8, "Pune", 1)]
+    assert_rows(late, [(1, 2, None, 1), *split, (8, None, "Goa", 3)])
+
+
 def test_an_interrupted_merge_is_completed_by_a_rerun(spark, odd_dir, tmp_path, monkeypatch):
     append = Warehouse.append
 

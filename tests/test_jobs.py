@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import logging
+import re
 import shutil
 from pathlib import Path
 from unittest.mock import Mock
@@ -18,12 +19,16 @@ from navloom.jobs import (
     convert,
     dashboard,
     explore,
+    gate,
+    ledger,
     load,
     performance,
     refresh,
     report,
     risk,
+    statements,
 )
+from navloom.operators.frames import row_counts
 from navloom.plans.inputs import cleaned
 from navloom.plans.statements import has_statement, statement
 from navloom.sources.csv_files import read_cleaned_csv, read_csv
@@ -31,7 +36,16 @@ from navloom.sources.datasets import DATASETS, FUNDS, NAV, SIP_INDUSTRY, Tables
 from navloom.sources.parquet import read_raw_tables
 from navloom.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql, stated_rows
+from tests.building import january
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql, stated_rows
+
+# The dashboard's extracts whose statements have other names.
+STATED_AS = {
+    "headline_figures": "universe_summary",
+    "folio_counts": "clean_folios",
+    "sip_growth": "sip_growth_vs_industry",
+    "category_flows": "category_flows_vs_industry",
+}
 
 
 def write_raw_csv(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -46,7 +60,7 @@ def write_raw_csv(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 
 def assert_stored_as_stated(spark, path: Path, data_dir: str) -> None:
-    columns, rows = run_sql(data_dir, statement(path.name))
+    columns, rows = run_sql(data_dir, statement(STATED_AS.get(path.name, path.name)))
     assert_rows(read_csv(spark, str(path), columns), rows)
 
 
@@ -74,7 +88,8 @@ def test_both_layers_hold_exactly_the_cleaned_rows(
 ):
     expected = rows_of(cleaned(spark, odd_dir)[dataset])
     assert_rows(read_cleaned_csv(spark, cleaned_dir)[dataset], expected)
-    stored = spark.read.parquet(f"{warehouse_dir}/{dataset.table}")
+    path = Warehouse(spark, warehouse_dir).path(dataset)
+    stored = spark.read.parquet(path, recursiveFileLookup=True)
     assert stored.dtypes == list(dataset.table_columns.items())
     assert_rows(stored, expected)
 
@@ -160,26 +175,32 @@ def test_a_repeated_fund_code_stops_the_load(spark, cleaned_dir, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
-def test_an_interrupted_load_is_refused_until_it_is_rerun(spark, cleaned_dir, tmp_path):
+def test_an_interrupted_load_leaves_the_last_one_in_use(spark, cleaned_dir, tmp_path):
     def only_a_few_prices(dataset):
         if dataset is not NAV:
             raise InterruptedError
         return read_cleaned_csv(spark, cleaned_dir).nav.limit(3)
 
     warehouse = Warehouse(spark, str(tmp_path))
-    first = rows_of(load.run(spark, cleaned_dir, str(tmp_path), database="funds"))
     with pytest.raises(InterruptedError):
         warehouse.load(Tables(only_a_few_prices))
     with pytest.raises(MissingInputError, match="did not finish"):
         warehouse.tables()
 
+    first = rows_of(load.run(spark, cleaned_dir, str(tmp_path), database="funds"))
+    with pytest.raises(InterruptedError):
+        warehouse.load(Tables(only_a_few_prices))
+    assert_rows(row_counts(warehouse.tables().star_schema(), "table"), [row[:2] for row in first])
+
     later = spark.newSession()
     assert_rows(load.run(later, cleaned_dir, str(tmp_path), database="funds"), first)
     counts = later.sql("SELECT count(*), count(DISTINCT amfi_code) FROM funds.fact_nav").first()
     assert ("fact_nav", *counts) in first
+    registered = later.table("funds.fact_transactions").inputFiles()
+    assert sorted(registered) == sorted(warehouse.tables().transactions.inputFiles())
 
 
-@pytest.mark.parametrize("job", [risk, report, dashboard])
+@pytest.mark.parametrize("job", [risk, report, dashboard, ledger, statements])
 def test_a_missing_warehouse_is_named(spark, tmp_path, job):
     with pytest.raises(MissingInputError, match="nowhere is missing"):
         job.run(spark, str(tmp_path / "nowhere"), str(tmp_path / "output"))
@@ -218,10 +239,65 @@ def test_the_dashboard_has_extracts_for_four_pages(spark, odd_dir, warehouse_dir
     assert ("fund_performance", "fund_facts", len(stated_rows(odd_dir, "fund_metrics"))) in summary
     for page, name, n_rows in summary:
         assert n_rows > 0
-        if has_statement(name):
+        if has_statement(STATED_AS.get(name, name)):
             assert_stored_as_stated(spark, tmp_path / page / name, odd_dir)
 
 
+def test_statements_are_stored_and_replaced(spark, odd_dir, warehouse_dir, tmp_path):
+    statements.run(spark, warehouse_dir, str(tmp_path))
+    stored = statements.run(spark, warehouse_dir, str(tmp_path))
+    assert_matches_sql(stored, odd_dir, statement("investor_statements"))
+
+
+def test_one_funds_ledger_is_a_part_of_the_whole(spark, odd_dir, warehouse_dir, tmp_path):
+    whole = ledger.run(spark, warehouse_dir, str(tmp_path))
+    assert_matches_sql(whole, odd_dir, statement("fund_daily_ledger"))
+    code = odd_tables.CODES[0]
+    wanted = sorted(row for row in rows_of(whole) if row[0] == code)[-60:-20]
+    found = ledger.look_up(spark, warehouse_dir, code, wanted[0][1], wanted[-1][1])
+    filters = re.findall("PushedFilters.*", plan_of(found, "formatted"))
+    assert filters and all(f"EqualTo(amfi_code,{code})" in each for each in filters)
+    assert_rows(found, wanted)
+    assert ledger.look_up(spark, warehouse_dir, "unknown", wanted[0][1], wanted[-1][1]).isEmpty()
+
+
+def test_the_gate_loads_sound_files_and_lists_every_fault(spark, tmp_path, caplog):
+    # The lines, broken ones included, are made up for the test.
+    delivered = {
+        "sound.csv": ['1.5,"F,1",2024-01-02 23:59:59', "", "inf,F,2024-01-02 24:00:00", "NA"],
+        "broken.csv": ["1,F,soon", '2,"F', "3,F,2024-01-03,more", "4,F,2024-01-04"],
+    }
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, lines in delivered.items():
+        (inbox / name).write_text("\n".join(["nav,amfi_code,date", *lines]))
+    output = tmp_path / "output"
+    with pytest.raises(ValidationError, match="refused: broken.csv"):
+        gate.run(spark, str(inbox), str(output), NAV.name, strict=True)
+    assert not output.exists()
+
+    gate.run(spark, str(inbox), str(output), NAV.name)
+    assert "refused: broken.csv" in caplog.text
+    assert_rows(
+        gate.run(spark, str(inbox), str(output), NAV.name),
+        [("sound.csv", 3, 0, 0, 1, 1, None, True, 3), ("broken.csv", 4, 1, 1, 1, 0, 3, False, 0)],
+    )
+    rows, rejected, unreadable = (
+        spark.read.parquet(str(output / name)).drop("file_name", "line_text", "data_type")
+        for name in ("rows", "rejected_lines", "unreadable_values")
+    )
+    assert_rows(rows, [(2, "F,1", january(2), 1.5), (4, "F", None, None), (5, None, None, None)])
+    assert_rows(rejected, [(3, "broken_quoting"), (4, "surplus_fields")])
+    bad_dates = [(2, "date", "soon"), (4, "date", "2024-01-02 24:00:00")]
+    assert_rows(unreadable, [*bad_dates, (4, "nav", "inf")])
+
+
+def test_a_query_keeps_its_side_output_where_it_is_told(spark, odd_dir, tmp_path, caplog):
+    assert cli.main(["query", odd_dir, "csv_scan_transactions", "--output-dir", str(tmp_path)]) == 0
+    assert spark.read.parquet(str(tmp_path / "rejected_lines")).count()
+    assert f"{tmp_path}/rejected_lines" in caplog.text
+    assert cli.main(["query", odd_dir, "sector_hhi", "--output-dir", str(tmp_path)]) == 1
+
+
 @pytest.mark.parametrize(
     ("arguments", "shown"),
     [

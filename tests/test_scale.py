@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from navloom.analytics import performance
+from navloom.analytics.cleaning import clean_instalments_only
 from navloom.operators.dedup import unseen_rows
 from navloom.operators.joins import lookup
 from navloom.plans.catalog import named_queries
@@ -46,6 +47,23 @@ def test_all_fund_metrics_share_one_shuffle_by_fund(spark, odd_dir):
     assert len(re.findall(r"Exchange hashpartitioning\(amfi_code#\d+, \d+\)", above_prices)) == 1
 
 
+def test_sip_continuity_shuffles_once_to_clean_and_once_by_investor(spark, odd_dir):
+    plan = plan_of(QUERIES["sip_continuity"](spark, odd_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*investor_id", plan)) == 2
+
+
+def test_only_instalments_are_shuffled_whole_for_the_cohorts(spark, odd_dir):
+    raw = read_raw_tables(spark, odd_dir)
+    plan = plan_of(clean_instalments_only(raw.transactions, raw.funds).select("investor_id"))
+    assert len(re.findall("Exchange hashpartitioning.*kyc_status", plan)) == 1
+    assert len(re.findall("FileScan.*kyc_status", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["priced_transactions", "investor_positions", "investor_xirr"])
+def test_prices_are_filled_once(spark, odd_dir, name):
+    assert plan_of(QUERIES[name](spark, odd_dir)).count("Generate explode(sequence") == 1
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, odd_dir):
     plan = plan_of(QUERIES["monthly_avg_nav"](spark, odd_dir, amfi_code="100"), "formatted")
     assert re.search(r"nav_history.parquet\]\nPushedFilters: .*EqualTo\(amfi_code,100\)", plan)
