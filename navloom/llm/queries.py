@@ -141,11 +141,12 @@ def transcripts(messages: DataFrame) -> DataFrame:
     return conversations.withColumns(rendered).drop("messages")
 
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
+    """Where the packed pieces come from and lie, a checksum of their ids, and any more columns."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    place = ("sequence_id", "offset")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more
+    )
 
 
 def _in_fold(n_folds: int, fold: int) -> Column:
