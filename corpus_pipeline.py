@@ -7,14 +7,18 @@ does not change a later one's judgement. The first three stages keep all columns
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from navloom.jobs.outputs import store_table
 from navloom.llm import queries
 from navloom.llm.near_duplicates import drop_near_duplicates
 from navloom.llm.packing import pack_documents
 from navloom.llm.training import DECISION_SCORE
 from navloom.llm.word_cache import vocabulary_path
-from navloom.scratch import materialize
+from navloom.scratch import new_folder, releasing
+from navloom.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +37,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each document lies in the sequences of 2,048 tokens."""
+    """Give each piece of each document, with its token ids and its place in a sequence."""
     pieces = pack_documents(docs, vocabulary_path(queries.PACKING_VOCABULARY))
-    return queries.piece_manifest(pieces)
+    return queries.piece_manifest(pieces, "token_ids")
 
 
 STAGES = [
@@ -46,9 +50,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the last one's result.
+
+    Each result is stored under its stage's name, in ``output_dir`` or else in the shared folder.
+    """
+    folder = output_dir or new_folder(spark, "corpus")
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with releasing():
+            docs = store_table(folder, name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="the folder for each stage's result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
