@@ -30,9 +30,12 @@ PIECE_SCHEMA = (
     " cost double, token_ids binary"
 )
 
-# A document counts as this much longer, so that a pool of short ones fits one Arrow batch.
+# A document counts as this much longer, which bounds the rows in a pool of short ones.
 _ROW_BYTES = 512
 
+# A pool with so many times its share of text, as repeated rows can give it, is packed in parts.
+_MAX_OVERFILL = 4
+
 # Words that go to the tokenizer at once, which bounds the memory of its results.
 _WORDS_PER_CALL = 128
 
@@ -66,7 +69,8 @@ def pack_documents(
 
     A null or empty text is just the end token, and a long one is cut into as many pieces as it
     needs. Every row is packed, also one that is repeated or has no id. Pieces of equal length go
-    in the order of their ids, so the result does not depend on how the input is partitioned.
+    in the order of their ids, so the result does not depend on how the input is partitioned. Copies
+    of a text spread over the pools by their ids, and an overfull pool is packed in bounded parts.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         encoder = per_worker(documents.sparkSession, _build_encoder, file.read())
@@ -76,7 +80,7 @@ def pack_documents(
 
     def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_sequences = 0
-        for batch in batches:
+        for batch in _gathered(batches, _MAX_OVERFILL * pool_bytes):
             batch = batch.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids, bounds = from_lists(encoder()(batch["text"].to_pylist()))
             ids, n_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
@@ -157,6 +161,17 @@ def balance(lengths: list[int], capacity: int, model_width: int) -> list[Piece]:
     return pieces
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(each.nbytes for each in held) >= n_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _build_encoder(definition: str) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from navloom.llm.arrays import bounds_of, is_repeated, owners_of, ranges, segment_sums
@@ -15,6 +15,10 @@ from navloom.llm.arrays import bounds_of, is_repeated, owners_of, ranges, segmen
 # A kernel gets about this much text at a time, which bounds its memory. No text is ever cut.
 SLICE_BYTES = 2**20
 
+# Spark's default of 64 MiB costs each core several times that, in the JVM and in Python.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 WHITESPACE = b" \t\n\v\f\r"
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -29,6 +33,12 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in small batches, unless it has a limit of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_texts(
     kernel: Callable[[list[bytes]], pa.Array],
     text: Column | str,

@@ -18,7 +18,7 @@ from navloom.llm.texts import WHITESPACE, byte_class
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A worker forgets the later half of its words when they and their ids take more than this.
-CACHE_BYTES = 48 * 2**20
+CACHE_BYTES = 32 * 2**20
 
 # Gives the token ids of each of some texts, as an array of lists of 32-bit integers.
 Encoder = Callable[[list[bytes]], pa.Array]
@@ -80,6 +80,8 @@ class WordCache:
         words, bounds = split_words(texts)
         coded = words.dictionary_encode()
         ids = self._look_up(coded.dictionary)
+        # Growing the cache leaves ever larger holes, which Arrow would keep from the system.
+        pa.default_memory_pool().release_unused()
         return join_lists(ids.take(coded.indices), bounds)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
