@@ -15,6 +15,7 @@ from navloom.jobs.outputs import store_table
 from navloom.llm import queries
 from navloom.llm.near_duplicates import drop_near_duplicates
 from navloom.llm.packing import pack_documents
+from navloom.llm.texts import use_small_batches
 from navloom.llm.training import DECISION_SCORE
 from navloom.llm.word_cache import vocabulary_path
 from navloom.scratch import new_folder, releasing
@@ -23,16 +24,19 @@ from navloom.session import build_session
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity classifier finds harmless."""
+    use_small_batches(spark)
     return docs.where(queries.toxicity_model(spark, sf_dir).score() < DECISION_SCORE)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts. Those without words go."""
+    use_small_batches(spark)
     return docs.where(queries.quality_model(spark, sf_dir).score() >= DECISION_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each family of texts whose shingles are 80 percent alike or more."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, similarity=0.8, shingle_words=5)
 
 
