@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from navloom.jobs import investor_dimension, merge_feed
 from navloom.plans.inputs import cleaned
 from navloom.scratch import new_folder
+from navloom.sources import files
 from navloom.sources.batches import BatchStore
 from navloom.sources.datasets import FUNDS, NAV, TRANSACTIONS
 from navloom.sources.feed import FEED_TABLE
@@ -36,7 +37,8 @@ def investor_dimension_job(
 ) -> DataFrame:
     """Store each investor's dated versions from the transactions, and revise them with the feed."""
     store = BatchStore(spark, store_dir or new_folder(spark, "dimension"))
-    investor_dimension.apply_delivery(store, data_dir, cleaned(spark, data_dir).transactions)
+    history = files.delivery_name(spark, table_path(data_dir, TRANSACTIONS.name))
+    investor_dimension.apply_delivery(store, history, cleaned(spark, data_dir).transactions)
     feed, funds = table_path(data_dir, FEED_TABLE), table_path(data_dir, FUNDS.name)
     return investor_dimension.run(spark, feed, funds, store.location)
 

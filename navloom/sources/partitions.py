@@ -32,7 +32,9 @@ class Partitioning:
     def writer(self, rows: DataFrame, *order: str) -> DataFrameWriter:
         """A writer of few, sorted files for each partition. Spark splits up a large one."""
         dealt = rows.withColumn(PART, self.label()).hint("rebalance", PART)
-        return dealt.sortWithinPartitions(PART, *order).write.partitionBy(PART)
+        writer = dealt.sortWithinPartitions(PART, *order).write.partitionBy(PART)
+        # Whatever the session says, overwriting must not keep an aborted attempt's partitions.
+        return writer.option("partitionOverwriteMode", "static")
 
 
 def read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
