@@ -36,6 +36,10 @@ MAX_BROADCAST_IDS = 2_000_000
 # In a block, a text takes one place for each so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 2048
 
+# A group too large for one block gets so many times more. Their main use is to meet the anchor,
+# and the comparisons within a block grow with the square of its size.
+_FINER_BLOCKS = 4
+
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -147,10 +151,11 @@ def _group_members(sketches: DataFrame, rule: LinkRule, block_size: int) -> Data
         "n_shingles",
         (F.col("company") / n_values).alias("typical"),
     )
+    n_blocks = _n_blocks(block_size)
     groups = members.groupBy("group").agg(
         F.count("*").alias("n_members"),
         F.min_by("doc_id", F.struct(-F.col("typical"), "doc_id")).alias("anchor"),
-        _n_blocks(block_size).alias("n_blocks"),
+        F.when(n_blocks > 1, n_blocks * _FINER_BLOCKS).otherwise(1).alias("n_blocks"),
     )
     grouped = lookup(members, groups.where(F.col("n_members") > 1), ["group"])
     return grouped.drop("n_members")
