@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navloom.llm.arrays import bounds_of
+from navloom.llm.numbering import number_in_order
 from navloom.llm.texts import utf8
-from navloom.operators.ranking import number_rows
 from navloom.scratch import materialize
 
 # A run is the groups whose keys agree above ``shift`` low bits. At first there are 4,096 at most.
@@ -55,19 +55,8 @@ def shard_documents(documents: DataFrame, n_shards: int = 16) -> DataFrame:
     """
     checksum, row = F.crc32(utf8("text")).alias("text_crc32"), F.monotonically_increasing_id()
     sized = materialize(documents.select("doc_id", _size(), checksum, _key(), row.alias("row")))
-    plan = plan_shards(sized, n_shards)
-
-    # Ranges over all three columns spread even a group that holds much of the corpus.
-    order = ("key", "doc_id", "row")
-    placed = sized.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {
-        "shard": plan.shard_of(F.col("key")),
-        "block": F.spark_partition_id(),
-        "row_id": F.monotonically_increasing_id(),
-    }
-    numbered = number_rows(materialize(placed.withColumns(places)), ["shard"], "number")
-    slot = (F.col("number") - 1).alias("slot")
-    return numbered.select("doc_id", "size", "text_crc32", "shard", slot)
+    placed = sized.withColumn("shard", plan_shards(sized, n_shards).shard_of(F.col("key")))
+    return number_in_order(placed, "shard", ["key", "doc_id", "row"], "slot").drop("key", "row")
 
 
 def write_shards(documents: DataFrame, path: str, n_shards: int = 16) -> ShardPlan:
