@@ -2,26 +2,24 @@
 
 Quoted passages are normalised, hashed and joined to the messages that said them, which tells what
 each message answers. A message's first reply continues its conversation, and every later reply
-opens a branch. No step needs a whole thread in one task.
+opens a branch. The links are worked out on keys and hashes, with the texts joined last, and no
+step needs a whole thread in one task.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navloom.llm.numbering import number_in_order
 from navloom.llm.quotes import parse_message
-from navloom.llm.texts import map_texts
+from navloom.llm.texts import map_texts, utf8
 from navloom.operators.joins import lookup
-from navloom.operators.ranking import count_before
 from navloom.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
 
-# A thread's messages are numbered in blocks of this many turns.
-_TURNS_PER_BLOCK = 1024
-
 _PARSED = (
     "struct<text: string, passages: array<long>,"
     " quotations: array<struct<depth: long, passage: long, length: long>>>"
@@ -36,22 +34,13 @@ def link_replies(messages: DataFrame) -> DataFrame:
     earlier message of the thread that is quoted at the shallowest level, then at the greatest
     length, then the latest. A message that quotes none answers the one before it.
 
-    Repeated rows count once. Messages of one turn are ordered by role and text, and those without a
-    turn come first. Rows without a ``conv_id`` are one thread. A null role becomes "unknown" and a
-    null text an empty one.
+    Repeated rows count once. Messages of one turn are ordered by role and then by a hash, and
+    those without a turn come first. Rows without a ``conv_id`` are one thread. A null role becomes
+    "unknown" and a null text an empty one.
     """
-    numbered = _number(materialize(_parse(messages)))
-    own = numbered.select("thread", "position", "turn", "role", "text")
-    linked = lookup(own, _quoted_parents(numbered), ["thread", "position"], "left")
-    previous = F.when(F.col("position") > 0, F.col("position") - 1)
-    return linked.select(
-        "thread.conv_id",
-        "turn",
-        "role",
-        "text",
-        "position",
-        F.coalesce("quoted", previous).alias("parent"),
-        F.col("quoted").isNotNull().alias("quotes_parent"),
+    parsed = materialize(_parse(messages))
+    return _with_texts(_links(parsed), parsed).select(
+        "key.conv_id", "key.turn", "key.role", "text", "position", "parent", "quotes_parent"
     )
 
 
@@ -62,12 +51,14 @@ def build_conversations(messages: DataFrame, *, max_messages: int = 256) -> Data
     which the row's first one answers. A chain of more than ``max_messages`` goes on in further
     rows, numbered from 0 in ``part``. Every message is in exactly one row, after its parent.
     """
-    linked = materialize(link_replies(messages)).withColumn("thread", F.struct("conv_id"))
-    placed = lookup(linked, _chain_places(linked), ["thread", "position"], "left")
+    parsed = materialize(_parse(messages))
+    links = materialize(_links(parsed))
+    placed = lookup(links, _chain_places(links), ["thread", "position"], "left")
     branch = F.coalesce("head", "position").alias("branch")
     part = F.floor(F.coalesce("distance", F.lit(0)) / max_messages).alias("part")
-    message = F.struct("position", "turn", "role", "text")
-    return placed.groupBy("conv_id", branch, part).agg(
+    message = F.struct("position", "key.turn", "key.role", "text")
+    chains = _with_texts(placed, parsed).groupBy("key.conv_id", branch, part)
+    return chains.agg(
         F.min_by("parent", "position").alias("replies_to"),
         F.count_if("quotes_parent").alias("n_quote_links"),
         F.sort_array(F.collect_list(message)).alias("messages"),
@@ -81,7 +72,7 @@ def render_chat(messages: Column | str, template: str = "<|%s|>\n%s<|end|>\n") -
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """The distinct messages, parsed, and numbered from 0 ``in_block``."""
+    """The parsed messages, each with a ``key`` that its repeats share and that orders it."""
 
     def kernel(texts: list[bytes]) -> pa.Array:
         quotation = pa.struct(dict.fromkeys(("depth", "passage", "length"), pa.int64()))
@@ -89,25 +80,29 @@ def _parse(messages: DataFrame) -> DataFrame:
         parsed = [parse_message(text.decode(errors="replace")) for text in texts]
         return pa.array(parsed, pa.struct({"text": pa.string(), **lists}))
 
-    # Inside a struct, a null id equals itself in the joins.
-    distinct = messages.select(
-        F.struct("conv_id").alias("thread"),
-        F.coalesce(F.floor(F.col("turn") / _TURNS_PER_BLOCK), F.lit(-(2**63))).alias("block"),
-        "turn",
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        map_texts(kernel, "text", _PARSED).alias("parsed"),
-    ).distinct()
-    order = Window.partitionBy("thread", "block").orderBy("turn", "role", "parsed")
-    in_block = (F.row_number().over(order) - 1).alias("in_block")
-    return distinct.select("thread", "block", in_block, "turn", "role", "parsed.*")
-
-
-def _number(parsed: DataFrame) -> DataFrame:
-    sizes = parsed.groupBy("thread", "block").count()
-    before = count_before("count", ["thread"], "block").alias("before")
-    offsets = materialize(sizes.select("thread", "block", before).where(F.col("before") > 0))
-    position = F.coalesce("before", F.lit(0)) + F.col("in_block")
-    return lookup(parsed, offsets, ["thread", "block"], "left").withColumn("position", position)
+    # Inside a struct, a null equals itself in the joins.
+    role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
+    key = F.struct("conv_id", "turn", role, F.xxhash64(utf8("text")).alias("digest"))
+    parsed = messages.select(key.alias("key"), map_texts(kernel, "text", _PARSED).alias("parsed"))
+    return parsed.select("key", "parsed.*")
+
+
+def _with_texts(keyed: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add what was parsed. Only the columns that are then used get shuffled."""
+    return keyed.join(parsed.dropDuplicates(["key"]), "key")
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    """Each distinct ``key`` with its ``thread``, ``position``, ``parent`` and ``quotes_parent``."""
+    keys = parsed.select("key", F.struct("key.conv_id").alias("thread")).distinct()
+    numbered = materialize(number_in_order(keys, "thread", ["key"], "position"))
+    quoted = _quoted_parents(_with_texts(numbered, parsed))
+    previous = F.when(F.col("position") > 0, F.col("position") - 1)
+    return lookup(numbered, quoted, ["thread", "position"], "left").select(
+        *numbered.columns,
+        F.coalesce("quoted", previous).alias("parent"),
+        F.col("quoted").isNotNull().alias("quotes_parent"),
+    )
 
 
 def _quoted_parents(messages: DataFrame) -> DataFrame:

@@ -49,11 +49,14 @@ def parse_message(text: str) -> Message:
             lines = _trimmed(lines)
             if leads_deeper and lines and _ATTRIBUTION.search(lines[-1]):
                 lines = _trimmed(lines[:-1])
+        sentences = _SENTENCE_END.split(" ".join(lines))
         if depth:
-            quotations |= {Quotation(depth, _hash(each), len(each)) for each in _passages(lines)}
+            # Sentences survive rewrapping. Lines are tried only where there is no other division.
+            quoted = _normalised(sentences if len(sentences) > 1 else sentences + lines)
+            quotations |= {Quotation(depth, _hash(each), len(each)) for each in quoted}
         else:
             own += lines
-            passages |= set(map(_hash, _passages(lines)))
+            passages |= set(map(_hash, _normalised(sentences + lines)))
     return Message("\n".join(own), sorted(passages), sorted(quotations))
 
 
@@ -70,9 +73,8 @@ def _trimmed(lines: list[str]) -> list[str]:
     return lines[filled[0] : filled[-1] + 1] if filled else []
 
 
-def _passages(lines: list[str]) -> set[str]:
-    """The lines, and the sentences, which survive rewrapping, as case-folded words."""
-    parts = {*lines, *_SENTENCE_END.split(" ".join(lines))}
+def _normalised(parts: list[str]) -> set[str]:
+    """The passages that have words, as just those words, case-folded."""
     return {" ".join(_WORD.findall(part.casefold())) for part in parts} - {""}
 
 

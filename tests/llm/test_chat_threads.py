@@ -6,7 +6,6 @@ import random
 
 import pytest
 
-from navloom.llm import chat_threads
 from navloom.llm.chat_threads import build_conversations, link_replies, render_chat
 from navloom.llm.quotes import parse_message
 from tests.building import frame
@@ -62,8 +61,8 @@ def test_replies_follow_what_they_quote(spark):
     assert_rows(rendered, [("user: Hello.|assistant: Another thread.|",)])
 
 
-def test_a_huge_thread_is_rebuilt_in_bounded_parts(spark, monkeypatch):
-    monkeypatch.setattr(chat_threads, "_TURNS_PER_BLOCK", 16)
+def test_a_huge_thread_is_rebuilt_in_bounded_parts(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(12)
     own = [f"Thanks. Point {turn} is {prose(rng, 6)}" for turn in range(400)]
     rows, chains = [(7, 0, "user", own[0])], [[0]]
