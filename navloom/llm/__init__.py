@@ -1,7 +1,8 @@
 """Preparing text for training language models: filters, deduplication, tokens, packs and shards.
 
-Nothing else in the library imports this package. Its operators read the columns ``doc_id`` and
-``text`` and ignore all others, whatever they are called. A null text counts as an empty one.
+Nothing else in the library imports this package. An operator reads only the columns that it names,
+mostly ``doc_id`` and ``text``, and ignores all others, whatever they are called. A null text counts
+as an empty one, no text is cut short, and an empty table gives an empty result.
 """
 
 import sys

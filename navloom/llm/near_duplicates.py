@@ -60,7 +60,7 @@ def find_near_duplicates(
 
     A text that is null or has no words is linked with nothing. Nor is a row without an id, which is
     kept and has no component. Repeated rows get the same result; different texts under one id may
-    end up in one component.
+    end up in one component. Other columns are ignored, and an empty table gives an empty one.
     """
     rule = LinkRule.of(similarity, shingle_words, sketch_size, miss_rate)
     texts = documents.select(F.col("doc_id").cast("long"), "text")

@@ -71,6 +71,7 @@ def pack_documents(
     needs. Every row is packed, also one that is repeated or has no id. Pieces of equal length go
     in the order of their ids, so the result does not depend on how the input is partitioned. Copies
     of a text spread over the pools by their ids, and an overfull pool is packed in bounded parts.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         encoder = per_worker(documents.sparkSession, _build_encoder, file.read())

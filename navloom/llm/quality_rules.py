@@ -105,6 +105,7 @@ def apply_rules(
     All rows are judged on their whole texts; about ``sample_size`` of them set the order. A null or
     empty text measures 0 throughout, and repeated rows get the same result. ``rejected_by`` is the
     first rule of the cascade that rejects, and so may differ between runs if several would.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     estimates = estimate_rules(documents, rules, report=report, sample_size=sample_size)
     cascade = {name: rules[name] for name in order_rules(estimates)}

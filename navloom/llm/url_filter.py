@@ -38,7 +38,7 @@ def judge_urls(
 
     A page that no rule fits, as when its URL is null or malformed, gets the ``default`` and a null
     rule. Repeated pages are each judged. ``error_rate`` trades the filters' size against their
-    number and changes no result.
+    number and changes no result. Other columns are ignored, and no pages give no rows.
     """
     rules = materialize(_usable(rules))
     shapes = rules.select("n_labels", "path_length").distinct().collect()
