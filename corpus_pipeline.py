@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
 The classifiers learn from that folder's labelled documents, so that what an earlier stage removes
-does not change a later one's judgement. The first three stages keep all columns of their input.
+does not change a later one's judgement. The first three stages keep all columns of their input,
+whatever their names or nulls. Texts count whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -23,25 +24,37 @@ from navloom.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the toxicity classifier finds harmless."""
+    """Keep the documents that the toxicity classifier finds harmless.
+
+    A null or empty text is scored as one without terms. Repeated rows stay or go together.
+    """
     use_small_batches(spark)
     return docs.where(queries.toxicity_model(spark, sf_dir).score() < DECISION_SCORE)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts. Those without words go."""
+    """Keep the documents that the quality classifier accepts.
+
+    A text that is null or has no words goes. Repeated rows stay or go together.
+    """
     use_small_batches(spark)
     return docs.where(queries.quality_model(spark, sf_dir).score() >= DECISION_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each family of texts whose shingles are 80 percent alike or more."""
+    """Keep the smallest id of each family of texts whose shingles are 80 percent alike or more.
+
+    A repeated row stays once. Rows without an id or without words belong to no family, and stay.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs, similarity=0.8, shingle_words=5)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, with its token ids and its place in a sequence."""
+    """Give each piece of each document, with its token ids and its place in a sequence.
+
+    Every row is packed, and a null or empty text is just the end token. Ties go by id.
+    """
     pieces = pack_documents(docs, vocabulary_path(queries.PACKING_VOCABULARY))
     return queries.piece_manifest(pieces, "token_ids")
 
