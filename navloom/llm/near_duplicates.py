@@ -5,14 +5,16 @@
 2. The retained values make inverted lists. Linked sketches share so many values that they meet in
    one of their shortest lists, so a text joins only those; most texts join none. Lists with the
    same first text are merged into a group, so that a family meets a few times and not k times.
-3. A group is dealt into bounded blocks, each with a copy of its most typical text, the anchor. In
-   a block, overlaps and the union sketch's estimate select pairs, and full sets confirm them. Only
-   a spanning forest leaves the task, never the pairs.
-4. What a large group's anchor has not gathered is compared across blocks, in bounded tiles, unless
-   a count of the shingles that it alone has proves that it can have no link.
-
-The work is linear for copies, for families around a common text, and for shared boilerplate. Step 4
-is quadratic only in the texts of one group that are alike, yet not linked with the anchor.
+3. A group is dealt into bounded blocks, each with copies of its first text and of its most typical
+   one, the anchor. In a block, overlaps and the union sketch's estimate select pairs, and full sets
+   confirm them. Only a spanning forest leaves the task, never the pairs.
+4. The links so far make families. What lies outside the family of a large group's anchor is
+   compared across blocks, in bounded tiles, unless a count of the shingles that only its own family
+   has proves that it can have no link with another.
+
+The work is linear for copies, for families around common texts, also if these resemble each other,
+and for shared boilerplate. Step 4 is quadratic only in the texts of one group that other families
+cover nearly whole, yet that are not linked with the anchor.
 """
 
 from __future__ import annotations
@@ -70,10 +72,10 @@ def find_near_duplicates(
     members = materialize(_group_members(linkable, rule, block_size))
     wanted = _join_ids(texts, members, "left_semi", max_broadcast).distinct()
     wanted = wanted.select("doc_id", utf8("text").alias("text"))
-    edges = _spanning_edges(materialize(lookup(members, wanted, ["doc_id"])), rule, block_size)
+    families = _families(materialize(lookup(members, wanted, ["doc_id"])), rule, block_size)
 
     firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    classes = lookup(firsts, _smallest_reachable(edges), ["node"], "left")
+    classes = lookup(firsts, families, ["node"], "left")
     labelled = lookup(sketches.drop("sketch"), classes, ["fingerprint"], "left")
     doc_id = F.col("doc_id")
     component = F.when(doc_id.isNotNull(), F.coalesce("smallest", "node", doc_id))
@@ -161,38 +163,56 @@ def _group_members(sketches: DataFrame, rule: LinkRule, block_size: int) -> Data
     return grouped.drop("n_members")
 
 
-def _spanning_edges(members: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
-    """Edges from ``doc_id`` to ``root`` that connect just the texts that links connect."""
+def _families(members: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
+    """For each ``node`` with a link, the ``smallest`` id that a chain of links reaches."""
     in_blocks = materialize(_link_within_blocks(members, rule))
-    edges = in_blocks.select("doc_id", "root")
+    families = _smallest_reachable(in_blocks.select("doc_id", "root"))
     spread = in_blocks.where(F.col("beyond_anchor").isNotNull())
-    if not spread.where(~F.col("gathered")).isEmpty():
-        texts = members.where(F.col("n_blocks") > 1).select("group", "doc_id", "text")
-        across = _link_across_blocks(materialize(_may_link(spread, rule)), texts, rule, block_size)
-        edges = edges.union(materialize(across))
-    return edges.where(F.col("doc_id") != F.col("root"))
+    if spread.where(F.col("root") != F.col("anchor")).isEmpty():
+        return families
+
+    families = materialize(families)
+    spread = _as_family(_as_family(spread, "root", families), "anchor", families)
+    spread = materialize(spread.withColumn("gathered", F.col("root") == F.col("anchor")))
+    undecided = materialize(_may_link(spread, rule))
+    if undecided.where(~F.col("gathered")).isEmpty():
+        return families
+
+    texts = members.where(F.col("n_blocks") > 1).select("group", "doc_id", "text")
+    across = materialize(_link_across_blocks(undecided, texts, rule, block_size))
+    return families if across.isEmpty() else _smallest_reachable(across.union(families))
+
+
+def _as_family(rows: DataFrame, column: str, families: DataFrame) -> DataFrame:
+    """Replace each id in the column by the smallest of its family."""
+    found = lookup(rows, families.withColumnRenamed("node", column), [column], "left")
+    return found.withColumn(column, F.coalesce("smallest", column)).drop("smallest")
 
 
 def _link_within_blocks(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """Each member's ``root`` in its block, and whether it is ``gathered`` by the anchor.
+    """Each member's ``root`` in its block, which is the ``anchor`` if links lead there.
 
     In a group of several blocks, ``beyond_anchor`` has the member's shingles that the anchor lacks.
+    There the first text visits every block too, since its family has no group to itself.
     """
 
     def link_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("is_anchor", "descending"), ("doc_id", "ascending")])
         sets = sets_of_column(block["text"], rule.shingle_words)
-        roots = connect(sets, block["doc_id"].to_numpy(), rule)
+        ids = block["doc_id"].to_numpy()
+        roots = connect(sets, ids, rule)
+        roots[roots == roots[0]] = ids[0]
         beyond = [None] * len(sets)
         if block["n_blocks"][0].as_py() > 1:
-            beyond[1:] = [np.setdiff1d(each, sets[0], assume_unique=True) for each in sets[1:]]
+            for member in np.flatnonzero(block["is_dealt"].to_numpy()):
+                beyond[member] = np.setdiff1d(sets[member], sets[0], assume_unique=True)
         return pa.table(
             {
                 "group": block["group"],
                 "doc_id": block["doc_id"],
                 "n_shingles": [len(each) for each in sets],
                 "root": roots,
-                "gathered": roots == roots[0],
+                "anchor": np.full(len(ids), ids[0]),
                 "beyond_anchor": pa.array(beyond, pa.list_(pa.int64())),
             }
         )
@@ -201,24 +221,29 @@ def _link_within_blocks(members: DataFrame, rule: LinkRule) -> DataFrame:
     members = members.select("group", "doc_id", "n_blocks", "is_anchor", "text")
     dealt = members.where(~F.col("is_anchor")).withColumn("block", _block_among("n_blocks"))
     blocks = dealt.select("group", "block").distinct()
-    anchors = lookup(blocks, members.where("is_anchor"), ["group"])
+    visits = F.col("is_anchor") | ((F.col("doc_id") == F.col("group")) & (F.col("n_blocks") > 1))
+    copies = lookup(blocks, members.where(visits), ["group"]).withColumn("is_dealt", F.lit(False))
+    filled = dealt.withColumn("is_dealt", F.lit(True)).unionByName(copies)
     schema = (
-        "group long, doc_id long, n_shingles long, root long, gathered boolean,"
+        "group long, doc_id long, n_shingles long, root long, anchor long,"
         " beyond_anchor array<long>"
     )
-    return dealt.unionByName(anchors).groupBy("group", "block").applyInArrow(link_block, schema)
+    return filled.groupBy("group", "block").applyInArrow(link_block, schema)
 
 
 def _may_link(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """The members that could still be linked, given the shingles that no other member has."""
-    shingles = members.select("group", "doc_id", F.explode("beyond_anchor").alias("shingle"))
+    """The members that could be linked with another family, given the shingles that none has."""
+    beyond = F.explode("beyond_anchor").alias("shingle")
+    shingles = members.select("group", "doc_id", "root", beyond)
     holders = shingles.groupBy("group", "shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders")
+        (F.min("root") < F.max("root")).alias("is_common")
     )
-    own = holders.where(F.col("n_holders") == 1).groupBy("group", "doc_id").count()
+    common = lookup(shingles, materialize(holders.where("is_common")), ["group", "shingle"])
+    n_common = common.groupBy("group", "doc_id").count()
     smallest = members.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
-    bounded = lookup(members.drop("beyond_anchor"), own, ["group", "doc_id"], "left")
-    n_own = F.coalesce("count", F.lit(0))
+    sized = members.withColumn("n_beyond", F.size("beyond_anchor")).drop("beyond_anchor")
+    bounded = lookup(sized, n_common, ["group", "doc_id"], "left")
+    n_own = F.col("n_beyond") - F.coalesce("count", F.lit(0))
     most_shared = F.col("n_shingles") - n_own
     least_union = F.greatest(most_shared, "smallest") + n_own
     possible = lookup(bounded, smallest, ["group"]).where(rule.links(most_shared, least_union))
@@ -253,7 +278,8 @@ def _link_across_blocks(
 
 
 def _smallest_reachable(edges: DataFrame) -> DataFrame:
-    """For each ``node`` with an edge, the ``smallest`` node of its component."""
+    """For each ``node`` with an edge to another, the ``smallest`` node of its component."""
+    edges = edges.where(F.col("doc_id") != F.col("root"))
     nodes = edges.select(F.explode(F.array("doc_id", "root")).alias("node")).distinct()
     labelled = materialize(connected_components(nodes, "node", edges))
     smallest = labelled.groupBy("component").agg(F.min("node").alias("smallest"))

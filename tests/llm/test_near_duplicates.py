@@ -81,14 +81,20 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert_rows(found.where("NOT kept").select("doc_id"), [(key,) for key in range(1, 240, 4)])
 
 
-def test_a_crowd_around_one_text_needs_no_comparisons_across_blocks(spark, monkeypatch):
-    link_across_blocks, n_loose = near_duplicates._link_across_blocks, []
+@pytest.fixture
+def n_loose(monkeypatch):
+    """How many texts outside their anchor's family each comparison across blocks has got."""
+    link_across_blocks, counts = near_duplicates._link_across_blocks, []
 
     def counting(members, *others):
-        n_loose.append(members.where("NOT gathered").count())
+        counts.append(members.where("NOT gathered").count())
         return link_across_blocks(members, *others)
 
     monkeypatch.setattr(near_duplicates, "_link_across_blocks", counting)
+    return counts
+
+
+def test_a_crowd_around_one_text_needs_no_comparisons_across_blocks(spark, n_loose):
     rng = random.Random(10)
     template = fresh(rng, 104)
     rows = [(key, " ".join(template + fresh(rng, key % 50))) for key in range(3000)]
@@ -98,6 +104,16 @@ def test_a_crowd_around_one_text_needs_no_comparisons_across_blocks(spark, monke
     assert not sum(n_loose)
 
 
+def test_large_families_that_resemble_each_other_need_none_either(spark, n_loose):
+    rng = random.Random(14)
+    common = fresh(rng, 160)
+    templates = [common + fresh(rng, 40) for _ in range(3)]
+    rows = [(key, " ".join(templates[key % 3] + fresh(rng, 2))) for key in range(1500)]
+    found = find_near_duplicates(documents(spark, rows), similarity=0.85, block_size=64)
+    assert_rows(found.select("doc_id", "component_id"), [(key, key % 3) for key in range(1500)])
+    assert not sum(n_loose)
+
+
 def test_awkward_rows(spark):
     rows = awkward_rows()
     docs = documents(spark, rows).select("slot", "text", "doc_id", "kept")
