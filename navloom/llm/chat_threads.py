@@ -9,7 +9,7 @@ step needs a whole thread in one task.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navloom.llm.numbering import number_in_order
@@ -20,26 +20,31 @@ from navloom.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
 
+# One task matches the quotations of at most so many consecutive messages of a thread.
+BLOCK_MESSAGES = 4096
+
 _PARSED = (
     "struct<text: string, passages: array<long>,"
     " quotations: array<struct<depth: long, passage: long, length: long>>>"
 )
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, *, block_messages: int = BLOCK_MESSAGES) -> DataFrame:
     """From ``conv_id``, ``turn``, ``role`` and ``text``, find what each message answers.
 
     Gives those columns, with the text free of quotations, and adds ``position``, which numbers a
     thread's messages from 0, ``parent``, a position, and ``quotes_parent``. The parent is the
     earlier message of the thread that is quoted at the shallowest level, then at the greatest
-    length, then the latest. A message that quotes none answers the one before it.
+    length, then the latest. A passage that several earlier messages have said counts for the latest
+    of them, with its length divided by their number. A message that quotes none answers the one
+    before it. ``block_messages`` changes no result.
 
     Repeated rows count once. Messages of one turn are ordered by role and then by a hash, and
     those without a turn come first. Rows without a ``conv_id`` are one thread. A null role becomes
     "unknown" and a null text an empty one.
     """
     parsed = materialize(_parse(messages))
-    return _with_texts(_links(parsed), parsed).select(
+    return _with_texts(_links(parsed, block_messages), parsed).select(
         "key.conv_id", "key.turn", "key.role", "text", "position", "parent", "quotes_parent"
     )
 
@@ -52,7 +57,7 @@ def build_conversations(messages: DataFrame, *, max_messages: int = 256) -> Data
     rows, numbered from 0 in ``part``. Every message is in exactly one row, after its parent.
     """
     parsed = materialize(_parse(messages))
-    links = materialize(_links(parsed))
+    links = materialize(_links(parsed, BLOCK_MESSAGES))
     placed = lookup(links, _chain_places(links), ["thread", "position"], "left")
     branch = F.coalesce("head", "position").alias("branch")
     part = F.floor(F.coalesce("distance", F.lit(0)) / max_messages).alias("part")
@@ -92,11 +97,17 @@ def _with_texts(keyed: DataFrame, parsed: DataFrame) -> DataFrame:
     return keyed.join(parsed.dropDuplicates(["key"]), "key")
 
 
-def _links(parsed: DataFrame) -> DataFrame:
+def _links(parsed: DataFrame, block_messages: int) -> DataFrame:
     """Each distinct ``key`` with its ``thread``, ``position``, ``parent`` and ``quotes_parent``."""
     keys = parsed.select("key", F.struct("key.conv_id").alias("thread")).distinct()
     numbered = materialize(number_in_order(keys, "thread", ["key"], "position"))
-    quoted = _quoted_parents(_with_texts(numbered, parsed))
+    blocked = numbered.withColumn("block", F.floor(F.col("position") / block_messages))
+    mentions = _mentions(blocked, parsed)
+    long_threads = numbered.where(F.col("position") == block_messages).select("thread")
+    if not long_threads.isEmpty():
+        in_long_threads = _mentions(lookup(blocked, long_threads, ["thread"]), parsed)
+        mentions = mentions.unionByName(_carried_over(in_long_threads))
+    quoted = _quoted_parents(mentions)
     previous = F.when(F.col("position") > 0, F.col("position") - 1)
     return lookup(numbered, quoted, ["thread", "position"], "left").select(
         *numbered.columns,
@@ -105,22 +116,57 @@ def _links(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _quoted_parents(messages: DataFrame) -> DataFrame:
-    """The position that each quoting message has ``quoted`` most directly."""
-    said = messages.select("thread", "position", F.explode("passages").alias("passage"))
-    # One row for each passage, however many messages say it, so that the join cannot multiply.
-    sources = said.groupBy("thread", "passage").agg(
-        F.min("position").alias("first"), F.max("position").alias("last"), F.count("*").alias("n")
+def _said(passage: Column) -> Column:
+    """The mention of a passage in a message's own words, as a quotation of depth 0."""
+    zero = F.lit(0).cast("long")
+    return F.struct(zero.alias("depth"), passage.alias("passage"), zero.alias("length"))
+
+
+def _mentions(blocked: DataFrame, parsed: DataFrame) -> DataFrame:
+    """What each message says or quotes. ``n`` is the number of messages that a row stands for."""
+    mentions = F.concat(F.transform("passages", _said), "quotations").alias("mentions")
+    return _with_texts(blocked, parsed).select(
+        "thread", "block", "position", F.lit(1).alias("n"), mentions
+    )
+
+
+def _carried_over(messages: DataFrame) -> DataFrame:
+    """For each passage that a block quotes, one row for all earlier blocks' messages saying it."""
+    is_said = F.col("depth") == 0
+    mentions = messages.select("thread", "block", "position", "n", F.inline("mentions"))
+    blocks = mentions.groupBy("thread", "passage", "block").agg(
+        F.max(F.when(is_said, F.col("position"))).alias("position"),
+        F.count_if(is_said).alias("n"),
+        F.bool_or(~is_said).alias("is_quoted"),
     )
-    position = F.col("position")
-    quotations = messages.select("thread", position, F.inline("quotations"))
-    matched = lookup(quotations, sources, ["thread", "passage"]).where(F.col("first") < position)
-    quoted = F.when(F.col("last") < position, F.col("last")).otherwise(F.col("first"))
-    votes = matched.groupBy("thread", "position", "depth", quoted.alias("quoted")).agg(
-        F.sum(F.ceil(F.col("length") / F.col("n"))).alias("weight")
+    earlier = Window.partitionBy("thread", "passage").orderBy("block")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {"position": F.max("position").over(earlier), "n": F.sum("n").over(earlier)}
+    wanted = blocks.withColumns(totals).where(F.col("is_quoted") & (F.col("n") > 0))
+    said = F.array(_said(F.col("passage"))).alias("mentions")
+    return wanted.select("thread", "block", "position", "n", said)
+
+
+def _quoted_parents(messages: DataFrame) -> DataFrame:
+    """The position that each quoting message has ``quoted`` most directly.
+
+    Quotations are joined as of their position to what was said, by sorting both on the passage.
+    So the join cannot multiply, however many messages say a passage.
+    """
+    block, is_said = ("thread", "block"), F.col("depth") == 0
+    mentions = messages.repartition(*block).select(*block, "position", "n", F.inline("mentions"))
+    earlier = Window.partitionBy("passage", *block).orderBy("position")
+    earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
+    sources = {
+        "quoted": F.max(F.when(is_said, F.col("position"))).over(earlier),
+        "n_sources": F.sum(F.when(is_said, F.col("n"))).over(earlier),
+    }
+    matched = mentions.withColumns(sources).where(~is_said & F.col("quoted").isNotNull())
+    votes = matched.groupBy(*block, "position", "depth", "quoted").agg(
+        F.sum(F.ceil(F.col("length") / F.col("n_sources"))).alias("weight")
     )
     best = F.max_by("quoted", F.struct(-F.col("depth"), "weight", "quoted"))
-    return votes.groupBy("thread", "position").agg(best.alias("quoted"))
+    return votes.groupBy(*block, "position").agg(best.alias("quoted")).drop("block")
 
 
 def _chain_places(linked: DataFrame) -> DataFrame:

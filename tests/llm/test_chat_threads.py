@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -61,6 +62,24 @@ def test_replies_follow_what_they_quote(spark):
     assert_rows(rendered, [("user: Hello.|assistant: Another thread.|",)])
 
 
+@pytest.mark.parametrize("block_messages", [4096, 7])
+def test_a_passage_said_often_leads_to_its_latest_earlier_message(spark, block_messages):
+    rng = random.Random(15)
+    sentences = ["no", "it fails", "try it once more", "that does not help at all"]
+    rows, said, expected = [], [], []
+    for turn in range(60):
+        quoted, weights = rng.sample(sentences, rng.randrange(3)), {}
+        for sentence in set(quoted) & set(said):
+            sources = [at for at, each in enumerate(said) if each == sentence]
+            weights[sources[-1]] = math.ceil(len(sentence) / len(sources))
+        if weights:
+            expected.append((turn, max(weights, key=lambda at: (weights[at], at))))
+        said.append(rng.choice(sentences))
+        rows.append((1, turn, "user", "".join(f"> {each}.\n" for each in quoted) + said[-1]))
+    linked = link_replies(messages(spark, rows), block_messages=block_messages)
+    assert_rows(linked.where("quotes_parent").select("position", "parent"), expected)
+
+
 def test_a_huge_thread_is_rebuilt_in_bounded_parts(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(12)
