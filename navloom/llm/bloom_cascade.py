@@ -22,6 +22,10 @@ from navloom.scratch import materialize
 MAX_CASCADE_BYTES = 64 * 2**20
 
 
+class CascadeTooLargeError(ConfigurationError):
+    """The filters of a list would be too large to travel with the tasks."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """The bits of one level as 64-bit words, and which hash functions address them."""
@@ -68,8 +72,8 @@ def build_cascade(
 
     Null keys are never listed, and repeats count once. The universe is scanned once, and only the
     keys that pass the first level are shuffled. Given a bound on its size, that level is made so
-    strict that they are about as few as the listed ones. Raises :class:`ConfigurationError` before
-    fetching a level that would exceed ``max_bytes``.
+    strict that they are about as few as the listed ones. Raises :class:`CascadeTooLargeError`
+    before fetching a level that would exceed ``max_bytes``.
     """
     key = F.col("key")
     levels: list[BloomFilter] = []
@@ -78,7 +82,7 @@ def build_cascade(
         n_hashes = max(1, math.ceil(-math.log2(rate)))
         n_words = math.ceil(n_keys * n_hashes / math.log(2) / 64)
         if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
-            raise ConfigurationError(f"The cascade needs over {max_bytes} bytes; split the list.")
+            raise CascadeTooLargeError(f"The cascade needs over {max_bytes} bytes; split the list.")
         levels.append(_encode(keys, n_words, n_hashes, seed=len(levels)))
         return levels[-1].may_contain(key)
 

@@ -2,7 +2,8 @@
 
 A URL has a few keys: an ending of its host followed by a beginning of its path, in each shape that
 some rule has. One Bloom filter cascade over the keys of all pages tells exactly which are rules,
-and a second one over the rules tells which of those block.
+and a second one over the rules tells which of those block. Only a list of tens of millions of
+rules, whose filters would be too large to travel with the tasks, is joined instead.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navloom.llm.bloom_cascade import build_cascade
+from navloom.llm.bloom_cascade import MAX_CASCADE_BYTES, CascadeTooLargeError, build_cascade
+from navloom.operators.joins import lookup
 from navloom.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -27,7 +29,12 @@ def split_url(url: Column | str) -> tuple[Column, Column]:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, error_rate: float = 2**-8
+    pages: DataFrame,
+    rules: DataFrame,
+    *,
+    default: str = ALLOW,
+    error_rate: float = 2**-8,
+    max_bytes: int = MAX_CASCADE_BYTES,
 ) -> DataFrame:
     """For each row of ``page_id`` and ``url``, its ``host``, ``path``, ``rule`` and ``verdict``.
 
@@ -38,31 +45,47 @@ def judge_urls(
 
     A page that no rule fits, as when its URL is null or malformed, gets the ``default`` and a null
     rule. Repeated pages are each judged. ``error_rate`` trades the filters' size against their
-    number and changes no result. Other columns are ignored, and no pages give no rows.
+    number, and a cascade of more than ``max_bytes`` gives way to joins; neither changes a result.
+    Other columns are ignored, and no pages give no rows.
     """
     rules = materialize(_usable(rules))
     shapes = rules.select("n_labels", "path_length").distinct().collect()
     located = pages.select("page_id", *split_url("url"))
     keys = _keys(shapes)
 
-    listed = build_cascade(
-        rules,
-        located.select(F.explode(keys).alias("key")),
-        universe_size=pages.count() * len(shapes),
-        error_rate=error_rate,
-    )
-    blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, error_rate=error_rate)
-
-    def precedence(key: Column) -> Column:
-        host_length = F.length(F.substring_index(key, "/", 1))
-        return F.struct(F.length(key), host_length, key.alias("key"))
+    universe = located.select(F.explode(keys).alias("key"))
+    limits = {"error_rate": error_rate, "max_bytes": max_bytes}
+    try:
+        listed = build_cascade(rules, universe, universe_size=pages.count() * len(shapes), **limits)
+        blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, **limits)
+    except CascadeTooLargeError:
+        return _judge_by_joins(located, keys, rules, default)
 
-    rule = F.col("rule")
-    best = F.array_max(F.transform(F.filter(keys, listed.contains), precedence))["key"]
-    verdict = F.when(rule.isNull(), default).when(blocking.contains(rule), BLOCK).otherwise(ALLOW)
+    best = F.array_max(F.transform(F.filter(keys, listed.contains), _precedence))["key"]
+    verdict = _verdict(blocking.contains(F.col("rule")), default)
     return located.withColumn("rule", best).withColumn("verdict", verdict)
 
 
+def _judge_by_joins(located: DataFrame, keys: Column, rules: DataFrame, default: str) -> DataFrame:
+    """Find the rule once for each distinct list of keys, so that a hot host's pages count once."""
+    keyed = located.withColumn("keys", keys)
+    probes = keyed.select("keys").distinct().withColumn("key", F.explode("keys"))
+    by_key = rules.groupBy("key").agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
+    best = F.max_by(F.struct(F.col("key").alias("rule"), "blocks"), _precedence(F.col("key")))
+    chosen = lookup(probes, by_key, ["key"]).groupBy("keys").agg(best.alias("best"))
+    judged = lookup(keyed, chosen.select("keys", "best.*"), ["keys"], "left")
+    return judged.withColumn("verdict", _verdict(F.col("blocks"), default)).drop("keys", "blocks")
+
+
+def _precedence(key: Column) -> Column:
+    host_length = F.length(F.substring_index(key, "/", 1))
+    return F.struct(F.length(key), host_length, key.alias("key"))
+
+
+def _verdict(blocks: Column, default: str) -> Column:
+    return F.when(F.col("rule").isNull(), default).when(blocks, BLOCK).otherwise(ALLOW)
+
+
 def _lower(host: Column) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -55,8 +55,13 @@ def test_hosts_and_paths_at_the_edges_of_the_rules(spark):
     assert_rows(result, [(key, *case[1:]) for key, case in rows])
     assert not re.search("Join|Exchange|Python|Arrow", plan_of(result))
 
+    joined = judged(spark, [(key, case[0]) for key, case in rows], URL_RULES, max_bytes=0)
+    assert_rows(joined, result)
+    assert "Join" in plan_of(joined) and not re.search("Python|Arrow", plan_of(joined))
 
-def test_many_rules_are_applied_as_by_trying_each(spark):
+
+@pytest.mark.parametrize("options", [{"error_rate": 0.1}, {"max_bytes": 100}], ids=str)
+def test_many_rules_are_applied_as_by_trying_each(spark, options):
     rng = random.Random(6)
 
     def address(most):
@@ -75,7 +80,7 @@ def test_many_rules_are_applied_as_by_trying_each(spark):
         expected.append((key, host, path, *max(fitting, default=(None, "review"))[-2:]))
     ignored = [(None, "/", "block"), ("", "/", "block"), ("a", "x", "block"), ("a", "/", None)]
     urls = [(key, f"https://{host}{path}") for key, (host, path) in enumerate(pages)]
-    assert_rows(judged(spark, urls, rules + ignored, default="review", error_rate=0.1), expected)
+    assert_rows(judged(spark, urls, rules + ignored, default="review", **options), expected)
 
 
 def test_no_pages_or_no_rules(spark):
