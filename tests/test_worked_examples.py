@@ -11,12 +11,16 @@ from navloom.analytics.backtest import sip_backtest
 from navloom.analytics.cleaning import clean_tables
 from navloom.analytics.portfolio_risk import portfolio_var
 from navloom.analytics.reports import REPORTS
+from navloom.jobs import dashboard
 from navloom.sources.datasets import (
     AUM,
     BENCHMARKS,
+    CATEGORY_FLOWS,
+    FOLIOS,
     FUNDS,
     HOLDINGS,
     NAV,
+    PERFORMANCE,
     SIP_INDUSTRY,
     TRANSACTIONS,
     Tables,
@@ -44,6 +48,75 @@ def test_the_inflow_trend_keeps_repeats_and_gaps_in_text_order(spark):
     ]
 
 
+def test_headline_figures_count_equal_names_once_and_skip_nulls(spark):
+    listed = [("H", "Debt", "Gilt"), ("H", "Debt", "Liquid"), (None, "Equity", None)]
+    funds = frame(spark, "fund_house string, category string, sub_category string", listed)
+    supplied = [
+        {"expense_ratio_pct": 1.0, "sharpe_ratio": -1.0, "beta": 0.5, "return_5yr_pct": 12.0},
+        {"expense_ratio_pct": 2.0, "sharpe_ratio": 1.0, "return_5yr_pct": 12.0},
+        {"expense_ratio_pct": 0.0, "return_5yr_pct": 0.0},
+    ]
+    summary = charts.universe_summary(funds, frame(spark, PERFORMANCE.columns, supplied))
+    assert_rows(summary, [(3, 1, 2, 2, 1.0, 0.0, 0.5, None, 12.0, 0.0)])
+
+
+def test_the_dashboard_lists_folio_counts_by_month_with_repeats_and_gaps(spark):
+    rows = [("2024-01", 0.0), ("2023-12", None), (None, 3.0), ("2024-01", 0.0)]
+    tables = clean_tables(raw_tables(spark, {FOLIOS: rows}))
+    counts = rows_of(dashboard._industry_overview(tables)["folio_counts"]())
+    assert [row[:2] for row in counts] == [rows[2], rows[1], rows[0], rows[3]]
+
+
+def test_sip_growth_looks_back_exactly_twelve_months(spark):
+    columns = "state string, transaction_date date, transaction_type string, amount_inr double"
+    rows = [
+        ("Goa", date(2023, 1, 31), "SIP", 100.0),
+        ("Goa", date(2024, 1, 1), "SIP", 75.0),
+        ("Goa", date(2024, 1, 31), "SIP", 75.0),
+        ("Goa", date(2024, 1, 5), "Lumpsum", 900.0),
+        ("Goa", date(2024, 2, 1), "SIP", 10.0),
+        ("Goa", None, "SIP", 900.0),
+        (None, date(2023, 1, 9), "SIP", 40.0),
+        (None, date(2024, 1, 9), "SIP", 40.0),
+    ]
+    published = [("2024-01", 10.0), ("2024-01", 20.0), ("2024-01", None), ("2025-01", 5.0)]
+    industry = frame(spark, "month string, yoy_growth_pct double", published)
+    assert_rows(
+        flows.sip_growth_vs_industry(frame(spark, columns, rows), industry),
+        [
+            ("Goa", "2023-01", 100.0, None, None),
+            ("Goa", "2024-01", 150.0, 50.0, 15.0),
+            ("Goa", "2024-02", 10.0, None, None),
+            (None, "2023-01", 40.0, None, None),
+            (None, "2024-01", 40.0, 0.0, 15.0),
+        ],
+    )
+
+
+def test_category_flows_keep_the_months_of_either_side(spark):
+    listed = [("A", "Gilt"), ("B", "Gilt"), ("C", None)]
+    funds = frame(spark, "amfi_code string, sub_category string", listed)
+    # January's purchase and redemption cancel, and a switch moves no money.
+    rows = [
+        ("i", january(1), "A", "SIP", 1e7),
+        ("i", january(31), "B", "Redemption", 1e7),
+        ("i", january(32), "B", "Lumpsum", 5e6),
+        ("i", january(32), "B", "Switch-In", 9e7),
+        ("i", january(32), "C", "SIP", 9e7),
+        ("i", None, "A", "SIP", 9e7),
+    ]
+    published = [("2024-01", "Gilt", 2.0)] * 2 + [("2024-03", "Gilt", -1.0), ("2024-01", None, 9.0)]
+    industry = frame(spark, CATEGORY_FLOWS.columns, published)
+    assert_rows(
+        flows.category_flows_vs_industry(transactions(spark, rows), funds, industry),
+        [
+            ("2024-01", "Gilt", 0.0, 4.0),
+            ("2024-02", "Gilt", 0.5, None),
+            ("2024-03", "Gilt", None, -1.0),
+        ],
+    )
+
+
 def test_funds_move_between_quartiles(spark):
     year_ends = [date(2021, 12, 31), date(2022, 12, 30), date(2023, 12, 29)]
     # B and C tie in the second year, for a rank of 2.5 of 4. E has no peers to be ranked among.
