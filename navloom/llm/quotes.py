@@ -49,14 +49,13 @@ def parse_message(text: str) -> Message:
             lines = _trimmed(lines)
             if leads_deeper and lines and _ATTRIBUTION.search(lines[-1]):
                 lines = _trimmed(lines[:-1])
-        sentences = _SENTENCE_END.split(" ".join(lines))
+        # Sentences survive rewrapping, and lines survive trimming in the middle of a sentence.
+        parts = _normalised(_SENTENCE_END.split(" ".join(lines)) + lines)
         if depth:
-            # Sentences survive rewrapping. Lines are tried only where there is no other division.
-            quoted = _normalised(sentences if len(sentences) > 1 else sentences + lines)
-            quotations |= {Quotation(depth, _hash(each), len(each)) for each in quoted}
+            quotations |= {Quotation(depth, _hash(each), len(each)) for each in parts}
         else:
             own += lines
-            passages |= set(map(_hash, _normalised(sentences + lines)))
+            passages |= set(map(_hash, parts))
     return Message("\n".join(own), sorted(passages), sorted(quotations))
 
 

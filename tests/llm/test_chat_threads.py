@@ -62,6 +62,18 @@ def test_replies_follow_what_they_quote(spark):
     assert_rows(rendered, [("user: Hello.|assistant: Another thread.|",)])
 
 
+def test_a_quoted_line_that_spans_a_sentence_end_leads_to_its_message(spark):
+    # These turns are made up for the test. The quotation holds no complete sentence.
+    texts = [
+        "We upgraded last night and the\nimport job failed. It seems that the new\nreader is slow.",
+        "Unrelated.",
+        "> import job failed. It seems that the new\nWhich job?",
+    ]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    linked = link_replies(messages(spark, rows)).select("turn", "parent", "quotes_parent")
+    assert_rows(linked, [(0, None, False), (1, 0, False), (2, 0, True)])
+
+
 @pytest.mark.parametrize("block_messages", [4096, 7])
 def test_a_passage_said_often_leads_to_its_latest_earlier_message(spark, block_messages):
     rng = random.Random(15)
