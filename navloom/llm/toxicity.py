@@ -4,6 +4,9 @@ Each term has a weight and a short vector. The logit of a text is a bias, plus t
 distinct terms, plus the inner products of the vectors of all pairs of them. So two terms that are
 harmless apart, such as a slight and the name of a group, can be toxic together. The sum over pairs
 is half of the squared sum of the vectors less their squares, which takes linear time.
+
+The most telling terms have a slot of weight and vector each. All others are hashed into a fixed
+number of shared slots, the buckets, so every term takes part however large the vocabulary is.
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ _CERTAIN = 10.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that the model knows, and their weights in the same order."""
+    """The hashes of the terms with a slot of their own; their weights, and then the buckets'."""
 
     terms: np.ndarray
     weights: Weights
@@ -55,11 +58,12 @@ class ToxicityModel:
     def score(self, text: Column | str = "text") -> Column:
         """How likely the whole text is toxic, from 0 to 1.
 
-        Equal texts score alike. One that is null, empty or without known terms gets the bias.
+        Equal texts score alike. One that is null, empty or without words gets the bias.
         """
+        n_buckets = len(self.weights["linear"]) - len(self.terms)
 
         def kernel(texts: list[bytes]) -> pa.Array:
-            logits, _ = _forward(self.weights, *_known_terms(texts, self.terms))
+            logits, _ = _forward(self.weights, *_term_slots(texts, self.terms, n_buckets))
             return pa.array(sigmoid(logits.astype(np.float64)))
 
         return map_texts(kernel, text, "double")
@@ -72,6 +76,7 @@ def fit_toxicity(
     *,
     max_examples: int = 16_000,
     max_terms: int = 4096,
+    n_buckets: int = 4096,
     rank: int = 8,
     penalty: float = 0.3,
     steps: int = 300,
@@ -79,27 +84,33 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the :func:`labelled_sample` of at most ``max_examples`` whole texts.
 
-    Spark counts the sample's terms and picks ``max_terms`` of them, so an example arrives as at
-    most so many small numbers, however long it is. ``penalty`` pulls the weights and vectors of
-    terms to zero, so that a long harmless text does not add up to a toxic score. No weight is
-    negative, so that padding does not hide one. If the sample has one label only, every text gets
-    that label; if it is empty, no text is toxic.
+    Spark counts the sample's terms and picks ``max_terms`` of them for slots of their own. The
+    others share ``n_buckets`` further slots, so an example arrives as at most one small number for
+    each slot, however long it is. ``penalty`` pulls the weights and vectors to zero, so that a
+    long harmless text does not add up to a toxic score. No weight is negative, so that padding does
+    not hide one. If the sample has one label only, every text gets that label; if it is empty, no
+    text is toxic.
     """
+    if n_buckets < 1:
+        raise ValueError("n_buckets must be at least 1")
     with cached(labelled_sample(documents, labels, label, max_examples)) as sample:
         n_examples, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if n_toxic in (0, n_examples):
             bias = _CERTAIN if n_toxic else -_CERTAIN
-            return ToxicityModel(np.zeros(0, np.int64), _additive_weights(0, bias))
+            return ToxicityModel(np.zeros(0, np.int64), _additive_weights(n_buckets, bias))
         chosen = _telling_terms(sample, n_examples, n_toxic, max_terms).toArrow().sort_by("term")
         terms = chosen["term"].to_numpy()
-        known = map_texts(lambda texts: to_lists(*_known_terms(texts, terms)), "text", "array<int>")
-        examples = sample.select("example", "label", known.alias("known")).toArrow()
+        filled = map_texts(
+            lambda texts: to_lists(*_term_slots(texts, terms, n_buckets)), "text", "array<int>"
+        )
+        examples = sample.select("example", "label", filled.alias("slots")).toArrow()
 
     examples = examples.sort_by("example")
-    slots, bounds = from_lists(examples["known"])
+    slots, bounds = from_lists(examples["slots"])
     targets = examples["label"].to_numpy().astype(np.float32)
-    # A weight is the cheaper the more its term leans to toxic texts, as in the adaptive lasso.
-    prices = penalty / np.maximum(chosen["log_ratio"].to_numpy(), 0.3) ** 3
+    log_ratios = _log_ratios(slots, bounds, targets, len(terms) + n_buckets)
+    # A weight is the cheaper the more its slot leans to toxic texts, as in the adaptive lasso.
+    prices = penalty / np.maximum(log_ratios, 0.3) ** 3
     weights = _fit_weights(slots, bounds, targets, prices, penalty, rank, steps, seed)
     return ToxicityModel(terms, weights)
 
@@ -121,11 +132,14 @@ def _distinct_terms(texts: list[bytes]) -> pa.Array:
     return pa.array(map(sorted_distinct, np.split(hashes, bounds[1:-1])), pa.list_(pa.int64()))
 
 
-def _known_terms(texts: list[bytes], terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``terms`` of each text's distinct terms, and their bounds by text."""
+def _term_slots(
+    texts: list[bytes], terms: np.ndarray, n_buckets: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct slots, places in ``terms`` or buckets after them, and their bounds."""
     hashes, bounds = _hashed_terms(texts)
-    slots = pc.index_in(hashes, value_set=pa.array(terms)).fill_null(-1).to_numpy()
-    found = sorted_distinct((owners_of(bounds) << 32 | slots)[slots >= 0])
+    places = pc.index_in(hashes, value_set=pa.array(terms)).fill_null(-1).to_numpy()
+    slots = np.where(places >= 0, places, len(terms) + hashes % n_buckets)
+    found = sorted_distinct(owners_of(bounds) << 32 | slots)
     return found.astype(np.int32), np.searchsorted(found >> 32, np.arange(len(bounds)))
 
 
@@ -136,12 +150,21 @@ def _telling_terms(sample: DataFrame, n_examples: int, n_toxic: int, limit: int)
     counts = counts.agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic")).where("n > 1")
 
     n, toxic, share = F.col("n"), F.col("n_toxic"), n_toxic / n_examples
-    log_ratio = F.log((toxic / share + _PRIOR_COUNT) / ((n - toxic) / (1 - share) + _PRIOR_COUNT))
     chi_square = (toxic - n * share) ** 2 / (n * share * (1 - share))
     # A term of a tenth of the texts ranks with one that is significant at one in a thousand.
     merit = chi_square + 100 * n / n_examples
-    best = counts.orderBy(merit.desc(), "term").limit(limit)
-    return best.select("term", log_ratio.alias("log_ratio"))
+    return counts.orderBy(merit.desc(), "term").limit(limit).select("term")
+
+
+def _log_ratios(
+    slots: np.ndarray, bounds: np.ndarray, targets: np.ndarray, n_slots: int
+) -> np.ndarray:
+    """How much commoner each slot is in toxic examples than in the others, as a logarithm."""
+    is_toxic = targets == 1
+    in_toxic, share = np.repeat(is_toxic, np.diff(bounds)), is_toxic.mean()
+    toxic = np.bincount(slots[in_toxic], minlength=n_slots) / share
+    harmless = np.bincount(slots[~in_toxic], minlength=n_slots) / (1 - share)
+    return np.log((toxic + _PRIOR_COUNT) / (harmless + _PRIOR_COUNT))
 
 
 def _fit_weights(
