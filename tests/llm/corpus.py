@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Iterable
 
@@ -15,9 +16,12 @@ SYLLABLES = "ba be ché da do fu gä hi jo ka le mi no pu ra se ti vo wu zy".spl
 # Names that the operators give their own columns.
 CLASHING = (
     "block group kept key label levels n n_shingles host parent pool position root row rule score "
-    "shard size slot start thread value verdict _spread"
+    "shard size slot start thread value verdict _spread code coded document dropped line lines "
+    "place vector"
 ).split()
 
+UNUSABLE_VECTORS = [None, [None, 1.0], [math.nan, 1.0], [1.0, -math.inf]]
+
 
 def prose(rng: random.Random, n_words: int) -> str:
     """Lines of made-up sentences."""
@@ -50,3 +54,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def labels(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id and label."""
     return with_clashing_columns(frame(spark, f"doc_id bigint, {name} int", rows))
+
+
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of id and vector. A row's label is the rest of its id after division by 3, or null."""
+    table = spark.createDataFrame(list(rows), "vec_id long, embedding array<double>")
+    return with_clashing_columns(table).withColumn("label", F.expr("nullif(pmod(vec_id, 3), 0)"))
