@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navloom.llm.bit_sliced_search import search_top_k
 from navloom.llm.byte_bpe import ByteBpe
 from navloom.llm.chat_threads import build_conversations, render_chat
+from navloom.llm.line_dedup import drop_common_lines
 from navloom.llm.near_duplicates import find_near_duplicates
 from navloom.llm.packing import pack_documents
 from navloom.llm.quality_classifier import QualityModel, fit_quality
@@ -17,7 +20,12 @@ from navloom.llm.texts import use_small_batches
 from navloom.llm.toxicity import ToxicityModel, fit_toxicity
 from navloom.llm.training import DECISION_SCORE
 from navloom.llm.url_filter import ALLOW, BLOCK, judge_urls
+from navloom.llm.vector_codes import fit_codebooks
+from navloom.llm.vectors import greatest_length, is_usable, levels, padded
+from navloom.llm.whitening import Whitening, fit_whitening
 from navloom.llm.word_cache import vocabulary_path
+from navloom.operators.joins import lookup
+from navloom.scratch import materialize
 from navloom.sources.parquet import table_path
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -35,6 +43,9 @@ URL_RULES = (
 QUALITY_HELD_OUT = (3, 1)
 TOXICITY_HELD_OUT = (5, 0)
 
+# Embeddings are whitened as integers: a component times the scale, rounded down, plus the offset.
+WHITENING_SCALE, WHITENING_OFFSET = 64, 1_000_000
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named Parquet table of the folder."""
@@ -136,6 +147,55 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses as common to ten or more, and a digest of the rest."""
+    remaining = drop_common_lines(read(spark, data_dir, "documents"), min_documents=10)
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return remaining.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 32 leading whitened components, and figures to audit the fit by.
+
+    ``deviation`` is n squared times the squared distance from the mean, or null beyond 64 bits.
+    """
+    usable = read(spark, data_dir, "embeddings").where(is_usable("embedding"))
+    scaled = padded(levels("embedding", WHITENING_SCALE), greatest_length(usable, "embedding"))
+    shifted = F.transform(scaled, lambda level: level + WHITENING_OFFSET)
+    vectors = usable.select("vec_id", shifted.alias("embedding"))
+    whitening = fit_whitening(vectors, n_components=32)
+
+    whitened = vectors.select("vec_id", _deviation(whitening), whitening.apply().alias("vector"))
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return whitened.select("*", F.posexplode("vector").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of 16 bytes and its error, its label's error, and a codebook digest."""
+    vectors = read(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors, scale=256, n_parts=16, n_entries=64, n_rounds=2)
+    # Inside a struct, a null label equals itself in the join.
+    columns = "vec_id", F.struct("label").alias("label"), codebooks.encode().alias("coded")
+    coded = materialize(vectors.where(is_usable("embedding")).select(*columns))
+    by_label = materialize(coded.groupBy("label").agg(F.sum("coded.error").alias("label_error")))
+    listed = ",".join(map(str, codebooks.entries.flat))
+    return lookup(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("coded.code")).alias("code"),
+        "coded.error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def transcripts(messages: DataFrame) -> DataFrame:
     """The conversations in these messages, each with its turn numbers and its rendered text."""
     conversations = build_conversations(messages)
@@ -151,6 +211,14 @@ def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def _deviation(whitening: Whitening) -> Column:
+    sums = F.lit(whitening.sums.tolist()).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: x * whitening.n - total)
+    zero = F.lit(0).cast("long")
+    squares = F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return squares.alias("deviation")
+
+
 def _in_fold(n_folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(False))
 

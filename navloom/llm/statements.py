@@ -1,4 +1,4 @@
-"""Plain SQL statements of what four of the named queries return, which the tests hold them to.
+"""Plain SQL statements of what six of the named queries return, which the tests hold them to.
 
 They are written for DuckDB over the same tables, by brute force and not for scale.
 """
@@ -120,3 +120,75 @@ components AS (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY d
 SELECT doc_id, coalesce(n, 0) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM documents JOIN components USING (doc_id) LEFT JOIN sizes USING (doc_id)
 """
+
+DEDUPLICATED_LINES = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS doc_no, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS lines
+    FROM documents
+),
+placed AS (
+    SELECT doc_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split
+),
+keyed AS (
+    SELECT *,
+           translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM placed
+),
+judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS goes FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), ''))
+           AS kept_sha256
+FROM judged
+GROUP BY doc_no, doc_id
+"""
+
+_ASSIGNED = """
+assigned{0} AS MATERIALIZED (
+    SELECT row_no, vec_id, label, part, entry, point,
+           list_sum([(point[i] - centre[i]) * (point[i] - centre[i])
+                     FOR i IN range(1, len(point) + 1)]) AS distance
+    FROM parts JOIN codebooks{0} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY row_no, part ORDER BY distance, entry) = 1
+),"""
+
+_MOVED = """
+means{0} AS (
+    SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+    FROM (SELECT *, unnest(point) AS x, generate_subscripts(point, 1) AS place FROM assigned{0})
+    GROUP BY ALL
+),
+codebooks{1} AS MATERIALIZED (
+    SELECT part, entry, coalesce(list(mean ORDER BY place) FILTER (place > 0), centre) AS centre
+    FROM codebooks{0} LEFT JOIN means{0} USING (part, entry)
+    GROUP BY part, entry, codebooks{0}.centre
+),"""
+
+VECTOR_CODES = f"""
+WITH scaled AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY vec_id) - 1 AS row_no, vec_id, label,
+           [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector,
+           len(embedding) // 16 AS width
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+),
+parts AS MATERIALIZED (
+    SELECT row_no, vec_id, label, part, vector[part * width + 1 : (part + 1) * width] AS point
+    FROM scaled, range(16) AS positions(part)
+),
+codebooks0 AS (SELECT part, row_no AS entry, point AS centre FROM parts WHERE row_no < 64),
+{"".join((_ASSIGNED + _MOVED).format(done, done + 1) for done in range(2))}
+{_ASSIGNED.format(2)}
+digest AS (
+    SELECT sha256(array_to_string(flatten(list(centre ORDER BY part, entry)), ',')) FROM codebooks2
+)
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+       sum(distance)::BIGINT AS error,
+       (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (FROM digest) AS codebooks_sha256
+FROM assigned2
+GROUP BY row_no, vec_id, label
+"""
