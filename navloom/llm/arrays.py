@@ -59,7 +59,7 @@ def is_repeated(keys: np.ndarray, *, count_first: bool) -> np.ndarray:
     return flags
 
 
-def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The segments as an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navloom.llm.arrays import (
@@ -27,7 +27,7 @@ from navloom.llm.arrays import (
     to_lists,
 )
 from navloom.llm.texts import Texts, in_repeated_window, map_texts, salted
-from navloom.llm.training import Weights, descend, labelled_sample, sigmoid
+from navloom.llm.training import Weights, descend, labelled_sample, sigmoid, within_budget
 from navloom.scratch import cached
 
 PASSAGE_WORDS = 64
@@ -115,8 +115,9 @@ def fit_quality(
     """
     with cached(labelled_sample(documents, labels, label, max_examples)) as sample:
         described = map_texts(_flat_features, "text", "array<float>").alias("features")
-        examples = _within_budget(sample, max_passages).select("example", "label", described)
-        examples = examples.toArrow().sort_by("example")
+        n_passages = F.ceil(F.regexp_count("text", F.lit(r"\S+")) / PASSAGE_WORDS)
+        examples = within_budget(sample, n_passages, max_passages)
+        examples = examples.select("example", "label", described).toArrow().sort_by("example")
 
     targets = examples["label"].to_numpy().astype(np.float32)
     start = _initial_weights(width, seed)
@@ -139,16 +140,6 @@ def fit_quality(
     return QualityModel(centre, fitted)
 
 
-def _within_budget(sample: DataFrame, max_passages: int) -> DataFrame:
-    """The first examples with words whose passages fit the budget. The sample is bounded."""
-    n_passages = F.ceil(F.regexp_count("text", F.lit(r"\S+")) / PASSAGE_WORDS)
-    sizes = sample.select("example", n_passages.alias("n"))
-    sizes = sizes.where(F.col("n").between(1, max_passages))
-    so_far = F.sum("n").over(Window.orderBy("example"))
-    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_passages)
-    return sample.join(F.broadcast(fitting), "example", "left_semi")
-
-
 def _passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A row of features for each passage, and the rows' bounds by text.
 

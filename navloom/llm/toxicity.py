@@ -1,9 +1,12 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, 2010).
 
-Each term has a weight and a short vector. The logit of a text is a bias, plus the weights of its
-distinct terms, plus the inner products of the vectors of all pairs of them. So two terms that are
-harmless apart, such as a slight and the name of a group, can be toxic together. The sum over pairs
-is half of the squared sum of the vectors less their squares, which takes linear time.
+Each term has a weight and a short vector. The logit of a window of words is a bias, plus the
+weights of its distinct terms, plus the inner products of the vectors of all pairs of them. So two
+terms that are harmless apart, such as a slight and the name of a group, can be toxic together. The
+sum over pairs is half of the squared sum of the vectors less their squares, in linear time.
+
+Overlapping windows cover the whole text, which is as toxic as its worst window, in the fit as in
+scoring. So faint signs do not add up over a long text, and harmless words do not dilute a slight.
 
 The most telling terms have a slot of weight and vector each. All others are hashed into a fixed
 number of shared slots, the buckets, so every term takes part however large the vocabulary is.
@@ -14,6 +17,7 @@ from __future__ import annotations
 import re
 import string
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +26,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navloom.llm.arrays import (
+    bounds_of,
     from_lists,
     owners_of,
+    ranges,
     segment_sums,
     sorted_distinct,
     take_segments,
     to_lists,
 )
 from navloom.llm.texts import Texts, byte_class, map_texts
-from navloom.llm.training import Weights, descend, labelled_sample, sigmoid
+from navloom.llm.training import Weights, descend, labelled_sample, sigmoid, within_budget
 from navloom.scratch import cached
 
 # The first so many bytes of a word are terms too, so that what is learnt carries over to its forms.
 STEM_BYTES = (4, 6)
 
+# Neighbouring windows share at least so many words, so that nearby terms always meet in one.
+WINDOW_WORDS, OVERLAP_WORDS = 256, 64
+
 _TERM_BYTES = byte_class([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
 
 # Spaces and punctuation beyond ASCII: those of Latin-1, the general block and the CJK block.
@@ -48,6 +57,20 @@ _PRIOR_COUNT = 16
 _CERTAIN = 10.0
 
 
+class _Windows(NamedTuple):
+    """The distinct slots of windows, their bounds by window, and the windows' bounds by text."""
+
+    slots: np.ndarray
+    bounds: np.ndarray
+    text_bounds: np.ndarray
+
+    def of_texts(self, chosen: np.ndarray) -> _Windows:
+        """The windows of the chosen texts."""
+        counts = self.text_bounds[chosen + 1] - self.text_bounds[chosen]
+        windows = ranges(self.text_bounds[chosen], counts)
+        return _Windows(*take_segments(self.slots, self.bounds, windows), bounds_of(counts))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The hashes of the terms with a slot of their own; their weights, and then the buckets'."""
@@ -56,14 +79,14 @@ class ToxicityModel:
     weights: Weights
 
     def score(self, text: Column | str = "text") -> Column:
-        """How likely the whole text is toxic, from 0 to 1.
+        """How likely the whole text is toxic, from 0 to 1, which is the score of its worst window.
 
         Equal texts score alike. One that is null, empty or without words gets the bias.
         """
         n_buckets = len(self.weights["linear"]) - len(self.terms)
 
         def kernel(texts: list[bytes]) -> pa.Array:
-            logits, _ = _forward(self.weights, *_term_slots(texts, self.terms, n_buckets))
+            _, logits = _worst_windows(self.weights, _windows(texts, self.terms, n_buckets))
             return pa.array(sigmoid(logits.astype(np.float64)))
 
         return map_texts(kernel, text, "double")
@@ -75,6 +98,7 @@ def fit_toxicity(
     label: str = "toxic",
     *,
     max_examples: int = 16_000,
+    max_bytes: int = 32 * 2**20,
     max_terms: int = 4096,
     n_buckets: int = 4096,
     rank: int = 8,
@@ -84,35 +108,37 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the :func:`labelled_sample` of at most ``max_examples`` whole texts.
 
-    Spark counts the sample's terms and picks ``max_terms`` of them for slots of their own. The
-    others share ``n_buckets`` further slots, so an example arrives as at most one small number for
-    each slot, however long it is. ``penalty`` pulls the weights and vectors to zero, so that a
-    long harmless text does not add up to a toxic score. No weight is negative, so that padding does
-    not hide one. If the sample has one label only, every text gets that label; if it is empty, no
-    text is toxic.
+    Of those it takes as many as have ``max_bytes`` together, half for either label, which bounds
+    the memory of the fit. Spark counts their terms and picks ``max_terms`` for slots of their own;
+    the others share ``n_buckets`` further slots. ``penalty`` pulls the weights and vectors to zero.
+    No weight is negative, so that padding does not hide a slight. If the sample has one label only,
+    every text gets that label; if it is empty, no text is toxic.
     """
     if n_buckets < 1:
         raise ValueError("n_buckets must be at least 1")
-    with cached(labelled_sample(documents, labels, label, max_examples)) as sample:
+    with cached(labelled_sample(documents, labels, label, max_examples)) as drawn:
+        sample = within_budget(drawn, F.octet_length("text") + 1, max_bytes // 2, "label")
         n_examples, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if n_toxic in (0, n_examples):
             bias = _CERTAIN if n_toxic else -_CERTAIN
             return ToxicityModel(np.zeros(0, np.int64), _additive_weights(n_buckets, bias))
         chosen = _telling_terms(sample, n_examples, n_toxic, max_terms).toArrow().sort_by("term")
         terms = chosen["term"].to_numpy()
-        filled = map_texts(
-            lambda texts: to_lists(*_term_slots(texts, terms, n_buckets)), "text", "array<int>"
-        )
-        examples = sample.select("example", "label", filled.alias("slots")).toArrow()
 
-    examples = examples.sort_by("example")
-    slots, bounds = from_lists(examples["slots"])
+        def kernel(texts: list[bytes]) -> pa.Array:
+            slots, bounds, text_bounds = _windows(texts, terms, n_buckets)
+            return to_lists(to_lists(slots, bounds), text_bounds)
+
+        cut = map_texts(kernel, "text", "array<array<int>>").alias("windows")
+        examples = sample.select("example", "label", cut).toArrow().sort_by("example")
+
+    lists = examples["windows"].combine_chunks()
+    windows = _Windows(*from_lists(lists.flatten()), bounds_of(lists.value_lengths().to_numpy()))
     targets = examples["label"].to_numpy().astype(np.float32)
-    log_ratios = _log_ratios(slots, bounds, targets, len(terms) + n_buckets)
+    log_ratios = _log_ratios(windows, targets, len(terms) + n_buckets)
     # A weight is the cheaper the more its slot leans to toxic texts, as in the adaptive lasso.
     prices = penalty / np.maximum(log_ratios, 0.3) ** 3
-    weights = _fit_weights(slots, bounds, targets, prices, penalty, rank, steps, seed)
-    return ToxicityModel(terms, weights)
+    return ToxicityModel(terms, _fit_weights(windows, targets, prices, penalty, rank, steps, seed))
 
 
 def _hashed_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -132,15 +158,26 @@ def _distinct_terms(texts: list[bytes]) -> pa.Array:
     return pa.array(map(sorted_distinct, np.split(hashes, bounds[1:-1])), pa.list_(pa.int64()))
 
 
-def _term_slots(
-    texts: list[bytes], terms: np.ndarray, n_buckets: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct slots, places in ``terms`` or buckets after them, and their bounds."""
+def _windows(texts: list[bytes], terms: np.ndarray, n_buckets: int) -> _Windows:
+    """At least one window for each text, the last of which ends with it.
+
+    A slot is a place in ``terms`` or a bucket after them.
+    """
     hashes, bounds = _hashed_terms(texts)
     places = pc.index_in(hashes, value_set=pa.array(terms)).fill_null(-1).to_numpy()
     slots = np.where(places >= 0, places, len(terms) + hashes % n_buckets)
-    found = sorted_distinct(owners_of(bounds) << 32 | slots)
-    return found.astype(np.int32), np.searchsorted(found >> 32, np.arange(len(bounds)))
+
+    per_word = 1 + len(STEM_BYTES)
+    stride = per_word * (WINDOW_WORDS - OVERLAP_WORDS)
+    widths = np.minimum(np.diff(bounds), per_word * WINDOW_WORDS)
+    last_starts = np.diff(bounds) - widths
+    text_bounds = bounds_of(-(-last_starts // stride) + 1)
+    text = owners_of(text_bounds)
+    starts = bounds[text] + np.minimum(stride * ranges(0, np.diff(text_bounds)), last_starts[text])
+    window = owners_of(bounds_of(widths[text]))
+    found = sorted_distinct(window << 32 | slots[ranges(starts, widths[text])])
+    window_bounds = np.searchsorted(found >> 32, np.arange(len(text) + 1))
+    return _Windows(found.astype(np.int32), window_bounds, text_bounds)
 
 
 def _telling_terms(sample: DataFrame, n_examples: int, n_toxic: int, limit: int) -> DataFrame:
@@ -156,20 +193,17 @@ def _telling_terms(sample: DataFrame, n_examples: int, n_toxic: int, limit: int)
     return counts.orderBy(merit.desc(), "term").limit(limit).select("term")
 
 
-def _log_ratios(
-    slots: np.ndarray, bounds: np.ndarray, targets: np.ndarray, n_slots: int
-) -> np.ndarray:
+def _log_ratios(windows: _Windows, targets: np.ndarray, n_slots: int) -> np.ndarray:
     """How much commoner each slot is in toxic examples than in the others, as a logarithm."""
-    is_toxic = targets == 1
-    in_toxic, share = np.repeat(is_toxic, np.diff(bounds)), is_toxic.mean()
-    toxic = np.bincount(slots[in_toxic], minlength=n_slots) / share
-    harmless = np.bincount(slots[~in_toxic], minlength=n_slots) / (1 - share)
-    return np.log((toxic + _PRIOR_COUNT) / (harmless + _PRIOR_COUNT))
+    counts, share = np.zeros((2, n_slots)), targets.mean()
+    by_text = np.split(windows.slots, windows.bounds[windows.text_bounds[1:-1]])
+    for target, slots in zip(targets, by_text, strict=True):
+        counts[int(target), sorted_distinct(slots)] += 1
+    return np.log((counts[1] / share + _PRIOR_COUNT) / (counts[0] / (1 - share) + _PRIOR_COUNT))
 
 
 def _fit_weights(
-    slots: np.ndarray,
-    bounds: np.ndarray,
+    windows: _Windows,
     targets: np.ndarray,
     weight_prices: np.ndarray,
     vector_price: float,
@@ -181,7 +215,9 @@ def _fit_weights(
     n_examples, n_terms = len(targets), len(weight_prices)
 
     def gradients(weights: Weights, batch: np.ndarray) -> Weights:
-        slopes = _loss_gradients(weights, *take_segments(slots, bounds, batch), targets[batch])
+        chosen = windows.of_texts(batch)
+        worst = take_segments(chosen.slots, chosen.bounds, _worst_windows(weights, chosen)[0])
+        slopes = _loss_gradients(weights, *worst, targets[batch])
         slopes["linear"] += weight_prices / n_examples * (0.5 + weights["linear"])
         lengths = np.linalg.norm(weights["vectors"], axis=1, keepdims=True)
         slopes["vectors"] += vector_price / n_examples**0.5 * weights["vectors"] / (lengths + 0.1)
@@ -199,13 +235,20 @@ def _additive_weights(n_terms: int, bias: float) -> Weights:
     return {"bias": np.array([bias]), "linear": linear, "vectors": vectors}
 
 
+def _worst_windows(weights: Weights, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The window of each text that has the greatest logit, and that logit."""
+    logits, _ = _forward(weights, windows.slots, windows.bounds)
+    worst = np.lexsort((logits, owners_of(windows.text_bounds)))[windows.text_bounds[1:] - 1]
+    return worst, logits[worst]
+
+
 def _forward(
     weights: Weights, slots: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The logit of each text, and the sum of its terms' vectors."""
+    """The logit of each window, and the sum of its terms' vectors."""
     vectors = weights["vectors"]
     alone = weights["linear"] - (vectors**2).sum(axis=1) / 2
-    totals = segment_sums(vectors[slots], bounds)
+    totals = segment_sums(vectors.take(slots, axis=0), bounds)
     logits = weights["bias"] + segment_sums(alone[slots], bounds) + (totals**2).sum(axis=1) / 2
     return logits, totals
 
