@@ -5,29 +5,42 @@
 2. The retained values make inverted lists. Linked sketches share so many values that they meet in
    one of their shortest lists, so a text joins only those; most texts join none. Lists with the
    same first text are merged into a group, so that a family meets a few times and not k times.
-3. A group is dealt into bounded blocks, each with copies of its first text and of its most typical
-   one, the anchor. In a block, overlaps and the union sketch's estimate select pairs, and full sets
-   confirm them. Only a spanning forest leaves the task, never the pairs.
-4. The links so far make families. What lies outside the family of a large group's anchor is
-   compared across blocks, in bounded tiles, unless a count of the shingles that only its own family
-   has proves that it can have no link with another.
-
-The work is linear for copies, for families around common texts, also if these resemble each other,
-and for shared boilerplate. Step 4 is quadratic only in the texts of one group that other families
-cover nearly whole, yet that are not linked with the anchor.
+3. A crowd, which is a group too large for one block, is dealt into blocks that each get copies of
+   its first text and of its most typical one, the anchor. The links in the blocks make families,
+   and a count of the shingles that only its own family has clears most texts of any other link.
+4. The rest of each crowd, and all other groups, are screened without their texts. Overlaps of the
+   sketches select pairs, and a bitmap of a few bits a shingle bounds their similarity exactly.
+5. Only the texts of suspects are fetched, into bounded tiles. There the union sketch's estimate
+   filters pairs, and full sets confirm them. A spanning forest leaves the task, never the pairs.
+
+So a text moves once for each of its few crowds, and otherwise only towards one that it all but
+matches. The work is linear for copies, for families around common texts and for boilerplate beside
+words of a text's own. Pages made wholly of shared parts still cost a screening of all pairs in
+their crowds, in tiles of thousands of sketches.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navloom.llm.shingles import LinkRule, connect, sets_of_column, shingle_sets
+from navloom.llm.arrays import from_lists
+from navloom.llm.shingles import (
+    LinkRule,
+    Outlines,
+    connect,
+    parities_of,
+    sets_of_column,
+    shingle_sets,
+    suspects,
+)
 from navloom.llm.texts import map_texts, utf8
+from navloom.operators.frames import union_all
 from navloom.operators.graph import connected_components
 from navloom.operators.joins import lookup
 from navloom.scratch import materialize
@@ -42,6 +55,9 @@ _SHINGLES_PER_PLACE = 2048
 # and the comparisons within a block grow with the square of its size.
 _FINER_BLOCKS = 4
 
+# Sketches are small, so a task screens the pairs of two shelves of so many blocks each.
+_BLOCKS_PER_SHELF = 32
+
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -70,13 +86,13 @@ def find_near_duplicates(
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
     members = materialize(_group_members(linkable, rule, block_size))
-    wanted = _join_ids(texts, members, "left_semi", max_broadcast).distinct()
-    wanted = wanted.select("doc_id", utf8("text").alias("text"))
-    families = _families(materialize(lookup(members, wanted, ["doc_id"])), rule, block_size)
+    outlines = linkable.select("doc_id", "n_shingles", "sketch", "parities")
+    encoded = texts.withColumn("text", utf8("text"))
+    families = _families(members, encoded, outlines, rule, block_size, max_broadcast)
 
     firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     classes = lookup(firsts, families, ["node"], "left")
-    labelled = lookup(sketches.drop("sketch"), classes, ["fingerprint"], "left")
+    labelled = lookup(sketches.drop("sketch", "parities"), classes, ["fingerprint"], "left")
     doc_id = F.col("doc_id")
     component = F.when(doc_id.isNotNull(), F.coalesce("smallest", "node", doc_id))
     kept = doc_id.eqNullSafe(component).alias("kept")
@@ -112,10 +128,11 @@ def _sketch(texts: DataFrame, rule: LinkRule) -> DataFrame:
             "n_shingles": [len(each) for each in sets],
             "fingerprint": [hashlib.blake2b(each, digest_size=16).digest() for each in sets],
             "sketch": [each[: rule.sketch_size] for each in sets],
+            "parities": [parities_of(each) for each in sets],
         }
         return pa.record_batch(fields).to_struct_array()
 
-    fields = "struct<n_shingles: long, fingerprint: binary, sketch: array<long>>"
+    fields = "n_shingles long, fingerprint binary, sketch array<long>, parities array<long>"
     sketched = texts.select("doc_id", map_texts(kernel, "text", fields).alias("set"))
     return sketched.select("doc_id", "set.*")
 
@@ -163,24 +180,36 @@ def _group_members(sketches: DataFrame, rule: LinkRule, block_size: int) -> Data
     return grouped.drop("n_members")
 
 
-def _families(members: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
+def _families(
+    members: DataFrame,
+    texts: DataFrame,
+    outlines: DataFrame,
+    rule: LinkRule,
+    block_size: int,
+    max_broadcast: int,
+) -> DataFrame:
     """For each ``node`` with a link, the ``smallest`` id that a chain of links reaches."""
-    in_blocks = materialize(_link_within_blocks(members, rule))
-    families = _smallest_reachable(in_blocks.select("doc_id", "root"))
-    spread = in_blocks.where(F.col("beyond_anchor").isNotNull())
-    if spread.where(F.col("root") != F.col("anchor")).isEmpty():
-        return families
 
-    families = materialize(families)
-    spread = _as_family(_as_family(spread, "root", families), "anchor", families)
-    spread = materialize(spread.withColumn("gathered", F.col("root") == F.col("anchor")))
-    undecided = materialize(_may_link(spread, rule))
-    if undecided.where(~F.col("gathered")).isEmpty():
-        return families
+    def fetch(source: DataFrame, stored: DataFrame) -> DataFrame:
+        wanted = _join_ids(source, stored, "left_semi", max_broadcast).distinct()
+        return lookup(stored, wanted, [name for name in source.columns if name in stored.columns])
+
+    crowds = members.where(F.col("n_blocks") > 1)
+    alone = F.col("doc_id").alias("root"), F.lit(False).alias("gathered")
+    undecided = members.where(F.col("n_blocks") == 1)
+    undecided, edges = undecided.select("group", "doc_id", "n_shingles", *alone), []
+    if not crowds.isEmpty():
+        in_blocks = materialize(_link_within_blocks(materialize(fetch(texts, crowds)), rule))
+        families = materialize(_smallest_reachable(in_blocks.select("doc_id", "root")))
+        dealt = in_blocks.where(F.col("beyond_anchor").isNotNull())
+        dealt = _as_family(_as_family(dealt, "root", families), "anchor", families)
+        dealt = materialize(dealt.withColumn("gathered", F.col("root") == F.col("anchor")))
+        undecided = _as_family(undecided, "root", families).unionByName(_may_link(dealt, rule))
+        undecided, edges = materialize(undecided), [families]
 
-    texts = members.where(F.col("n_blocks") > 1).select("group", "doc_id", "text")
-    across = materialize(_link_across_blocks(undecided, texts, rule, block_size))
-    return families if across.isEmpty() else _smallest_reachable(across.union(families))
+    suspected = materialize(_screen(fetch(outlines, undecided), undecided, rule, block_size))
+    edges.append(materialize(_link_in_tiles(fetch(texts, suspected), rule)))
+    return _smallest_reachable(union_all(each.toDF("doc_id", "root") for each in edges))
 
 
 def _as_family(rows: DataFrame, column: str, families: DataFrame) -> DataFrame:
@@ -192,8 +221,8 @@ def _as_family(rows: DataFrame, column: str, families: DataFrame) -> DataFrame:
 def _link_within_blocks(members: DataFrame, rule: LinkRule) -> DataFrame:
     """Each member's ``root`` in its block, which is the ``anchor`` if links lead there.
 
-    In a group of several blocks, ``beyond_anchor`` has the member's shingles that the anchor lacks.
-    There the first text visits every block too, since its family has no group to itself.
+    In a member's own block, ``beyond_anchor`` has those of its shingles that the anchor lacks.
+    A crowd's first text visits every block too, since its family has no group to itself.
     """
 
     def link_block(block: pa.Table) -> pa.Table:
@@ -203,9 +232,8 @@ def _link_within_blocks(members: DataFrame, rule: LinkRule) -> DataFrame:
         roots = connect(sets, ids, rule)
         roots[roots == roots[0]] = ids[0]
         beyond = [None] * len(sets)
-        if block["n_blocks"][0].as_py() > 1:
-            for member in np.flatnonzero(block["is_dealt"].to_numpy()):
-                beyond[member] = np.setdiff1d(sets[member], sets[0], assume_unique=True)
+        for member in np.flatnonzero(block["is_dealt"].to_numpy()):
+            beyond[member] = np.setdiff1d(sets[member], sets[0], assume_unique=True)
         return pa.table(
             {
                 "group": block["group"],
@@ -221,7 +249,7 @@ def _link_within_blocks(members: DataFrame, rule: LinkRule) -> DataFrame:
     members = members.select("group", "doc_id", "n_blocks", "is_anchor", "text")
     dealt = members.where(~F.col("is_anchor")).withColumn("block", _block_among("n_blocks"))
     blocks = dealt.select("group", "block").distinct()
-    visits = F.col("is_anchor") | ((F.col("doc_id") == F.col("group")) & (F.col("n_blocks") > 1))
+    visits = F.col("is_anchor") | (F.col("doc_id") == F.col("group"))
     copies = lookup(blocks, members.where(visits), ["group"]).withColumn("is_dealt", F.lit(False))
     filled = dealt.withColumn("is_dealt", F.lit(True)).unionByName(copies)
     schema = (
@@ -250,30 +278,65 @@ def _may_link(members: DataFrame, rule: LinkRule) -> DataFrame:
     return possible.select("group", "doc_id", "n_shingles", "root", "gathered")
 
 
-def _link_across_blocks(
-    members: DataFrame, texts: DataFrame, rule: LinkRule, block_size: int
-) -> DataFrame:
-    """Edges between roots, from tiles that pair each block of loose members with every block."""
+def _screen(outlined: DataFrame, members: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
+    """The members that have a suspected partner, once for each tile of two blocks where they do.
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        before = tile["root"].to_numpy()
-        after = connect(sets_of_column(tile["text"], rule.shingle_words), before, rule)
-        moves = np.unique(np.stack([before, after])[:, before != after], axis=1)
-        return pa.table({"doc_id": moves[0], "root": moves[1]})
+    The loose members of a group fill its first blocks, and meet all others. Those ``gathered`` in
+    the anchor's family start a new shelf, as they need not meet each other.
+    """
+
+    def screen_shelves(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        group, *shelves = (each.as_py() for each in key)
+        numbers = rows["block"].to_numpy()
+        blocks = {number: rows.filter(numbers == number) for number in np.unique(numbers)}
+        outlines = {number: _outlines(block) for number, block in blocks.items()}
+        found = set()
+        for tile in combinations_with_replacement(blocks, 2):
+            if [number // _BLOCKS_PER_SHELF for number in tile] == shelves:
+                for number, places in zip(tile, suspects(*map(outlines.get, tile), rule)):
+                    ids = blocks[number]["doc_id"].to_numpy()[places]
+                    found.update((group, *tile, doc_id) for doc_id in ids)
+        columns = np.array(list(found), np.int64).reshape(-1, 4).T
+        return pa.table(list(columns), names=["group", "low", "high", "doc_id"])
 
     gathered, n_loose, n_gathered = F.col("gathered"), F.col("n_loose"), F.col("n_gathered")
     counts = members.groupBy("group").agg(
         _n_blocks(block_size, ~gathered).alias("n_loose"),
         _n_blocks(block_size, gathered).alias("n_gathered"),
+        (F.min("root") < F.max("root")).alias("is_mixed"),
     )
-    counted = lookup(members, counts.where(n_loose > 0), ["group"])
-    block = F.when(gathered, n_loose + _block_among(n_gathered)).otherwise(_block_among(n_loose))
-    n_partners = F.when(gathered, n_loose).otherwise(n_loose + n_gathered)
-    partner = F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
-    paired = lookup(counted, texts, ["group", "doc_id"]).select("*", partner)
-    ends = F.least(block, "partner").alias("low"), F.greatest(block, "partner").alias("high")
-    tiles = paired.select("group", *ends, "doc_id", "root", "text").groupBy("group", "low", "high")
+    loose_shelves, other_shelves = (F.ceil(n / _BLOCKS_PER_SHELF) for n in (n_loose, n_gathered))
+    later_block = loose_shelves * _BLOCKS_PER_SHELF + _block_among(n_gathered)
+    block = F.when(gathered, later_block).otherwise(_block_among(n_loose))
+    dealt = lookup(outlined, counts.where("is_mixed"), ["group"]).withColumn("block", block)
+
+    shelf = F.floor(F.col("block") / _BLOCKS_PER_SHELF)
+    n_partners = loose_shelves + F.when(gathered, 0).otherwise(other_shelves)
+    paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    ends = {"low": F.least(shelf, "partner"), "high": F.greatest(shelf, "partner")}
+    tiles = paired.withColumns(ends).groupBy("group", *ends)
+    return tiles.applyInArrow(screen_shelves, "group long, low long, high long, doc_id long")
+
+
+def _outlines(block: pa.Table) -> Outlines:
+    def arrays(name: str) -> list[np.ndarray]:
+        values, bounds = from_lists(block[name])
+        return np.split(values, bounds[1:-1])
+
+    sizes, roots = block["n_shingles"].to_numpy(), block["root"].to_numpy()
+    return Outlines(sizes, arrays("sketch"), arrays("parities"), roots)
+
+
+def _link_in_tiles(suspected: DataFrame, rule: LinkRule) -> DataFrame:
+    """Edges that span the families within each tile."""
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("doc_id")
+        ids = tile["doc_id"].to_numpy()
+        roots = connect(sets_of_column(tile["text"], rule.shingle_words), ids, rule)
+        return pa.table({"doc_id": ids, "root": roots}).filter(ids != roots)
+
+    tiles = suspected.groupBy("group", "low", "high")
     return tiles.applyInArrow(link_tile, "doc_id long, root long")
 
 

@@ -1,6 +1,8 @@
 """Sets of word shingles, their bottom-k sketches, and the links within one bounded tile of them.
 
 A set is the sorted 64-bit hashes of a text's distinct shingles, so its sketch is its beginning.
+Its parities are a short bitmap in which each shingle flips one bit (Sandes et al., 2020). Shared
+shingles flip the same bits, so two sets differ in at least as many shingles as their bitmaps do.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,12 @@ Count = TypeVar("Count", np.ndarray, Column)
 # Inverted lists that are multiplied at once, which bounds the memory of a tile.
 _LISTS_PER_PRODUCT = 4096
 
+# With at least so many bits for a shingle, few of the differences between similar sets cancel out.
+_PARITY_BITS = 4
+
+# Words of parities that are compared at once.
+_WORDS_PER_COMPARISON = 2**18
+
 _PADDING = np.iinfo(np.int64).max
 
 
@@ -59,6 +67,15 @@ class LinkRule:
         return hits * self.sketch_size >= sampled * self.least_hits
 
 
+class Outlines(NamedTuple):
+    """What is known of some sets without their texts, and the family that each is in so far."""
+
+    sizes: np.ndarray
+    sketches: list[np.ndarray]
+    parities: list[np.ndarray]
+    roots: np.ndarray
+
+
 def shingle_sets(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:
     """The set of each text, with A to Z in lower case. Too few words for a shingle make one."""
     words = Texts([text.lower() for text in texts]).words()
@@ -76,6 +93,23 @@ def sets_of_column(texts: pa.ChunkedArray, shingle_words: int) -> list[np.ndarra
     return [each for run in slices(texts) for each in shingle_sets(run, shingle_words)]
 
 
+def parities_of(shingles: np.ndarray) -> np.ndarray:
+    """The set's bitmap as 64-bit words. Their number is a power of two, so it can be folded."""
+    n_bits = max(1 << (_PARITY_BITS * len(shingles) - 1).bit_length(), 64)
+    is_odd = np.bincount(shingles & (n_bits - 1), minlength=n_bits).astype(np.uint8) & 1
+    return np.packbits(is_odd).view(np.int64)
+
+
+def suspects(left: Outlines, right: Outlines, rule: LinkRule) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of either side that may be linked with one of another family on the other side."""
+    likely, _ = _likely_pairs(left.sizes, left.sketches, right.sizes, right.sketches, rule)
+    ones, others = np.nonzero(likely & (left.roots[:, None] != right.roots))
+    least_apart = _parity_distances(left.parities, ones, right.parities, others)
+    total = left.sizes[ones] + right.sizes[others]
+    possible = rule.links(total - least_apart, total + least_apart)
+    return sorted_distinct(ones[possible]), sorted_distinct(others[possible])
+
+
 def connect(sets: list[np.ndarray], roots: np.ndarray, rule: LinkRule) -> np.ndarray:
     """Give linked sets one root, that of the earlier. Sets with the same root are not compared."""
     roots, k = roots.copy(), rule.sketch_size
@@ -84,10 +118,9 @@ def connect(sets: list[np.ndarray], roots: np.ndarray, rule: LinkRule) -> np.nda
     for sketch, each in zip(sketches, sets):
         sketch[: len(each)] = each[:k]
 
-    overlaps = _overlaps([each[:k] for each in sets])
-    smaller, larger = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
-    sampled = np.minimum(np.minimum(smaller, k) + np.minimum(larger, k) - overlaps, k)
-    likely = np.triu(rule.is_promising(overlaps, sampled) & rule.links(smaller, larger), 1)
+    unpadded = [each[:k] for each in sets]
+    likely, sampled = _likely_pairs(sizes, unpadded, sizes, unpadded, rule)
+    likely = np.triu(likely, 1)
     for one in np.flatnonzero(likely.any(axis=1)):
         others = np.flatnonzero(likely[one] & (roots != roots[one]))
         if len(others):
@@ -101,21 +134,59 @@ def connect(sets: list[np.ndarray], roots: np.ndarray, rule: LinkRule) -> np.nda
     return roots
 
 
-def _overlaps(sketches: list[np.ndarray]) -> np.ndarray:
+def _likely_pairs(
+    sizes: np.ndarray,
+    sketches: list[np.ndarray],
+    other_sizes: np.ndarray,
+    other_sketches: list[np.ndarray],
+    rule: LinkRule,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs have the sizes and the overlap for a link, and their union sketches' sizes."""
+    overlaps, k = _overlaps(sketches, other_sketches), rule.sketch_size
+    smaller, larger = np.minimum.outer(sizes, other_sizes), np.maximum.outer(sizes, other_sizes)
+    sampled = np.minimum(np.minimum(smaller, k) + np.minimum(larger, k) - overlaps, k)
+    return rule.is_promising(overlaps, sampled) & rule.links(smaller, larger), sampled
+
+
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many values each two sketches share, from the inverted lists of their values."""
+    sketches = left if left is right else left + right
     owners = owners_of(bounds_of([len(sketch) for sketch in sketches]))
     _, lists, lengths = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
     shared = lengths[lists] > 1
     owners, lists = owners[shared], (np.cumsum(lengths > 1) - 1)[lists[shared]]
-    overlaps = np.zeros((len(sketches), len(sketches)), np.float32)
+    overlaps = np.zeros((len(left), len(right)), np.float32)
     for first in range(0, lists.max(initial=-1) + 1, _LISTS_PER_PRODUCT):
         part = (first <= lists) & (lists < first + _LISTS_PER_PRODUCT)
-        members = np.zeros((lists[part].max() - first + 1, len(sketches)), np.float32)
-        members[lists[part] - first, owners[part]] = 1
-        overlaps += members.T @ members
+        members = np.zeros((len(sketches), lists[part].max() - first + 1), np.float32)
+        members[owners[part], lists[part] - first] = 1
+        overlaps += members[: len(left)] @ members[-len(right) :].T
     return overlaps.astype(np.int64)
 
 
+def _parity_distances(
+    left: list[np.ndarray], ones: np.ndarray, right: list[np.ndarray], others: np.ndarray
+) -> np.ndarray:
+    """The bits in which each pair's parities differ, with the longer folded to the shorter."""
+    widths = np.minimum(np.array([*map(len, left)])[ones], np.array([*map(len, right)])[others])
+    distances = np.zeros(len(ones), np.int64)
+    for width in sorted_distinct(widths):
+        pairs = np.flatnonzero(widths == width)
+        mine, theirs = _folded(left, width), _folded(right, width)
+        for run in np.array_split(pairs, len(pairs) * width // _WORDS_PER_COMPARISON + 1):
+            distances[run] = np.bitwise_count(mine[ones[run]] ^ theirs[others[run]]).sum(axis=1)
+    return distances
+
+
+def _folded(parities: list[np.ndarray], width: int) -> np.ndarray:
+    """A row of so many words for each bitmap that has at least as many."""
+    rows = np.zeros((len(parities), width), np.int64)
+    for row, words in zip(rows, parities):
+        if len(words) >= width:
+            row[:] = np.bitwise_xor.reduce(words.reshape(-1, width))
+    return rows.view(np.uint64)
+
+
 def _union_sketch_hits(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each other padded sketch, how many of the union's k smallest values are in both."""
     k = others.shape[1]

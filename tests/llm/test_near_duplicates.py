@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -82,36 +83,91 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
 
 
 @pytest.fixture
-def n_loose(monkeypatch):
-    """How many texts outside their anchor's family each comparison across blocks has got."""
-    link_across_blocks, counts = near_duplicates._link_across_blocks, []
-
-    def counting(members, *others):
-        counts.append(members.where("NOT gathered").count())
-        return link_across_blocks(members, *others)
-
-    monkeypatch.setattr(near_duplicates, "_link_across_blocks", counting)
-    return counts
-
-
-def test_a_crowd_around_one_text_needs_no_comparisons_across_blocks(spark, n_loose):
+def traffic(monkeypatch):
+    """Counts of the texts that reach a comparison, and of each screened group's loose ones."""
+    seen = SimpleNamespace(n_texts=[], n_loose=[])
+
+    def watch(name, note):
+        step = getattr(near_duplicates, name)
+
+        def watched(rows, *others):
+            note(rows)
+            return step(rows, *others)
+
+        monkeypatch.setattr(near_duplicates, name, watched)
+
+    def note_loose(rows):
+        sizes = rows.where("NOT gathered").groupBy("group").count()
+        seen.n_loose += [size for _, size in sizes.collect()]
+
+    watch("_screen", note_loose)
+    for name in ("_link_within_blocks", "_link_in_tiles"):
+        watch(name, lambda rows: seen.n_texts.append(rows.count()))
+    return seen
+
+
+def templated_pages(n_pages):
+    """Pages made of 6 out of 40 shared paragraphs. Every fiftieth is an edited copy."""
+    rng = random.Random(21)
+    paragraphs, pages = [fresh(rng, 30) for _ in range(40)], []
+    for number in range(1, n_pages + 1):
+        page = [word for paragraph in rng.sample(paragraphs, 6) for word in paragraph]
+        pages.append(page if number % 50 else edited(rng, rng.choice(pages), rng.randint(1, 5)))
+    return list(enumerate(map(" ".join, pages)))
+
+
+def test_twice_the_templated_pages_move_about_twice_the_texts(spark, traffic):
+    moved = []
+    for n_pages in (2000, 4000, 8000):
+        traffic.n_texts.clear()
+        rows = templated_pages(n_pages)
+        found = find_near_duplicates(documents(spark, rows), block_size=128)
+        moved.append(sum(traffic.n_texts))
+        if n_pages == 2000:
+            assert_rows(found, brute_force(rows, 0.8))
+    assert moved[1] < 2.3 * moved[0] and moved[2] < 2.3 * moved[1]
+    # A page is in a crowd for each of its six paragraphs at most, and seldom a suspect.
+    assert moved[2] < 7 * 8000
+
+
+def test_links_are_found_between_shelves(spark):
+    rng = random.Random(22)
+    paragraphs = [fresh(rng, 40) for _ in range(7)]
+    rows = numbered(rng, [sum(rng.sample(paragraphs, 4), []) for _ in range(260)])
+    found = find_near_duplicates(documents(spark, rows), similarity=0.9, block_size=2)
+    assert_rows(found, brute_force(rows, 0.9))
+
+
+def test_parities_never_overstate_a_difference_and_seldom_miss_much_of_it():
+    numbers, apart, shown = np.random.default_rng(4), 0, 0
+    for size in numbers.integers(1, 700, 300):
+        values = numbers.integers(-(2**63), 2**63, size)
+        one, other = values[: size - size // 5], values[size // 20 :]
+        bitmaps, first = [[shingles.parities_of(each)] for each in (one, other)], np.array([0])
+        (distance,) = shingles._parity_distances(bitmaps[0], first, bitmaps[1], first)
+        assert distance <= len(set(one) ^ set(other))
+        apart, shown = apart + len(set(one) ^ set(other)), shown + distance
+    assert shown > 0.9 * apart
+
+
+def test_a_crowd_around_one_text_needs_no_comparisons_across_blocks(spark, traffic):
     rng = random.Random(10)
     template = fresh(rng, 104)
     rows = [(key, " ".join(template + fresh(rng, key % 50))) for key in range(3000)]
     found = find_near_duplicates(documents(spark, rows), block_size=64)
     expected = [(key, 0 if key % 50 <= 25 else key) for key in range(3000)]
     assert_rows(found.select("doc_id", "component_id"), expected)
-    assert not sum(n_loose)
+    assert not sum(traffic.n_loose)
 
 
-def test_large_families_that_resemble_each_other_need_none_either(spark, n_loose):
+def test_large_families_that_resemble_each_other_need_none_either(spark, traffic):
     rng = random.Random(14)
     common = fresh(rng, 160)
     templates = [common + fresh(rng, 40) for _ in range(3)]
     rows = [(key, " ".join(templates[key % 3] + fresh(rng, 2))) for key in range(1500)]
     found = find_near_duplicates(documents(spark, rows), similarity=0.85, block_size=64)
     assert_rows(found.select("doc_id", "component_id"), [(key, key % 3) for key in range(1500)])
-    assert not sum(n_loose)
+    assert not sum(traffic.n_loose)
 
 
 def test_awkward_rows(spark):
