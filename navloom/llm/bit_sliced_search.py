@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navloom.llm.arrays import from_lists, owners_of, ranges
+from navloom.llm.arrays import from_lists
+from navloom.llm.vectors import is_usable, levels, to_matrix
 from navloom.operators.ranking import top_k_per_group
 
 _INDEX_SCHEMA = "block long, ids array<long>, lows array<long>, depth long, slices binary"
@@ -25,6 +26,9 @@ _OPERAND_WORDS = 2**14
 
 _TILES_PER_TASK = 32
 
+# A task reports a score of this size or more as just this, which is an error if it makes the list.
+_OVERFLOW = 2**63 - 1
+
 
 def search_top_k(
     vectors: DataFrame,
@@ -42,6 +46,9 @@ def search_top_k(
     integer inner product, in which a shorter vector counts as padded with zeros. Ties go to the
     smaller id. A query gets all vectors if there are fewer than ``k``, and with ``exclude_own``
     never the one that has its id. If either input is empty, so is the result.
+
+    Scores are compared exactly however large they are. The job fails if one of those that it would
+    return overflows 64 bits.
     """
     n_blocks = vectors.count() // block_rows + 1
     n_query_blocks = queries.count() // block_queries + 1
@@ -64,35 +71,26 @@ def search_top_k(
     paired = tiles(index, "query_block", n_query_blocks).cogroup(tiles(asked, "block", n_blocks))
     found = paired.applyInArrow(search_tile, "query_id long, vec_id long, score long")
     best = top_k_per_group(found, ["query_id"], k, [F.desc("score"), F.asc("vec_id")])
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    complaint = F.format_string("The score of %d for %d overflows 64 bits.", "vec_id", "query_id")
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(complaint))
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
 
 
 def quantise(vectors: DataFrame, scale: float = 64) -> DataFrame:
     """``vec_id`` and ``levels``, which is ``floor(scale * x)`` for each component ``x``.
 
-    A vector takes no part if it or its id is null, if a component is null or not finite, or if it
-    is so huge that its scores might not fit 64 bits. Of vectors under one id, the greatest counts.
+    A vector takes no part if it or its id is null, or if a component is null or not finite. Of
+    vectors under one id, the greatest counts. A level that overflows fails the job.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
-    levels = F.transform(scaled, lambda x: F.floor(x))
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
     by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.max(levels).alias("levels"))
+    return by_id.agg(F.max(levels("embedding", scale)).alias("levels"))
 
 
 def _block_among(n_blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
 
 
-def _matrix(levels: pa.ChunkedArray, least_width: int) -> np.ndarray:
-    values, bounds = from_lists(levels)
-    sizes = np.diff(bounds)
-    matrix = np.zeros((len(sizes), sizes.max(initial=least_width)), np.int64)
-    matrix[owners_of(bounds), ranges(0, sizes)] = values
-    return matrix
-
-
 def _to_bitmaps(flags: np.ndarray) -> np.ndarray:
     padded = np.pad(flags, [(0, 0), (0, -flags.shape[1] % 64)])
     return np.ascontiguousarray(np.packbits(padded, axis=1, bitorder="little")).view("<u8")
@@ -105,7 +103,7 @@ def _to_flags(bitmaps: np.ndarray) -> np.ndarray:
 def _slice_block(rows: pa.Table) -> pa.Table:
     """A block's row of the index. An attribute is stored as its excess over the block's lowest."""
     rows = rows.sort_by("vec_id")
-    matrix = _matrix(rows["levels"], 1)
+    matrix = to_matrix(rows["levels"], 1)
     lows = matrix.min(axis=0)
     excess = (matrix - lows).T
     depth = max(int(excess.max()).bit_length(), 1)
@@ -129,10 +127,13 @@ def _search_block(block: pa.Table, queries: pa.Table, k: int, exclude_own: bool)
         slices = np.frombuffer(block["slices"][0].as_py(), "<u8").reshape(len(lows), depth, -1)
         operands = np.concatenate([slices, ~slices, np.zeros_like(slices[:1])])
         query_ids = queries["vec_id"].to_numpy()
-        weights = _matrix(queries["levels"], len(lows))[:, : len(lows)]
+        weights = to_matrix(queries["levels"], len(lows))[:, : len(lows)]
         added, subtracted = _signed_digits(weights)
+        reach = np.abs(weights) @ (np.abs(lows) + 2.0**depth)
+        integer = np.int64 if reach.max() < 2.0**62 else object
         # Adding an attribute's complement in place of subtracting it lifts all rows alike.
-        bases = weights @ lows - subtracted.sum(axis=1) * (2**depth - 1)
+        lifts = subtracted.astype(integer).sum(axis=1) * (2**depth - 1)
+        bases = weights.astype(integer) @ lows.astype(integer) - lifts
 
         step = max(1, _OPERAND_WORDS // slices[0].size)
         for first in range(0, len(query_ids), step):
@@ -140,7 +141,8 @@ def _search_block(block: pa.Table, queries: pa.Table, k: int, exclude_own: bool)
             sums = _weighted_sums(operands, np.hstack([added[part], subtracted[part]]))
             eligible = _to_bitmaps((ids != query_ids[part, None]) | (not exclude_own))
             query, row = _best_rows(sums, eligible, k)
-            scores = bases[part][query] + _read_values(sums, query, row)
+            scores = bases[part][query] + _read_values(sums, query, row, integer)
+            scores = scores.clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
             found.append(np.stack([query_ids[part][query], ids[row], scores]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
@@ -210,7 +212,9 @@ def _best_rows(sums: list[np.ndarray], eligible: np.ndarray, k: int) -> tuple[np
     return tuple(np.hstack([_to_flags(above).nonzero(), (query[wins], row[wins])]))
 
 
-def _read_values(sums: list[np.ndarray], query: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The sums at these places, modulo 2**64. That is enough, as the scores fit 64 bits."""
-    digits = np.stack([bits[query, row // 64] for bits in sums[:64]]).view(np.int64) >> row % 64 & 1
-    return (digits << np.arange(len(digits))[:, None]).sum(axis=0)
+def _read_values(
+    sums: list[np.ndarray], query: np.ndarray, row: np.ndarray, integer: type
+) -> np.ndarray:
+    """The sums at these places, as integers of a type that can hold them."""
+    digits = np.stack([bits[query, row // 64] for bits in sums]).view(np.int64) >> row % 64 & 1
+    return (digits.astype(integer) << np.arange(len(digits)).astype(integer)[:, None]).sum(axis=0)
