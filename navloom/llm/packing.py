@@ -36,6 +36,8 @@ _ROW_BYTES = 512
 # A pool with so many times its share of text, as repeated rows can give it, is packed in parts.
 _MAX_OVERFILL = 4
 
+_POOLS_PER_TASK = 4
+
 # Words that go to the tokenizer at once, which bounds the memory of its results.
 _WORDS_PER_CALL = 128
 
@@ -82,7 +84,6 @@ def pack_documents(
     def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_sequences = 0
         for batch in _gathered(batches, _MAX_OVERFILL * pool_bytes):
-            batch = batch.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids, bounds = from_lists(encoder()(batch["text"].to_pylist()))
             ids, n_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             pieces = balance(n_tokens.tolist(), sequence_length, model_width)
@@ -103,7 +104,10 @@ def pack_documents(
             n_sequences += sequence.max() + 1
 
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, PIECE_SCHEMA)
+    parallelism = documents.sparkSession.sparkContext.defaultParallelism
+    dealt = pooled.repartition(max(parallelism, n_pools // _POOLS_PER_TASK), "pool")
+    ordered = dealt.sortWithinPartitions("pool", F.asc_nulls_last("doc_id"), "text")
+    return ordered.groupBy("pool").applyInArrow(pack_pool, PIECE_SCHEMA)
 
 
 def assemble_sequences(

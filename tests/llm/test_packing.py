@@ -94,3 +94,14 @@ def test_sequences_are_padded_and_do_not_depend_on_the_partitioning(spark):
         is_padding = np.frombuffer(sequence.token_ids, "<u4") == 70_000
         assert is_padding.tolist() == [place >= sum(sequence.lengths) for place in range(64)]
     assert not pack_documents(documents(spark, []), path).collect()
+
+
+def test_a_pool_that_is_packed_in_parts_does_not_depend_on_the_input_order(
+    spark, configure, monkeypatch
+):
+    monkeypatch.setattr("navloom.llm.packing._MAX_OVERFILL", 0.001)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    rng = random.Random(25)
+    rows = [(key, prose(rng, rng.randint(5, 200))) for key in range(200)]
+    path = vocabulary_path(PACKING_VOCABULARY)
+    assert_rows(*(pack_documents(documents(spark, each), path) for each in (rows, rows[::-1])))
