@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +29,19 @@ class CascadeTooLargeError(ConfigurationError):
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The bits of one level as 64-bit words, and which hash functions address them."""
+    """The bits of one level, and which hash functions address them."""
 
-    words: tuple[int, ...]
+    bits: bytes
     n_hashes: int
     seed: int
 
     def may_contain(self, key: Column) -> Column:
         """True for every encoded key, and for a few others."""
-        # The optimizer folds this into one array; a list would reach the JVM number by number.
-        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
 
         def is_set(number: Column) -> Column:
-            word, bit = _address(key, number, self.seed, len(self.words))
-            return F.getbit(F.get(words, word), bit) == 1
+            place = _address(key, number, self.seed, 8 * len(self.bits))
+            byte = F.substring(F.lit(self.bits), F.shiftright(place, 3).cast("int") + 1, 1)
+            return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
 
         return F.forall(_numbers(self.n_hashes), is_set)
 
@@ -81,7 +81,7 @@ def build_cascade(
     def add_level(keys: DataFrame, n_keys: int, rate: float) -> Column:
         n_hashes = max(1, math.ceil(-math.log2(rate)))
         n_words = math.ceil(n_keys * n_hashes / math.log(2) / 64)
-        if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
+        if 8 * n_words + sum(len(level.bits) for level in levels) > max_bytes:
             raise CascadeTooLargeError(f"The cascade needs over {max_bytes} bytes; split the list.")
         levels.append(_encode(keys, n_words, n_hashes, seed=len(levels)))
         return levels[-1].may_contain(key)
@@ -106,17 +106,16 @@ def _numbers(n_hashes: int) -> Column:
     return F.sequence(F.lit(1), F.lit(n_hashes))
 
 
-def _address(key: Column, number: Column, seed: int, n_words: int) -> tuple[Column, Column]:
-    """The word, and the bit in it, that the hash function of this number gives the key."""
-    place = F.pmod(F.xxhash64(F.lit(seed), number, key), F.lit(64 * n_words))
-    return F.shiftright(place, 6).cast("int"), (place % 64).cast("int")
+def _address(key: Column, number: Column, seed: int, n_bits: int) -> Column:
+    """The bit that the hash function of this number gives the key."""
+    return F.pmod(F.xxhash64(F.lit(seed), number, key), F.lit(n_bits))
 
 
 def _encode(keys: DataFrame, n_words: int, n_hashes: int, seed: int) -> BloomFilter:
     probes = keys.select("key", F.explode(_numbers(n_hashes)).alias("number"))
-    word, bit = _address(F.col("key"), F.col("number"), seed, n_words)
-    bits = probes.select(word.alias("word"), bit.alias("bit"))
-    filled = bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-    pairs = filled.agg(F.collect_list(F.struct("word", "bits")).alias("pairs"))
-    found = dict(zip(*pairs.select("pairs.word", "pairs.bits").first()))
-    return BloomFilter(tuple(found.get(word, 0) for word in range(n_words)), n_hashes, seed)
+    place = _address(F.col("key"), F.col("number"), seed, 64 * n_words)
+    words = probes.select(place.alias("place")).groupBy(F.shiftright("place", 6).cast("int"))
+    numbers, values = words.agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toArrow().columns
+    level = np.zeros(n_words, "<i8")
+    level[numbers.to_numpy()] = values.to_numpy()
+    return BloomFilter(level.tobytes(), n_hashes, seed)

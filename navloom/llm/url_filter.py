@@ -2,8 +2,8 @@
 
 A URL has a few keys: an ending of its host followed by a beginning of its path, in each shape that
 some rule has. One Bloom filter cascade over the keys of all pages tells exactly which are rules,
-and a second one over the rules tells which of those block. Only a list of tens of millions of
-rules, whose filters would be too large to travel with the tasks, is joined instead.
+and a second one over the rules tells which of those block. The filters of tens of millions of rules
+would be too large to travel with the tasks, and for those the caller can ask for joins.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navloom.llm.bloom_cascade import MAX_CASCADE_BYTES, CascadeTooLargeError, build_cascade
+from navloom.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade
 from navloom.operators.joins import lookup
 from navloom.scratch import materialize
 
@@ -35,6 +35,7 @@ def judge_urls(
     default: str = ALLOW,
     error_rate: float = 2**-8,
     max_bytes: int = MAX_CASCADE_BYTES,
+    by_joins: bool = False,
 ) -> DataFrame:
     """For each row of ``page_id`` and ``url``, its ``host``, ``path``, ``rule`` and ``verdict``.
 
@@ -45,21 +46,20 @@ def judge_urls(
 
     A page that no rule fits, as when its URL is null or malformed, gets the ``default`` and a null
     rule. Repeated pages are each judged. ``error_rate`` trades the filters' size against their
-    number, and a cascade of more than ``max_bytes`` gives way to joins; neither changes a result.
-    Other columns are ignored, and no pages give no rows.
+    number. A cascade of more than ``max_bytes`` raises :class:`CascadeTooLargeError`; ``by_joins``
+    gives the same result without one. Other columns are ignored, and no pages give no rows.
     """
     rules = materialize(_usable(rules))
     shapes = rules.select("n_labels", "path_length").distinct().collect()
     located = pages.select("page_id", *split_url("url"))
     keys = _keys(shapes)
+    if by_joins:
+        return _judge_by_joins(located, keys, rules, default)
 
     universe = located.select(F.explode(keys).alias("key"))
     limits = {"error_rate": error_rate, "max_bytes": max_bytes}
-    try:
-        listed = build_cascade(rules, universe, universe_size=pages.count() * len(shapes), **limits)
-        blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, **limits)
-    except CascadeTooLargeError:
-        return _judge_by_joins(located, keys, rules, default)
+    listed = build_cascade(rules, universe, universe_size=pages.count() * len(shapes), **limits)
+    blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, **limits)
 
     best = F.array_max(F.transform(F.filter(keys, listed.contains), _precedence))["key"]
     verdict = _verdict(blocking.contains(F.col("rule")), default)

@@ -55,12 +55,14 @@ def test_hosts_and_paths_at_the_edges_of_the_rules(spark):
     assert_rows(result, [(key, *case[1:]) for key, case in rows])
     assert not re.search("Join|Exchange|Python|Arrow", plan_of(result))
 
-    joined = judged(spark, [(key, case[0]) for key, case in rows], URL_RULES, max_bytes=0)
+    joined = judged(spark, [(key, case[0]) for key, case in rows], URL_RULES, by_joins=True)
     assert_rows(joined, result)
     assert "Join" in plan_of(joined) and not re.search("Python|Arrow", plan_of(joined))
+    with pytest.raises(ConfigurationError, match="split the list"):
+        judged(spark, [], URL_RULES, max_bytes=0)
 
 
-@pytest.mark.parametrize("options", [{"error_rate": 0.1}, {"max_bytes": 100}], ids=str)
+@pytest.mark.parametrize("options", [{"error_rate": 0.1}, {"by_joins": True}], ids=str)
 def test_many_rules_are_applied_as_by_trying_each(spark, options):
     rng = random.Random(6)
 
