@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
+import string
+from collections import defaultdict
 
 import pytest
 
@@ -73,10 +76,37 @@ def test_a_costly_rule_sees_only_what_a_cheap_one_lets_through(spark):
     assert quality_rules.run_cascade(docs, guarded).where("kept").count() == 60
 
 
+def measured_by_loops(text):
+    word = re.compile(r"[^ \t-\r]+")
+    words, lines = word.findall(text), list(filter(word.search, text.split("\n")))
+    covered = defaultdict(list)
+    for at in range(len(words) - 2):
+        covered[" ".join(words[at : at + 3])] += [at, at + 1, at + 2]
+    return {
+        "n_words": len(words),
+        "n_lines": len(lines),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(each in "#*$%&|<>" for each in text),
+        "n_capitals": sum("A" <= each <= "Z" for each in text),
+        "n_non_letters": sum(each in string.digits + string.punctuation for each in text),
+        "n_dup_lines": sum(line in lines[:at] for at, line in enumerate(lines)),
+        "n_repeat_words": len({at for each in covered.values() if len(each) > 3 for at in each}),
+    }
+
+
+def test_all_measures_are_those_of_plain_loops():
+    rng = random.Random(24)
+    pieces = [*"   \n\n\t\r\v\x1c\x85\xa0aaaZÉ😀7#<,", "a b c "]
+    for _ in range(2000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(60)))
+        expected = measured_by_loops(text)
+        assert {name: Measures(text.encode())[name] for name in expected} == expected
+
+
 def test_awkward_rows_get_the_verdict_of_all_rules_together(spark):
     expected = []
     for key, text in awkward_rows():
-        measures = Measures((text or "").encode())
+        measures = measured_by_loops(text or "")
         kept = not any(rejects(measures) for rejects in STANDARD_RULES.values())
         expected.append((key, *(measures[name] for name in BASE), kept))
     judged = quality_rules.apply_rules(documents(spark, awkward_rows()), report=BASE)
