@@ -16,7 +16,6 @@ from navloom.jobs.outputs import store_table
 from navloom.llm import queries
 from navloom.llm.near_duplicates import drop_near_duplicates
 from navloom.llm.packing import pack_documents
-from navloom.llm.texts import use_small_batches
 from navloom.llm.training import DECISION_SCORE
 from navloom.llm.word_cache import vocabulary_path
 from navloom.scratch import new_folder, releasing
@@ -28,7 +27,6 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null or empty text is scored as one without terms. Repeated rows stay or go together.
     """
-    use_small_batches(spark)
     return docs.where(queries.toxicity_model(spark, sf_dir).score() < DECISION_SCORE)
 
 
@@ -37,7 +35,6 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A text that is null or has no words goes. Repeated rows stay or go together.
     """
-    use_small_batches(spark)
     return docs.where(queries.quality_model(spark, sf_dir).score() >= DECISION_SCORE)
 
 
@@ -46,7 +43,6 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Rows without an id or without words belong to no family, and stay.
     """
-    use_small_batches(spark)
     return drop_near_duplicates(docs, similarity=0.8, shingle_words=5)
 
 
