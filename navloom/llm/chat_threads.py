@@ -1,9 +1,9 @@
 """Turning threads in which replies quote earlier messages into conversations without quotes.
 
-Quoted passages are normalised, hashed and joined to the messages that said them, which tells what
-each message answers. A message's first reply continues its conversation, and every later reply
-opens a branch. The links are worked out on keys and hashes, with the texts joined last, and no
-step needs a whole thread in one task.
+Quoted passages are normalised, hashed and joined to the messages that said them. That tells what
+each message answers, and which of its marked lines are quotations. A message's first reply
+continues its conversation, and every later reply opens a branch. The links are worked out on keys
+and hashes, with the texts joined and stripped last, and no step needs a whole thread in one task.
 """
 
 from __future__ import annotations
@@ -12,21 +12,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navloom.llm.arrays import bounds_of, to_lists
+from navloom.llm.columns import without_positions
 from navloom.llm.numbering import number_in_order
 from navloom.llm.quotes import parse_message
-from navloom.llm.texts import map_texts, utf8
+from navloom.llm.texts import Texts, byte_class, map_texts, utf8
 from navloom.operators.joins import lookup
 from navloom.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
+ANSWERING_ROLE = "assistant"
 
 # One task matches the quotations of at most so many consecutive messages of a thread.
 BLOCK_MESSAGES = 4096
 
+_LINE_FACTS = ("depth", "piece", "length", "n_probes")
 _PARSED = (
-    "struct<text: string, passages: array<long>,"
-    " quotations: array<struct<depth: long, passage: long, length: long>>>"
+    "struct<pieces: array<string>, mentions: array<struct<"
+    "depth: int, piece: int, length: int, n_probes: int, passages: array<long>>>>"
 )
+_WITHIN_LINES = byte_class(b"\n", negate=True)
 
 
 def link_replies(messages: DataFrame, *, block_messages: int = BLOCK_MESSAGES) -> DataFrame:
@@ -39,13 +44,26 @@ def link_replies(messages: DataFrame, *, block_messages: int = BLOCK_MESSAGES) -
     of them, with its length divided by their number. A message that quotes none answers the one
     before it. ``block_messages`` changes no result.
 
+    A line that starts with ``>`` is a quotation if earlier messages said most of its passages. Any
+    four words in a row, or a whole shorter sentence or line, are found. Other such lines stay, like
+    a prompt or a verse, unless an attribution such as "Kim wrote:" introduces them. Then they go
+    although their source is not in the thread, and ``n_unsourced_lines`` counts them.
+
     Repeated rows count once. Messages of one turn are ordered by role and then by a hash, and
     those without a turn come first. Rows without a ``conv_id`` are one thread. A null role becomes
     "unknown" and a null text an empty one.
     """
     parsed = materialize(_parse(messages))
-    return _with_texts(_links(parsed, block_messages), parsed).select(
-        "key.conv_id", "key.turn", "key.role", "text", "position", "parent", "quotes_parent"
+    linked = _with_texts(_links(parsed, block_messages), parsed)
+    return linked.select(
+        "key.conv_id",
+        "key.turn",
+        "key.role",
+        "text",
+        "position",
+        "parent",
+        "quotes_parent",
+        "n_unsourced_lines",
     )
 
 
@@ -54,19 +72,32 @@ def build_conversations(messages: DataFrame, *, max_messages: int = 256) -> Data
 
     ``branch`` is the position of the chain's first message, and ``replies_to`` that of the message
     which the row's first one answers. A chain of more than ``max_messages`` goes on in further
-    rows, numbered from 0 in ``part``. Every message is in exactly one row, after its parent.
+    rows, numbered from 0 in ``part``. Every message is among the ``messages`` of exactly one row,
+    after its parent. ``context`` repeats what the first one answers and, if that is an assistant's
+    message, what prompted it. So each row can be read alone, and nothing is trained on twice.
     """
     parsed = materialize(_parse(messages))
     links = materialize(_links(parsed, BLOCK_MESSAGES))
-    placed = lookup(links, _chain_places(links), ["thread", "position"], "left")
-    branch = F.coalesce("head", "position").alias("branch")
-    part = F.floor(F.coalesce("distance", F.lit(0)) / max_messages).alias("part")
-    message = F.struct("position", "key.turn", "key.role", "text")
-    chains = _with_texts(placed, parsed).groupBy("key.conv_id", branch, part)
-    return chains.agg(
-        F.min_by("parent", "position").alias("replies_to"),
-        F.count_if("quotes_parent").alias("n_quote_links"),
-        F.sort_array(F.collect_list(message)).alias("messages"),
+    distance = F.coalesce("distance", F.lit(0))
+    placed = lookup(links, _chain_places(links), ["thread", "position"], "left").withColumns(
+        {"branch": F.coalesce("head", "position"), "part": F.floor(distance / max_messages)}
+    )
+
+    def answered_by(replies: DataFrame) -> DataFrame:
+        wanted = replies.select("thread", "branch", "part", F.col("parent").alias("position"))
+        return lookup(wanted, links, ["thread", "position"])
+
+    parents = materialize(answered_by(placed.where(distance % max_messages == 0)))
+    context = parents.unionByName(answered_by(parents.where(F.col("key.role") == ANSWERING_ROLE)))
+    own = placed.select(*context.columns, F.lit(True).alias("is_own"))
+    rows = _with_texts(own.unionByName(context.withColumn("is_own", F.lit(False))), parsed)
+    is_own, message = F.col("is_own"), F.struct("position", "key.turn", "key.role", "text")
+    return rows.groupBy("key.conv_id", "branch", "part").agg(
+        F.max(F.when(~is_own, F.col("position"))).alias("replies_to"),
+        F.count_if(is_own & F.col("quotes_parent")).alias("n_quote_links"),
+        F.sum(F.when(is_own, F.col("n_unsourced_lines"))).alias("n_unsourced_lines"),
+        F.sort_array(F.collect_list(F.when(~is_own, message))).alias("context"),
+        F.sort_array(F.collect_list(F.when(is_own, message))).alias("messages"),
     )
 
 
@@ -77,29 +108,45 @@ def render_chat(messages: Column | str, template: str = "<|%s|>\n%s<|end|>\n") -
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """The parsed messages, each with a ``key`` that its repeats share and that orders it."""
+    """The parsed rows, each with a ``key`` that its repeats share and that orders it.
+
+    Store them before relying on their ``message`` numbers.
+    """
 
     def kernel(texts: list[bytes]) -> pa.Array:
-        quotation = pa.struct(dict.fromkeys(("depth", "passage", "length"), pa.int64()))
-        lists = {"passages": pa.list_(pa.int64()), "quotations": pa.list_(quotation)}
         parsed = [parse_message(text.decode(errors="replace")) for text in texts]
-        return pa.array(parsed, pa.struct({"text": pa.string(), **lists}))
+        *facts, passages = zip(*(mention for each in parsed for mention in each.mentions))
+        lines = Texts(["\n".join(each).encode() for each in passages]).words(_WITHIN_LINES)
+        fields = {name: pa.array(fact, pa.int32()) for name, fact in zip(_LINE_FACTS, facts)}
+        fields["passages"] = to_lists(lines.hashes().view("<i8"), lines.bounds)
+        n_mentions = [len(each.mentions) for each in parsed]
+        mentions = to_lists(pa.record_batch(fields).to_struct_array(), bounds_of(n_mentions))
+        pieces = pa.array([each.pieces for each in parsed], pa.list_(pa.string()))
+        return pa.record_batch({"pieces": pieces, "mentions": mentions}).to_struct_array()
 
     # Inside a struct, a null equals itself in the joins.
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
     key = F.struct("conv_id", "turn", role, F.xxhash64(utf8("text")).alias("digest"))
     parsed = messages.select(key.alias("key"), map_texts(kernel, "text", _PARSED).alias("parsed"))
-    return parsed.select("key", "parsed.*")
-
-
-def _with_texts(keyed: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Add what was parsed. Only the columns that are then used get shuffled."""
-    return keyed.join(parsed.dropDuplicates(["key"]), "key")
+    return parsed.select(F.monotonically_increasing_id().alias("message"), "key", "parsed.*")
+
+
+def _with_texts(links: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add the ``text`` without its quoted pieces, and count those that went without a source."""
+    left = F.col("left")
+    joined = lookup(links, parsed.select("message", "pieces"), ["message"])
+    stripped = joined.withColumn("left", without_positions(F.col("pieces"), F.col("quoted_pieces")))
+    return stripped.select(
+        *links.columns,
+        F.array_join(left, "\n").alias("text"),
+        (F.size(left) - F.size(F.array_compact(left))).alias("n_unsourced_lines"),
+    )
 
 
 def _links(parsed: DataFrame, block_messages: int) -> DataFrame:
-    """Each distinct ``key`` with its ``thread``, ``position``, ``parent`` and ``quotes_parent``."""
-    keys = parsed.select("key", F.struct("key.conv_id").alias("thread")).distinct()
+    """One ``message`` for each key, with its ``position``, ``parent`` and ``quoted_pieces``."""
+    keys = parsed.groupBy("key").agg(F.min("message").alias("message"))
+    keys = keys.withColumn("thread", F.struct("key.conv_id"))
     numbered = materialize(number_in_order(keys, "thread", ["key"], "position"))
     blocked = numbered.withColumn("block", F.floor(F.col("position") / block_messages))
     mentions = _mentions(blocked, parsed)
@@ -107,66 +154,73 @@ def _links(parsed: DataFrame, block_messages: int) -> DataFrame:
     if not long_threads.isEmpty():
         in_long_threads = _mentions(lookup(blocked, long_threads, ["thread"]), parsed)
         mentions = mentions.unionByName(_carried_over(in_long_threads))
-    quoted = _quoted_parents(mentions)
     previous = F.when(F.col("position") > 0, F.col("position") - 1)
-    return lookup(numbered, quoted, ["thread", "position"], "left").select(
+    return lookup(numbered, _quotations(mentions), ["thread", "position"], "left").select(
         *numbered.columns,
         F.coalesce("quoted", previous).alias("parent"),
         F.col("quoted").isNotNull().alias("quotes_parent"),
+        "quoted_pieces",
     )
 
 
-def _said(passage: Column) -> Column:
-    """The mention of a passage in a message's own words, as a quotation of depth 0."""
-    zero = F.lit(0).cast("long")
-    return F.struct(zero.alias("depth"), passage.alias("passage"), zero.alias("length"))
-
-
 def _mentions(blocked: DataFrame, parsed: DataFrame) -> DataFrame:
     """What each message says or quotes. ``n`` is the number of messages that a row stands for."""
-    mentions = F.concat(F.transform("passages", _said), "quotations").alias("mentions")
-    return _with_texts(blocked, parsed).select(
-        "thread", "block", "position", F.lit(1).alias("n"), mentions
-    )
+    joined = blocked.join(parsed.select("message", "mentions"), "message")
+    return joined.select("thread", "block", "position", F.lit(1).alias("n"), "mentions")
+
+
+def _by_passage(messages: DataFrame) -> DataFrame:
+    lines = messages.select("thread", "block", "position", "n", F.inline("mentions"))
+    return lines.withColumn("passage", F.explode("passages")).drop("passages")
 
 
 def _carried_over(messages: DataFrame) -> DataFrame:
     """For each passage that a block quotes, one row for all earlier blocks' messages saying it."""
-    is_said = F.col("depth") == 0
-    mentions = messages.select("thread", "block", "position", "n", F.inline("mentions"))
-    blocks = mentions.groupBy("thread", "passage", "block").agg(
+    is_said, passages = F.col("depth") == 0, _by_passage(messages)
+    blocks = passages.groupBy("thread", "passage", "block").agg(
         F.max(F.when(is_said, F.col("position"))).alias("position"),
         F.count_if(is_said).alias("n"),
         F.bool_or(~is_said).alias("is_quoted"),
     )
-    earlier = Window.partitionBy("thread", "passage").orderBy("block")
+    earlier = Window.partitionBy("passage", "thread").orderBy("block")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     totals = {"position": F.max("position").over(earlier), "n": F.sum("n").over(earlier)}
     wanted = blocks.withColumns(totals).where(F.col("is_quoted") & (F.col("n") > 0))
-    said = F.array(_said(F.col("passage"))).alias("mentions")
+    facts = [F.lit(0).alias(name) for name in _LINE_FACTS]
+    said = F.array(F.struct(*facts, F.array("passage").alias("passages"))).alias("mentions")
     return wanted.select("thread", "block", "position", "n", said)
 
 
-def _quoted_parents(messages: DataFrame) -> DataFrame:
-    """The position that each quoting message has ``quoted`` most directly.
+def _quotations(messages: DataFrame) -> DataFrame:
+    """Each quoting message's ``quoted_pieces``, and the position that it ``quoted`` most directly.
 
     Quotations are joined as of their position to what was said, by sorting both on the passage.
     So the join cannot multiply, however many messages say a passage.
     """
-    block, is_said = ("thread", "block"), F.col("depth") == 0
-    mentions = messages.repartition(*block).select(*block, "position", "n", F.inline("mentions"))
-    earlier = Window.partitionBy("passage", *block).orderBy("position")
-    earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
+    message, is_said = ("thread", "block", "position"), F.col("depth") == 0
+    passages = _by_passage(messages.repartition("thread", "block"))
+    # A message's quotations sort ahead of its own words, which they therefore cannot match.
+    earlier = Window.partitionBy("passage", "thread", "block").orderBy("position", is_said)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sources = {
         "quoted": F.max(F.when(is_said, F.col("position"))).over(earlier),
         "n_sources": F.sum(F.when(is_said, F.col("n"))).over(earlier),
     }
-    matched = mentions.withColumns(sources).where(~is_said & F.col("quoted").isNotNull())
-    votes = matched.groupBy(*block, "position", "depth", "quoted").agg(
-        F.sum(F.ceil(F.col("length") / F.col("n_sources"))).alias("weight")
+    matched = passages.withColumns(sources).where(~is_said & F.col("quoted").isNotNull())
+    lines = matched.groupBy(*message, *_LINE_FACTS, "quoted").agg(
+        F.count("*").alias("n_hits"), F.min("n_sources").alias("n_sources")
+    )
+
+    n_found = F.sum("n_hits").over(Window.partitionBy(*message, "piece"))
+    quoted = lines.withColumn("n_found", n_found).where(2 * F.col("n_found") > F.col("n_probes"))
+    share = F.least("n_hits", "n_probes") / F.col("n_probes")
+    votes = quoted.groupBy(*message, "depth", "quoted").agg(
+        F.sum(F.ceil(F.col("length") * share / F.col("n_sources"))).alias("weight"),
+        F.collect_list("piece").alias("pieces"),
     )
-    best = F.max_by("quoted", F.struct(-F.col("depth"), "weight", "quoted"))
-    return votes.groupBy(*block, "position").agg(best.alias("quoted")).drop("block")
+    best = F.max_by("quoted", F.struct(-F.col("depth"), "weight", "quoted")).alias("quoted")
+    pieces = F.flatten(F.collect_list("pieces")).alias("quoted_pieces")
+    return votes.groupBy(*message).agg(best, pieces).drop("block")
 
 
 def _chain_places(linked: DataFrame) -> DataFrame:

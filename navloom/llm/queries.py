@@ -16,7 +16,6 @@ from navloom.llm.packing import pack_documents
 from navloom.llm.quality_classifier import QualityModel, fit_quality
 from navloom.llm.quality_rules import MAX_REPEAT_PCT, MIN_WORDS, apply_rules
 from navloom.llm.sharding import shard_documents
-from navloom.llm.texts import use_small_batches
 from navloom.llm.toxicity import ToxicityModel, fit_toxicity
 from navloom.llm.training import DECISION_SCORE
 from navloom.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -132,7 +131,6 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
-    use_small_batches(spark)
     coded = ByteBpe(spark, vocabulary_path(BYTE_VOCABULARY)).round_trip().alias("coded")
     ids = F.col("coded.ids")
     return (
@@ -197,10 +195,17 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transcripts(messages: DataFrame) -> DataFrame:
-    """The conversations in these messages, each with its turn numbers and its rendered text."""
-    conversations = build_conversations(messages)
-    rendered = {"turns": F.col("messages.turn"), "text": render_chat("messages")}
-    return conversations.withColumns(rendered).drop("messages")
+    """The conversations in these messages, each with its own turn numbers and its rendered text.
+
+    The first ``context_length`` characters repeat what a branch answers, and should bear no loss.
+    """
+    context = render_chat("context")
+    rendered = {
+        "turns": F.col("messages.turn"),
+        "text": F.concat(context, render_chat("messages")),
+        "context_length": F.length(context),
+    }
+    return build_conversations(messages).withColumns(rendered).drop("context", "messages")
 
 
 def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:

@@ -1,82 +1,155 @@
-"""Telling what one message says from what it quotes, and cutting both into hashed passages."""
+"""Telling what one message says from what it may be quoting, and cutting both into passages.
+
+A passage is a window of a few normalised words. A message says every window of its own text, so a
+quotation is found however it was rewrapped or trimmed. Whether a line with a ``>`` marker is a
+quotation at all, and not a prompt or a verse, shows only when its passages meet earlier messages.
+"""
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-_MARKERS = re.compile(r" {0,3}(?:>[ \t]*)+")
+WINDOW_WORDS = 4
+
+# A quotation this short is probed with every window, and a longer one with ever fewer of them.
+_DENSE_WORDS = 16
+
+_MARKERS = re.compile(r" {0,3}(?:>(?!=)[ \t]*)+")
 _FENCE = re.compile(r" {0,3}(?:```|~~~)")
 
 # The line that introduces a quotation, in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb[^:]{0,80}|a écrit|escribió) ?:\s*\Z")
 
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+_SENTENCE_END = re.compile(r"[.!?]\s")
 _WORD = re.compile(r"\w+")
 
 
-class Quotation(NamedTuple):
-    """A quoted passage: how deeply it is nested, its hash, and its normalised length."""
+class Mention(NamedTuple):
+    """The passages of one marked line or, at depth 0, of a message's own text.
+
+    Attributes:
+        depth: How deeply the line is nested.
+        piece: Its place among the message's pieces.
+        length: The length of its normalised text.
+        n_probes: The line is a quotation if more than half of so many passages were said before.
+    """
 
     depth: int
-    passage: int
+    piece: int
     length: int
+    n_probes: int
+    passages: list[str]
 
 
 class Message(NamedTuple):
-    """A message's own text, the hashes of that text's passages, and the passages it quotes."""
+    """A text as ``pieces`` that line feeds join, and what it says and may be quoting.
 
-    text: str
-    passages: list[int]
-    quotations: list[Quotation]
+    Each marked line is a piece, with the blank lines around it. Behind an attribution such as
+    "Kim wrote:" it is known to be a quotation, and its piece is None.
+    """
 
+    pieces: list[str | None]
+    mentions: list[Mention]
 
-def parse_message(text: str) -> Message:
-    """Split a message at its ``>`` markers, which do not count inside a fenced block of code.
 
-    A message without quotations keeps its text as it is. Otherwise the line that introduces a
-    quotation goes with it, as do the blank lines around it.
-    """
-    runs = groupby(_lines_with_depth(text), key=lambda line: line[0])
-    blocks = [(depth, [content for _, content in lines]) for depth, lines in runs]
-    own, passages, quotations = [], set(), set()
-    for number, (depth, lines) in enumerate(blocks):
-        if len(blocks) > 1:
-            leads_deeper = number + 1 < len(blocks) and blocks[number + 1][0] > depth
-            lines = _trimmed(lines)
-            if leads_deeper and lines and _ATTRIBUTION.search(lines[-1]):
-                lines = _trimmed(lines[:-1])
-        # Sentences survive rewrapping, and lines survive trimming in the middle of a sentence.
-        parts = _normalised(_SENTENCE_END.split(" ".join(lines)) + lines)
-        if depth:
-            quotations |= {Quotation(depth, _hash(each), len(each)) for each in parts}
+@dataclass(eq=False, slots=True)
+class _Line:
+    raw: str
+    depth: int
+    content: str
+    words: list[str]
+    goes_with: _Line | None = None
+    is_attributed: bool = False
+
+
+def parse_message(text: str) -> Message:
+    """Split a message at its ``>`` markers, which do not count inside a fenced block of code."""
+    lines = list(_lines(text))
+    marked = [line for line in lines if line.depth]
+    if marked:
+        _tie_to_quotations(lines)
+    pieces, places, said = [], {}, set()
+    for owner, run in groupby(lines, lambda line: line.goes_with):
+        run = list(run)
+        if owner:
+            places[owner] = len(pieces)
         else:
-            own += lines
-            passages |= set(map(_hash, parts))
-    return Message("\n".join(own), sorted(passages), sorted(quotations))
+            said.update(_said(run))
+        is_gone = owner and owner.is_attributed
+        pieces.append(None if is_gone else "\n".join(line.raw for line in run))
+    mentions = [Mention(0, 0, 0, 0, list(said))]
+    for _, run in groupby((line for line in marked if line.words), lambda line: line.depth):
+        mentions += _probes(list(run), places)
+    return Message(pieces, mentions)
 
 
-def _lines_with_depth(text: str) -> Iterator[tuple[int, str]]:
+def _lines(text: str) -> Iterator[_Line]:
     in_code = False
-    for line in text.split("\n"):
-        in_code ^= bool(_FENCE.match(line))
-        markers = None if in_code else _MARKERS.match(line)
-        yield (markers[0].count(">"), line[markers.end() :]) if markers else (0, line)
+    for raw in text.split("\n"):
+        in_code ^= bool(_FENCE.match(raw))
+        markers = None if in_code else _MARKERS.match(raw)
+        depth, content = (markers[0].count(">"), raw[markers.end() :]) if markers else (0, raw)
+        yield _Line(raw, depth, content, _words(content))
+
+
+def _tie_to_quotations(lines: list[_Line]) -> None:
+    """Let blank lines, bare markers and attributions go with the marked line that they lead to."""
+    filled = [line for line in lines if line.content.strip()]
+    for line, following in zip(filled, filled[1:]):
+        if line.depth < following.depth and following.words and _ATTRIBUTION.search(line.content):
+            line.words, line.goes_with = [], following
+            following.is_attributed = not line.depth or line.is_attributed
+    for line, following in zip(lines, lines[1:]):
+        following.is_attributed |= line.is_attributed and following.depth > 0
+    for ordered in (reversed(lines), lines):
+        nearest = None
+        for line in ordered:
+            if line.depth and line.words:
+                line.goes_with = line
+            elif line.goes_with:
+                line.goes_with = line.goes_with.goes_with
+            elif line.depth or not line.content.strip():
+                line.goes_with = nearest
+            nearest = line.goes_with
+
+
+def _said(run: list[_Line]) -> list[str]:
+    """Every window of a run of own lines, and its sentences and lines too short to have one."""
+    words = [word for line in run for word in line.words]
+    windows = map(" ".join, zip(*(words[shift:] for shift in range(WINDOW_WORDS))))
+    sentences = _sentences(" ".join(line.content for line in run))
+    return [*windows, *_short([words, *sentences, *(line.words for line in run)])]
+
+
+def _probes(run: list[_Line], places: dict[_Line, int]) -> Iterator[Mention]:
+    """The passages that cover each line of a run of one depth."""
+    words, end = [word for line in run for word in line.words], 0
+    stride = min(WINDOW_WORDS, 1 + len(words) // _DENSE_WORDS)
+    for line in run:
+        start, end = end, end + len(line.words)
+        last = end - WINDOW_WORDS
+        if last >= start:
+            starts = [*range(start, last, stride), last]
+            passages, n_probes = [], len(starts)
+        else:
+            # Any one is enough: the short line as a whole, or a window into a neighbouring line.
+            starts = range(max(last, 0), min(start, len(words) - WINDOW_WORDS) + 1)
+            passages, n_probes = _short([words, line.words, *_sentences(line.content)]), 1
+        passages += [" ".join(words[at : at + WINDOW_WORDS]) for at in starts]
+        yield Mention(line.depth, places[line], len(" ".join(line.words)), n_probes, passages)
 
 
-def _trimmed(lines: list[str]) -> list[str]:
-    filled = [number for number, line in enumerate(lines) if line.strip()]
-    return lines[filled[0] : filled[-1] + 1] if filled else []
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.casefold())
 
 
-def _normalised(parts: list[str]) -> set[str]:
-    """The passages that have words, as just those words, case-folded."""
-    return {" ".join(_WORD.findall(part.casefold())) for part in parts} - {""}
+def _sentences(text: str) -> Iterator[list[str]]:
+    return map(_words, _SENTENCE_END.split(text))
 
 
-def _hash(passage: str) -> int:
-    digest = hashlib.blake2b(passage.encode(), digest_size=8).digest()
-    return int.from_bytes(digest, "little", signed=True)
+def _short(parts: list[list[str]]) -> list[str]:
+    return list({" ".join(words) for words in parts if 0 < len(words) < WINDOW_WORDS})

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import textwrap
 
 import pytest
 
 from navloom.llm.chat_threads import build_conversations, link_replies, render_chat
+from navloom.llm.queries import transcripts
 from navloom.llm.quotes import parse_message
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -19,21 +21,72 @@ def messages(spark, rows):
     return with_clashing_columns(frame(spark, columns, rows))
 
 
-@pytest.mark.parametrize(
-    ("text", "own", "depths"),
-    [
-        ("\n as it is, a > b \n", "\n as it is, a > b \n", set()),
-        ("Yes.\n\nOn Monday, Kim wrote:\n> Really?\n> > It is.\n>>> No.", "Yes.", {1, 2, 3}),
-        ("> One?\r\n\r\nFirst.\n  > Two?\nSecond.", "First.\nSecond.", {1}),
-        ("Try:\n```\n>>> 1 + 1\n```", "Try:\n```\n>>> 1 + 1\n```", set()),
-        ("> Sam wrote:\n> > Only this.", "", {2}),
-        ("This is what Sam wrote:", "This is what Sam wrote:", set()),
-        (">\n> ...", "", set()),
-    ],
-)
-def test_own_words_are_told_from_quoted_ones(text, own, depths):
-    message = parse_message(text)
-    assert (message.text, {each.depth for each in message.quotations}) == (own, depths)
+def test_own_words_are_told_from_quoted_ones(spark):
+    replies = {
+        "Yes.\n\nOn Monday, Kim wrote:\n> Really?\n> > It is.\n>>> No.": ("Yes.", 2),
+        "> One?\r\n\r\nFirst.\n  > Two?\nSecond.": ("First.\nSecond.", 0),
+        "> Sam wrote:\n> > Only this.": ("", 0),
+        "Kim wrote:\n\n>\n> Sam wrote:\n> > Only this.\n> ...\n\nSo?": ("So?", 0),
+        ">\n> Only this.\n> ...\n>>> print(1)\n1": ("> ...\n>>> print(1)\n1", 0),
+    }
+    untouched = [
+        "\n as it is, a > b \n",
+        "Try:\n```\n>>> Really?\n```",
+        "This is what Sam wrote:",
+        ">\n> ...",
+        "Run this:\n>>> print(1)\n1\n>= 3 is needed",
+        "A verse:\n\n> The moon is one of the lamps\n> that nobody lit\n\nNice?",
+        "> Said here only.\nSaid here only.",
+    ]
+    replies |= {text: (text, 0) for text in untouched}
+    opening = "Really? One? Two? Only this. It is one of the best. 3 is needed."
+    rows = [(key, 0, "user", opening) for key in range(len(replies))]
+    rows += [(key, 1, "user", text) for key, text in enumerate(replies)]
+    linked = link_replies(messages(spark, rows)).where("turn = 1")
+    expected = [(key, *result) for key, result in enumerate(replies.values())]
+    assert_rows(linked.select("conv_id", "text", "n_unsourced_lines"), expected)
+
+
+def test_nested_levels_are_parsed():
+    message = parse_message("Yes.\n\nKim wrote:\n> Really?\n> > It is.\n>>> No.")
+    assert [each.depth for each in message.mentions] == [0, 1, 2, 3]
+
+
+def test_without_an_attribution_the_pieces_are_the_whole_text():
+    rng = random.Random(18)
+    for _ in range(3000):
+        text = "".join(rng.choices([*"\n\n\n>> .=\r", "ab", "c d", "```"], k=rng.randrange(25)))
+        assert "\n".join(parse_message(text).pieces) == text
+
+
+@pytest.mark.parametrize("block_messages", [4096, 16])
+def test_fragments_of_any_place_and_length_lead_to_their_messages(spark, block_messages):
+    rng = random.Random(19)
+    own = [prose(rng, rng.randint(30, 90)) for _ in range(400)]
+    rows, expected = [(1, 0, "user", own[0])], [(0, None, own[0])]
+    for turn in range(1, 400):
+        parent, n_words = rng.randrange(turn), rng.randint(4, 25)
+        start = rng.randrange(len(own[parent].split()) - n_words)
+        fragment = " ".join(own[parent].split()[start : start + n_words])
+        lines = textwrap.wrap(fragment.upper(), rng.randint(20, 80))
+        rows.append((1, turn, "user", "".join(f"> {line}\n" for line in lines) + own[turn]))
+        expected.append((turn, parent, own[turn]))
+    linked = link_replies(messages(spark, rows), block_messages=block_messages)
+    assert_rows(linked.select("turn", "parent", "text"), expected)
+
+
+def test_a_branch_carries_what_it_answers(spark):
+    texts = ["Which pear?", "The red.", "Why?", "> Which pear?\nAny.", "> The red.\nThanks."]
+    rows = [(1, turn, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(texts)]
+    assert_rows(
+        build_conversations(messages(spark, rows)).select("context.turn", "messages.turn"),
+        [([], [0, 1, 2]), ([0], [3]), ([0, 1], [4])],
+    )
+    prompt = "<|user|>\nWhich pear?<|end|>\n"
+    assert_rows(
+        transcripts(messages(spark, rows)).where("branch = 3").select("text", "context_length"),
+        [(f"{prompt}<|assistant|>\nAny.<|end|>\n", len(prompt))],
+    )
 
 
 def test_replies_follow_what_they_quote(spark):
@@ -59,7 +112,7 @@ def test_replies_follow_what_they_quote(spark):
         [(1, 0, None, [0, 10, 30, 40]), (1, 2, 0, [20, 50, 60, 70]), (2, 0, None, [0, 1])],
     )
     rendered = conversations.where("conv_id = 2").select(render_chat("messages", "%s: %s|"))
-    assert_rows(rendered, [("user: Hello.|assistant: Another thread.|",)])
+    assert_rows(rendered, [("user: Hello.|assistant: > In August.\nAnother thread.|",)])
 
 
 def test_a_quoted_line_that_spans_a_sentence_end_leads_to_its_message(spark):
@@ -108,6 +161,7 @@ def test_a_huge_thread_is_rebuilt_in_bounded_parts(spark, configure):
     expected = [(*place, [own[turn] for turn in turns]) for *place, turns in parts if turns]
     found = build_conversations(messages(spark, rows), max_messages=32)
     assert_rows(found.select("branch", "part", "messages.text"), expected)
+    assert_rows(found.where("size(context) <> 1").select("branch", "part"), [(0, 0)])
 
 
 def test_nulls_repeats_and_ties(spark):
@@ -115,7 +169,7 @@ def test_nulls_repeats_and_ties(spark):
     rows = [(1, 0, "b", "x"), (1, 0, "b", "x"), (1, 0, "a", long), (1, None, None, None)]
     rows += [(None, 5, "a", "Who is it?"), (None, 6, "b", ""), (None, 7, "c", "> who is it\nMe.")]
     assert_rows(
-        link_replies(messages(spark, rows)),
+        link_replies(messages(spark, rows)).drop("n_unsourced_lines"),
         [
             (1, None, "unknown", "", 0, None, False),
             (1, 0, "a", long, 1, 0, False),
