@@ -160,7 +160,7 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = read(spark, data_dir, "embeddings").where(is_usable("embedding"))
     scaled = padded(levels("embedding", WHITENING_SCALE), greatest_length(usable, "embedding"))
     shifted = F.transform(scaled, lambda level: level + WHITENING_OFFSET)
-    vectors = usable.select("vec_id", shifted.alias("embedding"))
+    vectors = materialize(usable.select("vec_id", shifted.alias("embedding")))
     whitening = fit_whitening(vectors, n_components=32)
 
     whitened = vectors.select("vec_id", _deviation(whitening), whitening.apply().alias("vector"))

@@ -62,11 +62,10 @@ class Codebooks:
         middles = (self.entries + 0.5) / self.scale
 
         def kernel(batch: pa.Array) -> pa.Array:
-            is_absent = batch.is_null().to_numpy(zero_copy_only=False)
             codes = np.frombuffer(b"".join(batch.drop_null().to_pylist()), np.uint8)
             parts = middles[np.arange(n_parts), codes.reshape(-1, n_parts)]
-            vectors = from_matrix(parts.reshape(-1, n_parts * part_width))
-            return vectors.take(pa.array(np.cumsum(~is_absent) - 1, mask=is_absent))
+            vectors = parts.reshape(-1, n_parts * part_width)
+            return from_matrix(vectors, np.asarray(batch.is_valid()))
 
         return F.arrow_udf(kernel, "array<double>")(code)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navloom.llm.arrays import from_lists, owners_of, ranges, to_lists
+from navloom.llm.arrays import bounds_of, from_lists, owners_of, ranges
 
 # The difference of two levels below this still fits 64 bits.
 _LEVEL_LIMIT = 2.0**62
@@ -17,19 +17,18 @@ _LEVEL_LIMIT = 2.0**62
 
 def is_usable(vector: Column | str) -> Column:
     """Whether the vector is present, and all its components are present and finite."""
-    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
-    return F.coalesce(is_finite, F.lit(False))
+    # A search that meets a null gives null, and NaN is the greatest value. Unlike a lambda over the
+    # components, these functions are compiled.
+    is_bounded_below = F.array_contains(vector, -math.inf).eqNullSafe(False)
+    return is_bounded_below & F.coalesce(F.array_max(vector) < math.inf, F.lit(True))
 
 
 def levels(vector: Column | str, scale: float) -> Column:
     """``floor(scale * x)`` for each component of a usable vector. One that overflows raises."""
-
-    def level(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        overflow = F.raise_error(F.format_string("The component %s overflows when scaled.", x))
-        return F.when(F.abs(scaled) < _LEVEL_LIMIT, F.floor(scaled)).otherwise(overflow)
-
-    return F.transform(vector, level)
+    size = F.greatest(F.array_max(vector), -F.array_min(vector), F.lit(0.0)).cast("double")
+    overflow = F.raise_error(F.format_string("A component of size %s overflows when scaled.", size))
+    floors = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    return F.when(size * scale < _LEVEL_LIMIT, floors).otherwise(overflow)
 
 
 def greatest_length(vectors: DataFrame, column: str) -> int:
@@ -54,6 +53,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.n
     return matrix
 
 
-def from_matrix(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of the matrix as an Arrow array of lists."""
-    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+def from_matrix(matrix: np.ndarray, is_present: np.ndarray) -> pa.ListArray:
+    """An Arrow array with the matrix's next row wherever a vector is present, and else null."""
+    offsets = pa.array(bounds_of(is_present) * matrix.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~is_present))

@@ -51,10 +51,11 @@ class Whitening:
         mean, projection = self.sums / max(self.n, 1), self.components / np.sqrt(self.variances)
 
         def kernel(batch: pa.Array) -> pa.Array:
-            return from_matrix((to_matrix(batch, len(mean))[:, : len(mean)] - mean) @ projection)
+            matrix = to_matrix(batch, len(mean))
+            usable = np.isfinite(matrix).all(axis=1) & np.asarray(batch.is_valid())
+            return from_matrix((matrix[usable, : len(mean)] - mean) @ projection, usable)
 
-        usable = F.when(is_usable(vector), F.transform(vector, lambda x: x.cast("double")))
-        return F.when(is_usable(vector), F.arrow_udf(kernel, "array<double>")(usable))
+        return F.arrow_udf(kernel, "array<double>")(vector)
 
     def identity_error(self, vectors: DataFrame, column: str = "embedding") -> float:
         """The greatest entry, in size, of the whitened vectors' covariance less the identity.
