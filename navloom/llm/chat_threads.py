@@ -51,7 +51,7 @@ def link_replies(messages: DataFrame, *, block_messages: int = BLOCK_MESSAGES) -
 
     Repeated rows count once. Messages of one turn are ordered by role and then by a hash, and
     those without a turn come first. Rows without a ``conv_id`` are one thread. A null role becomes
-    "unknown" and a null text an empty one.
+    "unknown" and a null text an empty one. Other columns are ignored, and no rows give no rows.
     """
     parsed = materialize(_parse(messages))
     linked = _with_texts(_links(parsed, block_messages), parsed)

@@ -69,7 +69,7 @@ class QualityModel:
         """How likely the whole text is of good quality, from 0 to 1.
 
         Every passage counts, however long the text. One that is null or has no words scores 0.
-        Equal texts score alike, and no other column matters.
+        Equal texts score alike. No other column or row matters, so an empty table stays empty.
         """
 
         def kernel(texts: list[bytes]) -> pa.Array:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 WINDOW_WORDS = 4
@@ -98,12 +98,12 @@ def _lines(text: str) -> Iterator[_Line]:
 
 def _tie_to_quotations(lines: list[_Line]) -> None:
     """Let blank lines, bare markers and attributions go with the marked line that they lead to."""
-    filled = [line for line in lines if line.content.strip()]
-    for line, following in zip(filled, filled[1:]):
-        if line.depth < following.depth and following.words and _ATTRIBUTION.search(line.content):
+    filled = [line for line in lines if line.words or (line.raw.strip() and not line.depth)]
+    for line, following in pairwise(filled):
+        if line.depth < following.depth and _ATTRIBUTION.search(line.content):
             line.words, line.goes_with = [], following
             following.is_attributed = not line.depth or line.is_attributed
-    for line, following in zip(lines, lines[1:]):
+    for line, following in pairwise(lines):
         following.is_attributed |= line.is_attributed and following.depth > 0
     for ordered in (reversed(lines), lines):
         nearest = None

@@ -81,7 +81,8 @@ class ToxicityModel:
     def score(self, text: Column | str = "text") -> Column:
         """How likely the whole text is toxic, from 0 to 1, which is the score of its worst window.
 
-        Equal texts score alike. One that is null, empty or without words gets the bias.
+        Equal texts score alike. One that is null, empty or without words gets the bias. No other
+        column or row matters, so an empty table just stays empty.
         """
         n_buckets = len(self.weights["linear"]) - len(self.terms)
 

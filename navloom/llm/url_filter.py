@@ -8,12 +8,11 @@ would be too large to travel with the tasks, and for those the caller can ask fo
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navloom.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade
+from navloom.llm.columns import ascii_lower
 from navloom.operators.joins import lookup
 from navloom.scratch import materialize
 
@@ -25,7 +24,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 def split_url(url: Column | str) -> tuple[Column, Column]:
     """The ``host``, with A to Z in lower case, and the ``path``. Both are empty without ``://``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
-    return _lower(host).alias("host"), path.alias("path")
+    return ascii_lower(host).alias("host"), path.alias("path")
 
 
 def judge_urls(
@@ -86,12 +85,8 @@ def _verdict(blocks: Column, default: str) -> Column:
     return F.when(F.col("rule").isNull(), default).when(blocks, BLOCK).otherwise(ALLOW)
 
 
-def _lower(host: Column) -> Column:
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _usable(rules: DataFrame) -> DataFrame:
-    host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     is_usable = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
     return rules.where(is_usable & F.col("verdict").isin(ALLOW, BLOCK)).select(
         F.concat(host, path).alias("key"),

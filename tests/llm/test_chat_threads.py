@@ -26,7 +26,7 @@ def test_own_words_are_told_from_quoted_ones(spark):
         "Yes.\n\nOn Monday, Kim wrote:\n> Really?\n> > It is.\n>>> No.": ("Yes.", 2),
         "> One?\r\n\r\nFirst.\n  > Two?\nSecond.": ("First.\nSecond.", 0),
         "> Sam wrote:\n> > Only this.": ("", 0),
-        "Kim wrote:\n\n>\n> Sam wrote:\n> > Only this.\n> ...\n\nSo?": ("So?", 0),
+        "Kim wrote:\n\n> [...]\n> Sam wrote:\n> > Only this.\n> ...\n\nSo?": ("So?", 0),
         ">\n> Only this.\n> ...\n>>> print(1)\n1": ("> ...\n>>> print(1)\n1", 0),
     }
     untouched = [
