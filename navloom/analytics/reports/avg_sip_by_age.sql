@@ -1,13 +1,16 @@
 -- The average SIP instalment of each age group in whole rupees, highest first.
+-- Amounts are summed as decimals, but for their whole trillions, which could overflow those.
 SELECT
     age_group,
-    CASE
-        WHEN max(abs(amount_inr)) >= 1e12 THEN round(avg(amount_inr))
-        ELSE double(round(avg(exact)))
-    END AS avg_sip_amount_inr,
+    double(round((sum(exact) + bigint(sum(trillions) % count(amount_inr))) / count(amount_inr)))
+        + (sum(trillions) - sum(trillions) % count(amount_inr)) / count(amount_inr) AS avg_sip_amount_inr,
     count(*) AS num_sips
 FROM (
-    SELECT *, if(abs(amount_inr) < 1e12, amount_inr, NULL)::DECIMAL(38, 16) AS exact
+    SELECT
+        *,
+        amount_inr % 1e12 AS rest,
+        rest::DECIMAL(38, 16) AS exact,
+        amount_inr - rest AS trillions
     FROM fact_transactions
 )
 WHERE transaction_type = 'SIP'

@@ -1,13 +1,15 @@
 -- The total portfolio weight of each sector, not weighted by fund size, and how many funds hold it.
+-- Weights are summed as decimals, but for their whole trillions, which could overflow those.
 SELECT
     sector,
-    CASE
-        WHEN max(abs(weight_pct)) >= 1e12 THEN round(sum(weight_pct), 2)
-        ELSE double(round(sum(exact), 2))
-    END AS total_weight_pct,
+    double(round(sum(exact), 2)) + sum(trillions) AS total_weight_pct,
     count(DISTINCT amfi_code) AS num_funds_holding
 FROM (
-    SELECT *, if(abs(weight_pct) < 1e12, weight_pct, NULL)::DECIMAL(38, 16) AS exact
+    SELECT
+        *,
+        weight_pct % 1e12 AS rest,
+        rest::DECIMAL(38, 16) AS exact,
+        weight_pct - rest AS trillions
     FROM fact_portfolio
 )
 GROUP BY ALL

@@ -1,13 +1,15 @@
 -- The number and the value, in crore, of the transactions of each type.
+-- Amounts are summed as decimals, but for their whole trillions, which could overflow those.
 SELECT
     transaction_type,
     count(*) AS num_transactions,
-    CASE
-        WHEN max(abs(amount_inr)) >= 1e12 THEN round(sum(amount_inr) / 10000000, 2)
-        ELSE double(round(sum(exact), -5) / 10000000)
-    END AS total_amount_crore
+    double(round(sum(exact), -5) / 10000000) + sum(trillions) / 10000000 AS total_amount_crore
 FROM (
-    SELECT *, if(abs(amount_inr) < 1e12, amount_inr, NULL)::DECIMAL(38, 16) AS exact
+    SELECT
+        *,
+        amount_inr % 1e12 AS rest,
+        rest::DECIMAL(38, 16) AS exact,
+        amount_inr - rest AS trillions
     FROM fact_transactions
 )
 GROUP BY ALL
