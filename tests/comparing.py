@@ -67,6 +67,15 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return utilities.explainString(frame._jdf.queryExecution(), mode).split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame: DataFrame) -> list[int]:
+    """Run a frame that is not adaptive, and give the rows that each of its file scans has read."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    steps = (leaves.apply(place) for place in range(leaves.size()))
+    scans = (step for step in steps if step.nodeName().startswith("Scan parquet"))
+    return [scan.metrics().apply("numOutputRows").value() for scan in scans]
+
+
 def assert_scalable(frame: DataFrame) -> None:
     """The frame's plan has no join of everything with everything, and no row-by-row Python."""
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))

@@ -32,12 +32,20 @@ from navloom.operators.frames import row_counts
 from navloom.plans.inputs import cleaned
 from navloom.plans.statements import has_statement, statement
 from navloom.sources.csv_files import read_cleaned_csv, read_csv
-from navloom.sources.datasets import DATASETS, FUNDS, NAV, SIP_INDUSTRY, Tables
+from navloom.sources.datasets import DATASETS, FUNDS, NAV, SIP_INDUSTRY, TRANSACTIONS, Tables
 from navloom.sources.parquet import read_raw_tables
 from navloom.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.building import january
-from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql, stated_rows
+from tests.building import frame, january
+from tests.comparing import (
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    rows_of,
+    rows_scanned,
+    run_sql,
+    stated_rows,
+)
 
 # The dashboard's extracts whose statements have other names.
 STATED_AS = {
@@ -261,6 +269,25 @@ def test_one_funds_ledger_is_a_part_of_the_whole(spark, odd_dir, warehouse_dir,
     assert ledger.look_up(spark, warehouse_dir, "unknown", wanted[0][1], wanted[-1][1]).isEmpty()
 
 
+def test_one_funds_ledger_reads_a_small_share_of_the_stored_rows(spark, tmp_path, configure):
+    # Both tables come with their 400 funds interleaved, so the load must sort them.
+    n_rows, code = 400_000, "string(id % 400) AS amfi_code"
+    rows = spark.range(n_rows, numPartitions=2)
+    nav = rows.selectExpr(code, "date'2024-01-01' + int(id div 400) AS date", "10d AS nav")
+    day = "date'2024-01-02' AS transaction_date"
+    orders = rows.selectExpr(code, day, "'SIP' AS transaction_type", "5d AS amount_inr")
+    tables = {
+        dataset: frame(spark, dataset.columns, []).unionByName(given, allowMissingColumns=True)
+        for dataset, given in ((NAV, nav), (TRANSACTIONS, orders))
+    }
+    Warehouse(spark, str(tmp_path)).load(Tables(tables.get), list(tables))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = ledger.look_up(spark, str(tmp_path), "123", january(2), january(2))
+    scanned = rows_scanned(found)
+    assert len(scanned) >= 2 and all(0 < count < n_rows / 20 for count in scanned), scanned
+    assert_rows(found, [("123", january(2), 10.0, 1000, 5000.0, 0.0, 500.0, 5000.0)])
+
+
 def test_the_gate_loads_sound_files_and_lists_every_fault(spark, tmp_path, caplog):
     # The lines, broken ones included, are made up for the test.
     delivered = {
