@@ -17,8 +17,10 @@ from navloom.jobs import (
     clean,
     convert,
     dashboard,
+    expenses,
     explore,
     gate,
+    ingest,
     investor_dimension,
     ledger,
     load,
@@ -28,12 +30,11 @@ from navloom.jobs import (
     refresh_nav,
     report,
     risk,
+    score_backtest,
     statements,
 )
-from navloom.operators.frames import row_counts
 from navloom.plans.catalog import named_queries
 from navloom.session import build_session
-from navloom.sources.batches import BatchStore
 from navloom.sources.csv_files import write_csv
 from navloom.sources.datasets import DATASETS
 from navloom.sources.warehouse import Warehouse
@@ -46,11 +47,6 @@ STREAM_JOBS = {
     "sip-status": sip_status.JOB,
     "drawdown-status": drawdown_status.JOB,
 }
-STORE_TABLES = {
-    "refresh-nav": refresh_nav.TABLES,
-    "investor-dimension": investor_dimension.TABLES,
-    **{name: job.tables for name, job in STREAM_JOBS.items()},
-}
 
 # The parameters by which named queries take a folder for what they store.
 FOLDER_PARAMETERS = {"output_dir", "rejects_dir", "store_dir"}
@@ -102,6 +98,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("gate", gate.run, "delivery_path", "output_dir")
     command.add_argument("--dataset", choices=[dataset.name for dataset in DATASETS])
     command.add_argument("--strict", action="store_true", help="load nothing if a file is broken")
+    command = add("ingest", ingest.run, "delivery_dir", "output_dir")
+    command.add_argument("--dataset", choices=[dataset.name for dataset in DATASETS])
     add("clean", clean.run, "raw_dir", "cleaned_dir")
     command = add("load", load.run, "cleaned_dir", "warehouse_dir")
     command.add_argument("--database", help="also enter the tables in this catalog database")
@@ -113,6 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("dashboard", dashboard.run, "warehouse_dir", "output_dir")
     add("statements", statements.run, "warehouse_dir", "output_dir")
     add("ledger", ledger.run, "warehouse_dir", "output_dir")
+    add("expenses", expenses.run, "warehouse_dir", "output_dir")
+    add("score-backtest", score_backtest.run, "warehouse_dir", "output_dir")
 
     add("merge-feed", merge_feed.run, "feed_path", "warehouse_dir", "output_dir")
     add("refresh-nav", refresh_nav.run, "delivery_path", "funds_path", "store_dir")
@@ -121,8 +121,6 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--job", choices=STREAM_JOBS, required=True)
     command.add_argument("--interval", help="keep polling this often, such as '1 minute'")
     command.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
-    command = add("compact", compact, "store_dir")
-    command.add_argument("--job", choices=STORE_TABLES, required=True)
 
     add("describe", describe, "warehouse_dir")
     add("sql", run_sql, "warehouse_dir", "statement")
@@ -145,13 +143,6 @@ def run_stream(spark: SparkSession, job: str, **arguments: object) -> DataFrame:
     return STREAM_JOBS[job].run(spark, **arguments)
 
 
-def compact(spark: SparkSession, store_dir: str, job: str) -> DataFrame:
-    """Fold all the fragments in the store of a stopped incremental job; return its row counts."""
-    store, tables = BatchStore(spark, store_dir), STORE_TABLES[job]
-    store.compact(*tables)
-    return row_counts({table.name: store.read(table) for table in tables}, "table_name")
-
-
 def describe(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List the tables and columns of a warehouse."""
     tables = Warehouse(spark, warehouse_dir).tables().star_schema()

@@ -1,8 +1,9 @@
 """The investor dimension: dated versions of each investor's location, age and identity check.
 
-The store keeps what each investor's transactions said on each day. A delivery adds to that, works
-out the versions of just its investors afresh, and writes those that differ from the stored ones.
-So a late row can split or move a version, and the order of the deliveries does not matter.
+The store keeps the transactions by month, and each version with its count of them in every month.
+An investor's versions are worked out afresh from the earliest month that a delivery touches, and
+the stored ones stand in for all months before it. So a late row can split or move a version, a
+timely one reads no history, and the order of the deliveries does not matter.
 """
 
 from __future__ import annotations
@@ -14,34 +15,36 @@ from pyspark.sql import functions as F
 
 from navloom.analytics.cleaning import clean_transactions
 from navloom.analytics.investors import DAY
+from navloom.functions.dates import month_label, month_start
+from navloom.operators.dedup import unseen_rows
 from navloom.operators.frames import require_values
+from navloom.operators.joins import lookup
 from navloom.operators.series import by_date, so_far
-from navloom.scratch import releasing
+from navloom.scratch import materialize, releasing
 from navloom.sources import feed, files
-from navloom.sources.batches import KEY_BUCKETS, Batch, BatchStore, BatchTable
-from navloom.sources.datasets import LINE_NO
+from navloom.sources.datasets import LINE_NO, TRANSACTIONS
 from navloom.sources.parquet import read_fund_codes
-from navloom.sources.partitions import Partitioning
-from navloom.streaming.transactions import SEEN, admit_new
+from navloom.sources.partitions import PART, Partitioning
+from navloom.sources.store import DELIVERY, KEY_BUCKETS, Store, Table
 
 logger = logging.getLogger(__name__)
 
 TRACKED = ("state", "city", "city_tier", "age_group", "kyc_status")
 FACTS = {**dict.fromkeys(TRACKED, "string"), "n_transactions": "bigint"}
 VERSION_KEY = ("investor_id", "valid_from")
-BY_INVESTOR = Partitioning("investor_id", KEY_BUCKETS)
 
-DAYS = BatchTable(
-    "investor_days", {"investor_id": "string", DAY: "date", **FACTS}, partitioning=BY_INVESTOR
-)
-# A version that has ceased to exist is replaced by a row of nulls.
-VERSIONS = BatchTable(
+HISTORY = Table("transactions", {**TRANSACTIONS.columns, DELIVERY: "string"}, Partitioning(DAY))
+VERSIONS = Table(
     "dim_investor",
-    {"investor_id": "string", "valid_from": "date", "valid_to": "date", **FACTS},
-    key=VERSION_KEY,
-    partitioning=BY_INVESTOR,
+    {
+        "investor_id": "string",
+        "valid_from": "date",
+        "valid_to": "date",
+        **FACTS,
+        "months": f"array<struct<{DAY}: date, n_transactions: bigint>>",
+    },
+    Partitioning("investor_id", KEY_BUCKETS),
 )
-TABLES = (SEEN, DAYS, VERSIONS)
 
 
 @releasing()
@@ -51,7 +54,7 @@ def run(spark: SparkSession, feed_path: str, funds_path: str, store_dir: str) ->
     The delivery is CSV or a ``.parquet`` table of lines. Those that cannot be parsed are set aside
     as ``rejected_lines`` in the store.
     """
-    store, lines = BatchStore(spark, store_dir), feed.parse_lines(feed.read_feed(spark, feed_path))
+    store, lines = Store(spark, store_dir), feed.parse_lines(feed.read_feed(spark, feed_path))
     feed.set_rejects_aside(lines, store_dir)
     raw = feed.parsed_transactions(lines).drop(LINE_NO)
     cleaned = clean_transactions(raw, read_fund_codes(spark, funds_path))
@@ -60,43 +63,60 @@ def run(spark: SparkSession, feed_path: str, funds_path: str, store_dir: str) ->
     return dimension(store)
 
 
-def apply_delivery(store: BatchStore, name: str, transactions: DataFrame) -> bool:
+@releasing()
+def apply_delivery(store: Store, name: str, transactions: DataFrame) -> bool:
     """Work cleaned transactions into the dimension. Returns whether the delivery was new."""
 
-    def update(batch: Batch) -> None:
-        new = admit_new(batch, require_values(transactions, "investor_id", DAY))
-        added = batch.write(DAYS, _by_day(new.withColumn("n_transactions", F.lit(1))))
-        touched = added.select("investor_id").distinct()
-        fresh = _versions(_by_day(added.unionByName(batch.read(DAYS, matching=touched))))
-        stored = require_values(batch.read(VERSIONS, matching=touched), "n_transactions")
-        before = stored.select(*VERSION_KEY, F.struct("valid_to", *FACTS).alias("before"))
-        both = fresh.join(before, list(VERSION_KEY), "full")
-        batch.write(VERSIONS, both.where(~F.struct("valid_to", *FACTS).eqNullSafe(F.col("before"))))
+    def update(delivery: str) -> None:
+        arrived = materialize(require_values(transactions, "investor_id", DAY))
+        rivals = store.read_near(HISTORY, arrived).where(F.col(DELIVERY) != delivery)
+        unseen = arrived if rivals.isEmpty() else unseen_rows(arrived, rivals, DAY)
+        store.overwrite(HISTORY, unseen.withColumn(DELIVERY, F.lit(delivery)))
+
+        # What a stopped delivery has left in these months is worked in too.
+        new = store.read_near(HISTORY, arrived).where(~F.col(DELIVERY).isin(store.applied()))
+        touched = new.groupBy("investor_id").agg(F.min(month_start(DAY)).alias("since"))
+        _revise(store, materialize(touched))
 
     return store.apply(name, update)
 
 
-def dimension(store: BatchStore) -> DataFrame:
+def dimension(store: Store) -> DataFrame:
     """Each investor's versions. ``valid_to`` is exclusive, and null for the latest."""
-    return require_values(store.read(VERSIONS), "n_transactions")
+    return store.read(VERSIONS).drop("months")
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    smallest = [F.min(name).alias(name) for name in TRACKED]
-    count = F.sum("n_transactions").alias("n_transactions")
-    return rows.groupBy("investor_id", DAY).agg(*smallest, count)
+def _revise(store: Store, touched: DataFrame) -> None:
+    """Replace the versions of the touched investors, each ``since`` a month."""
+    day, since = F.col(DAY), F.col("since")
+    (earliest,) = touched.select(month_label(F.min(since))).first()
+    if earliest is None:
+        return
+    history = lookup(store.read(HISTORY, F.col(PART) >= earliest), touched, ["investor_id"])
+    facts = [*(F.min(name).alias(name) for name in TRACKED), F.count("*").alias("n_transactions")]
+    recent = history.where(day >= since).groupBy("investor_id", DAY).agg(*facts)
+
+    store.recover(VERSIONS)
+    stored = store.read(VERSIONS).join(touched, "investor_id")
+    months = stored.select("investor_id", *TRACKED, since, F.inline("months"))
+    before = months.where(day < since).drop("since")
+    store.upsert(VERSIONS, _versions(before.unionByName(recent)), ["investor_id"])
 
 
 def _versions(days: DataFrame) -> DataFrame:
     """A value holds until another is given, and a version until one of its values changes."""
     history, profile = so_far("investor_id", DAY), F.col("profile")
     known = [F.last(name, ignorenulls=True).over(history).alias(name) for name in TRACKED]
+    count = F.sum("n_transactions").alias("n_transactions")
+    months = F.collect_list(F.struct(DAY, "n_transactions")).alias("months")
     versions = (
         days.withColumn("profile", F.struct(*known))
         .withColumn("is_change", profile != F.lag(profile).over(by_date("investor_id", DAY)))
         .withColumn("version", F.count_if("is_change").over(history))
+        .groupBy("investor_id", "version", profile, month_start(DAY))
+        .agg(F.min(DAY).alias(DAY), count)
         .groupBy("investor_id", "version", profile)
-        .agg(F.min(DAY).alias("valid_from"), F.sum("n_transactions").alias("n_transactions"))
+        .agg(F.min(DAY).alias("valid_from"), count, months)
     )
     valid_to = F.lead("valid_from").over(by_date(*VERSION_KEY)).alias("valid_to")
-    return versions.select(*VERSION_KEY, valid_to, "profile.*", "n_transactions")
+    return versions.select(*VERSION_KEY, valid_to, "profile.*", "n_transactions", "months")

@@ -2,7 +2,7 @@
 
 A new price can change only the days between the stored weekday prices on either side of it. Those
 neighbours lie in its own month or at the edge of another, so a delivery reads the prices of its
-months and a few edges for each other month, and writes just the days that change.
+months and a few edges for each other month, and rewrites just the months in which days change.
 """
 
 from __future__ import annotations
@@ -15,29 +15,29 @@ from pyspark.sql import functions as F
 from navloom.analytics.cleaning import PRICE_KEY, accepted_prices, first_prices, weekday_series
 from navloom.functions.dates import month_start
 from navloom.operators.series import so_far
-from navloom.scratch import releasing
+from navloom.scratch import materialize, releasing
 from navloom.sources import files
-from navloom.sources.batches import KEY_BUCKETS, Batch, BatchStore, BatchTable
 from navloom.sources.csv_files import parse_raw_text, read_raw_text
 from navloom.sources.datasets import NAV
 from navloom.sources.parquet import is_parquet, read_fund_codes, read_table
 from navloom.sources.partitions import Partitioning
+from navloom.sources.store import DELIVERY, Store, Table
 
 logger = logging.getLogger(__name__)
 
 MONTH_KEY = ["amfi_code", "month"]
 
-SERIES = BatchTable("series", NAV.columns, ("amfi_code", "date"), Partitioning("date"))
+SERIES = Table("series", NAV.columns, Partitioning("date"))
 # The first price of each fund and date is kept even if invalid, so that its repeats are known.
-FIRST_PRICES = BatchTable("first_prices", NAV.delivered_columns, partitioning=Partitioning("date"))
+FIRST_PRICES = Table(
+    "first_prices", {**NAV.delivered_columns, DELIVERY: "string"}, Partitioning("date")
+)
 # A month's first and last accepted rows, and its first and last weekday prices.
-EDGES = BatchTable(
+EDGES = Table(
     "month_edges",
     {"amfi_code": "string", "month": "date", "edges": "array<struct<date: date, nav: double>>"},
-    tuple(MONTH_KEY),
-    Partitioning("amfi_code", KEY_BUCKETS),
+    Partitioning("month"),
 )
-TABLES = (SERIES, FIRST_PRICES, EDGES)
 
 
 @releasing()
@@ -52,39 +52,47 @@ def run(spark: SparkSession, delivery_path: str, funds_path: str, store_dir: str
         prices = read_table(spark, delivery_path, NAV.raw_columns)
     else:
         prices = parse_raw_text(read_raw_text(spark, delivery_path, NAV), NAV)
-    store = BatchStore(spark, store_dir)
+    store = Store(spark, store_dir)
     if not apply_delivery(store, name, prices, read_fund_codes(spark, funds_path)):
         logger.warning("Skipped %s, which was applied before and has not changed", delivery_path)
     return store.read(SERIES)
 
 
-def apply_delivery(store: BatchStore, name: str, prices: DataFrame, funds: DataFrame) -> bool:
+@releasing()
+def apply_delivery(store: Store, name: str, prices: DataFrame, funds: DataFrame) -> bool:
     """Upsert a delivery, after which the series equals the cleaned form of all prices so far.
 
     A late price replaces a filled day, and revises the days filled from it and the next return.
     Returns whether the delivery was new.
     """
 
-    def accepted(first: DataFrame, is_new: bool) -> DataFrame:
-        marks = {"month": month_start("date"), "is_new": F.lit(is_new)}
-        return accepted_prices(first).withColumns(marks)
+    def update(delivery: str) -> None:
+        arrived, origin = materialize(first_prices(prices, funds)), F.col(DELIVERY)
+        rivals = store.read_near(FIRST_PRICES, arrived).where(origin != delivery)
+        unseen = arrived.join(rivals, PRICE_KEY, "left_anti")
+        store.overwrite(FIRST_PRICES, unseen.withColumn(DELIVERY, F.lit(delivery)))
 
-    def update(batch: Batch) -> None:
-        rivals = batch.read_near(FIRST_PRICES, prices)
-        unseen = first_prices(prices, funds).join(rivals, PRICE_KEY, "left_anti")
-        new = accepted(batch.write(FIRST_PRICES, unseen), is_new=True)
+        # What a stopped delivery has left in these months is worked in too.
+        first, is_settled = store.read_near(FIRST_PRICES, arrived), origin.isin(store.applied())
+        new = _accepted(first.where(~is_settled), is_new=True)
+        old = _accepted(first.where(is_settled), is_new=False)
         touched = new.select(*MONTH_KEY).distinct()
-        near = new.unionByName(accepted(rivals, is_new=False).join(touched, MONTH_KEY, "left_semi"))
-        redone = batch.write(EDGES, _month_edges(near))
+        near = new.unionByName(old.join(touched, MONTH_KEY, "left_semi"))
+        store.upsert(EDGES, _month_edges(near), MONTH_KEY)
 
-        months = batch.read(EDGES, matching=redone.select("amfi_code"))
-        far = months.join(redone, MONTH_KEY, "left_anti")
+        months = store.read(EDGES).join(touched, "amfi_code", "left_semi")
+        far = months.join(touched, MONTH_KEY, "left_anti")
         far = far.select(*MONTH_KEY, F.inline("edges"), F.lit(False).alias("is_new"))
-        batch.write(SERIES, _changed_days(near.unionByName(far).drop("month")))
+        store.upsert(SERIES, _changed_days(near.unionByName(far).drop("month")), PRICE_KEY)
 
     return store.apply(name, update)
 
 
+def _accepted(first: DataFrame, is_new: bool) -> DataFrame:
+    marks = {"month": month_start("date"), "is_new": F.lit(is_new)}
+    return accepted_prices(first).withColumns(marks)
+
+
 def _month_edges(accepted: DataFrame) -> DataFrame:
     day, nav = F.col("date"), F.col("nav")
     edges = [
@@ -97,24 +105,21 @@ def _month_edges(accepted: DataFrame) -> DataFrame:
 
 
 def _changed_days(accepted: DataFrame) -> DataFrame:
-    """The days that the new rows add or revise.
+    """The days that the new rows may add or revise.
 
     The stored weekday prices cut a fund's rows into stretches, each with a fence at both ends. In a
-    stretch, the days change from its first new price on, and those outside its stored rows are new.
+    stretch with a new row, all days after its opening fence are worked out afresh.
     """
-    day, is_new, is_priced = F.col("date"), F.col("is_new"), F.col("nav").isNotNull()
-    is_fence, number = is_priced & ~is_new, F.col("number")
+    is_new, number = F.col("is_new"), F.col("number")
+    is_fence = F.col("nav").isNotNull() & ~is_new
     numbered = accepted.withColumn("number", F.count_if(is_fence).over(so_far("amfi_code")))
     sides = F.explode(F.sequence(number - is_fence.cast("int"), number))
     stretch = Window.partitionBy("amfi_code", "side")
     limits = {
         "has_new": F.bool_or(is_new).over(stretch),
-        "repriced_from": F.min(F.when(is_new & is_priced, day)).over(stretch),
-        "stored_from": F.min(F.when(~is_new, day)).over(stretch),
-        "stored_until": F.max(F.when(~is_new, day)).over(stretch),
+        "opened_on": F.when(F.col("side") > 0, F.min("date").over(stretch)),
         "stretch": F.struct("amfi_code", "side"),
     }
     stretches = numbered.withColumn("side", sides).withColumns(limits)
     days = weekday_series(stretches.where("has_new"), key="stretch")
-    was_stored = F.coalesce(day.between(F.col("stored_from"), F.col("stored_until")), F.lit(False))
-    return days.where(~was_stored | (day >= F.col("repriced_from")))
+    return days.where(~F.col("date").eqNullSafe(F.col("opened_on")))

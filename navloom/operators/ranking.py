@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
+from navloom.scratch import materialize
 
 # Bands to each doubling of a value: a coarse one spans 0.07 percent, a fine one a millionth of it.
 COARSE_BANDS = 2**10
@@ -58,17 +59,21 @@ def count_before(count: str, keys: Sequence[str], order: str) -> Column:
     return F.coalesce(F.sum(count).over(earlier), F.lit(0))
 
 
-def number_rows(stored: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    stored: DataFrame, keys: Sequence[str], name: str, *, reused: bool = False
+) -> DataFrame:
     """Number each group's rows from 1, by ``block`` and then by ``row_id``.
 
     A block is what one task read from a file, and its ids count up without gaps. Only the blocks'
     sizes go through a window. The rows are read twice, and must have the same ids both times.
+    For a result that is ``reused``, the blocks' offsets are worked out once and stored.
     """
     blocks = stored.groupBy(*keys, "block").agg(
         F.min("row_id").alias("_first_id"), F.count("*").alias("_n")
     )
     shift = count_before("_n", keys, "block") - F.col("_first_id") + 1
-    shifted = lookup(stored, blocks.select(*keys, "block", shift.alias("_shift")), [*keys, "block"])
+    shifts = blocks.select(*keys, "block", shift.alias("_shift"))
+    shifted = lookup(stored, materialize(shifts) if reused else shifts, [*keys, "block"])
     return shifted.withColumn(name, F.col("row_id") + F.col("_shift")).drop("_shift")
 
 

@@ -12,10 +12,10 @@ from navloom.jobs import investor_dimension, merge_feed
 from navloom.plans.inputs import cleaned
 from navloom.scratch import new_folder
 from navloom.sources import files
-from navloom.sources.batches import BatchStore
 from navloom.sources.datasets import FUNDS, NAV, TRANSACTIONS
 from navloom.sources.feed import FEED_TABLE
 from navloom.sources.parquet import table_path
+from navloom.sources.store import Store
 from navloom.sources.warehouse import Warehouse
 from navloom.streaming import drawdown_status, feed_ingest, sip_status, weekly_flows
 from navloom.streaming.job import StreamJob
@@ -36,7 +36,7 @@ def investor_dimension_job(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Store each investor's dated versions from the transactions, and revise them with the feed."""
-    store = BatchStore(spark, store_dir or new_folder(spark, "dimension"))
+    store = Store(spark, store_dir or new_folder(spark, "dimension"))
     history = files.delivery_name(spark, table_path(data_dir, TRANSACTIONS.name))
     investor_dimension.apply_delivery(store, history, cleaned(spark, data_dir).transactions)
     feed, funds = table_path(data_dir, FEED_TABLE), table_path(data_dir, FUNDS.name)

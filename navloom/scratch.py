@@ -40,12 +40,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows once and read them back, for a result that is used several times.
 
-    Besides cutting the lineage, this tells the planner the result's real size.
+    Besides cutting the lineage, this tells the planner the result's real size. The rows are read in
+    their own session, unless another is given.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     path = new_folder(spark, "table")
     _made.get([]).append((spark, path))
     frame.write.parquet(path)

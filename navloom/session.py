@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's default of 64 MiB costs each core several times that, in the JVM and in Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,8 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The default of 64 MiB costs each core several times that, in the JVM and in Python.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    **SMALL_BATCHES,
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,3 +35,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[list[str]]:
+    """Lend the session, while the block runs, the settings that it lacks. Gives their names."""
+    lent = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in lent:
+            spark.conf.set(name, settings[name])
+        yield lent
+    finally:
+        for name in lent:
+            spark.conf.unset(name)

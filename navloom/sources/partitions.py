@@ -25,9 +25,13 @@ class Partitioning:
             return F.pmod(F.xxhash64(self.column), F.lit(self.n_buckets)).cast("string")
         return F.coalesce(month_label(self.column), F.lit("undated"))
 
+    def labels_of(self, rows: DataFrame) -> list[str]:
+        """The partitions of the rows. The calendar or the buckets bound their number."""
+        return [label for (label,) in rows.select(self.label()).distinct().collect()]
+
     def folders_of(self, rows: DataFrame) -> set[str]:
-        """The folders that the rows belong in. The calendar or the buckets bound their number."""
-        return {f"{PART}={label}" for (label,) in rows.select(self.label()).distinct().collect()}
+        """The folders of those partitions."""
+        return {f"{PART}={label}" for label in self.labels_of(rows)}
 
     def writer(self, rows: DataFrame, *order: str) -> DataFrameWriter:
         """A writer of few, sorted files for each partition. Spark splits up a large one."""

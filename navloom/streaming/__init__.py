@@ -1,6 +1,6 @@
 """Streaming jobs that keep stored tables current as rows arrive.
 
-Rows may come months late or twice, and none may be dropped, so no watermark could bound the state.
-It is therefore kept in Parquet tables and not on the executors, and each micro-batch is an ordinary
-Spark job that aggregates before it shuffles and touches only the state that it affects.
+Repeats are dropped and totals kept in Spark's checkpointed state, and each micro-batch writes the
+rows that it has changed into plain Parquet tables. Rows may come months late and none may be lost,
+so there is no watermark, and the state is kept on disk by RocksDB.
 """

@@ -1,7 +1,8 @@
 """Keep each fund's last price, peak and drawdown current, whatever order its prices come in.
 
-A late price can change every drawdown after it. So prices are summed up by month, a micro-batch
-redoes only the months that it touches, and a fund's status follows from its few monthly rows.
+A late price can change every drawdown after it. So Spark's state has the first prices by fund and
+month, a micro-batch sums up again only the months that it touches, and a fund's status follows from
+its few monthly rows.
 """
 
 from __future__ import annotations
@@ -11,54 +12,54 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navloom.analytics.cleaning import PRICE_KEY, first_prices
+from navloom.analytics.cleaning import of_known_funds
 from navloom.functions.dates import is_weekday, month_start
 from navloom.functions.numbers import is_positive, pct_change
-from navloom.operators.dedup import first_per_key
 from navloom.operators.series import by_date
-from navloom.sources.batches import KEY_BUCKETS, Batch, BatchStore, BatchTable
 from navloom.sources.datasets import LINE_NO, NAV
 from navloom.sources.parquet import stream_table
 from navloom.sources.partitions import Partitioning
-from navloom.streaming.job import StreamJob
+from navloom.sources.store import KEY_BUCKETS, Store, Table
+from navloom.streaming.job import MicroBatch, StreamJob
 
 MONTH_KEY = ("amfi_code", "month")
 SUMMARY = {"n_prices": "bigint", "last_date": "date", "last_nav": "double", "peak_nav": "double"}
 DEEPEST = {"max_drawdown_pct": "double"}
-BY_FUND = Partitioning("amfi_code", KEY_BUCKETS)
 
-PRICES = BatchTable(
-    "prices", {**NAV.raw_columns, "month": "date"}, partitioning=Partitioning("month")
-)
-MONTHS = BatchTable(
+MONTHS = Table(
     "months",
     {"amfi_code": "string", "month": "date", **SUMMARY, "low_nav": "double", **DEEPEST},
-    key=MONTH_KEY,
-    partitioning=BY_FUND,
+    Partitioning("month"),
 )
-STATUS = BatchTable(
+STATUS = Table(
     "drawdown_status",
     {"amfi_code": "string", **SUMMARY, "drawdown_pct": "double", **DEEPEST},
-    key=("amfi_code",),
-    partitioning=BY_FUND,
+    Partitioning("amfi_code", KEY_BUCKETS),
 )
 
 
-def update_status(batch: Batch, rows: DataFrame, funds: DataFrame) -> None:
-    """Work one micro-batch of raw prices into the status of their funds."""
-    first = first_prices(rows.where(is_weekday("date")), funds)
-    arrived = batch.write(PRICES, first.withColumn("month", month_start("date")))
-    # The lowest line number of a date decides whenever it comes, and may void an accepted price.
-    rivals = batch.read(PRICES, matching=arrived.select(*MONTH_KEY).distinct())
-    prices = first_per_key(arrived.unionByName(rivals), PRICE_KEY, LINE_NO)
-    redone = batch.write(MONTHS, _summarise_months(prices))
+def monthly_first_prices(stream: DataFrame, funds: DataFrame) -> DataFrame:
+    """For each fund code and month, the ``navs`` with the lowest line number on each of its days.
+
+    That line decides whenever it comes, and may void a price that was accepted.
+    """
+    lines = [F.when(F.day("date") == day, F.col(LINE_NO)) for day in range(1, 32)]
+    months = stream.where(is_weekday("date")).withColumn("month", month_start("date"))
+    firsts = F.array(*(F.min_by("nav", line) for line in lines))
+    return months.groupBy(*MONTH_KEY).agg(firsts.alias("navs"))
+
 
-    stored = batch.read(MONTHS, matching=redone.select("amfi_code"))
-    untouched = stored.join(redone, list(MONTH_KEY), "left_anti")
-    batch.write(STATUS, _summarise_funds(redone.unionByName(untouched)))
+def write_status(store: Store, batch: MicroBatch) -> None:
+    """Store the summaries of a micro-batch's months, and then the status of their funds."""
+    touched = of_known_funds(batch.rows, batch.funds)
+    days = touched.select(*MONTH_KEY, F.posexplode("navs").alias("day", "nav"))
+    prices = days.withColumn("date", F.date_add("month", "day"))
+    store.upsert(MONTHS, _summarise_months(prices), MONTH_KEY)
+    months = store.read(MONTHS).join(touched, "amfi_code", "left_semi")
+    store.upsert(STATUS, _summarise_funds(months), ["amfi_code"])
 
 
-def fund_status(store: BatchStore) -> DataFrame:
+def fund_status(store: Store) -> DataFrame:
     """The status of each fund that has an accepted weekday price."""
     return store.read(STATUS).where(F.col("n_prices") > 0)
 
@@ -102,7 +103,7 @@ def _summarise_funds(months: DataFrame) -> DataFrame:
 
 JOB = StreamJob(
     source=partial(stream_table, NAV.raw_columns),
-    tables=(PRICES, MONTHS, STATUS),
-    update=update_status,
+    query=monthly_first_prices,
+    write=write_status,
     result=fund_status,
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,10 @@ from navloom.analytics.quality import flag_unknown_funds
 from navloom.functions.aggregates import sum_if
 from navloom.scratch import cached
 from navloom.sources import feed
-from navloom.sources.batches import Batch, BatchStore, BatchTable
 from navloom.sources.datasets import LINE_NO, TRANSACTIONS
 from navloom.sources.parquet import stream_table
-from navloom.streaming.job import StreamJob
+from navloom.sources.store import DELIVERY, Store, Table
+from navloom.streaming.job import MicroBatch, StreamJob
 
 VALID = "valid"
 BAD_AMOUNT = "bad_amount"
@@ -30,15 +31,14 @@ COUNTERS = {
 }
 TALLIES = {"n_lines": "bigint", **dict.fromkeys(COUNTERS, "bigint"), "valid_amount_inr": "double"}
 
-LANDED = BatchTable("landed_lines", feed.LANDED_COLUMNS)
-VALID_ROWS = BatchTable(
-    "transactions", {LINE_NO: "bigint", "file_name": "string", **TRANSACTIONS.columns}
-)
-QUARANTINE = BatchTable("quarantine", {**feed.FEED_COLUMNS, "status": "string"})
-LEDGER = BatchTable("ledger", {"file_name": "string", **TALLIES})
+# Each micro-batch has a partition of its own in every table, which its replay overwrites.
+ORIGIN = {DELIVERY: "string", "file_name": "string"}
+VALID_ROWS = Table("transactions", {**ORIGIN, LINE_NO: "bigint", **TRANSACTIONS.columns})
+QUARANTINE = Table("quarantine", {**ORIGIN, **feed.FEED_COLUMNS, "status": "string"})
+LEDGER = Table("ledger", {**ORIGIN, **TALLIES})
 
 
-def ingest(batch: Batch, rows: DataFrame, funds: DataFrame) -> None:
+def ingest(store: Store, batch: MicroBatch) -> None:
     """Sort one micro-batch of numbered lines into the tables. Repeated records stay."""
     status = F.col("status")
     verdict = (
@@ -52,33 +52,24 @@ def ingest(batch: Batch, rows: DataFrame, funds: DataFrame) -> None:
         *(F.count_if(status.isin(*counted)).alias(name) for name, counted in COUNTERS.items()),
         sum_if(status == VALID, F.col("amount_inr")).alias("valid_amount_inr"),
     ]
-    judged = flag_unknown_funds(feed.parse_lines(rows), funds).withColumn("status", verdict)
+    flagged = flag_unknown_funds(feed.parse_lines(batch.rows), batch.funds)
+    judged = flagged.withColumns({"status": verdict, DELIVERY: F.lit(str(batch.number))})
     with cached(judged) as lines:
-        batch.write(VALID_ROWS, normalise_transactions(lines.where(status == VALID)))
-        batch.write(QUARANTINE, lines.where(~status.isin(VALID, feed.SKIPPED)))
-        batch.write(LEDGER, lines.groupBy("file_name").agg(*tallies))
+        store.overwrite(VALID_ROWS, normalise_transactions(lines.where(status == VALID)))
+        store.overwrite(QUARANTINE, lines.where(~status.isin(VALID, feed.SKIPPED)))
+        store.overwrite(LEDGER, lines.groupBy(*ORIGIN).agg(*tallies))
 
 
-def ingest_files(batch: Batch, text: DataFrame, funds: DataFrame) -> None:
-    """Archive and number the lines of one micro-batch of CSV files, and then ingest them."""
-    ingest(batch, feed.number_lines(batch.write(LANDED, feed.with_row_ids(text))), funds)
+def ingest_files(store: Store, batch: MicroBatch) -> None:
+    """Number the lines of one micro-batch of CSV files, and ingest each by its file's header."""
+    ingest(store, replace(batch, rows=feed.number_lines(batch.rows)))
 
 
-def ledger(store: BatchStore) -> DataFrame:
+def ledger(store: Store) -> DataFrame:
     """What became of the lines of each delivered file, and the amount of its valid rows."""
     totals = [F.sum(name).alias(name) for name in TALLIES]
     return store.read(LEDGER).groupBy("file_name").agg(*totals)
 
 
-JOB = StreamJob(
-    source=partial(stream_table, feed.FEED_COLUMNS),
-    tables=(VALID_ROWS, QUARANTINE, LEDGER),
-    update=ingest,
-    result=ledger,
-)
-FILES_JOB = StreamJob(
-    source=feed.stream_feed_files,
-    tables=(LANDED, *JOB.tables),
-    update=ingest_files,
-    result=ledger,
-)
+JOB = StreamJob(source=partial(stream_table, feed.FEED_COLUMNS), write=ingest, result=ledger)
+FILES_JOB = StreamJob(source=feed.stream_feed_files, write=ingest_files, result=ledger)

@@ -1,18 +1,42 @@
-"""What the streaming jobs share: applying each micro-batch to their tables exactly once."""
+"""What the streaming jobs share: a checkpointed query whose changed rows go into a store."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from navloom.sources.batches import Batch, BatchStore, BatchTable
+from navloom.scratch import materialize, releasing
+from navloom.session import with_defaults
 from navloom.sources.parquet import read_fund_codes
+from navloom.sources.store import Store
 
 FILES_PER_BATCH = 1000
 
+# State without a watermark outgrows the heap, where Spark would keep it by default.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A query copies its session's settings as it starts, and must not see those lent to another go.
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class MicroBatch:
+    """The ``rows`` that the micro-batch of this ``number`` has changed, and the fund list."""
+
+    number: int
+    rows: DataFrame
+    funds: DataFrame
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -20,31 +44,38 @@ class StreamJob:
 
     Attributes:
         source: Opens the stream at a path, with a limit on the files in one micro-batch.
-        tables: The tables that it maintains.
-        update: Writes the tables' changes for one micro-batch, given its rows and the fund list.
+        write: Stores one micro-batch, in such a way that doing so again changes nothing.
         result: Reads the job's current result from the store.
+        query: Turns the stream and the fund list into the rows that Spark keeps current. Without
+            one the job has no state, and a micro-batch is just the rows that have arrived.
     """
 
     source: Callable[[SparkSession, str, int], DataFrame]
-    tables: tuple[BatchTable, ...]
-    update: Callable[[Batch, DataFrame, DataFrame], None]
-    result: Callable[[BatchStore], DataFrame]
+    write: Callable[[Store, MicroBatch], None]
+    result: Callable[[Store], DataFrame]
+    query: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     def start(
-        self, stream: DataFrame, funds: DataFrame, store: BatchStore, interval: str | None = None
+        self, stream: DataFrame, funds: DataFrame, store: Store, interval: str | None = None
     ) -> StreamingQuery:
         """Start the job. It polls at the ``interval``, or else stops once it has caught up.
 
         The stream's checkpoint lies in the store, so the two are kept or moved together. After a
-        stop, Spark replays the last micro-batch, which the store applies only if it had not yet.
+        stop, Spark replays the last micro-batch from the state before it.
         """
 
-        def apply(rows: DataFrame, batch_id: int) -> None:
-            store.apply(f"micro-batch-{batch_id}", lambda batch: self.update(batch, rows, funds))
+        def write(rows: DataFrame, number: int) -> None:
+            with releasing():
+                # A stateful step must run exactly once and in full, whatever is done with its rows.
+                changed = materialize(rows, store.spark) if self.query else rows
+                self.write(store, MicroBatch(number, changed, funds))
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{store.location}/_checkpoint").start()
+        current = self.query(stream, funds) if self.query else stream
+        writer = current.writeStream.outputMode("update").trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{store.location}/_checkpoint")
+        with _starting, with_defaults(stream.sparkSession, STATE_SETTINGS):
+            return writer.foreachBatch(write).start()
 
     def run(
         self,
@@ -56,7 +87,7 @@ class StreamJob:
         files_per_batch: int = FILES_PER_BATCH,
     ) -> DataFrame:
         """Process the files that are new since the last run, and return the stored result."""
-        store = BatchStore(spark, store_dir)
+        store = Store(spark, store_dir)
         stream = self.source(spark, source_path, files_per_batch)
         funds = read_fund_codes(spark, funds_path)
         self.start(stream, funds, store, interval).awaitTermination()

@@ -7,19 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navloom.analytics.cleaning import clean_transactions
-from navloom.analytics.investors import DAY, instalments
-from navloom.conventions import AT_RISK_GAP_DAYS, MIN_INSTALMENTS
+from navloom.analytics.cleaning import of_known_funds
+from navloom.analytics.investors import DAY
+from navloom.conventions import AT_RISK_GAP_DAYS, MIN_INSTALMENTS, SIP
 from navloom.functions.dates import longest_gap
-from navloom.sources.batches import KEY_BUCKETS, Batch, BatchStore, BatchTable
 from navloom.sources.datasets import TRANSACTIONS
 from navloom.sources.parquet import stream_table
 from navloom.sources.partitions import Partitioning
-from navloom.streaming.job import StreamJob
-from navloom.streaming.transactions import SEEN, admit_new
+from navloom.sources.store import KEY_BUCKETS, Store, Table
+from navloom.streaming.job import MicroBatch, StreamJob
+from navloom.streaming.transactions import first_sightings
 
-# An investor's distinct payment dates are kept in order; the calendar bounds their number.
-STATUS = BatchTable(
+STATUS = Table(
     "sip_status",
     {
         "investor_id": "string",
@@ -27,47 +26,40 @@ STATUS = BatchTable(
         "last_sip_date": "date",
         "max_gap_days": "int",
         "at_risk": "boolean",
-        "dated_count": "bigint",
-        "dates": "array<date>",
     },
-    key=("investor_id",),
-    partitioning=Partitioning("investor_id", KEY_BUCKETS),
+    Partitioning("investor_id", KEY_BUCKETS),
 )
 
 
-def update_status(batch: Batch, rows: DataFrame, funds: DataFrame) -> None:
-    """Work the new instalments of one micro-batch into the status of their investors."""
-    new = admit_new(batch, instalments(clean_transactions(rows, funds)))
-    added = new.groupBy("investor_id").agg(
+def running_status(stream: DataFrame, funds: DataFrame) -> DataFrame:
+    """The status of regular investors. The calendar bounds the payment dates in one's state."""
+    is_instalment = (F.col("transaction_type") == SIP) & F.col("investor_id").isNotNull()
+    paid = of_known_funds(first_sightings(stream, is_instalment), funds)
+    investors = paid.groupBy("investor_id").agg(
         F.count("*").alias("sip_count"),
         F.count(DAY).alias("dated_count"),
-        F.collect_set(DAY).alias("dates"),
-    )
-    before = batch.read(STATUS, matching=added.select("investor_id")).select(*added.columns)
-    merged = (
-        before.unionByName(added)
-        .groupBy("investor_id")
-        .agg(
-            F.sum("sip_count").alias("sip_count"),
-            F.sum("dated_count").alias("dated_count"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"),
-        )
+        F.sort_array(F.collect_set(DAY)).alias("dates"),
     )
+    regular = investors.where(F.col("sip_count") >= MIN_INSTALMENTS)
     longest = F.when(F.col("dated_count") > 1, longest_gap(F.col("dates")))
-    status = merged.withColumns({"last_sip_date": F.array_max("dates"), "max_gap_days": longest})
+    status = regular.withColumns({"last_sip_date": F.array_max("dates"), "max_gap_days": longest})
     at_risk = F.coalesce(F.col("max_gap_days") > AT_RISK_GAP_DAYS, F.lit(False))
-    batch.write(STATUS, status.withColumn("at_risk", at_risk))
+    return status.withColumn("at_risk", at_risk).select(*STATUS.columns)
+
+
+def write_status(store: Store, batch: MicroBatch) -> None:
+    """Store the status of the investors who have paid in a micro-batch."""
+    store.upsert(STATUS, batch.rows, ["investor_id"])
 
 
-def regular_investors(store: BatchStore) -> DataFrame:
+def regular_investors(store: Store) -> DataFrame:
     """The status of each investor who has paid enough instalments to count as regular."""
-    regular = store.read(STATUS).where(F.col("sip_count") >= MIN_INSTALMENTS)
-    return regular.drop("dated_count", "dates")
+    return store.read(STATUS)
 
 
 JOB = StreamJob(
     source=partial(stream_table, TRANSACTIONS.raw_columns),
-    tables=(SEEN, STATUS),
-    update=update_status,
+    query=running_status,
+    write=write_status,
     result=regular_investors,
 )

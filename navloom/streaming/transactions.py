@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
 
-from navloom.analytics.investors import DAY
-from navloom.operators.dedup import unseen_rows
-from navloom.scratch import cached
-from navloom.sources.batches import Batch, BatchTable
-from navloom.sources.datasets import TRANSACTIONS
-from navloom.sources.partitions import Partitioning
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-SEEN = BatchTable("transactions", TRANSACTIONS.columns, partitioning=Partitioning(DAY))
+from navloom.analytics.cleaning import has_valid_amount, normalise_transactions
+from navloom.operators.frames import columns_of_type
 
 
-def admit_new(batch: Batch, cleaned: DataFrame) -> DataFrame:
-    """Store and return the cleaned transactions that no earlier micro-batch brought."""
-    if not batch.number:
-        return batch.write(SEEN, cleaned)
-    with cached(cleaned) as arrived:
-        return batch.write(SEEN, unseen_rows(arrived, batch.read_near(SEEN, arrived), DAY))
+def first_sightings(stream: DataFrame, is_wanted: Column) -> DataFrame:
+    """The wanted ones among the normalised transactions with a valid amount, without repeats.
+
+    A stream's ``distinct`` does nothing ahead of its shuffle. So each Arrow batch is rid of its own
+    repeats first, which keeps a flood of one row from reaching one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    valid = normalise_transactions(stream.where(has_valid_amount())).where(is_wanted)
+    # State is looked up by the bytes of a row, in which a negative zero would differ from zero.
+    numbers = columns_of_type(valid, DoubleType)
+    plain = valid.withColumns({name: F.col(name) + 0.0 for name in numbers})
+    return plain.mapInArrow(thin_out, plain.schema).distinct()

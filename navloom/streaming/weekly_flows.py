@@ -7,43 +7,42 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navloom.analytics.cleaning import clean_transactions
+from navloom.analytics.cleaning import of_known_funds
 from navloom.analytics.flows import WEEKLY_KEY, weekly_fund_flows
 from navloom.analytics.investors import DAY
-from navloom.operators.frames import require_values
-from navloom.sources.batches import Batch, BatchStore, BatchTable
 from navloom.sources.datasets import TRANSACTIONS
 from navloom.sources.parquet import stream_table
 from navloom.sources.partitions import Partitioning
-from navloom.streaming.job import StreamJob
-from navloom.streaming.transactions import SEEN, admit_new
+from navloom.sources.store import Store, Table
+from navloom.streaming.job import MicroBatch, StreamJob
+from navloom.streaming.transactions import first_sightings
 
 MEASURES = {"num_transactions": "bigint", "total_amount_inr": "double"}
-TOTALS = BatchTable(
+TOTALS = Table(
     "weekly_totals",
     {"amfi_code": "string", "week_start": "date", "transaction_type": "string", **MEASURES},
-    key=WEEKLY_KEY,
-    partitioning=Partitioning("week_start"),
+    Partitioning("week_start"),
 )
 
 
-def update_totals(batch: Batch, rows: DataFrame, funds: DataFrame) -> None:
-    """Add the new transactions of one micro-batch to the totals of their weeks."""
-    new = admit_new(batch, require_values(clean_transactions(rows, funds), DAY))
-    added = weekly_fund_flows(new)
-    before = batch.read(TOTALS, matching=added.select("amfi_code", "week_start"))
-    sums = [F.sum(name).alias(name) for name in MEASURES]
-    batch.write(TOTALS, before.unionByName(added).groupBy(*WEEKLY_KEY).agg(*sums))
+def running_totals(stream: DataFrame, funds: DataFrame) -> DataFrame:
+    """The totals of all fund codes. Unknown ones go later, when no fund is a hot key any more."""
+    return weekly_fund_flows(first_sightings(stream, F.col(DAY).isNotNull()))
 
 
-def weekly_totals(store: BatchStore) -> DataFrame:
+def write_totals(store: Store, batch: MicroBatch) -> None:
+    """Rewrite the months in which a micro-batch has changed a total."""
+    store.upsert(TOTALS, of_known_funds(batch.rows, batch.funds), WEEKLY_KEY)
+
+
+def weekly_totals(store: Store) -> DataFrame:
     """The count and amount of transactions for each fund, week and type."""
     return store.read(TOTALS)
 
 
 JOB = StreamJob(
     source=partial(stream_table, TRANSACTIONS.raw_columns),
-    tables=(SEEN, TOTALS),
-    update=update_totals,
+    query=running_totals,
+    write=write_totals,
     result=weekly_totals,
 )

@@ -7,7 +7,7 @@ import random
 import re
 import time
 from collections import defaultdict
-from dataclasses import replace
+from contextlib import contextmanager
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -21,13 +21,14 @@ from navloom.jobs import investor_dimension, merge_feed, refresh_nav
 from navloom.plans.incremental import merge_transaction_feed
 from navloom.plans.inputs import cleaned
 from navloom.plans.statements import statement
-from navloom.sources.batches import BatchStore
 from navloom.sources.datasets import FUNDS, LINE_NO, NAV, TRANSACTIONS, Tables
 from navloom.sources.feed import FEED_TABLE, HEADER
 from navloom.sources.parquet import read_raw_tables, table_path
 from navloom.sources.partitions import read_folders
+from navloom.sources.store import Store
 from navloom.sources.warehouse import Warehouse
 from navloom.streaming import drawdown_status, feed_ingest, sip_status, weekly_flows
+from navloom.streaming.job import STATE_SETTINGS
 from tests import odd_tables
 from tests.building import arrow_table, frame, january, transactions, weekdays
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -35,6 +36,36 @@ from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 FUND = odd_tables.CODES[0]
 
 
+@contextmanager
+def stopping_after(n_writes):
+    """Let a job fail as soon as it has replaced partitions so many times."""
+    overwrite, done = Store.overwrite, []
+
+    def counting(*arguments):
+        if len(done) < n_writes:
+            done.append(overwrite(*arguments))
+        if len(done) == n_writes:
+            raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "overwrite", counting)
+        yield
+
+
+@contextmanager
+def sparing_all_but(table_dir, *labels):
+    """Make all other partitions unreadable for the block, and see that they are not replaced."""
+    others = [path for path in table_dir.iterdir() if path.name.removeprefix("part=") not in labels]
+    contents = {file: file.read_bytes() for path in others for file in path.rglob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 @pytest.fixture
 def funds_path(odd_dir):
     return table_path(odd_dir, FUNDS.name)
@@ -64,21 +95,11 @@ def deliver(spark, tmp_path, funds_path):
         (drawdown_status.JOB, NAV.name, "stream_nav_drawdown"),
     ],
 )
-def test_a_stream_of_shuffled_rows_survives_stops(odd_dir, deliver, monkeypatch, job, table, name):
+def test_a_stream_of_shuffled_rows_survives_stops(odd_dir, deliver, job, table, name):
     rows = odd_tables.build()[table]
-    record = BatchStore._record
-
-    def stop_before_recording(*_):
-        raise InterruptedError
-
-    def stop_after_recording(*arguments):
-        record(*arguments)
-        raise InterruptedError
-
     deliver(job, table, rows[0::3])
-    for stop, delivery in ((stop_before_recording, rows[1::3]), (stop_after_recording, rows[2::3])):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(BatchStore, "_record", stop)
+    for n_writes, delivery in enumerate([rows[1::3], rows[2::3]]):
+        with stopping_after(n_writes), pytest.raises(StreamingQueryException):
             deliver(job, table, delivery)
     assert_matches_sql(deliver(job, table), odd_dir, statement(name))
 
@@ -106,18 +127,20 @@ def test_an_earlier_line_that_comes_late_can_void_a_price(deliver):
 
 
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, odd_dir, tmp_path):
-    job, store = weekly_flows.JOB, BatchStore(spark, str(tmp_path / "store"))
+    job, store = weekly_flows.JOB, Store(spark, str(tmp_path / "store"))
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     funds = read_raw_tables(spark, odd_dir).funds
     query = job.start(job.source(spark, str(inbox), 1), funds, store, interval="1 second")
     try:
+        assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
         for day in (1, 2):
             rows = [("A", january(each), FUND, None, 10.0) for each in (1, day)]
             pq.write_table(arrow_table(TRANSACTIONS.columns, rows), tmp_path / "landing")
             (tmp_path / "landing").rename(inbox / f"{day}.parquet")
             query.processAllAvailable()
             assert_rows(job.result(store), [(FUND, january(1), None, day, 10.0 * day)])
+        assert "rocksdb" in query.lastProgress.json
     finally:
         query.stop()
 
@@ -132,9 +155,8 @@ def test_csv_files_are_stored_or_quarantined_as_they_land(spark, tmp_path, funds
         (inbox / name).write_text("\r\n".join(lines))
         os.utime(inbox / name, (time.time() - age_days * 86400,) * 2)
         assert cli.main(["stream", str(inbox), funds_path, store_dir, "--job", "feed-files"]) == 0
-    assert cli.main(["compact", store_dir, "--job", "feed-files"]) == 0
 
-    store = BatchStore(spark, store_dir)
+    store = Store(spark, store_dir)
     assert_rows(feed_ingest.ledger(store).drop("file_name"), [(6, 2, 1, 2, 1, 5.0)] * 2)
     valid = store.read(feed_ingest.VALID_ROWS)
     assert_rows(valid.select(LINE_NO, "transaction_type"), [(2, "SIP")] * 2)
@@ -150,7 +172,7 @@ def test_the_price_table_is_right_after_every_delivery(spark, odd_dir, tmp_path,
     prices = raw.nav if by_date else raw.nav.withColumn(LINE_NO, F.xxhash64(LINE_NO))
     lines = sorted(line for (line,) in rows_of(prices.select(LINE_NO)))
     cuts = [lines[0] - 1, lines[40], lines[40], lines[2000], lines[-100], lines[-1]]
-    store = BatchStore(spark, str(tmp_path))
+    store = Store(spark, str(tmp_path))
     for number, (after, through) in enumerate(pairwise(cuts)):
         so_far = prices.where(F.col(LINE_NO) <= through)
         delivery = so_far.where(F.col(LINE_NO) > after)
@@ -166,7 +188,7 @@ def test_sparse_prices_around_weekends_may_arrive_in_any_order(spark, tmp_path):
     rng = random.Random(8)
     days = [january(day) for day in (4, 5, 6, 7, 8, 9, 12, 13, 14, 15, 27, 28, 40)]
     funds = frame(spark, "amfi_code string", [(str(code),) for code in range(1500)])
-    store, so_far = BatchStore(spark, str(tmp_path)), []
+    store, so_far = Store(spark, str(tmp_path)), []
     for number, dates in enumerate([days[:8], days, days[-3:], days[4:], days]):
         rows = [
             (line, str(rng.randrange(1500)), rng.choice(dates), rng.randrange(8))
@@ -192,39 +214,52 @@ def deliver_prices(spark, tmp_path, funds_path):
 
 @pytest.fixture
 def opened(monkeypatch):
-    """For each stored table, the partitions that have been opened for reading."""
+    """For each warehouse table, the partitions that have been opened for reading."""
     partitions = defaultdict(set)
 
     def recording(spark, folders, schema):
         for folder in folders:
-            if found := re.search(r"(\w+)/(batch=\d+/)?part=(.+)", folder):
-                partitions[found[1]].add(found[3])
+            if found := re.search(r"(\w+)/part=(.+)", folder):
+                partitions[found[1]].add(found[2])
         return read_folders(spark, folders, schema)
 
-    for module in ("batches", "warehouse"):
-        monkeypatch.setattr(f"navloom.sources.{module}.read_folders", recording)
+    monkeypatch.setattr("navloom.sources.warehouse.read_folders", recording)
     return partitions
 
 
-def test_a_late_price_rewrites_only_the_days_from_its_own_on(spark, tmp_path, deliver_prices):
+def test_a_late_price_replaces_the_days_from_its_own_on(deliver_prices):
     def apply(name, prices):
         return deliver_prices(name, [(january(day), nav) for day, nav in prices])
 
     apply("first.csv", [(1, 10), (2, 10), (3, 0), (8, 30)])
     series = apply("late.csv", [(3, 99), (4, 20), (4, 99)])
     assert [row.nav for row in series.orderBy("date").collect()] == [10, 10, 10, 20, 20, 30]
-    rewritten = spark.read.parquet(str(tmp_path / "store" / "series" / "batch=1"))
-    assert_rows(rewritten.select("date"), [(january(day),) for day in (4, 5, 8)])
 
 
-def test_one_late_price_in_a_long_series_costs_two_rows(spark, tmp_path, deliver_prices, opened):
+def test_one_late_price_in_a_long_series_touches_only_the_nearest_months(tmp_path, deliver_prices):
     deliver_prices("history.csv", [(day, 10) for day in weekdays(1000) if day != january(31)])
-    opened.clear()
-    deliver_prices("late.csv", [(january(31), 20)])
-    rewritten = spark.read.parquet(str(tmp_path / "store" / "series" / "batch=1"))
+    with (
+        sparing_all_but(tmp_path / "store" / "first_prices", "2024-01"),
+        sparing_all_but(tmp_path / "store" / "series", "2024-01", "2024-02"),
+    ):
+        series = deliver_prices("late.csv", [(january(31), 20)])
     changes = [(FUND, january(31), 20.0, 100.0), (FUND, january(32), 10.0, -50.0)]
-    assert_rows(rewritten.select(*NAV.columns), changes)
-    assert opened["first_prices"] == {"2024-01"}
+    assert_rows(series.where("daily_return_pct <> 0"), changes)
+    assert series.count() == 1000
+
+
+def test_the_price_refresh_survives_a_stop_after_any_write(spark, tmp_path):
+    store, funds = Store(spark, str(tmp_path)), frame(spark, "amfi_code string", [("F",)])
+    days = [1, 45, 10, 80, 31, 45, 6, 33]
+    rows = [(line, "F", january(day), line + 1) for line, day in enumerate(days)]
+    prices = frame(spark, NAV.raw_columns, rows)
+    for number, rerun_as in enumerate(["0", "1", "resent under another name", "3"]):
+        delivery = prices.where(f"{LINE_NO} div 2 = {number}")
+        with stopping_after(number), pytest.raises(InterruptedError):
+            refresh_nav.apply_delivery(store, str(number), delivery, funds)
+        assert refresh_nav.apply_delivery(store, rerun_as, delivery, funds)
+        so_far = prices.where(f"{LINE_NO} div 2 <= {number}")
+        assert_rows(store.read(refresh_nav.SERIES), clean_nav(so_far, funds))
 
 
 def test_a_path_may_bring_another_delivery(spark, tmp_path, funds_path, deliver_prices, caplog):
@@ -236,26 +271,40 @@ def test_a_path_may_bring_another_delivery(spark, tmp_path, funds_path, deliver_
     assert "Skipped" in caplog.text
 
 
+def test_a_micro_batch_rewrites_only_the_months_that_it_touches(deliver, tmp_path):
+    def paid(*days):
+        return [("A", january(day), FUND, "SIP", 10.0) for day in days]
+
+    deliver(weekly_flows.JOB, TRANSACTIONS.name, paid(*range(1, 1100, 7)))
+    with sparing_all_but(tmp_path / "store" / "weekly_totals", "2024-01", "2026-12"):
+        totals = deliver(weekly_flows.JOB, TRANSACTIONS.name, paid(9, 1087, 701))
+    assert_rows(totals.groupBy("num_transactions").count(), [(1, 155), (2, 2)])
+
+
 @pytest.mark.parametrize(
-    ("job", "table", "by_month", "by_key"),
+    ("job", "table", "stored"),
     [
-        (weekly_flows.JOB, TRANSACTIONS.name, ["transactions", "weekly_totals"], []),
-        (sip_status.JOB, TRANSACTIONS.name, ["transactions"], ["sip_status"]),
-        (drawdown_status.JOB, NAV.name, ["prices"], ["months"]),
+        (sip_status.JOB, TRANSACTIONS.name, ["sip_status"]),
+        (drawdown_status.JOB, NAV.name, ["drawdown_status", "months"]),
     ],
 )
-def test_a_micro_batch_opens_only_what_it_touches(deliver, opened, job, table, by_month, by_key):
+def test_one_row_changes_one_partition_of_each_table(deliver, tmp_path, job, table, stored):
     def row(day, code):
         paid = (f"investor {code}", january(day), code, "SIP", 10.0)
         return (day, code, january(day), 10.0) if table == NAV.name else paid
 
-    job = replace(job, result=lambda store: None)
-    deliver(job, table, [row(day, code) for day in range(1, 1100, 7) for code in odd_tables.CODES])
-    opened.clear()
-    deliver(job, table, [row(9, FUND), row(1087, FUND)])
-    assert opened.keys() == {*by_month, *by_key}
-    assert all(opened[name] == {"2024-01", "2026-12"} for name in by_month)
-    assert all(len(opened[name]) == 1 for name in by_key)
+    deliver(job, table, [row(day, code) for day in range(1, 300, 7) for code in odd_tables.CODES])
+    before = set((tmp_path / "store").glob("*/part=*/*.parquet"))
+    deliver(job, table, [row(9, FUND)])
+    changed = before ^ set((tmp_path / "store").glob("*/part=*/*.parquet"))
+    assert sorted(each.parent.name for each in {file.parent for file in changed}) == stored
+
+
+def test_a_resent_row_counts_once_whatever_the_sign_of_its_zero(deliver):
+    row = {"transaction_date": january(1), "amfi_code": FUND, "amount_inr": 5.0}
+    copies = ([row | {"annual_income_lakh": zero}] * 3 for zero in (0.0, -0.0))
+    totals = deliver(weekly_flows.JOB, TRANSACTIONS.name, *copies)
+    assert_rows(totals, [(FUND, january(1), None, 1, 5.0)])
 
 
 def test_a_merge_compares_with_the_months_of_its_rows_only(spark, odd_dir, tmp_path, opened):
@@ -271,7 +320,7 @@ def test_a_merge_compares_with_the_months_of_its_rows_only(spark, odd_dir, tmp_p
 
 
 def test_late_transactions_split_and_move_an_investors_versions(spark, tmp_path):
-    store = BatchStore(spark, str(tmp_path))
+    store = Store(spark, str(tmp_path))
 
     def apply(name, *visits):
         rows = [
@@ -290,6 +339,46 @@ def test_late_transactions_split_and_move_an_investors_versions(spark, tmp_path)
     assert_rows(late, [(1, 2, None, 1), *split, (8, None, "Goa", 3)])
 
 
+def test_a_timely_delivery_reads_no_history_of_the_dimension(spark, tmp_path):
+    def apply(name, days, city):
+        rows = [{"investor_id": "A", "transaction_date": january(n), "city": city} for n in days]
+        investor_dimension.apply_delivery(store, name, transactions(spark, rows))
+
+    store = Store(spark, str(tmp_path))
+    apply("history", range(1, 366, 10), "Pune")
+    with sparing_all_but(tmp_path / "transactions", "2024-12"):
+        apply("today", [355], "Goa")
+    versions = investor_dimension.dimension(store).select("valid_from", "city", "n_transactions")
+    moves = [(january(355), "Goa", 1), (january(361), "Pune", 1)]
+    assert_rows(versions, [(january(1), "Pune", 36), *moves])
+
+
+def test_the_dimension_survives_stops_and_overlapping_deliveries(spark, tmp_path):
+    rng = random.Random(27)
+
+    def visits(first_day):
+        return [
+            {
+                "investor_id": str(rng.randrange(150)),
+                "transaction_date": january(rng.randint(first_day, 130)),
+                "city": rng.choice([None, None, "Goa", "Pune"]),
+                "kyc_status": rng.choice([None] * 8 + ["Pending", "Verified"]),
+            }
+            for _ in range(400)
+        ]
+
+    store, whole = (Store(spark, str(tmp_path / name)) for name in ("parts", "whole"))
+    so_far = []
+    for n_writes, first_day in ((2, 1), (1, 70), (2, 35), (0, 1)):
+        rows = visits(first_day) + so_far[::9]
+        delivery, so_far = transactions(spark, rows).distinct(), so_far + rows
+        with stopping_after(n_writes), pytest.raises(InterruptedError):
+            investor_dimension.apply_delivery(store, str(len(so_far)), delivery)
+        assert investor_dimension.apply_delivery(store, str(len(so_far)), delivery)
+    investor_dimension.apply_delivery(whole, "all", transactions(spark, so_far).distinct())
+    assert_rows(investor_dimension.dimension(store), investor_dimension.dimension(whole))
+
+
 def test_an_interrupted_merge_is_completed_by_a_rerun(spark, odd_dir, tmp_path, monkeypatch):
     append = Warehouse.append
 
