@@ -3,7 +3,8 @@
 SELECT
     age_group,
     double(round((sum(exact) + bigint(sum(trillions) % count(amount_inr))) / count(amount_inr)))
-        + (sum(trillions) - sum(trillions) % count(amount_inr)) / count(amount_inr) AS avg_sip_amount_inr,
+        + (sum(trillions) - sum(trillions) % count(amount_inr)) / count(amount_inr)
+        AS avg_sip_amount_inr,
     count(*) AS num_sips
 FROM (
     SELECT

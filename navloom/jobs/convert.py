@@ -10,6 +10,7 @@ from navloom.operators.frames import row_counts
 from navloom.operators.ranking import number_rows
 from navloom.scratch import materialize, releasing
 from navloom.sources.csv_files import ROWS_PER_BLOCK, locate, parse_raw_text, read_raw_text
+from navloom.sources.csv_records import with_row_ids
 from navloom.sources.datasets import DATASETS, LINE_NO, Dataset
 from navloom.sources.parquet import read_raw_tables, table_path
 
@@ -25,9 +26,10 @@ def run(spark: SparkSession, raw_dir: str, data_dir: str) -> DataFrame:
         text = read_raw_text(spark, locate(spark, raw_dir, dataset), dataset)
         rows = parse_raw_text(text, dataset)
         if dataset.ordered:
-            row_id = (F.col(LINE_NO) % ROWS_PER_BLOCK).cast("bigint")
-            parts = {"block": F.col(LINE_NO) - row_id, "row_id": row_id}
-            rows = number_rows(materialize(rows).withColumns(parts), [], LINE_NO)
+            # Blank and joined lines leave gaps in a block's positions, which fresh ids close.
+            blocks = rows.withColumn("block", F.col(LINE_NO) - F.col(LINE_NO) % ROWS_PER_BLOCK)
+            in_order = blocks.repartition("block").sortWithinPartitions(LINE_NO)
+            rows = number_rows(materialize(with_row_ids(in_order)), [], LINE_NO)
         rows.select(*dataset.raw_columns).write.parquet(table_path(data_dir, dataset.name))
 
     map_concurrently(spark, convert, DATASETS)

@@ -9,6 +9,7 @@ timely one reads no history, and the order of the deliveries does not matter.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,13 +69,9 @@ def apply_delivery(store: Store, name: str, transactions: DataFrame) -> bool:
     """Work cleaned transactions into the dimension. Returns whether the delivery was new."""
 
     def update(delivery: str) -> None:
-        arrived = materialize(require_values(transactions, "investor_id", DAY))
-        rivals = store.read_near(HISTORY, arrived).where(F.col(DELIVERY) != delivery)
-        unseen = arrived if rivals.isEmpty() else unseen_rows(arrived, rivals, DAY)
-        store.overwrite(HISTORY, unseen.withColumn(DELIVERY, F.lit(delivery)))
-
-        # What a stopped delivery has left in these months is worked in too.
-        new = store.read_near(HISTORY, arrived).where(~F.col(DELIVERY).isin(store.applied()))
+        arrived = require_values(transactions, "investor_id", DAY)
+        unseen = partial(unseen_rows, date=DAY)
+        new = store.admit(HISTORY, delivery, arrived, unseen).where("is_new")
         touched = new.groupBy("investor_id").agg(F.min(month_start(DAY)).alias("since"))
         _revise(store, materialize(touched))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from navloom.analytics.cleaning import PRICE_KEY, accepted_prices, first_prices, weekday_series
 from navloom.functions.dates import month_start
 from navloom.operators.series import so_far
-from navloom.scratch import materialize, releasing
+from navloom.scratch import releasing
 from navloom.sources import files
 from navloom.sources.csv_files import parse_raw_text, read_raw_text
 from navloom.sources.datasets import NAV
@@ -67,15 +67,8 @@ def apply_delivery(store: Store, name: str, prices: DataFrame, funds: DataFrame)
     """
 
     def update(delivery: str) -> None:
-        arrived, origin = materialize(first_prices(prices, funds)), F.col(DELIVERY)
-        rivals = store.read_near(FIRST_PRICES, arrived).where(origin != delivery)
-        unseen = arrived.join(rivals, PRICE_KEY, "left_anti")
-        store.overwrite(FIRST_PRICES, unseen.withColumn(DELIVERY, F.lit(delivery)))
-
-        # What a stopped delivery has left in these months is worked in too.
-        first, is_settled = store.read_near(FIRST_PRICES, arrived), origin.isin(store.applied())
-        new = _accepted(first.where(~is_settled), is_new=True)
-        old = _accepted(first.where(is_settled), is_new=False)
+        first = store.admit(FIRST_PRICES, delivery, first_prices(prices, funds), _unseen)
+        new, old = _accepted(first, is_new=True), _accepted(first, is_new=False)
         touched = new.select(*MONTH_KEY).distinct()
         near = new.unionByName(old.join(touched, MONTH_KEY, "left_semi"))
         store.upsert(EDGES, _month_edges(near), MONTH_KEY)
@@ -88,9 +81,13 @@ def apply_delivery(store: Store, name: str, prices: DataFrame, funds: DataFrame)
     return store.apply(name, update)
 
 
+def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    return arrived.join(stored, PRICE_KEY, "left_anti")
+
+
 def _accepted(first: DataFrame, is_new: bool) -> DataFrame:
     marks = {"month": month_start("date"), "is_new": F.lit(is_new)}
-    return accepted_prices(first).withColumns(marks)
+    return accepted_prices(first.where(F.col("is_new") == is_new)).withColumns(marks)
 
 
 def _month_edges(accepted: DataFrame) -> DataFrame:

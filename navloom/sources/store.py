@@ -59,11 +59,6 @@ class Store:
         rows = self.spark.read.schema(schema).parquet(*paths)
         return (rows if partitions is None else rows.where(partitions)).select(*table.columns)
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The table's rows in the months or buckets that these rows would belong in."""
-        labels = table.partitioning.labels_of(rows) if self._exists(table) else []
-        return self.read(table, F.col(PART).isin(labels))
-
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave the others alone."""
         folders, rows = table.partition_columns, rows.select(*table.columns)
@@ -73,6 +68,26 @@ class Store:
         writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path(table), mode="overwrite")
 
+    def admit(
+        self,
+        table: Table,
+        delivery: str,
+        rows: DataFrame,
+        unseen: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Store, as a delivery's own, those of its rows that are ``unseen`` among the others'.
+
+        Gives all rows of the months that it touches. A row ``is_new`` unless its delivery has been
+        applied, so what a stopped one has left there is worked in too.
+        """
+        origin, near = F.col(DELIVERY), F.lit(True)
+        if self._exists(table):
+            rows = materialize(rows)
+            near = _near(table, rows)
+            rows = unseen(rows, self.read(table, near & (origin != delivery)))
+        self.overwrite(table, rows.withColumn(DELIVERY, F.lit(delivery)))
+        return self.read(table, near).withColumn("is_new", ~origin.isin(self.applied()))
+
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Put the rows in place of all stored ones with their keys, which must fix the partition.
 
@@ -85,7 +100,7 @@ class Store:
             return
         new = materialize(rows.select(*table.columns))
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
-        old = self.read_near(table, new).alias("old")
+        old = self.read(table, _near(table, new)).alias("old")
         merged = old.join(new.alias("new"), same_key, "left_anti").unionByName(new)
         merged.write.parquet(self._staged(table), mode="overwrite")
         files.write_marker(self.spark, f"{self._staged(table)}.state", "pending")
@@ -119,3 +134,7 @@ class Store:
 
     def _exists(self, table: Table) -> bool:
         return any("=" in name for name in files.list_names(self.spark, self._path(table)))
+
+
+def _near(table: Table, rows: DataFrame) -> Column:
+    return F.col(PART).isin(table.partitioning.labels_of(rows))

@@ -56,9 +56,9 @@ STATED_AS = {
 }
 
 
-def write_raw_csv(folder: Path, tables: dict[str, list[dict]]) -> str:
+def write_raw_csv(folder: Path, tables: dict[str, list[dict]], datasets=DATASETS) -> str:
     folder.mkdir(exist_ok=True)
-    for number, dataset in enumerate(DATASETS, 1):
+    for number, dataset in enumerate(datasets, 1):
         path = folder / f"{number}_{dataset.name}.csv"
         with open(path, "w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, dataset.delivered_columns, extrasaction="ignore")
@@ -152,6 +152,16 @@ def test_converted_tables_keep_the_order_of_the_files(spark, odd_dir, refreshed,
     assert_rows(cleaned(spark, str(tmp_path)).funds, stated_rows(odd_dir, "clean_funds"))
 
 
+def test_converted_rows_are_numbered_without_gaps_across_files(spark, tmp_path):
+    raw_dir = write_raw_csv(tmp_path / "raw", {}, [each for each in DATASETS if each is not NAV])
+    (prices := tmp_path / "raw" / NAV.name).mkdir()
+    (prices / "a.csv").write_text('amfi_code,date,nav\nF,,1\n\n\n"F\nG",,2\nF,,3')
+    (prices / "b.csv").write_text("nav,date,amfi_code\n4,,F\n\n5,,F")
+    convert.run(spark, raw_dir, str(tmp_path))
+    numbered = read_raw_tables(spark, str(tmp_path)).nav.select("line_no", "nav")
+    assert_rows(numbered, [(number, float(number)) for number in range(1, 6)])
+
+
 def test_cleaning_reports_counts_and_warnings(spark, odd_dir, refreshed, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "navloom"):
         summary = clean.run(spark, str(refreshed[0] / "raw"), str(tmp_path))
