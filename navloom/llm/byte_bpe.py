@@ -33,7 +33,10 @@ _NONE = -1
 
 
 class ByteBpe:
-    """Column functions for the vocabulary in a rank file, whose lines are "base64-token rank"."""
+    """Column functions for the vocabulary in a rank file, whose lines are "base64-token rank".
+
+    Each row is coded by itself, so repeats get equal ids and an empty table stays empty.
+    """
 
     def __init__(self, spark: SparkSession, ranks_path: str) -> None:
         with open(ranks_path, "rb") as file:

@@ -51,7 +51,8 @@ def shard_documents(documents: DataFrame, n_shards: int = 16) -> DataFrame:
 
     A size is the text's UTF-8 bytes plus one. Null and empty texts are one group. Slots follow the
     groups and then the ids; repeated rows and rows without an id get slots of their own. A group
-    larger than an even share sets the capacity. Shards stay empty only for lack of groups.
+    larger than an even share sets the capacity. Shards stay empty only for lack of groups. Other
+    columns are ignored, and an empty table gives an empty manifest.
     """
     checksum, row = F.crc32(utf8("text")).alias("text_crc32"), F.monotonically_increasing_id()
     sized = materialize(documents.select("doc_id", _size(), checksum, _key(), row.alias("row")))

@@ -86,9 +86,12 @@ def fit_whitening(
     totals = totals.sort_by("dimension")["total"].to_numpy()
     n, sums = int(totals[:1].sum()), totals[1:]
 
-    matrix = covariance(usable, sums / max(n, 1))
+    mean = sums / max(n, 1)
+    matrix = covariance(usable, mean)
     variances, components = leading_eigenpairs(matrix, n_components)
-    return Whitening(n, sums, components, variances, float(np.trace(matrix)))
+    # A spread below the last digit of the mean is only what rounding leaves of equal vectors.
+    real = np.sqrt(variances) > np.spacing(np.linalg.norm(mean))
+    return Whitening(n, sums, components[:, real], variances[real], float(np.trace(matrix)))
 
 
 def covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:

@@ -108,7 +108,7 @@ def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     assert found[8:] == [None] * len(UNUSABLE_VECTORS)
 
 
-@pytest.mark.parametrize("vectors", [[], UNUSABLE_VECTORS, [[]], [[0.1, 0.7]] * 7])
+@pytest.mark.parametrize("vectors", [[], UNUSABLE_VECTORS, [[]], [[0.1, 0.7, 1 / 3]] * 4001])
 def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     table = embeddings(spark, enumerate(vectors))
     assert not len(fit_whitening(table).variances)
