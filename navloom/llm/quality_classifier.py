@@ -116,7 +116,7 @@ def fit_quality(
     with cached(labelled_sample(documents, labels, label, max_examples)) as sample:
         described = map_texts(_flat_features, "text", "array<float>").alias("features")
         n_passages = F.ceil(F.regexp_count("text", F.lit(r"\S+")) / PASSAGE_WORDS)
-        examples = within_budget(sample, n_passages, max_passages)
+        examples = sample.where(within_budget(sample, n_passages, max_passages))
         examples = examples.select("example", "label", described).toArrow().sort_by("example")
 
     targets = examples["label"].to_numpy().astype(np.float32)

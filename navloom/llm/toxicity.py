@@ -118,7 +118,9 @@ def fit_toxicity(
     if n_buckets < 1:
         raise ValueError("n_buckets must be at least 1")
     with cached(labelled_sample(documents, labels, label, max_examples)) as drawn:
-        sample = within_budget(drawn, F.octet_length("text") + 1, max_bytes // 2, "label")
+        sizes = (F.when(F.col("label") == value, F.octet_length("text") + 1) for value in (0, 1))
+        harmless, toxic = (within_budget(drawn, size, max_bytes // 2) for size in sizes)
+        sample = drawn.where(harmless | toxic)
         n_examples, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if n_toxic in (0, n_examples):
             bias = _CERTAIN if n_toxic else -_CERTAIN
@@ -130,9 +132,11 @@ def fit_toxicity(
             slots, bounds, text_bounds = _windows(texts, terms, n_buckets)
             return to_lists(to_lists(slots, bounds), text_bounds)
 
-        cut = map_texts(kernel, "text", "array<array<int>>").alias("windows")
-        examples = sample.select("example", "label", cut).toArrow().sort_by("example")
+        slot_type = "smallint" if len(terms) + n_buckets <= 2**15 else "int"
+        cut = map_texts(kernel, "text", "array<array<int>>").cast(f"array<array<{slot_type}>>")
+        examples = sample.select("example", "label", cut.alias("windows")).toArrow()
 
+    examples = examples.sort_by("example")
     lists = examples["windows"].combine_chunks()
     windows = _Windows(*from_lists(lists.flatten()), bounds_of(lists.value_lengths().to_numpy()))
     targets = examples["label"].to_numpy().astype(np.float32)

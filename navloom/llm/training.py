@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navloom.operators.frames import union_all
@@ -47,13 +47,14 @@ def labelled_sample(
     return distinct.withColumn("example", F.xxhash64("text"))
 
 
-def within_budget(sample: DataFrame, size: Column, budget: int, *groups: str) -> DataFrame:
-    """The first examples, of each group, whose positive sizes fit the budget together."""
-    sizes = sample.select("example", *groups, size.alias("n")).where(F.col("n").between(1, budget))
-    so_far = F.sum("n").over(Window.partitionBy(*groups).orderBy("example"))
-    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= budget)
-    # The sample's bound holds for the window and the broadcast too.
-    return sample.join(F.broadcast(fitting), "example", "left_semi")
+def within_budget(sample: DataFrame, size: Column, budget: int) -> Column:
+    """A test for the first examples of the sample whose positive sizes fit the budget together."""
+    fits = size.between(1, budget)
+    sizes = sample.where(fits).select("example", size.alias("n")).toArrow().sort_by("example")
+    n_fitting = sizes["n"].to_numpy().cumsum().searchsorted(budget, "right")
+    if n_fitting == len(sizes):
+        return fits
+    return fits & (F.col("example") < sizes["example"][n_fitting].as_py())
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
