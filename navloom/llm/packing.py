@@ -14,13 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from navloom.llm.arrays import bounds_of, from_lists, to_lists
 from navloom.llm.texts import utf8
 from navloom.llm.word_cache import Encoder, WordCache, per_worker
+from navloom.operators.joins import lookup
+from navloom.scratch import materialize
 
 # A pool has about this much text. Only a pool's leftover room, less than one sequence, is padding.
 POOL_BYTES = 4 * 2**20
@@ -33,11 +35,14 @@ PIECE_SCHEMA = (
 # A document counts as this much longer, which bounds the rows in a pool of short ones.
 _ROW_BYTES = 512
 
-# A pool with so many times its share of text, as repeated rows can give it, is packed in parts.
+# A pool with so many times its share of text, as very long ones can give it, is packed in parts.
 _MAX_OVERFILL = 4
 
 _POOLS_PER_TASK = 4
 
+# The copies of a row that floods the table are dealt out in so many lots for each pool they fill.
+_LOTS_PER_POOL = 8
+
 # Words that go to the tokenizer at once, which bounds the memory of its results.
 _WORDS_PER_CALL = 128
 
@@ -72,13 +77,15 @@ def pack_documents(
     A null or empty text is just the end token, and a long one is cut into as many pieces as it
     needs. Every row is packed, also one that is repeated or has no id. Pieces of equal length go
     in the order of their ids, so the result does not depend on how the input is partitioned. Copies
-    of a text spread over the pools by their ids, and an overfull pool is packed in bounded parts.
+    of a text spread over the pools, even under one id, and an overfull pool is packed in parts.
     Other columns are ignored, and an empty table gives an empty one.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         encoder = per_worker(documents.sparkSession, _build_encoder, file.read())
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    (n_bytes,) = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()
+    texts = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+    lots = materialize(texts.groupBy("lot", _size().alias("size")).count())
+    (n_bytes,) = lots.agg(F.sum(F.col("size") * F.col("count"))).first()
     n_pools = (n_bytes or 0) // pool_bytes + 1
 
     def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +110,9 @@ def pack_documents(
             )
             n_sequences += sequence.max() + 1
 
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
+    pooled = _split_floods(texts, lots, pool_bytes).withColumn("pool", F.pmod("lot", n_pools))
     parallelism = documents.sparkSession.sparkContext.defaultParallelism
-    dealt = pooled.repartition(max(parallelism, n_pools // _POOLS_PER_TASK), "pool")
+    dealt = pooled.drop("lot").repartition(max(parallelism, n_pools // _POOLS_PER_TASK), "pool")
     ordered = dealt.sortWithinPartitions("pool", F.asc_nulls_last("doc_id"), "text")
     return ordered.groupBy("pool").applyInArrow(pack_pool, PIECE_SCHEMA)
 
@@ -166,6 +173,27 @@ def balance(lengths: list[int], capacity: int, model_width: int) -> list[Piece]:
     return pieces
 
 
+def _size() -> Column:
+    return F.length("text").cast("long") + _ROW_BYTES
+
+
+def _split_floods(texts: DataFrame, lots: DataFrame, pool_bytes: int) -> DataFrame:
+    """Equal rows are one ``lot``. Make several of one that would fill more than a pool."""
+    count, first = F.col("count"), F.col("first")
+    floods = lots.where((count > 1) & (count * F.col("size") > pool_bytes))
+    if floods.isEmpty():
+        return texts
+    floods = materialize(floods)
+    collapsed = lookup(texts, floods, ["lot"], "left_semi").groupBy(*texts.columns).count()
+    per_lot = F.ceil(pool_bytes / _LOTS_PER_POOL / _size())
+    runs = collapsed.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, per_lot)))
+    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
+    copies = F.explode(F.sequence(first, F.least(first + per_lot, count) - 1))
+    unfolded = runs.repartition(n_tasks, "lot", first).withColumn("copy", copies)
+    split = unfolded.withColumn("lot", F.xxhash64("lot", first)).select(*texts.columns)
+    return lookup(texts, floods, ["lot"], "left_anti").union(split)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:

@@ -105,3 +105,13 @@ def test_a_pool_that_is_packed_in_parts_does_not_depend_on_the_input_order(
     rows = [(key, prose(rng, rng.randint(5, 200))) for key in range(200)]
     path = vocabulary_path(PACKING_VOCABULARY)
     assert_rows(*(pack_documents(documents(spark, each), path) for each in (rows, rows[::-1])))
+
+
+def test_a_flood_of_one_row_is_spread_over_the_tasks(spark):
+    rng = random.Random(28)
+    rows = [(7, prose(rng, 20))] * 3001 + [(key, prose(rng, 20)) for key in range(100, 600)]
+    path = vocabulary_path(PACKING_VOCABULARY)
+    starts = pack_documents(documents(spark, rows), path, pool_bytes=20_000).where("start = 0")
+    placed = starts.selectExpr("doc_id", "spark_partition_id()").collect()
+    assert Counter(key for key, _ in placed) == Counter(key for key, _ in rows)
+    assert max(Counter(task for _, task in placed).values()) < len(rows) / 4
