@@ -18,8 +18,8 @@ from navloom.llm.near_duplicates import drop_near_duplicates
 from navloom.llm.packing import pack_documents
 from navloom.llm.training import DECISION_SCORE
 from navloom.llm.word_cache import vocabulary_path
-from navloom.scratch import new_folder, releasing
-from navloom.session import build_session
+from navloom.scratch import materialize, new_folder, releasing
+from navloom.session import SMALL_BATCHES, build_session, with_defaults
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Rows without an id or without words belong to no family, and stay.
     """
-    return drop_near_duplicates(docs, similarity=0.8, shingle_words=5)
+    with with_defaults(spark, SMALL_BATCHES):
+        return drop_near_duplicates(docs, similarity=0.8, shingle_words=5)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or new_folder(spark, "corpus")
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with releasing():
+        with with_defaults(spark, SMALL_BATCHES), releasing():
             docs = store_table(folder, name, stage(spark, docs, sf_dir))
     return docs
 

@@ -38,13 +38,13 @@ def build_session(
 
 
 @contextmanager
-def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[list[str]]:
-    """Lend the session, while the block runs, the settings that it lacks. Gives their names."""
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session, while the block runs, those of the settings that it has no value for."""
     lent = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in lent:
             spark.conf.set(name, settings[name])
-        yield lent
+        yield
     finally:
         for name in lent:
             spark.conf.unset(name)
