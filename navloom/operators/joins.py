@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to so many short keys are broadcast to a stream. Beyond that, each is copied for every salt.
+MAX_BROADCAST_KEYS = 1_000_000
+SALTS = 64
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,6 +28,20 @@ def lookup(
     return joined.select(*facts.columns, *added)
 
 
+def stream_semi_join(
+    facts: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The facts that match a row of the keys, with no hot key in one task.
+
+    This is for stateful streams, in which adaptive execution cannot do that for :func:`lookup`.
+    """
+    if keys.count() <= max_broadcast:
+        return facts.join(F.broadcast(keys), keys.columns, "left_semi").select(*facts.columns)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
+    copies = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), copies.columns, "left_semi").select(*facts.columns)
+
+
 def within_dates_of(stored: DataFrame, arrived: DataFrame, date: str) -> DataFrame:
     """The stored rows that could match an arrived one by their date, null matching null.
 

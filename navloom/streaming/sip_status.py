@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navloom.analytics.cleaning import of_known_funds
+from navloom.analytics.cleaning import fund_codes
 from navloom.analytics.investors import DAY
 from navloom.conventions import AT_RISK_GAP_DAYS, MIN_INSTALMENTS, SIP
 from navloom.functions.dates import longest_gap
+from navloom.operators.joins import stream_semi_join
 from navloom.sources.datasets import TRANSACTIONS
 from navloom.sources.parquet import stream_table
 from navloom.sources.partitions import Partitioning
@@ -34,7 +35,7 @@ STATUS = Table(
 def running_status(stream: DataFrame, funds: DataFrame) -> DataFrame:
     """The status of regular investors. The calendar bounds the payment dates in one's state."""
     is_instalment = (F.col("transaction_type") == SIP) & F.col("investor_id").isNotNull()
-    paid = of_known_funds(first_sightings(stream, is_instalment), funds)
+    paid = stream_semi_join(first_sightings(stream, is_instalment), fund_codes(funds))
     investors = paid.groupBy("investor_id").agg(
         F.count("*").alias("sip_count"),
         F.count(DAY).alias("dated_count"),

@@ -17,10 +17,11 @@ import pyarrow.parquet as pq
 from navloom.analytics.benchmarks import BENCHMARK_SERIES, INDEX_NAMES
 from navloom.analytics.quality import EXPECTED_VALUES
 from navloom.sources import datasets
-from navloom.sources.feed import FEED_COLUMNS, FEED_TABLE, HEADER
+from navloom.sources.feed import FEED_COLUMNS, FEED_TABLE
 from tests.building import arrow_table
 
 COLUMNS = {each.name: each.raw_columns for each in datasets.DATASETS} | {FEED_TABLE: FEED_COLUMNS}
+HEADER = ",".join(datasets.TRANSACTIONS.columns)
 
 SATURDAY = date(2022, 9, 3)
 DAYS = [SATURDAY + timedelta(offset) for offset in range(1216)]

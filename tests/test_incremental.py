@@ -22,7 +22,7 @@ from navloom.plans.incremental import merge_transaction_feed
 from navloom.plans.inputs import cleaned
 from navloom.plans.statements import statement
 from navloom.sources.datasets import FUNDS, LINE_NO, NAV, TRANSACTIONS, Tables
-from navloom.sources.feed import FEED_TABLE, HEADER
+from navloom.sources.feed import FEED_TABLE
 from navloom.sources.parquet import read_raw_tables, table_path
 from navloom.sources.partitions import read_folders
 from navloom.sources.store import Store
@@ -149,7 +149,7 @@ def test_csv_files_are_stored_or_quarantined_as_they_land(spark, tmp_path, funds
     inbox, store_dir = tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()
     # The lines, broken ones included, are made up for the test.
-    lines = [HEADER, f"A,2024-01-01,{FUND}, sip ,5", "", 'B,"cut']
+    lines = [odd_tables.HEADER, f"A,2024-01-01,{FUND}, sip ,5", "", 'B,"cut']
     lines += [f"C,,{FUND},SIP,-1", "D,,0,SIP,5"]
     for name, age_days in (("first.csv", 0), ("again.csv", 400)):
         (inbox / name).write_text("\r\n".join(lines))

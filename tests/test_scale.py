@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from navloom.analytics import performance
 from navloom.analytics.cleaning import clean_instalments_only
 from navloom.operators.dedup import unseen_rows
-from navloom.operators.joins import lookup
+from navloom.operators.joins import lookup, stream_semi_join
 from navloom.plans.catalog import named_queries
 from navloom.plans.inputs import cleaned
 from navloom.plans.statements import statement
@@ -40,6 +40,15 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_without_adaptive_execution_a_hot_key_is_salted(spark, configure, max_broadcast):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(9000, numPartitions=8).selectExpr("id", "if(id < 8000, 0, id) AS key")
+    kept = stream_semi_join(facts, spark.range(0, 9000, 10).toDF("key"), max_broadcast)
+    sizes = [size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert kept.columns == facts.columns and sum(sizes) == 8100 and max(sizes) < 8100 / 3
+
+
 def test_all_fund_metrics_share_one_shuffle_by_fund(spark, odd_dir):
     tables = cleaned(spark, odd_dir)
     plan = plan_of(performance.fund_metrics(tables.nav, tables.benchmarks, tables.funds))
