@@ -18,8 +18,8 @@ from navloom.llm.near_duplicates import drop_near_duplicates
 from navloom.llm.packing import pack_documents
 from navloom.llm.training import DECISION_SCORE
 from navloom.llm.word_cache import vocabulary_path
-from navloom.scratch import materialize, new_folder, releasing
-from navloom.session import SMALL_BATCHES, build_session, with_defaults
+from navloom.scratch import new_folder, releasing
+from navloom.session import SMALL_BATCHES, build_session, under_defaults, with_defaults
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null or empty text is scored as one without terms. Repeated rows stay or go together.
     """
-    return docs.where(queries.toxicity_model(spark, sf_dir).score() < DECISION_SCORE)
+    kept = docs.where(queries.toxicity_model(spark, sf_dir).score() < DECISION_SCORE)
+    return under_defaults(kept, SMALL_BATCHES)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A text that is null or has no words goes. Repeated rows stay or go together.
     """
-    return docs.where(queries.quality_model(spark, sf_dir).score() >= DECISION_SCORE)
+    kept = docs.where(queries.quality_model(spark, sf_dir).score() >= DECISION_SCORE)
+    return under_defaults(kept, SMALL_BATCHES)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark's default of 64 MiB costs each core several times that, in the JVM and in Python.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
@@ -40,11 +41,33 @@ def build_session(
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Lend the session, while the block runs, those of the settings that it has no value for."""
-    lent = [name for name in settings if spark.conf.get(name, None) is None]
+    lent = _lacking(spark, settings)
     try:
-        for name in lent:
-            spark.conf.set(name, settings[name])
+        for name, value in lent.items():
+            spark.conf.set(name, value)
         yield
     finally:
         for name in lent:
             spark.conf.unset(name)
+
+
+def under_defaults(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The frame, to be computed later with those of the settings that its session has no value for.
+
+    It moves to a copy of the session for that, so that the caller's stays as it is.
+    """
+    spark, view = frame.sparkSession, f"rows_{uuid.uuid4().hex}"
+    if not (lent := _lacking(spark, settings)):
+        return frame
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | lent).items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    frame.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _lacking(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
