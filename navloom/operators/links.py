@@ -9,15 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navloom.operators.joins import lookup
-from navloom.operators.pairs import meetings
+from navloom.operators.pairs import heavy_overlaps
 from navloom.scratch import materialize
 
 # Items in a signature. More make it rarer that unlike members, or that near-copies, share one.
 SIGNATURE_PICKS = 3
 
-# A member's remaining weight is kept in so many sums. More make the bound on a pair tighter.
-WEIGHT_BUCKETS = 64
-
 ENDS = ("member_a", "member_b")
 
 
@@ -40,7 +37,8 @@ def overlap_links(weights: DataFrame, threshold: float, places: int) -> DataFram
         .agg(F.max("weight").alias("weight"))
     )
     outlines = materialize(outlines)
-    near = _measured(promising_pairs(outlines, bound), outlines).where(reaches)
+    # Sums in another order may differ in their last digits, which must not cost a pair.
+    near = heavy_overlaps(outlines, bound * (1 - 1e-9))
     near = materialize(_measured(near, weights))
 
     links = clusters.select("hub", "member").toDF(*ENDS).union(near.where(reaches).select(*ENDS))
@@ -57,30 +55,6 @@ def overlap_links(weights: DataFrame, threshold: float, places: int) -> DataFram
     return links.where(F.col("member_a") != F.col("member_b"))
 
 
-def promising_pairs(weights: DataFrame, bound: float) -> DataFrame:
-    """Distinct pairs among which are all that overlap by the bound, and few others.
-
-    All members order the items alike, the rarest first. At the first item that a pair shares, its
-    whole overlap lies in what remains of both. So members meet only through items at which enough
-    remains, and the join compares those remainders, summed by a hash of the item.
-    """
-    holders = weights.groupBy("group", "item").agg(F.count("*").alias("holders"))
-    buckets = range(WEIGHT_BUCKETS)
-    from_the_end = "OVER (PARTITION BY member ORDER BY holders DESC, item)"
-    sums = ", ".join(f"sum(if(bucket = {each}, weight, 0)) {from_the_end}" for each in buckets)
-    # Sums in another order may differ in their last digits, which must not cost a pair.
-    lenient = bound * (1 - 1e-9)
-    prefixes = (
-        lookup(weights, holders, ["group", "item"])
-        .withColumn("bucket", F.pmod(F.xxhash64("item"), F.lit(WEIGHT_BUCKETS)))
-        .selectExpr("*", f"sum(weight) {from_the_end} AS total", f"array({sums}) AS rest")
-        .where(F.col("total") >= lenient)
-        .select("member", "group", "item", "rest")
-    )
-    most = F.expr(" + ".join(f"least(low_rest[{each}], high_rest[{each}])" for each in buckets))
-    return meetings(materialize(prefixes)).where(most >= lenient).select(*ENDS).distinct()
-
-
 def _clusters(weights: DataFrame, bound: float) -> DataFrame:
     """Each member heavy enough to be linked, and its ``hub``: one it is linked to, or itself.
 

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
-from navloom.operators.kernels import correlations
+from navloom.operators.kernels import correlations, pair_ends, shared_weights, tile_sides
 
 BLOCK_SIZE = 256
 
+# Where few pairs leave a tile, its blocks can be larger: their overlaps then take 32 MiB.
+SEARCH_BLOCK_SIZE = 2048
+
 
 def series_correlations(
     series: DataFrame, members: DataFrame, min_days: int, block_size: int = BLOCK_SIZE
@@ -38,15 +41,12 @@ def series_correlations(
         calendar, places = np.unique(days, return_inverse=True)
         matrix = np.full((len(tile), len(calendar)), np.nan)
         matrix[points.value_parent_indices().to_numpy(), places] = values
-        block = tile["block"].to_numpy()
-        left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+        left, right, once = tile_sides(tile)
         n_days, correlation = correlations(matrix[left], matrix[right])
-        once = (left[:, None] < right) | (block[left][:, None] != block[right])
         i, j = np.nonzero(once & (n_days >= min_days))
         return pa.table(
             {
-                "member_a": tile["member"].take(np.minimum(left[i], right[j])),
-                "member_b": tile["member"].take(np.maximum(left[i], right[j])),
+                **pair_ends(tile, left[i], right[j]),
                 "group": tile["group"].take(left[i]),
                 "n_days": n_days[i, j],
                 "correlation": pa.array(correlation[i, j], mask=np.isnan(correlation[i, j])),
@@ -72,7 +72,7 @@ def weighted_overlaps(weights: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     items that they share, so those that share nothing never meet.
     """
     return (
-        meetings(weights.select("member", "group", "item", "weight"), block_size)
+        _meetings(weights.select("member", "group", "item", "weight"), block_size)
         .groupBy("member_a", "member_b", "group")
         .agg(
             F.count("*").alias("n_common"),
@@ -81,7 +81,32 @@ def weighted_overlaps(weights: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     )
 
 
-def meetings(rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def heavy_overlaps(
+    weights: DataFrame, bound: float, block_size: int = SEARCH_BLOCK_SIZE
+) -> DataFrame:
+    """The pairs of :func:`weighted_overlaps` whose ``overlap`` reaches a positive bound.
+
+    A member goes to each of its tiles as one row. Overlaps are summed there through the lists of
+    each item's holders, so the lighter pairs never become rows.
+    """
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("member")
+        baskets = tile["basket"].combine_chunks()
+        items, amounts = baskets.flatten().flatten()
+        entries = baskets.value_parent_indices(), items.dictionary_encode().indices, amounts
+        left, right, once = tile_sides(tile)
+        overlaps = shared_weights(*(each.to_numpy() for each in entries), left, right)
+        i, j = np.nonzero(once & (overlaps >= bound))
+        return pa.table({**pair_ends(tile, left[i], right[j]), "overlap": overlaps[i, j]})
+
+    basket = F.sort_array(F.collect_list(F.struct("item", "weight"))).alias("basket")
+    tiles = _tiled(_with_blocks(weights.groupBy("group", "member").agg(basket), block_size))
+    schema = "member_a string, member_b string, overlap double"
+    return tiles.groupBy("group", "low", "high").applyInArrow(search, schema)
+
+
+def _meetings(rows: DataFrame, block_size: int) -> DataFrame:
     """A row for each two members of a group, ``member_a`` the lesser, and each item they share.
 
     Every further column of the rows comes twice, with ``low_`` and with ``high_`` before its name.

@@ -24,7 +24,7 @@ from navloom.operators import (
 )
 from navloom.operators.frames import pivot
 from navloom.operators.graph import connected_components
-from navloom.operators.links import overlap_links, promising_pairs
+from navloom.operators.links import overlap_links
 from tests.building import frame, january, weekdays
 from tests.comparing import assert_rows, rows_of
 
@@ -260,10 +260,25 @@ class TestOverlaps:
         members = self.baskets.keys()
         assert components_by_search(members, links) == components_by_search(members, heavy)
 
-    def test_few_pairs_beyond_the_heavy_ones_are_measured(self, weights):
-        heavy = {(a, b) for a, b, _, _, overlap in self.overlaps() if overlap >= 25}
-        promising = set(rows_of(promising_pairs(weights, 25)))
-        assert heavy <= promising and len(promising) < len(list(self.overlaps())) / 3
+    @pytest.mark.parametrize("block_size", [2, 7, 100])
+    def test_just_the_heavy_pairs_leave_the_tiles(self, weights, block_size):
+        heavy = [(a, b, overlap) for a, b, _, _, overlap in self.overlaps() if overlap >= 25]
+        assert_rows(pairs.heavy_overlaps(weights, 25, block_size), heavy)
+        assert pairs.heavy_overlaps(weights.where("weight < 0"), 25, block_size).isEmpty()
+
+    def test_the_heavy_pairs_of_a_large_group_are_those_of_a_dense_table(self, spark):
+        numbers, table = np.random.default_rng(6), np.zeros((2500, 120))
+        for row in table:
+            row[numbers.choice(120, 12, replace=False)] = numbers.integers(1, 16, 12)
+        rows = [(f"{m:04d}", "all", str(i), float(table[m, i])) for m, i in np.argwhere(table)]
+        weights = frame(spark, "member string, group string, item string, weight double", rows)
+        expected = []
+        for one, row in enumerate(table):
+            overlaps = np.minimum(table[:one], row).sum(axis=1)
+            heavy = np.flatnonzero(overlaps >= 45)
+            expected += [(f"{other:04d}", f"{one:04d}", float(overlaps[other])) for other in heavy]
+        assert expected
+        assert_rows(pairs.heavy_overlaps(weights, 45), expected)
 
     def test_crowds_of_near_copies_take_few_links_and_lose_no_bridge(self, spark):
         rng = random.Random(4)
