@@ -94,7 +94,7 @@ def _revise(store: Store, touched: DataFrame) -> None:
     recent = history.where(day >= since).groupBy("investor_id", DAY).agg(*facts)
 
     store.recover(VERSIONS)
-    stored = store.read(VERSIONS).join(touched, "investor_id")
+    stored = store.read_near(VERSIONS, touched).join(touched, "investor_id")
     months = stored.select("investor_id", *TRACKED, since, F.inline("months"))
     before = months.where(day < since).drop("since")
     store.upsert(VERSIONS, _versions(before.unionByName(recent)), ["investor_id"])

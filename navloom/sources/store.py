@@ -59,6 +59,10 @@ class Store:
         rows = self.spark.read.schema(schema).parquet(*paths)
         return (rows if partitions is None else rows.where(partitions)).select(*table.columns)
 
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The table's rows in the partitions that the given rows fall in."""
+        return self.read(table, _near(table, rows))
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave the others alone."""
         folders, rows = table.partition_columns, rows.select(*table.columns)
@@ -100,7 +104,7 @@ class Store:
             return
         new = materialize(rows.select(*table.columns))
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
-        old = self.read(table, _near(table, new)).alias("old")
+        old = self.read_near(table, new).alias("old")
         merged = old.join(new.alias("new"), same_key, "left_anti").unionByName(new)
         merged.write.parquet(self._staged(table), mode="overwrite")
         files.write_marker(self.spark, f"{self._staged(table)}.state", "pending")

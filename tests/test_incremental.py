@@ -353,6 +353,20 @@ def test_a_timely_delivery_reads_no_history_of_the_dimension(spark, tmp_path):
     assert_rows(versions, [(january(1), "Pune", 36), *moves])
 
 
+def test_a_delivery_reads_the_versions_of_its_investors_buckets_only(spark, tmp_path):
+    def visits(investors, day, city):
+        visit = {"transaction_date": january(day), "city": city}
+        return transactions(spark, [visit | {"investor_id": str(each)} for each in investors])
+
+    store, move = Store(spark, str(tmp_path)), visits([7], 40, "Goa")
+    investor_dimension.apply_delivery(store, "history", visits(range(60), 1, "Pune"))
+    (bucket,) = investor_dimension.VERSIONS.partitioning.labels_of(move)
+    with sparing_all_but(tmp_path / "dim_investor", bucket):
+        investor_dimension.apply_delivery(store, "move", move)
+    cities = investor_dimension.dimension(store).groupBy("city", "valid_to").count()
+    assert_rows(cities, [("Pune", None, 59), ("Pune", january(40), 1), ("Goa", None, 1)])
+
+
 def test_the_dimension_survives_stops_and_overlapping_deliveries(spark, tmp_path):
     rng = random.Random(27)
 
