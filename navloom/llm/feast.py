@@ -90,8 +90,12 @@ def leading_eigenpairs(
             break
         found, basis = _eigenpairs_between(matrix, inertia, low, high, random)
         values, vectors = np.append(values, found[::-1]), np.hstack([vectors, basis[:, ::-1]])
-    signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(len(values))])
-    return norm * values[:n_wanted], (signs * vectors)[:, :n_wanted]
+    return norm * values[:n_wanted], oriented(vectors[:, :n_wanted])
+
+
+def oriented(vectors: np.ndarray) -> np.ndarray:
+    """The columns, each with the sign that makes its entry of greatest size positive."""
+    return vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(vectors.shape[1])])
 
 
 def project(matrix: np.ndarray, low: float, high: float, block: np.ndarray) -> np.ndarray:

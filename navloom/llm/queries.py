@@ -217,8 +217,8 @@ def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
 
 
 def _deviation(whitening: Whitening) -> Column:
-    sums = F.lit(whitening.sums.tolist()).cast("array<long>")
-    gaps = F.zip_with("embedding", sums, lambda x, total: x * whitening.n - total)
+    n, sums = F.lit(whitening.n), F.lit(whitening.sums.tolist()).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
     zero = F.lit(0).cast("long")
     squares = F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
     return squares.alias("deviation")

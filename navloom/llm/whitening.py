@@ -3,21 +3,32 @@
 Spark makes two passes over all vectors, for their sums and for their centred products. What comes
 back is a matrix of the vectors' width, however many they are, and :mod:`navloom.llm.feast` finds
 its components. Whitening is then one product for each batch of rows, and needs no shuffle.
+
+Products use up twice the digits of their factors, so one huge vector or dimension can drown all
+other components in that matrix. A further pass then measures the directions that remain by
+themselves, which gives those components their digits back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navloom.llm.feast import leading_eigenpairs
+from navloom.llm.feast import leading_eigenpairs, oriented
 from navloom.llm.vectors import from_matrix, is_usable, to_matrix
 
+# One covariance gives ten digits of the variances down to this share of its greatest.
+_RESOLVED_SHARE = 1e-6
+
+# A standard deviation below this share of the whole spread is what rounding leaves of the others.
+_NOISE_SHARE = 1e-11
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -75,7 +86,8 @@ def fit_whitening(
 
     The covariance has the divisor n. Repeated rows each count, and a short vector counts as padded
     with zeros. Directions without variance cannot be whitened, so there may be fewer components
-    than asked for: none for an empty table or one of equal vectors. Equal eigenvalues get any
+    than asked for: none for an empty table or one of equal vectors. A standard deviation below
+    1e-11 of the whole spread is rounding noise, and counts as none. Equal eigenvalues get any
     orthonormal basis of their space. Other columns are ignored.
     """
     usable = vectors.where(is_usable(column)).select(F.col(column).alias("vector"))
@@ -88,31 +100,57 @@ def fit_whitening(
 
     mean = sums / max(n, 1)
     matrix = covariance(usable, mean)
-    variances, components = leading_eigenpairs(matrix, n_components)
+    total_variance = float(np.trace(matrix))
     # A spread below the last digit of the mean is only what rounding leaves of equal vectors.
-    real = np.sqrt(variances) > np.spacing(np.linalg.norm(mean))
-    return Whitening(n, sums, components[:, real], variances[real], float(np.trace(matrix)))
+    noise = max(np.spacing(np.linalg.norm(mean)) ** 2, _NOISE_SHARE**2 * total_variance)
+    along = partial(covariance, usable, mean)
+    variances, components = principal_components(matrix, along, min(n_components, n - 1), noise)
+    return Whitening(n, sums, components, variances, total_variance)
 
 
-def covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
+def principal_components(
+    matrix: np.ndarray, along: Callable[[np.ndarray], np.ndarray], n_wanted: int, noise: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """A covariance's greatest eigenvalues above the noise, and their eigenvectors as columns.
+
+    ``along`` measures the covariance anew along given axes. It is called only if some wanted
+    eigenvalues are too small for the matrix to resolve, with the axes that the found ones leave.
+    """
+    axes, variances, components = np.eye(len(matrix)), np.zeros(0), np.zeros((len(matrix), 0))
+    while (n_left := min(n_wanted - len(variances), axes.shape[1])) > 0:
+        values, vectors = leading_eigenpairs(along(axes) if len(variances) else matrix, n_left)
+        is_sure = values > max(noise, _RESOLVED_SHARE * values.max(initial=0))
+        if not is_sure.any():
+            break
+        variances, vectors = np.append(variances, values[is_sure]), vectors[:, is_sure]
+        components = np.hstack([components, oriented(axes @ vectors)])
+        axes = axes @ np.linalg.qr(vectors, mode="complete").Q[:, is_sure.sum() :]
+    return variances, components
+
+
+def covariance(
+    vectors: DataFrame, centre: np.ndarray, axes: np.ndarray | None = None
+) -> np.ndarray:
     """The covariance, with divisor n, of a frame's only column, given a point near its mean.
 
     The vectors are centred on that point before they are multiplied, so a large mean costs no
     digits. A column of ones gives their count and what is left of the mean, which is taken out.
+    With ``axes`` as columns, it is the covariance of the coordinates along those.
     """
-    width = len(centre)
+    width = len(centre) if axes is None else axes.shape[1]
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width + 1, width + 1))
         for batch in batches:
-            centred = to_matrix(batch.column(0), width) - centre
-            counted = np.column_stack([np.ones(len(centred)), centred])
+            centred = to_matrix(batch.column(0), len(centre)) - centre
+            coordinates = centred if axes is None else centred @ axes
+            counted = np.column_stack([np.ones(len(centred)), coordinates])
             total += counted.T @ counted
         cells = np.flatnonzero(np.triu(total))
         yield pa.record_batch({"cell": cells, "product": total.flat[cells]})
 
-    partial = vectors.mapInArrow(products, "cell long, product double")
-    cells = partial.groupBy("cell").agg(F.sum("product").alias("total")).toArrow()
+    by_task = vectors.mapInArrow(products, "cell long, product double")
+    cells = by_task.groupBy("cell").agg(F.sum("product").alias("total")).toArrow()
     upper = np.zeros((width + 1, width + 1))
     upper.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
     moments = (upper + np.triu(upper, 1).T) / max(upper[0, 0], 1)

@@ -97,6 +97,28 @@ def test_a_huge_mean_costs_no_digits(spark):
     assert whitening.identity_error(stretched) == pytest.approx(3)
 
 
+@pytest.mark.parametrize(
+    "huge", [np.s_[0, 0], np.s_[0], np.s_[:, 3]], ids=["entry", "vector", "dimension"]
+)
+def test_a_huge_value_drowns_no_other_component(spark, huge):
+    matrix = np.random.default_rng(2).normal(size=(200, 12))
+    matrix[huge] *= 4e8
+    matrix[1] *= 1e4
+    table = embeddings(spark, enumerate(matrix.tolist()))
+    whitening = fit_whitening(table, n_components=9)
+    _, spreads, axes = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
+    assert whitening.variances == pytest.approx(spreads[:9] ** 2 / len(matrix), rel=1e-6)
+    assert whitening.components == pytest.approx(feast.oriented(axes[:9].T), abs=1e-5)
+    rounding = np.spacing(1.0) * spreads[0] / spreads[8]
+    assert whitening.identity_error(table) < min(16 * rounding, 1e-4)
+
+
+def test_measuring_again_takes_no_rounding_noise_for_a_component(spark):
+    random = np.random.default_rng(3)
+    matrix = (random.normal(size=(300, 4)) * [1e7, 2e4, 30, 1]) @ random.normal(size=(4, 16))
+    assert len(fit_whitening(embeddings(spark, enumerate(matrix.tolist()))).variances) == 4
+
+
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     usable = [[4.0, 0.0, 0.0], [-4.0], [0.0, 2.0], [0.0, -2.0], *[[]] * 4]
     table = embeddings(spark, enumerate(usable + UNUSABLE_VECTORS))
