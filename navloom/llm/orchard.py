@@ -4,6 +4,9 @@ Every entry keeps a list of all entries, nearest first. A search starts from a g
 its list. When it meets a better entry it jumps to that one's list, and entries that it has visited
 are not measured again. It stops at the first entry beyond twice the current distance from the best
 one, since by the triangle inequality neither that nor a later one can be as near to the point.
+
+So nothing that a search measures lies beyond three times its first distance. That tells beforehand
+which points can do with 64 bits; the few others are searched in integers of any size.
 """
 
 from __future__ import annotations
@@ -12,8 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BEYOND_ALL = np.iinfo(np.int64).max
-
 
 class Nearest(NamedTuple):
     """For each point: its nearest entry, their squared distance, and the entries measured."""
@@ -27,19 +28,27 @@ class Orchard:
     """A codebook of integer entries, with their sorted lists. All distances here are squared."""
 
     def __init__(self, entries: np.ndarray) -> None:
-        _require_measurable(entries)
         self._entries = entries
-        between = np.stack([_squared_lengths(entries - each) for each in entries])
+        kind = np.int64 if _is_short(np.ptp(entries, axis=0, keepdims=True)).all() else object
+        between = np.stack([_squared_lengths((entries - each).astype(kind)) for each in entries])
         self._neighbours = between.argsort(axis=1, kind="stable")
-        ends = np.full((len(entries), 1), _BEYOND_ALL)
-        self._reaches = np.hstack([np.sort(between, axis=1), ends])
+        self._reaches = np.take_along_axis(between, self._neighbours, axis=1)
         self._axis = np.ptp(entries, axis=0).argmax()
         self._along_axis = entries[:, self._axis].argsort(kind="stable")
 
     def search(self, points: np.ndarray) -> Nearest:
         """Search for all the integer points in step. Of equally near entries, the first wins."""
-        _require_measurable(points)
-        best = self._guess(points)
+        guesses = self._guess(points)
+        is_near = _is_short(points - self._entries[guesses])
+        if is_near.all():
+            return self._walk(points, guesses)
+        near = self._walk(points[is_near], guesses[is_near])
+        far = self._walk(points[~is_near].astype(object), guesses[~is_near])
+        places = (~is_near).argsort(kind="stable").argsort()
+        return Nearest(*(np.concatenate(both)[places] for both in zip(near, far, strict=True)))
+
+    def _walk(self, points: np.ndarray, best: np.ndarray) -> Nearest:
+        """Improve on the ``best`` entries, in the points' own type of integer."""
         distances = _squared_lengths(points - self._entries[best])
         walking, cursors = np.arange(len(points)), np.zeros(len(points), np.int64)
         visited = np.zeros((len(points), len(self._entries)), bool)
@@ -54,6 +63,7 @@ class Orchard:
             wins = measured < distances[rows] + (candidates < best[rows])
             jumps = rows[wins]
             best[jumps], distances[jumps], cursors[jumps] = candidates[wins], measured[wins], 0
+            walking = walking[cursors[walking] < len(self._entries)]
             # An entry at just twice the distance may still tie.
             within = self._reaches[best[walking], cursors[walking]] <= 4 * distances[walking]
             walking = walking[within]
@@ -69,7 +79,6 @@ def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _require_measurable(vectors: np.ndarray) -> None:
-    greatest = int(np.abs(vectors).max(initial=0))
-    if 4 * vectors.shape[1] * (2 * greatest) ** 2 >= _BEYOND_ALL:
-        raise OverflowError(f"With a component of {greatest}, distances overflow 64 bits.")
+def _is_short(gaps: np.ndarray) -> np.ndarray:
+    """Whether the square of three times each length fits 64 bits, with room for rounding."""
+    return 9 * _squared_lengths(gaps.astype(np.float64)) < 2.0**62

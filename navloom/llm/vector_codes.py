@@ -34,7 +34,7 @@ class Codebooks:
         """The vector's ``code``, a byte for each part, and its squared ``error`` in scaled units.
 
         That is null for a vector that is null, has a null or non-finite component, or is longer
-        than the codebooks. A short one counts as padded with zeros. An overflow raises.
+        than the codebooks. A short one counts as padded with zeros. An error beyond 64 bits raises.
         """
         n_parts, n_entries, part_width = self.entries.shape
         coded = "struct<code: binary, error: long>"
@@ -45,9 +45,10 @@ class Codebooks:
             for _, nearest in self.assign(batches):
                 codes = np.column_stack([each.entries for each in nearest]).astype(np.uint8)
                 distances = np.column_stack([each.distances for each in nearest])
-                if distances.sum(axis=1, dtype=np.float64).max(initial=0) >= 2.0**63:
+                if distances.astype(np.float64).sum(axis=1).max(initial=0) >= 2.0**63:
                     raise OverflowError("The error of a vector overflows 64 bits.")
-                fields = pa.array(map(bytes, codes), pa.binary()), pa.array(distances.sum(axis=1))
+                errors = distances.astype(np.int64).sum(axis=1)
+                fields = pa.array(map(bytes, codes), pa.binary()), pa.array(errors)
                 yield pa.StructArray.from_arrays(fields, ["code", "error"])
 
         fits = is_usable(vector) & (F.size(vector) <= n_parts * part_width)
@@ -96,7 +97,7 @@ def fit_codebooks(
     with zeros to the longest, and to a multiple of ``n_parts``. Repeated rows each count. Rows with
     one id are ordered by their vectors, and those without one come last. With fewer vectors than
     ``n_entries`` the codebooks are shorter, and for an empty table they are empty. Other columns
-    are ignored.
+    are ignored. Distances are exact however great, but scaled sums beyond 64 bits raise.
     """
     if not 0 < n_entries <= MAX_ENTRIES:
         raise ValueError(f"A codebook has 1 to {MAX_ENTRIES} entries, so that a byte numbers them.")
@@ -122,7 +123,11 @@ def _refined(codebooks: Codebooks, scaled: DataFrame) -> Codebooks:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, counts = np.zeros_like(codebooks.entries), np.zeros_like(codebooks.entries)
+        sizes = 0.0
         for parts, nearest in codebooks.assign(batch.column(0) for batch in batches):
+            sizes += np.abs(parts).sum(axis=1, dtype=np.float64)
+            if sizes.max() >= 2.0**63:
+                raise OverflowError("The sizes of a scaled component add up to over 64 bits.")
             for total, count, part, found in zip(totals, counts, parts, nearest, strict=True):
                 np.add.at(total, found.entries, part)
                 count += np.bincount(found.entries, minlength=len(count))[:, None]
