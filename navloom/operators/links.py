@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navloom.operators.joins import lookup
-from navloom.operators.pairs import heavy_overlaps
+from navloom.operators.pairs import spanning_overlaps
 from navloom.scratch import materialize
 
 # Items in a signature. More make it rarer that unlike members, or that near-copies, share one.
@@ -23,35 +23,28 @@ def overlap_links(weights: DataFrame, threshold: float, places: int) -> DataFram
 
     Overlaps are rounded to ``places``. A crowd of near-copies costs one link each: they are first
     linked to a hub, and from then on compared as one cluster, with the largest weight that any of
-    them has in each item. Two clusters that this brings near enough are linked through their hubs,
-    and only if those fall short are members compared: those that reach the other's outline.
+    them has in each item. Clusters are linked through their hubs. Their members are compared only
+    where the hubs fall short and those largest weights do not.
     """
     if threshold <= 0:
         raise ValueError(f"the threshold must be positive, not {threshold}")
     bound = threshold - 10.0**-places / 2
-    reaches = F.col("overlap") >= bound
     clusters = materialize(_clusters(weights, bound))
+    weight, is_hub = F.col("weight"), F.col("member") == F.col("hub")
     outlines = (
         lookup(weights, clusters, ["member"])
-        .groupBy(F.col("hub").alias("member"), "group", "item")
-        .agg(F.max("weight").alias("weight"))
+        .groupBy("hub", "group", "item")
+        .agg(F.max(F.when(is_hub, weight).otherwise(0.0)), F.max(weight))
+        .toDF("member", "group", "item", "weight", "most")
     )
-    outlines = materialize(outlines)
-    # Sums in another order may differ in their last digits, which must not cost a pair.
-    near = heavy_overlaps(outlines, bound * (1 - 1e-9))
-    near = materialize(_measured(near, weights))
+    among_hubs = materialize(spanning_overlaps(materialize(outlines), bound))
 
-    links = clusters.select("hub", "member").toDF(*ENDS).union(near.where(reaches).select(*ENDS))
-    doubtful = near.where(~reaches).select(*ENDS)
+    links = clusters.select("hub", "member").toDF(*ENDS).union(among_hubs)
+    doubtful = among_hubs.where(F.col("member_b").isNull()).select(F.col("member_a").alias("hub"))
     if not doubtful.isEmpty():
-        both_ways = doubtful.union(doubtful.select(*reversed(ENDS))).toDF("hub", "member_b")
-        members = clusters.toDF("member_a", "hub")
-        trials = _measured(lookup(both_ways, members, ["hub"]).hint("rebalance"), weights, outlines)
-        able = materialize(lookup(trials.where(reaches).select(*ENDS), members, ["member_a"]))
-        one, other = able.toDF("member_a", "far", "hub"), able.toDF("member_b", "hub", "far")
-        pairs = lookup(one.where(F.col("hub") < F.col("far")), other, ["hub", "far"])
-        bridges = _measured(pairs.hint("rebalance"), weights).where(reaches)
-        links = links.union(bridges.select(F.least(*ENDS), F.greatest(*ENDS)))
+        members = lookup(clusters, doubtful, ["hub"], "left_semi")
+        exact = lookup(weights, members, ["member"], "left_semi").withColumn("most", weight)
+        links = links.union(spanning_overlaps(materialize(exact), bound))
     return links.where(F.col("member_a") != F.col("member_b"))
 
 
@@ -78,12 +71,10 @@ def _clusters(weights: DataFrame, bound: float) -> DataFrame:
     return trials.select(F.col("member_a").alias("member"), hub.alias("hub"))
 
 
-def _measured(pairs: DataFrame, weights: DataFrame, others: DataFrame | None = None) -> DataFrame:
-    """The given distinct pairs, each with its full ``overlap``. Second members may have others."""
-    of_a, of_b = (
-        rows.select("member", "item", "weight").toDF(f"member_{side}", "item", f"weight_{side}")
-        for side, rows in (("a", weights), ("b", weights if others is None else others))
-    )
+def _measured(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """The given distinct pairs, each with its full ``overlap``."""
+    held = weights.select("member", "item", "weight")
+    of_a, of_b = (held.toDF(f"member_{side}", "item", f"weight_{side}") for side in "ab")
     shared = F.least("weight_a", F.coalesce("weight_b", F.lit(0.0)))
     items = lookup(pairs.select(*ENDS), of_a, ["member_a"])
     both = lookup(items, of_b, ["member_b", "item"], "left")

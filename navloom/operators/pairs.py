@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
-from navloom.operators.kernels import correlations, pair_ends, shared_weights, tile_sides
+from navloom.operators.kernels import (
+    correlations,
+    pair_ends,
+    shared_weights,
+    spanning_forest,
+    tile_sides,
+)
 
 BLOCK_SIZE = 256
 
@@ -81,28 +87,41 @@ def weighted_overlaps(weights: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     )
 
 
-def heavy_overlaps(
+def spanning_overlaps(
     weights: DataFrame, bound: float, block_size: int = SEARCH_BLOCK_SIZE
 ) -> DataFrame:
-    """The pairs of :func:`weighted_overlaps` whose ``overlap`` reaches a positive bound.
+    """Enough pairs that overlap by a positive bound to connect all that such pairs connect.
+
+    Each ``weight`` comes with the ``most`` that it could be. A member that those greater weights
+    would link anew is in doubt, and is listed as ``member_a`` with a null ``member_b``.
 
     A member goes to each of its tiles as one row. Overlaps are summed there through the lists of
-    each item's holders, so the lighter pairs never become rows.
+    each item's holders, and a spanning forest leaves the tile, never all its pairs.
     """
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("member")
         baskets = tile["basket"].combine_chunks()
-        items, amounts = baskets.flatten().flatten()
-        entries = baskets.value_parent_indices(), items.dictionary_encode().indices, amounts
-        left, right, once = tile_sides(tile)
-        overlaps = shared_weights(*(each.to_numpy() for each in entries), left, right)
-        i, j = np.nonzero(once & (overlaps >= bound))
-        return pa.table({**pair_ends(tile, left[i], right[j]), "overlap": overlaps[i, j]})
-
-    basket = F.sort_array(F.collect_list(F.struct("item", "weight"))).alias("basket")
+        items, own, most = baskets.flatten().flatten()
+        entries = baskets.value_parent_indices(), items.dictionary_encode().indices
+        left, right, _ = tile_sides(tile)
+
+        def reaching(amounts: pa.Array) -> np.ndarray:
+            arrays = (each.to_numpy() for each in (*entries, amounts))
+            return shared_weights(*arrays, left, right) >= bound
+
+        i, j = np.nonzero(reaching(own))
+        edges, roots = spanning_forest(len(tile), left[i], right[j])
+        links = pa.table(pair_ends(tile, left[i[edges]], right[j[edges]]))
+        if most.equals(own):
+            return links
+        anew = reaching(most) & (roots[left][:, None] != roots[right])
+        doubted = tile["member"].take(np.union1d(left[anew.any(axis=1)], right[anew.any(axis=0)]))
+        return pa.concat_tables([links, pa.table({"member_a": doubted})], promote_options="default")
+
+    basket = F.sort_array(F.collect_list(F.struct("item", "weight", "most"))).alias("basket")
     tiles = _tiled(_with_blocks(weights.groupBy("group", "member").agg(basket), block_size))
-    schema = "member_a string, member_b string, overlap double"
+    schema = "member_a string, member_b string"
     return tiles.groupBy("group", "low", "high").applyInArrow(search, schema)
 
 

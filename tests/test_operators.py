@@ -261,24 +261,40 @@ class TestOverlaps:
         assert components_by_search(members, links) == components_by_search(members, heavy)
 
     @pytest.mark.parametrize("block_size", [2, 7, 100])
-    def test_just_the_heavy_pairs_leave_the_tiles(self, weights, block_size):
-        heavy = [(a, b, overlap) for a, b, _, _, overlap in self.overlaps() if overlap >= 25]
-        assert_rows(pairs.heavy_overlaps(weights, 25, block_size), heavy)
-        assert pairs.heavy_overlaps(weights.where("weight < 0"), 25, block_size).isEmpty()
+    def test_tiles_give_heavy_pairs_that_span_all_others(self, weights, block_size):
+        heavy = [(a, b) for a, b, _, _, overlap in self.overlaps() if overlap >= 25]
+        exact = weights.withColumn("most", F.col("weight"))
+        links = rows_of(pairs.spanning_overlaps(exact, 25, block_size))
+        assert set(links) <= set(heavy)
+        members = self.baskets.keys()
+        assert components_by_search(members, links) == components_by_search(members, heavy)
 
-    def test_the_heavy_pairs_of_a_large_group_are_those_of_a_dense_table(self, spark):
+    def test_the_families_of_a_large_group_are_those_of_a_dense_table(self, spark):
         numbers, table = np.random.default_rng(6), np.zeros((2500, 120))
         for row in table:
             row[numbers.choice(120, 12, replace=False)] = numbers.integers(1, 16, 12)
-        rows = [(f"{m:04d}", "all", str(i), float(table[m, i])) for m, i in np.argwhere(table)]
+        names = [f"{number:04d}" for number in range(len(table))]
+        rows = [(names[m], "all", str(i), float(table[m, i])) for m, i in np.argwhere(table)]
+        weights = frame(spark, "member string, group string, item string, weight double", rows)
+        heavy = [
+            (names[other], names[one])
+            for one, row in enumerate(table)
+            for other in np.flatnonzero(np.minimum(table[:one], row).sum(axis=1) >= 45)
+        ]
+        links = rows_of(overlap_links(weights, threshold=45, places=6))
+        assert links and set(links) <= set(heavy)
+        assert components_by_search(names, links) == components_by_search(names, heavy)
+
+    def test_two_crowds_on_the_brink_of_each_other_take_few_links(self, spark):
+        rng = random.Random(9)
+        shared = {f"{crowd}{n:03d}": rng.uniform(4.5, 5.5) for crowd in "ab" for n in range(400)}
+        shared |= {"a000": 4.5, "b000": 4.5}
+        rows = [(name, "all", "shared", weight) for name, weight in shared.items()]
+        rows += [(name, "all", name[0], 900.0) for name in shared]
         weights = frame(spark, "member string, group string, item string, weight double", rows)
-        expected = []
-        for one, row in enumerate(table):
-            overlaps = np.minimum(table[:one], row).sum(axis=1)
-            heavy = np.flatnonzero(overlaps >= 45)
-            expected += [(f"{other:04d}", f"{one:04d}", float(overlaps[other])) for other in heavy]
-        assert expected
-        assert_rows(pairs.heavy_overlaps(weights, 45), expected)
+        links = rows_of(overlap_links(weights, threshold=5, places=6))
+        assert len(components_by_search(shared, links)) == 1
+        assert len(links) < 2 * len(shared)
 
     def test_crowds_of_near_copies_take_few_links_and_lose_no_bridge(self, spark):
         rng = random.Random(4)
