@@ -76,6 +76,23 @@ def rows_scanned(frame: DataFrame) -> list[int]:
     return [scan.metrics().apply("numOutputRows").value() for scan in scans]
 
 
+def shuffled(frame: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Run a frame, and give the rows, or with ``dataSize`` the bytes, of each of its shuffles."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    steps, sizes = [execution.executedPlan()], []
+    for step in steps:
+        name, children = step.nodeName(), step.children()
+        steps += [children.apply(place) for place in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        elif name == "Exchange":
+            sizes.append(step.metrics().apply(metric).value())
+    return sizes
+
+
 def assert_scalable(frame: DataFrame) -> None:
     """The frame's plan has no join of everything with everything, and no row-by-row Python."""
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
