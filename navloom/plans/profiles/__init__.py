@@ -14,7 +14,7 @@ from navloom.sources.datasets import HOLDINGS, NAV, TRANSACTIONS
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table, and its number of repeated rows."""
-    return profiling.profile_tables(cleaned(spark, data_dir).star_schema())
+    return profiling.profile_tables(_stored(spark, cleaned(spark, data_dir).star_schema()))
 
 
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +25,7 @@ def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric column."""
     numbers = profiling.typed_columns(cleaned(spark, data_dir).star_schema(), NumericType)
-    # The profile makes several passes, and cleaning these two takes large shuffles.
-    costly = (NAV.table, TRANSACTIONS.table)
-    stored = map_concurrently(spark, lambda table: materialize(numbers[table]), costly)
-    return profiling.profile_numeric(numbers | stored)
+    return profiling.profile_numeric(_stored(spark, numbers))
 
 
 def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +37,9 @@ def approx_profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of the numbers in the three large fact tables, from sketches."""
     facts = cleaned(spark, data_dir).star_schema(NAV, TRANSACTIONS, HOLDINGS)
     return profiling.approx_profile_numeric(facts)
+
+
+def _stored(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    # The profile makes several passes, and cleaning these two takes large shuffles.
+    costly = (NAV.table, TRANSACTIONS.table)
+    return tables | map_concurrently(spark, lambda table: materialize(tables[table]), costly)
