@@ -119,7 +119,9 @@ def at_risk_by_segment(
     gap_days: int = AT_RISK_GAP_DAYS,
 ) -> DataFrame:
     """The share of regular investors at risk, by each attribute as of their latest instalment."""
-    investors = _continuity(transactions, min_sips, gap_days, attributes)
+    # The running aggregates are far wider than an instalment, so an investor's rows meet first.
+    together = instalments(transactions).hint("rebalance", "investor_id")
+    investors = _continuity(together, min_sips, gap_days, attributes)
     segments = investors.unpivot("at_risk", list(attributes), "attribute", "segment")
     return segments.groupBy("attribute", "segment").agg(*_at_risk_counts())
 

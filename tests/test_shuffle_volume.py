@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from navloom.analytics.investors import at_risk_by_segment
+from navloom.models import lapse
 from navloom.operators import dedup, distributions, profiling
 from navloom.scratch import materialize
 from tests.comparing import assert_rows, plan_of, shuffled
@@ -31,3 +33,19 @@ def test_repeats_are_counted_without_shuffling_all_rows_whole(spark, monkeypatch
     shape = profiling.profile_tables({"texts": rows})
     assert sum(shuffled(shape, "dataSize")) < 10_000 * 40
     assert_rows(shape, [("texts", 10_000, 1, 100)])
+
+
+def instalments(spark):
+    """24 daily instalments of each of 100 investors, with each day in a partition of its own."""
+    return spark.range(2400, numPartitions=24).selectExpr(
+        "string(id % 100) AS investor_id",
+        "date'2024-01-01' + int(id div 100) AS transaction_date",
+        "if(id < 0, 'G', 'F') AS amfi_code",
+        "'SIP' AS transaction_type",
+        *(f"5D AS {name}" for name in ("amount_inr", "annual_income_lakh")),
+        *(f"string(id % 2) AS {name}" for name in ("state", *lapse.PROFILE_FIELDS)),
+    )
+
+
+def test_segments_at_risk_shuffle_no_aggregates_for_single_instalments(spark):
+    assert sum(shuffled(at_risk_by_segment(instalments(spark)), "dataSize")) < 2400 * 200
