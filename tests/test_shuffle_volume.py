@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from navloom.analytics.investors import at_risk_by_segment
 from navloom.models import lapse
 from navloom.operators import dedup, distributions, profiling
+from navloom.operators.joins import lookup
 from navloom.scratch import materialize
+from navloom.sources import csv_files, csv_records
 from tests.comparing import assert_rows, plan_of, shuffled
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -49,3 +51,17 @@ def instalments(spark):
 
 def test_segments_at_risk_shuffle_no_aggregates_for_single_instalments(spark):
     assert sum(shuffled(at_risk_by_segment(instalments(spark)), "dataSize")) < 2400 * 200
+
+
+def test_lines_outside_quoted_records_take_no_part_in_joining_them(spark, tmp_path, monkeypatch):
+    def watched(facts, table, keys, *how):
+        if "line" in keys:
+            sizes.append(facts.count())
+        return lookup(facts, table, keys, *how)
+
+    sizes = []
+    monkeypatch.setattr(csv_records, "lookup", watched)
+    (tmp_path / "notes.csv").write_text('note\n"one\ntwo\n\nfour"\n' + "plain\n" * 500)
+    text = csv_files.check_csv(spark, str(tmp_path), {"note": "string"}).text
+    assert_rows(text, [("one\ntwo\n\nfour",), *[("plain",)] * 500])
+    assert sizes == [4, 4]
