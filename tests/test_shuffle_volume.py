@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from navloom.analytics.accounts import investor_statements
 from navloom.analytics.investors import at_risk_by_segment
 from navloom.models import lapse
 from navloom.operators import dedup, distributions, profiling
 from navloom.operators.joins import lookup
 from navloom.scratch import materialize
 from navloom.sources import csv_files, csv_records
+from tests.building import january, nav_from_returns, transactions
 from tests.comparing import assert_rows, plan_of, shuffled
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -65,3 +67,10 @@ def test_lines_outside_quoted_records_take_no_part_in_joining_them(spark, tmp_pa
     text = csv_files.check_csv(spark, str(tmp_path), {"note": "string"}).text
     assert_rows(text, [("one\ntwo\n\nfour",), *[("plain",)] * 500])
     assert sizes == [4, 4]
+
+
+def test_quiet_quarters_are_not_shuffled(spark, configure):
+    configure({THRESHOLD: "-1"})
+    bought = transactions(spark, [(str(n), january(2), "F", "SIP", 5.0) for n in range(600)])
+    statements = investor_statements(bought, nav_from_returns(spark, {"F": [0.0] * 500}))
+    assert max(shuffled(statements)) == 600 and len(statements.collect()) == 8 * 600
