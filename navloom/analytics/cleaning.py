@@ -78,7 +78,7 @@ def accepted_prices(prices: DataFrame) -> DataFrame:
     return valid.select("amfi_code", "date", F.when(is_weekday("date"), F.col("nav")).alias("nav"))
 
 
-def weekday_series(accepted: DataFrame, key: str = "amfi_code") -> DataFrame:
+def weekday_series(accepted: DataFrame, key: str | list[str] = "amfi_code") -> DataFrame:
     """Each fund's price and return on every weekday from its first accepted date to its last.
 
     A missing day carries the latest price forward; ``as_of`` is that price's date. A series whose

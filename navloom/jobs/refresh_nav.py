@@ -115,8 +115,7 @@ def _changed_days(accepted: DataFrame) -> DataFrame:
     limits = {
         "has_new": F.bool_or(is_new).over(stretch),
         "opened_on": F.when(F.col("side") > 0, F.min("date").over(stretch)),
-        "stretch": F.struct("amfi_code", "side"),
     }
     stretches = numbered.withColumn("side", sides).withColumns(limits)
-    days = weekday_series(stretches.where("has_new"), key="stretch")
+    days = weekday_series(stretches.where("has_new"), key=["amfi_code", "side"])
     return days.where(~F.col("date").eqNullSafe(F.col("opened_on")))

@@ -12,12 +12,12 @@ from navloom.functions.numbers import pct_change
 from navloom.operators.frames import require_values
 
 
-def by_date(key: str, date: str = "date") -> WindowSpec:
+def by_date(key: str | list[str], date: str = "date") -> WindowSpec:
     """The rows of one key, in date order."""
     return Window.partitionBy(key).orderBy(date)
 
 
-def so_far(key: str, date: str = "date") -> WindowSpec:
+def so_far(key: str | list[str], date: str = "date") -> WindowSpec:
     """The rows of one key, up to and including the current one."""
     return by_date(key, date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -40,7 +40,7 @@ def period_ends(series: DataFrame, key: str, value: str, period: str) -> DataFra
 
 def fill_days(
     series: DataFrame,
-    key: str,
+    key: str | list[str],
     value: str,
     span: tuple[Column, Column] | None = None,
 ) -> DataFrame:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navloom.functions.dates import month_start
+from navloom.operators.screening import screen
 from navloom.scratch import materialize
 from navloom.sources import files
 from navloom.sources.datasets import ddl
@@ -104,8 +106,10 @@ class Store:
             return
         new = materialize(rows.select(*table.columns))
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
-        old = self.read_near(table, new).alias("old")
-        merged = old.join(new.alias("new"), same_key, "left_anti").unionByName(new)
+        place = _place_hash(table, key)
+        rivals, apart = screen(self.read_near(table, new), place, new.select(place.alias("hash")))
+        kept = rivals.alias("old").join(new.alias("new"), same_key, "left_anti")
+        merged = apart.unionByName(kept).unionByName(new)
         merged.write.parquet(self._staged(table), mode="overwrite")
         files.write_marker(self.spark, f"{self._staged(table)}.state", "pending")
         self.recover(table)
@@ -140,5 +144,13 @@ class Store:
         return any("=" in name for name in files.list_names(self.spark, self._path(table)))
 
 
+def _place_hash(table: Table, key: Sequence[str]) -> Column:
+    """A hash that equal keys share. So do a series' days in one month, which keeps hashes few."""
+    parts = {name: F.col(name).cast(table.columns[name]) for name in key}
+    if not table.partitioning.n_buckets:
+        parts[table.partitioning.column] = month_start(table.partitioning.column)
+    return F.xxhash64(*parts.values())
+
+
 def _near(table: Table, rows: DataFrame) -> Column:
     return F.col(PART).isin(table.partitioning.labels_of(rows))

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from navloom.analytics.accounts import investor_statements
 from navloom.analytics.investors import at_risk_by_segment
+from navloom.jobs.refresh_nav import _changed_days
 from navloom.models import lapse
 from navloom.operators import dedup, distributions, profiling
 from navloom.operators.joins import lookup
 from navloom.scratch import materialize
 from navloom.sources import csv_files, csv_records
-from tests.building import january, nav_from_returns, transactions
+from tests.building import frame, january, nav_from_returns, transactions
 from tests.comparing import assert_rows, plan_of, shuffled
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -74,3 +75,11 @@ def test_quiet_quarters_are_not_shuffled(spark, configure):
     bought = transactions(spark, [(str(n), january(2), "F", "SIP", 5.0) for n in range(600)])
     statements = investor_statements(bought, nav_from_returns(spark, {"F": [0.0] * 500}))
     assert max(shuffled(statements)) == 600 and len(statements.collect()) == 8 * 600
+
+
+def test_changed_days_come_from_one_shuffle_of_the_prices(spark):
+    prices = [("F", january(1), 1.0, False), ("F", january(3), 2.0, True)]
+    columns = "amfi_code string, date date, nav double, is_new boolean"
+    days = _changed_days(frame(spark, columns, prices)).select("date", "nav")
+    assert shuffled(days) == [2]
+    assert_rows(days, [(january(2), 1.0), (january(3), 2.0)])
