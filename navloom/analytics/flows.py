@@ -19,6 +19,9 @@ from navloom.scratch import materialize
 WEEKLY_KEY = ("amfi_code", "week_start", "transaction_type")
 CUBE_DIMENSIONS = ("transaction_year", "state", "age_group", "transaction_type")
 
+# Spark sizes tasks by what they read, and cannot know that each cell will become sixteen.
+CUBE_CELLS_PER_TASK = 25_000
+
 
 def money_flows(transactions: DataFrame) -> DataFrame:
     """The purchases and redemptions; switches and other types move no new money."""
@@ -113,12 +116,12 @@ def transaction_cube(transactions: DataFrame) -> DataFrame:
     Rows are first summed to one for each investor and cell. Only then are an investor's few cells
     brought together and multiplied into the subsets, which unlike ``cube`` shuffles no copies.
     """
-    cells = (
+    cells = materialize(
         transactions.withColumn("transaction_year", F.year(DAY))
         .groupBy("investor_id", *CUBE_DIMENSIONS)
         .agg(*_count_and_amount())
-        .repartition("investor_id")
     )
+    cells = cells.repartition(cells.count() // CUBE_CELLS_PER_TASK + 1, "investor_id")
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1)))
     kept = {
         name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from navloom.analytics import flows
 from navloom.analytics.accounts import investor_statements
 from navloom.analytics.investors import at_risk_by_segment
 from navloom.jobs.refresh_nav import _changed_days
@@ -83,3 +84,10 @@ def test_changed_days_come_from_one_shuffle_of_the_prices(spark):
     days = _changed_days(frame(spark, columns, prices)).select("date", "nav")
     assert shuffled(days) == [2]
     assert_rows(days, [(january(2), 1.0), (january(3), 2.0)])
+
+
+def test_more_cube_cells_are_multiplied_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(flows, "CUBE_CELLS_PER_TASK", 10)
+    cube = flows.transaction_cube(instalments(spark))
+    assert ", 11), REPARTITION_BY_NUM" in plan_of(cube)
+    assert_rows(cube.where("rolled_up = 15").select("num_transactions", "investors"), [(2400, 100)])
