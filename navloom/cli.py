@@ -100,7 +100,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--strict", action="store_true", help="load nothing if a file is broken")
     command = add("ingest", ingest.run, "delivery_dir", "output_dir")
     command.add_argument("--dataset", choices=[dataset.name for dataset in DATASETS])
-    add("clean", clean.run, "raw_dir", "cleaned_dir")
+    command = add("clean", clean.run, "raw_dir", "cleaned_dir")
+    command.add_argument("--max-plain-rows", type=int, help="compress the datasets with more rows")
     command = add("load", load.run, "cleaned_dir", "warehouse_dir")
     command.add_argument("--database", help="also enter the tables in this catalog database")
     add("explore", explore.run, "cleaned_dir", "output_dir")
