@@ -62,8 +62,11 @@ def _snapshots(
     current = is_sip() & age.between(0, gap_days)
     at_horizon = is_sip() & (age + horizon_days).between(0, gap_days)
     features = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in _features(current)]
+    # The running aggregates are far wider than a transaction, so an investor's rows meet first.
+    # Spark still splits the partition of a pooled account.
     return (
         require_values(transactions, "investor_id", DAY)
+        .hint("rebalance", "investor_id")
         .withColumn("as_of", F.explode(F.lit(list(dates))))
         .withColumn("age_days", F.datediff("as_of", DAY))
         .where(age >= -horizon_days)

@@ -100,3 +100,8 @@ def test_spells_meet_their_prices_as_one_row_for_a_holding_and_year(spark, confi
     funds = frame(spark, "amfi_code string, expense_ratio_pct double", [("F", 1.0)])
     sizes = shuffled(investor_expenses(instalments(spark), nav, funds))
     assert sorted(size for size in sizes if size >= 100) == [100, *[2400] * 4]
+
+
+def test_lapse_features_shuffle_no_aggregates_for_single_transactions(spark):
+    snapshots = lapse._snapshots(instalments(spark), [january(25), january(30)], 184, 35)
+    assert sum(shuffled(snapshots, "dataSize")) < 2400 * 200
