@@ -20,6 +20,7 @@ from navloom.functions.dates import month_label, month_start
 from navloom.operators.dedup import unseen_rows
 from navloom.operators.frames import require_values
 from navloom.operators.joins import lookup
+from navloom.operators.screening import screen
 from navloom.operators.series import by_date, so_far
 from navloom.scratch import materialize, releasing
 from navloom.sources import feed, files
@@ -89,9 +90,15 @@ def _revise(store: Store, touched: DataFrame) -> None:
     (earliest,) = touched.select(month_label(F.min(since))).first()
     if earliest is None:
         return
-    history = lookup(store.read(HISTORY, F.col(PART) >= earliest), touched, ["investor_id"])
+    history = store.read(HISTORY, F.col(PART) >= earliest)
+    # Until a delivery has been applied, every stored row is new and there is nothing to cut off.
+    if store.applied():
+        investor = F.xxhash64("investor_id")
+        history, _ = screen(history, investor, touched.select(investor.alias("hash")))
+        history = lookup(history, touched, ["investor_id"]).where(day >= since)
     facts = [*(F.min(name).alias(name) for name in TRACKED), F.count("*").alias("n_transactions")]
-    recent = history.where(day >= since).groupBy("investor_id", DAY).agg(*facts)
+    # Few rows share a day, so summing them ahead of the shuffle would only sort whole file splits.
+    recent = history.repartition("investor_id", DAY).groupBy("investor_id", DAY).agg(*facts)
 
     store.recover(VERSIONS)
     stored = store.read_near(VERSIONS, touched).join(touched, "investor_id")

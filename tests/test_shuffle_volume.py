@@ -8,12 +8,14 @@ from navloom.analytics import flows
 from navloom.analytics.accounts import investor_statements
 from navloom.analytics.expenses import investor_expenses
 from navloom.analytics.investors import at_risk_by_segment
+from navloom.jobs import investor_dimension
 from navloom.jobs.refresh_nav import _changed_days
 from navloom.models import lapse
 from navloom.operators import dedup, distributions, profiling
 from navloom.operators.joins import lookup
 from navloom.scratch import materialize
 from navloom.sources import csv_files, csv_records
+from navloom.sources.store import Store
 from tests.building import frame, january, nav_from_returns, transactions
 from tests.comparing import assert_rows, plan_of, shuffled
 
@@ -105,3 +107,18 @@ def test_spells_meet_their_prices_as_one_row_for_a_holding_and_year(spark, confi
 def test_lapse_features_shuffle_no_aggregates_for_single_transactions(spark):
     snapshots = lapse._snapshots(instalments(spark), [january(25), january(30)], 184, 35)
     assert sum(shuffled(snapshots, "dataSize")) < 2400 * 200
+
+
+def test_only_the_touched_investors_history_is_joined(spark, tmp_path, monkeypatch):
+    def watched(facts, *others):
+        sizes.append(facts.count())
+        return lookup(facts, *others)
+
+    sizes, store = [], Store(spark, str(tmp_path))
+    monkeypatch.setattr(investor_dimension, "lookup", watched)
+    deliveries = {"first": [(str(n), january(9)) for n in range(5)], "late": [("3", january(2))]}
+    for name, rows in deliveries.items():
+        investor_dimension.apply_delivery(store, name, transactions(spark, rows))
+    revised = investor_dimension.dimension(store).where("n_transactions > 1")
+    assert_rows(revised.select("investor_id", "valid_from"), [("3", january(2))])
+    assert sizes == [2]
