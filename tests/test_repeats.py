@@ -14,6 +14,7 @@ from tests.comparing import assert_rows, rows_of, shuffled
 TRANSACTION_QUERIES = [
     "approx_investor_reach",
     "categorical_value_check",
+    "category_flows_vs_industry",
 ]
 
 
