@@ -16,6 +16,7 @@ TRANSACTION_QUERIES = [
     "categorical_value_check",
     "category_flows_vs_industry",
     "clean_transactions",
+    "profile_categorical",
 ]
 
 
