@@ -17,6 +17,7 @@ TRANSACTION_QUERIES = [
     "category_flows_vs_industry",
     "clean_transactions",
     "profile_categorical",
+    "fund_monthly_flows",
 ]
 
 
