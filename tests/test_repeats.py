@@ -20,6 +20,7 @@ TRANSACTION_QUERIES = [
     "fund_monthly_flows",
     "investor_segments",
     "merge_transaction_feed",
+    "transaction_type_share",
 ]
 
 
