@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType
 
 from navloom.errors import ValidationError
 from navloom.operators.frames import columns_of_type
+from navloom.operators.grouping import gathered
 from navloom.operators.joins import lookup, within_dates_of
 from navloom.operators.screening import screen
 
@@ -33,7 +34,10 @@ def split_repeats(frame: DataFrame, telling: Sequence[str]) -> tuple[DataFrame,
     row_hash = F.xxhash64(*telling)
     # Few hashes repeat, so counting them ahead of the shuffle would only hold a whole file split.
     hashes = frame.select(row_hash.alias("hash")).repartition(n_tasks, "hash")
-    return screen(frame, row_hash, hashes.groupBy("hash").count().where("count > 1").drop("count"))
+    repeated = hashes.groupBy("hash").count().where("count > 1").drop("count")
+    doubtful, single = screen(frame, row_hash, repeated)
+    # After a delivery was sent twice, whole file splits are in doubt.
+    return gathered(doubtful, *frame.columns), single
 
 
 def distinct_rows(frame: DataFrame, telling: Sequence[str]) -> DataFrame:
