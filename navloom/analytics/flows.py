@@ -11,6 +11,7 @@ from navloom.functions.aggregates import distinct_sketch, sum_if
 from navloom.functions.dates import month_label, month_number, month_start, week_start
 from navloom.functions.numbers import pct_change
 from navloom.operators.frames import require_values
+from navloom.operators.grouping import dealt
 from navloom.operators.joins import lookup
 from navloom.operators.ranking import n_above, with_rank_counts
 from navloom.operators.series import by_date, so_far
@@ -41,11 +42,17 @@ def totals_by_type() -> list[Column]:
     ]
 
 
-def fund_monthly_flows(transactions: DataFrame) -> DataFrame:
-    """Each fund's monthly purchases, redemptions, net inflow, running total and investors."""
+def fund_monthly_flows(transactions: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Each fund's monthly purchases, redemptions, net inflow, running total and investors.
+
+    ``n_rows``, roughly the number of transactions, only sizes the tasks. It spares counting them.
+    """
+    n_rows = transactions.count() if n_rows is None else n_rows
+    dated = require_values(money_flows(transactions), DAY).withColumn("month", month_start(DAY))
+    # Counting distinct investors takes a group for nearly every transaction.
     months = (
-        require_values(money_flows(transactions), DAY)
-        .groupBy("amfi_code", month_start(DAY).alias("month"))
+        dealt(dated, n_rows, "amfi_code", "month", "investor_id")
+        .groupBy("amfi_code", "month")
         .agg(*totals_by_type(), F.count_distinct("investor_id").alias("investors"))
     )
     net = F.col("sip_inr") + F.col("lumpsum_inr") - F.col("redemption_inr")

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many narrow rows are grouped in one task.
+GROUPED_ROWS = 1_000_000
+
 # Keys are hashed to so many places, which is more than there are tasks and cheap to shuffle.
 PLACES = 2**16
 
@@ -21,3 +24,12 @@ def gathered(frame: DataFrame, *keys: str) -> DataFrame:
     """
     place = F.pmod(F.xxhash64(*keys), F.lit(PLACES))
     return frame.withColumn("_place", place).hint("rebalance", "_place").drop("_place")
+
+
+def dealt(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Some ``n_rows`` in tasks of about ``GROUPED_ROWS``, which a grouping on the keys stays in.
+
+    This suits groups of a few rows each. Rows that fit one task stay where they are.
+    """
+    n_tasks = n_rows // GROUPED_ROWS + 1
+    return frame if n_tasks == 1 else frame.repartition(n_tasks, *keys)

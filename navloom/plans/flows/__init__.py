@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navloom.analytics import flows
 from navloom.plans.inputs import cleaned
+from navloom.sources.parquet import read_raw_tables
 
 
 def fund_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's monthly purchases, redemptions, net inflow and running total."""
-    return flows.fund_monthly_flows(cleaned(spark, data_dir).transactions)
+    n_rows = read_raw_tables(spark, data_dir).transactions.count()
+    return flows.fund_monthly_flows(cleaned(spark, data_dir).transactions, n_rows)
 
 
 def category_flows_vs_industry(spark: SparkSession, data_dir: str) -> DataFrame:
