@@ -17,7 +17,7 @@ from navloom.functions.parsing import parse_as
 from navloom.functions.text import non_empty, strip, title_case
 from navloom.operators.dedup import distinct_rows, first_per_key
 from navloom.operators.frames import nullify_missing, require_values
-from navloom.operators.joins import lookup
+from navloom.operators.joins import hash_lookup, lookup
 from navloom.operators.series import fill_days
 from navloom.sources import datasets
 from navloom.sources.datasets import LINE_NO, Dataset, Tables
@@ -124,7 +124,7 @@ def clean_transactions(raw: DataFrame, funds: DataFrame) -> DataFrame:
     """Positive transactions in known funds. With no id to go by, equal rows are one transaction."""
     valid = normalise_transactions(raw.where(has_valid_amount()))
     # Spark moves the fund check ahead of the shuffle when the fund list is small enough.
-    return of_known_funds(distinct_rows(valid, TELLING_COLUMNS), funds)
+    return _known_transactions(distinct_rows(valid, TELLING_COLUMNS), funds)
 
 
 def clean_instalments_only(raw: DataFrame, funds: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def clean_instalments_only(raw: DataFrame, funds: DataFrame) -> DataFrame:
     valid = normalise_transactions(raw.where(has_valid_amount()))
     is_sip = F.col("transaction_type").eqNullSafe(SIP)
     instalments = distinct_rows(valid.where(is_sip), TELLING_COLUMNS)
-    return of_known_funds(instalments.union(valid.where(~is_sip)), funds)
+    return _known_transactions(instalments.union(valid.where(~is_sip)), funds)
 
 
 def clean_performance(raw: DataFrame, funds: DataFrame) -> DataFrame:
@@ -176,5 +176,10 @@ def clean_category_flows(raw: DataFrame) -> DataFrame:
     return nullify_missing(raw.withColumn("category", strip(F.col("category"))))
 
 
+def _known_transactions(transactions: DataFrame, funds: DataFrame) -> DataFrame:
+    """As :func:`of_known_funds`, for funds with more rows than a task could sort."""
+    return hash_lookup(transactions, fund_codes(funds), FUND_KEY, "left_semi")
+
+
 def _typed_text(dataset: Dataset) -> dict[str, Column]:
     return {name: parse_as(F.col(name), dataset.columns[name]) for name in dataset.raw_text}

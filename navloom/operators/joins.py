@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to so many short keys are broadcast to a stream. Beyond that, each is copied for every salt.
+# Up to so many short keys are broadcast. Beyond that, a stream copies each for every salt.
 MAX_BROADCAST_KEYS = 1_000_000
 SALTS = 64
 
@@ -28,6 +28,19 @@ def lookup(
     return joined.select(*facts.columns, *added)
 
 
+def hash_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` in a table of short rows, for which no task holds or sorts any facts.
+
+    Adaptive execution knows a hot key by its compressed bytes, and so leaves millions of facts for
+    one task to sort. Here the table is counted, and broadcast up to a fixed bound. Of a larger one,
+    each task holds only its share.
+    """
+    method = "broadcast" if table.count() <= MAX_BROADCAST_KEYS else "shuffle_hash"
+    return lookup(facts, table.hint(method), keys, how)
+
+
 def stream_semi_join(
     facts: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
