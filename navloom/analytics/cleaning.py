@@ -17,6 +17,7 @@ from navloom.functions.parsing import parse_as
 from navloom.functions.text import non_empty, strip, title_case
 from navloom.operators.dedup import distinct_rows, first_per_key
 from navloom.operators.frames import nullify_missing, require_values
+from navloom.operators.grouping import dealt
 from navloom.operators.joins import hash_lookup, lookup
 from navloom.operators.series import fill_days
 from navloom.sources import datasets
@@ -67,7 +68,9 @@ def clean_funds(raw: DataFrame) -> DataFrame:
 
 def first_prices(raw: DataFrame, funds: DataFrame) -> DataFrame:
     """The first delivered price of each known fund and date, valid or not."""
-    first = first_per_key(require_values(raw, "date"), PRICE_KEY, LINE_NO)
+    # Few prices repeat, so grouping them ahead of the shuffle would hold a whole file split.
+    dated = dealt(require_values(raw, "date"), raw.count(), *PRICE_KEY)
+    first = first_per_key(dated, PRICE_KEY, LINE_NO)
     # With one row a day no fund is hot, and later windows reuse this join's partitioning.
     return first.join(fund_codes(funds), FUND_KEY, "left_semi")
 

@@ -1,12 +1,14 @@
-"""Distinct investors are counted after their shuffle, in tasks of a known size."""
+"""Groupings with very many groups run after their shuffle, in tasks of a known size."""
 
 from __future__ import annotations
 
 import re
 
+from navloom.analytics.cleaning import first_prices
 from navloom.analytics.flows import fund_monthly_flows
 from navloom.operators import grouping
-from tests.building import january, transactions
+from navloom.sources.datasets import NAV
+from tests.building import frame, january, transactions
 from tests.comparing import assert_rows, plan_of
 
 
@@ -18,3 +20,13 @@ def test_monthly_investors_are_counted_in_tasks_sized_by_rows(spark, monkeypatch
     before_any_grouping = plan_of(months).rpartition("Aggregate")[2]
     assert re.search(r"Exchange hashpartitioning\(.*, 5\)", before_any_grouping)
     assert_rows(months, [("100", "2024-01", 120.0, 0.0, 0.0, 120.0, 120.0, 11)])
+
+
+def test_first_prices_are_chosen_in_tasks_sized_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "GROUPED_ROWS", 5)
+    rows = [(line, "100", january(line % 12 + 1), float(line)) for line in range(24)]
+    funds = frame(spark, "amfi_code string", [("100",)])
+    first = first_prices(frame(spark, NAV.raw_columns, rows[::-1]), funds)
+    before_any_grouping = plan_of(first).rpartition("partial_min_by")[2]
+    assert re.search(r"Exchange hashpartitioning\(amfi_code.*date.*, 5\)", before_any_grouping)
+    assert_rows(first.select(*NAV.raw_columns), rows[:12])
