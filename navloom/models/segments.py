@@ -11,6 +11,7 @@ from navloom.analytics.flows import money_flows, totals_by_type
 from navloom.concurrency import map_concurrently
 from navloom.functions.aggregates import deviation
 from navloom.operators.frames import require_values
+from navloom.operators.grouping import dealt
 from navloom.scratch import materialize
 
 FEATURES = ("sip_inr", "lumpsum_inr", "redemption_inr", "n_funds")
@@ -24,13 +25,19 @@ MAX_ITERATIONS = 100
 CENTRE_TOLERANCE = 0.01
 
 
-def investor_segments(transactions: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+def investor_segments(
+    transactions: DataFrame, k: int = 5, seed: int = 7, n_rows: int | None = None
+) -> DataFrame:
     """Each investor's totals and number of funds, and their k-means ``segment`` by these.
 
     The features are clustered as standardised logarithms, so that no single one dominates.
+    ``n_rows``, roughly the number of transactions, only sizes the tasks. It spares counting them.
     """
+    n_rows = transactions.count() if n_rows is None else n_rows
+    owned = require_values(money_flows(transactions), "investor_id")
+    # Counting distinct funds takes a group for every holding, and a file split has millions.
     investors = materialize(
-        require_values(money_flows(transactions), "investor_id")
+        dealt(owned, n_rows, "investor_id", "amfi_code")
         .groupBy("investor_id")
         .agg(*totals_by_type(), F.count_distinct("amfi_code").alias("n_funds"))
     )

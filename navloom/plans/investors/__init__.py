@@ -103,4 +103,5 @@ def next_fund_recommendations(
 
 def investor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of investors by how much they invest, redeem and diversify."""
-    return segments.investor_segments(cleaned(spark, data_dir).transactions)
+    n_rows = read_raw_tables(spark, data_dir).transactions.count()
+    return segments.investor_segments(cleaned(spark, data_dir).transactions, n_rows=n_rows)

@@ -6,7 +6,9 @@ import re
 
 from navloom.analytics.cleaning import first_prices
 from navloom.analytics.flows import fund_monthly_flows
+from navloom.models import segments
 from navloom.operators import grouping
+from navloom.scratch import materialize
 from navloom.sources.datasets import NAV
 from tests.building import frame, january, transactions
 from tests.comparing import assert_rows, plan_of
@@ -30,3 +32,18 @@ def test_first_prices_are_chosen_in_tasks_sized_by_rows(spark, monkeypatch):
     before_any_grouping = plan_of(first).rpartition("partial_min_by")[2]
     assert re.search(r"Exchange hashpartitioning\(amfi_code.*date.*, 5\)", before_any_grouping)
     assert_rows(first.select(*NAV.raw_columns), rows[:12])
+
+
+def test_holdings_are_summed_for_segments_in_tasks_sized_by_rows(spark, monkeypatch):
+    def watched(investors):
+        plans.append(plan_of(investors))
+        return materialize(investors)
+
+    plans = []
+    monkeypatch.setattr(grouping, "GROUPED_ROWS", 5)
+    monkeypatch.setattr(segments, "materialize", watched)
+    rows = [(f"I{day % 2}", january(day), str(day % 3), "SIP", 5.0) for day in range(1, 25)]
+    found = segments.investor_segments(transactions(spark, rows))
+    before_any_grouping = plans[0].rpartition("Aggregate")[2]
+    assert re.search(r"Exchange hashpartitioning\(.*, 5\)", before_any_grouping)
+    assert_rows(found, [(investor, 60.0, 0.0, 0.0, 3, 0) for investor in ("I0", "I1")])
