@@ -12,7 +12,7 @@ from navloom.functions.dates import month_label, month_number, month_start, week
 from navloom.functions.numbers import pct_change
 from navloom.operators.frames import require_values
 from navloom.operators.grouping import dealt
-from navloom.operators.joins import lookup
+from navloom.operators.joins import hash_lookup, lookup
 from navloom.operators.ranking import n_above, with_rank_counts
 from navloom.operators.series import by_date, so_far
 from navloom.scratch import materialize
@@ -78,16 +78,16 @@ def category_flows_vs_industry(
     transactions: DataFrame, funds: DataFrame, category_flows: DataFrame
 ) -> DataFrame:
     """The monthly net inflow of each sub-category in the transactions, beside the published one."""
-    net = F.sum(signed(F.col("amount_inr"))).alias("net_inr")
-    per_fund = (
-        require_values(money_flows(transactions), DAY)
-        .groupBy("amfi_code", month_start(DAY).alias("month"))
-        .agg(net)
+    labels = require_values(funds, "sub_category").select("amfi_code", "sub_category")
+    dated = require_values(money_flows(transactions), DAY).select(
+        "amfi_code", month_start(DAY).alias("month"), signed(F.col("amount_inr")).alias("net_inr")
     )
+    # With the labels looked up first, a task's groups do not grow with the number of funds.
     own = (
-        per_fund.join(require_values(funds, "sub_category"), "amfi_code")
-        .groupBy(month_label("month").alias("month"), "sub_category")
+        hash_lookup(dated, labels, ["amfi_code"])
+        .groupBy("month", "sub_category")
         .agg((F.sum("net_inr") / RUPEES_PER_CRORE).alias("own_net_crore"))
+        .withColumn("month", month_label("month"))
     )
     industry = (
         require_values(category_flows, "month", "category")
