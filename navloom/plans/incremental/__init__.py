@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from navloom.jobs import investor_dimension, merge_feed
-from navloom.plans.inputs import cleaned
+from navloom.plans.inputs import cleaned, load_cleaned
 from navloom.scratch import new_folder
 from navloom.sources import files
 from navloom.sources.datasets import FUNDS, NAV, TRANSACTIONS
@@ -28,7 +28,7 @@ def merge_transaction_feed(
     store_dir = store_dir or new_folder(spark, "merge")
     warehouse = Warehouse(spark, f"{store_dir}/warehouse")
     if not warehouse.loaded():
-        warehouse.load(cleaned(spark, data_dir), [FUNDS, TRANSACTIONS])
+        load_cleaned(warehouse, data_dir, [FUNDS, TRANSACTIONS])
     return merge_feed.run(spark, table_path(data_dir, FEED_TABLE), warehouse.location, store_dir)
 
 
