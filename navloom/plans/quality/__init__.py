@@ -59,7 +59,8 @@ def orphan_fund_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unexpected values in the categorical transaction fields, with their counts."""
-    return quality.categorical_value_check(cleaned(spark, data_dir).transactions)
+    n_rows = read_raw_tables(spark, data_dir).transactions.count()
+    return quality.categorical_value_check(cleaned(spark, data_dir).transactions, n_rows=n_rows)
 
 
 def nav_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
