@@ -13,6 +13,7 @@ from navloom.analytics.scoring import best_score_first
 from navloom.functions.numbers import round_ratio_half_even
 from navloom.operators import distributions, regression
 from navloom.operators.frames import columns_of_type, require_values, value_counts
+from navloom.operators.grouping import counted
 from navloom.operators.ranking import top_k
 from navloom.operators.series import rebased
 from navloom.scratch import materialize
@@ -84,10 +85,15 @@ def category_net_inflows(category_flows: DataFrame) -> DataFrame:
     return totals.orderBy(F.desc("net_inflow_crore"), "category")
 
 
-def transaction_type_share(transactions: DataFrame) -> DataFrame:
-    """Each type's share of the transactions that have a type."""
-    by_type = require_values(transactions, "transaction_type").groupBy("transaction_type")
-    counts = materialize(by_type.agg(F.count("*").alias("num_transactions")))
+def transaction_type_share(transactions: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Each type's share of the transactions that have a type.
+
+    ``n_rows``, roughly the number of transactions, only sizes the tasks. It spares counting them.
+    """
+    n_rows = transactions.count() if n_rows is None else n_rows
+    # Cleaning keeps unknown types, so there may be as many types as transactions.
+    by_type = counted(transactions.select("transaction_type"), n_rows, "num_transactions")
+    counts = materialize(require_values(by_type, "transaction_type"))
     total = counts.select(F.sum("num_transactions")).scalar()
     share = round_ratio_half_even(100 * F.col("num_transactions"), total, 1)
     return counts.withColumn("share_pct", share)

@@ -8,6 +8,7 @@ from navloom.analytics import benchmarks, charts
 from navloom.analytics.performance import fund_metrics
 from navloom.analytics.scoring import fund_scorecard
 from navloom.plans.inputs import cleaned, stored_metrics
+from navloom.sources.parquet import read_raw_tables
 
 
 def fund_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def category_net_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction type's share of all transactions."""
-    return charts.transaction_type_share(cleaned(spark, data_dir).transactions)
+    n_rows = read_raw_tables(spark, data_dir).transactions.count()
+    return charts.transaction_type_share(cleaned(spark, data_dir).transactions, n_rows)
 
 
 def sector_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

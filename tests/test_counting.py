@@ -6,10 +6,11 @@ import re
 
 import pytest
 
-from navloom.analytics import quality
+from navloom.analytics import charts, quality
 from navloom.operators import grouping
 from navloom.plans.catalog import named_queries
 from navloom.plans.statements import statement
+from navloom.scratch import materialize
 from tests.building import frame, transactions
 from tests.comparing import assert_matches_sql, assert_rows, plan_of, shuffled
 
@@ -55,3 +56,31 @@ def test_unexpected_values_beyond_one_task_match_their_statement(spark, odd_dir)
     found = named_queries()["categorical_value_check"](spark, odd_dir)
     assert "MapInArrow" in plan_of(found)
     assert_matches_sql(found, odd_dir, statement("categorical_value_check"))
+
+
+@pytest.fixture
+def counting_plans(monkeypatch):
+    """The plans of the counts that the charts store."""
+
+    def watched(counts):
+        plans.append(plan_of(counts))
+        return materialize(counts)
+
+    plans = []
+    monkeypatch.setattr(charts, "materialize", watched)
+    return plans
+
+
+def test_types_are_counted_in_tasks_sized_by_rows(spark, counting_plans):
+    rare = list(map(str, range(400)))
+    kinds = [*rare, *["SIP"] * 600, *[None] * 100]
+    rows = transactions(spark, [{"transaction_type": kind} for kind in kinds])
+    shares = charts.transaction_type_share(rows)
+    assert first_grouping_tasks(*counting_plans) == 3
+    assert_rows(shares, [("SIP", 600, 60.0), *((kind, 1, 0.1) for kind in rare)])
+
+
+def test_types_beyond_one_task_match_their_statement(spark, odd_dir, counting_plans):
+    shares = named_queries()["transaction_type_share"](spark, odd_dir)
+    assert "MapInArrow" in counting_plans[0]
+    assert_matches_sql(shares, odd_dir, statement("transaction_type_share"))
